@@ -1,0 +1,163 @@
+"""Upserts into a Parquet table that cost as much as the change, not as much as the table.
+
+Each upsert is a numbered Parquet folder under `<table>/_versions` that counts once its marker
+file exists. Readers lay those folders over the base rows with an anti join. Nothing is rewritten
+in place, so a writer that stops at any point leaves the earlier state readable. A table has one
+writer at a time.
+"""
+
+import posixpath
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from mealmile.operators.dedupe import last_per_key
+from mealmile.operators.joins import join_matching_nulls
+from mealmile.schemas import BIGINT, BOOLEAN, column_types, schema_of
+from mealmile.sources import storage
+
+# An upserted row with this column set to true removes its key from the table.
+DELETED = "_deleted"
+
+MIN_CHANGES_TO_COMPACT = 8
+
+_VERSION = "_version"
+_VERSIONS_FOLDER = "_versions"
+_MARKER = ".done"
+_NO_LABEL = "unlabelled"
+
+
+class Version(NamedTuple):
+    """A committed folder of `changes`, or of all rows as `replaced` or `compacted`."""
+
+    number: int
+    kind: str
+    label: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}.{self.kind}.{self.label}"
+
+    @classmethod
+    def from_name(cls, name: str) -> "Version":
+        number, kind, label = name.split(".", 2)
+        return cls(int(number), kind, label)
+
+
+class KeyedTable:
+    """A stored table with one row per key; null is a key like any other.
+
+    Among upserts of one key the latest wins, or, given a `precedence` column, the one with its
+    highest value, whenever that arrived. A write with the `label` of an earlier one is skipped,
+    which makes a replay harmless.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        precedence: str | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
+        self.precedence = precedence
+
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return bool(self._versions() or self._scan(self._base_folders(None)).inputFiles())
+
+    def read(self) -> DataFrame:
+        """The current rows. The result is pinned: later writes don't show in it."""
+        snapshot, change_folders = self._live()
+        base = self._scan(self._base_folders(snapshot))
+        if not change_folders:
+            return base
+        changes = self._scan(change_folders, {_VERSION: BIGINT, DELETED: BOOLEAN})
+        changed_keys = changes.select(*self.keys)
+        base_competes = self.precedence and snapshot and snapshot.kind == "compacted"
+        if base_competes:
+            rivals = join_matching_nulls(base, changed_keys, self.keys, "left_semi")
+            changes = changes.unionByName(rivals, allowMissingColumns=True)
+        if base_competes or len(change_folders) > 1:
+            order = [self.precedence, _VERSION] if self.precedence else [_VERSION]
+            changes = last_per_key(changes, self.keys, F.struct(*order))
+        changed = changes.where(~F.col(DELETED).eqNullSafe(True)).select(*self.schema.names)
+        return join_matching_nulls(base, changed_keys, self.keys, "left_anti").unionByName(changed)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Insert or replace `rows`, which hold each key at most once."""
+        self._commit(rows, "changes", label)
+        if self._is_worth_compacting():
+            self.compact()
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make `rows` the whole table in one step. Any later upsert takes precedence over them."""
+        self._commit(rows, "replaced", label)
+
+    def compact(self) -> None:
+        """Write out the current rows, so that readers have nothing left to merge."""
+        self._commit(self.read(), "compacted", None)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new readers no longer need, for a retention job to expire."""
+        snapshot, _ = self._live()
+        older = [version for version in self._versions() if snapshot and version < snapshot]
+        return [self._folder(version) for version in older]
+
+    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        versions = self._versions()
+        if any(version.label == label for version in versions):
+            return
+        number = versions[-1].number + 1 if versions else 1
+        folder = self._folder(Version(number, kind, label or _NO_LABEL))
+        rows.withColumn(_VERSION, F.lit(number).cast(BIGINT)).write.parquet(folder, "overwrite")
+        storage.write_marker(self.spark, folder + _MARKER)
+
+    def _is_worth_compacting(self) -> bool:
+        """Waiting until changes are half the base bounds how often any row is rewritten."""
+        snapshot, change_folders = self._live()
+        if len(change_folders) < MIN_CHANGES_TO_COMPACT:
+            return False
+        base_bytes, change_bytes = (
+            sum(storage.stored_bytes(self.spark, folder) for folder in folders)
+            for folders in (self._base_folders(snapshot), change_folders)
+        )
+        return 2 * change_bytes >= base_bytes
+
+    def _versions(self) -> list[Version]:
+        names = storage.list_names(self.spark, posixpath.join(self.path, _VERSIONS_FOLDER))
+        committed = [name.removesuffix(_MARKER) for name in names if name.endswith(_MARKER)]
+        return [Version.from_name(name) for name in committed]
+
+    def _live(self) -> tuple[Version | None, list[str]]:
+        """The latest version that holds all rows, if any, and the change folders since."""
+        change_folders = []
+        for version in reversed(self._versions()):
+            if version.kind != "changes":
+                return version, change_folders
+            change_folders.append(self._folder(version))
+        return None, change_folders
+
+    def _base_folders(self, snapshot: Version | None) -> list[str]:
+        if snapshot:
+            return [self._folder(snapshot)]
+        return [self.path] if storage.exists(self.spark, self.path) else []
+
+    def _folder(self, version: Version) -> str:
+        return posixpath.join(self.path, _VERSIONS_FOLDER, version.name)
+
+    def _scan(self, folders: Sequence[str], extra_columns: dict | None = None) -> DataFrame:
+        schema = schema_of(**column_types(self.schema), **(extra_columns or {}))
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
+def has_versions(spark: SparkSession, path: str) -> bool:
+    """Whether the table at `path` has been upserted into and must be read as a `KeyedTable`."""
+    return storage.exists(spark, posixpath.join(path, _VERSIONS_FOLDER))

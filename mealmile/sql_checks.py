@@ -1,0 +1,25 @@
+"""Plain DuckDB statements of what the queries return, for checking them on a second engine.
+
+Each lies in the `sql` folder of its query's package and reads the tables as views under their
+names. `${other}` stands for the result of another such file.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _files()
+
+
+def statement(name: str) -> str:
+    """The named statement as one self-contained query."""
+    text = _files()[name].read_text(encoding="utf-8").strip()
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{statement(other[1])}\n)", text)
