@@ -10,11 +10,7 @@ POSITION_DECIMALS = 4
 
 
 def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
-    """The haversine distance between two positions in degrees; null if a coordinate is null.
-
-    Coordinates are subtracted in their own type, so decimals that lie equally far apart give
-    exactly equal distances.
-    """
+    """The haversine distance between two positions in degrees; null if a coordinate is null."""
     north = F.sin(F.radians(lat2 - lat1) / 2)
     east = F.sin(F.radians(lng2 - lng1) / 2)
     haversine = north * north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * (east * east)
@@ -36,6 +32,11 @@ def cartesian_km(lat: Column, lng: Column) -> dict[str, Column]:
     }
 
 
+def arc_km(chord_km: Column) -> Column:
+    """The great-circle distance between positions that a straight line of this length joins."""
+    return 2 * EARTH_RADIUS_KM * F.asin(chord_km / (2 * EARTH_RADIUS_KM))
+
+
 def is_on_globe(lat: Column, lng: Column) -> Column:
     """Whether both coordinates are within their valid ranges."""
     return lat.between(-90, 90) & lng.between(-180, 180)

@@ -30,9 +30,9 @@ def parse_number(text: Column) -> Column:
     return finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
-def parse_integer(text: Column, kind: str = "int") -> Column:
-    """Digits with an optional sign and outer spaces, if they fit the integer type `kind`."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(kind))
+def parse_integer(text: Column) -> Column:
+    """Digits with an optional sign and outer spaces, if they fit 32 bits."""
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
 def round_half_even(number: Column, decimals: int) -> Column:

@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 MISSING_MARKER = "NaN"
 
 # Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
 
 def strip(text: Column) -> Column:
-    """Remove Unicode white space from both ends.
-
-    Nearly all padding is plain spaces, which `trim` removes several times faster than the general
-    `btrim`; the latter runs only where an end is then still not printable ASCII.
-    """
-    trimmed = F.trim(text)
-    done = trimmed.between("!", "~") & F.substring(trimmed, -1, 1).between("!", "~")
-    return F.when(done, trimmed).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    """Remove Unicode white space from both ends. ASCII text gets the shorter, faster list."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def null_if_marker(text: Column, marker: str = MISSING_MARKER) -> Column:

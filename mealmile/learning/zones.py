@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.geo import grid_index
+from mealmile.operators.stages import end_step
 from mealmile.schemas import DOUBLE, INT, schema_of
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import materialize
@@ -27,16 +28,17 @@ Point = tuple[float, float]
 
 def delivery_zones(fact_orders: DataFrame, output_dir: str, zone_count: int = 20) -> DataFrame:
     """Each located order's zone and its centre; the centres are stored as `zone_centers`."""
+    # The rows have no nulls; saying so keeps null checks out of the compiled distances.
     points = fact_orders.dropna(subset=["delivery_lat", "delivery_lng"]).select(
         "order_id",
-        F.col("delivery_lat").cast("double").alias("lat"),
-        F.col("delivery_lng").cast("double").alias("lng"),
+        F.zeroifnull(F.col("delivery_lat").cast("double")).alias("lat"),
+        F.zeroifnull(F.col("delivery_lng").cast("double")).alias("lng"),
     )
     centers = fit_centers(points, zone_count)
     numbered = [(index + 1, *center) for index, center in enumerate(centers)]
     zones = literal_frame(points.sparkSession, numbered, ZONE_CENTERS)
     write_table(zones, output_dir, "zone_centers")
-    assigned = points.select("order_id", _nearest_center(centers).alias("zone_no"))
+    assigned = end_step(points.withColumn("zone_no", _nearest_center(centers)), "assigned")
     return assigned.join(F.broadcast(zones), "zone_no").select("order_id", *ZONE_CENTERS.names)
 
 
@@ -62,10 +64,11 @@ def _cluster_cells(points: DataFrame, zone_count: int, seed: int) -> list[Point]
     position = F.array(F.avg("lat"), F.avg("lng")).alias("position")
     cells = points.groupBy(*grid).agg(position, F.count("*").alias("orders"))
     cells = materialize(cells.select(array_to_vector("position").alias("features"), "orders"))
-    if cells.isEmpty() or zone_count < 2:
-        return [tuple(map(float, cell.features)) for cell in cells.take(1)]
-    model = KMeans(k=zone_count, weightCol="orders", tol=TOLERANCE / 2, maxIter=100, seed=seed)
-    return sorted(tuple(map(float, center)) for center in model.fit(cells).clusterCenters())
+    centers = [cell.features for cell in cells.take(zone_count)]
+    if len(centers) == zone_count > 1:
+        model = KMeans(k=zone_count, weightCol="orders", tol=TOLERANCE / 2, maxIter=100, seed=seed)
+        centers = model.fit(cells).clusterCenters()
+    return sorted((float(lat), float(lng)) for lat, lng in centers)
 
 
 def _worst_served(points: DataFrame, centers: Sequence[Point]) -> list[Point]:

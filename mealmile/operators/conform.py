@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from mealmile import schemas
-from mealmile.functions.numbers import finite, parse_integer, parse_number
 from mealmile.functions.times import canonical_clock, is_clock
 
 
@@ -13,11 +12,8 @@ def convert(value: Column, source: DataType, target: DataType) -> Column:
     """The nearest value of the target type: integers half to even, decimals half away from zero."""
     if source == target:
         return value
-    if source == schemas.DOUBLE:
-        value = F.rint(finite(value)) if isinstance(target, IntegralType) else finite(value)
-    elif source == schemas.STRING and isinstance(target, IntegralType):
-        rounded = convert(parse_number(value), schemas.DOUBLE, target)
-        return F.coalesce(parse_integer(value, target.simpleString()), rounded)
+    if source == schemas.DOUBLE and isinstance(target, IntegralType):
+        value = F.rint(value)
     return value.try_cast(target)
 
 
@@ -43,7 +39,7 @@ def unfit_values(df: DataFrame, schema: StructType) -> dict[str, Column]:
     unfit = {
         name: F.col(name).isNotNull() & convert(F.col(name), types[name], target).isNull()
         for name, target in schemas.column_types(schema).items()
-        if types[name] != target
+        if name in types and types[name] != target
     }
     return unfit | {
         name: F.col(name).isNotNull() & ~is_clock(F.col(name)) for name in _clock_columns(schema)

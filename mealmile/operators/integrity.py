@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mealmile import schemas
 from mealmile.operators.conform import unfit_values
 from mealmile.operators.joins import lookup_each
+from mealmile.operators.stages import end_step
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -60,6 +61,12 @@ def reason(*faults: Column) -> Column:
     return F.nullif(F.concat_ws(",", *faults), F.lit(""))
 
 
+def type_faults(rows: DataFrame, table: str) -> list[Column]:
+    """A `fault` for each column of `rows` whose values may not fit the warehouse table."""
+    unfit = unfit_values(rows, schemas.WAREHOUSE_TABLES[table])
+    return [fault(column, UNFIT_VALUE, broken) for column, broken in unfit.items()]
+
+
 def with_reason(
     rows: DataFrame, table: str, dimensions: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
@@ -69,14 +76,13 @@ def with_reason(
     judge, because they are a fault in a load but a correction in a merge.
     """
     key = schemas.PRIMARY_KEYS[table]
-    unfit = unfit_values(rows, schemas.WAREHOUSE_TABLES[table])
     joined, unknown = _unknown_keys(rows, dimensions or {})
     faults = [
         fault(key, NULL_KEY, F.col(key).isNull()),
         *(fault(column, UNKNOWN_KEY, broken) for column, broken in unknown.items()),
-        *(fault(column, UNFIT_VALUE, broken) for column, broken in unfit.items()),
+        *type_faults(rows, table),
     ]
-    return joined.select(*rows.columns, reason(*faults).alias("reason"))
+    return end_step(joined.select(*rows.columns, reason(*faults).alias("reason")), "checked")
 
 
 def list_faults(checked: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -13,6 +13,8 @@ from mealmile.sources.literal import literal_frame
 # landing in the same partition do no harm.
 PIECES_PER_PARTITION = 4
 
+SALT = "_salt"
+
 _HOT_KEYS = schema_of(_key_hash=BIGINT, _pieces=INT)
 
 
@@ -60,12 +62,17 @@ def lookup_each(
             joined = join(joined, F.broadcast(table), on, how)
         elif hot := hot_keys[tuple(on)]:
             salted, copied = _salt(joined, table, on, hot, rows.columns)
-            joined = join(salted, copied, [*on, "_salt"], how).drop("_salt")
+            joined = join(salted, copied, [*on, SALT], how).drop(SALT)
         else:
             joined = join(joined, table, on, how)
     return joined
 
 
+def salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the `SALT` that `lookup` would add, for work that is not a plain join."""
+    return _salt(rows, table, on, _hot_keys(rows, [tuple(on)])[tuple(on)], rows.columns)
+
+
 def join_matching_nulls(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -109,7 +116,7 @@ def _salt(
     hot_keys: Sequence[tuple[int, int]],
     spread_by: Sequence[str],
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a `_salt` column. It depends on content only, so retried tasks agree."""
+    """Both sides with a `SALT` column. It depends on content only, so retried tasks agree."""
     hot = F.broadcast(literal_frame(rows.sparkSession, hot_keys, _HOT_KEYS))
     is_hot = F.xxhash64(*on) == F.col("_key_hash")
     pieces = F.coalesce("_pieces", F.lit(1))
@@ -117,6 +124,6 @@ def _salt(
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
     return (
-        rows.join(hot, is_hot, "left").select(*rows.columns, one_piece.alias("_salt")),
-        same_types.join(hot, is_hot, "left").select(*table.columns, every_piece.alias("_salt")),
+        rows.join(hot, is_hot, "left").select(*rows.columns, one_piece.alias(SALT)),
+        same_types.join(hot, is_hot, "left").select(*table.columns, every_piece.alias(SALT)),
     )

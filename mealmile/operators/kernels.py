@@ -1,4 +1,4 @@
-"""The two NumPy routines that run inside tasks, each on a bounded share of the data.
+"""The NumPy routines that run inside tasks, each on a bounded share of the data.
 
 The module travels with the tasks by value, so executors need not have the package installed.
 """
@@ -13,6 +13,13 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Distances are computed in blocks that stay in the processor's cache.
+_BLOCK_PAIRS = 50_000
+
+# Upper bounds on the rounding error of a position and of a squared distance near it.
+_TIE_KM = 1e-11
+_TIE_KM2 = 1e-12
+
 
 def local_roots(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
     """For each run of about `max_edges` edges, every node's lowest-ranked connected node."""
@@ -42,6 +49,46 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes[root], "root_rank": ranks[root]})
 
 
+def closest_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each point's other columns, with the `site_id` and `chord` of its group's closest site.
+
+    Rows come sorted by `group`, with the sites first, by id; points have no `site_id`.
+    """
+    held_group, site_ids, sites = None, np.empty(0, np.int64), np.empty((0, 3))
+    for batch in batches:
+        groups, ids = batch["group"].to_numpy(), batch["site_id"].fill_null(0).to_numpy()
+        is_point = batch["site_id"].is_null().to_numpy(zero_copy_only=False)
+        positions = np.column_stack([batch[axis].to_numpy() for axis in "xyz"])
+        found, chords = np.zeros_like(ids), np.full(len(ids), np.nan)
+        cuts = np.flatnonzero((groups[1:] != groups[:-1]) | (is_point[1:] != is_point[:-1])) + 1
+        for run in np.split(np.arange(len(ids)), cuts):
+            if groups[run[0]] != held_group:
+                held_group, site_ids, sites = groups[run[0]], site_ids[:0], sites[:0]
+            if not is_point[run[0]]:
+                site_ids, sites = np.append(site_ids, ids[run]), np.vstack([sites, positions[run]])
+            elif len(sites):
+                best = _first_closest(positions[run], sites)
+                found[run] = site_ids[best]
+                chords[run] = np.linalg.norm(positions[run] - sites[best], axis=1)
+        answers = batch.drop_columns(["group", *"xyz", "site_id"])
+        for name, values in (("site_id", found), ("chord", chords)):
+            answers = answers.append_column(name, pa.array(values, mask=np.isnan(chords)))
+        yield answers.filter(is_point)
+
+
+def _first_closest(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
+    """For each point, the first site that is the closest to within rounding error."""
+    points, sites = points - sites[0], sites - sites[0]
+    norms, best = (sites**2).sum(axis=1), []
+    for block in np.array_split(points, len(points) * len(sites) // _BLOCK_PAIRS + 1):
+        scores = norms - 2 * block @ sites.T
+        lowest = scores.min(axis=1)
+        distances = np.sqrt(np.abs(lowest + (block**2).sum(axis=1)))
+        ties = lowest + 2 * distances * _TIE_KM + _TIE_KM2
+        best.append((scores <= ties[:, None]).argmax(axis=1))
+    return np.concatenate(best)
+
+
 def conjugate_gradients(equations: pa.Table, tolerance: float, max_steps: int) -> pa.Table:
     """Solve equations laid out as `linear.solve_symmetric` takes them."""
     on_diagonal = pc.equal(equations["row"], equations["col"])

@@ -17,6 +17,7 @@ from mealmile.operators.features import add_calendar, add_location_key
 from mealmile.operators.joins import join_matching_nulls, lookup_each
 from mealmile.operators.ordering import number_rows
 from mealmile.session import run_together
+from mealmile.sources.storage import materialize
 
 COURIER_PROFILE = ("courier_age", "courier_rating", "vehicle_condition")
 
@@ -57,26 +58,24 @@ def build_dimension(cleaned: DataFrame, dimension: str) -> DataFrame:
     return add_surrogate_key(members, schemas.PRIMARY_KEYS[dimension])
 
 
-def new_members(cleaned: DataFrame, dimension: str, stored: DataFrame) -> DataFrame:
-    """The members that a stored dimension lacks, numbered on from its highest id."""
-    key = schemas.PRIMARY_KEYS[dimension]
-    if dimension == "dim_courier":
-        couriers = build_dimension(cleaned.where(F.col(key).isNotNull()), dimension)
-        return couriers.join(stored, key, "left_anti")
-    natural_key = NATURAL_KEYS[dimension]
-    known = stored.select(*natural_key).distinct()
-    members = first_seen_members(cleaned, dimension)
-    unknown = join_matching_nulls(members, known, natural_key, "left_anti")
-    return add_surrogate_key(unknown, key, after=stored.agg(F.max(key)).first()[0] or 0)
+def extend_dimension(
+    cleaned: DataFrame, dimension: str, stored: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The members of cleaned orders that a stored dimension has already, and those it lacks.
 
+    The first get their lowest stored id; the others are numbered on from the highest.
+    """
+    key, natural_key = schemas.PRIMARY_KEYS[dimension], NATURAL_KEYS[dimension]
+    ids = stored.groupBy(*natural_key).agg(F.min(key).alias(key))
+    members = first_seen_members(cleaned, dimension)
+    matched = materialize(join_matching_nulls(members, ids, natural_key, "left"))
+    highest_id = stored.agg(F.max(key)).first()[0] or 0
+    new = add_surrogate_key(matched.where(F.isnull(key)).drop(key), key, after=highest_id)
+    return matched.where(F.isnotnull(key)).select(*new.columns), new
 
-def attach_keys(rows: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Add the ids of several (dimension, natural key) pairs; null matches null."""
-    return lookup_each(rows, lookups, "left", match_nulls=True)
 
-
-def build_fact(cleaned: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One fact row per cleaned row, with `src_seq` and the ids of the dimensions built from them.
+def attach_keys(cleaned: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the four surrogate ids from dimensions with the members of these rows; null matches null.
 
     Restaurants are matched on the rounded numbers, so key text is formatted once per restaurant
     and not once per order.
@@ -87,8 +86,12 @@ def build_fact(cleaned: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
         for name, keys in NATURAL_KEYS.items()
         if name != "dim_restaurant"
     ]
-    facts = attach_keys(_with_position(cleaned), lookups)
-    return facts.select("src_seq", *schemas.FACT_ORDERS.names)
+    return lookup_each(_with_position(cleaned), lookups, match_nulls=True).drop(*_POSITION)
+
+
+def build_fact(cleaned: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """One fact row per cleaned row, with its `src_seq`; nothing is deduplicated."""
+    return attach_keys(cleaned, dimensions).select("src_seq", *schemas.FACT_ORDERS.names)
 
 
 def build_star(cleaned: DataFrame) -> dict[str, DataFrame]:

@@ -1,39 +1,42 @@
 """Exact nearest-neighbour search on the globe that stays cheap however dense a place is.
 
-Points and sites meet through an equi-join on grid cells. A cell with too many sites is split, and
-each part keeps only the sites that can still be the nearest to some point in it. So a point is
-finally measured against a short list, never against a whole town.
+Points and sites are shuffled together by grid cell. A cell with too many sites is split first, and
+each part keeps only the sites that can still be the nearest to some point in it. A cell with too
+many points is salted. So every point is measured against a list of bounded length.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmile.functions.geo import cartesian_km, great_circle_km
-from mealmile.operators.integrity import stack
-from mealmile.operators.joins import lookup
+from mealmile.functions.geo import arc_km, cartesian_km
+from mealmile.operators.joins import SALT, lookup, salt_hot_keys
+from mealmile.operators.kernels import closest_sites
+from mealmile.schemas import BIGINT, DOUBLE, column_types, schema_of
 from mealmile.sources.storage import materialize
 
 AXES = ("x", "y", "z")
 
-# The longest list of sites that a point is measured against.
-MAX_CANDIDATES = 64
+# The longest list of sites that a point is measured against; that takes a few microseconds.
+MAX_CANDIDATES = 2_000
 
 # A crowded cell is split into this many parts along each axis.
-SPLIT_FACTOR = 8
+SPLIT_FACTOR = 4
 
 # A cell this small holds a single position, so its remaining sites are exact ties.
 MIN_CELL_KM = 1e-6
 
-# Squared distances this close count as equal until the exact formula has decided.
-TIE_KM2 = 1e-9
+# Leeway on squared distances, so that rounding never rules out a site that ties.
+SLACK_KM2 = 1e-9
 
 # Bits per axis in a cell id, enough for cells down to ten metres.
 AXIS_BITS = 21
 
 
-def with_cartesian(positions: DataFrame) -> DataFrame:
-    """Add `x`, `y` and `z` to rows with `lat` and `lng`."""
-    return positions.withColumns(cartesian_km(F.col("lat"), F.col("lng")))
+def to_cartesian(positions: DataFrame) -> DataFrame:
+    """Trade `lat` and `lng` for `x`, `y` and `z`."""
+    return positions.withColumns(cartesian_km(F.col("lat"), F.col("lng"))).drop("lat", "lng")
 
 
 def pack_cell(x, y, z):
@@ -49,19 +52,18 @@ def grid_cell(cell_km: float) -> Column:
 def nearest_site(
     points: DataFrame, sites: DataFrame, reach_km: float, max_candidates: int = MAX_CANDIDATES
 ) -> DataFrame:
-    """Add to each point the `site_id` and `km` of the closest site; ties go to the lowest id.
+    """Trade each point's `lat` and `lng` for the `site_id` and `km` of the closest site.
 
-    Both tables have `lat` and `lng`. The two columns are null without a site within `reach_km`.
+    Ties go to the lowest id. Both are null without a site within `reach_km`.
     """
     cell_km = 2 * reach_km
-    offered = with_cartesian(sites.groupBy("lat", "lng").agg(F.min("site_id").alias("site_id")))
+    offered = to_cartesian(sites.groupBy("lat", "lng").agg(F.min("site_id").alias("site_id")))
     for axis in AXES:
         ends = (F.floor((F.col(axis) + offset) / cell_km) for offset in (-reach_km, reach_km))
         offered = offered.withColumn(f"{axis}_index", F.explode(F.sequence(*ends)))
     offered = offered.withColumn("cell", pack_cell(*(F.col(f"{axis}_index") for axis in AXES)))
-    placed = with_cartesian(points).withColumn("cell", grid_cell(cell_km))
-    found = nearest_in_cell(placed, offered, cell_km, reach_km, max_candidates)
-    return found.select(*points.columns, "site_id", "km")
+    placed = to_cartesian(points).withColumn("cell", grid_cell(cell_km))
+    return nearest_in_cell(placed, offered, cell_km, reach_km, max_candidates)
 
 
 def nearest_in_cell(
@@ -71,88 +73,80 @@ def nearest_in_cell(
     reach_km: float,
     max_candidates: int = MAX_CANDIDATES,
 ) -> DataFrame:
-    """Like `nearest_site`, among the sites that share a point's `cell`, about `cell_km` across.
+    """Like `nearest_site` for `to_cartesian` rows, among the sites that share a point's `cell`.
 
-    Both tables need the columns of `with_cartesian` as well.
+    The points of one cell should lie within about `cell_km` of each other.
     """
-    answers = []
-    while True:
-        sites = materialize(sites.select("cell", "site_id", "lat", "lng", *AXES))
+    sites = materialize(sites.select("cell", "site_id", *AXES))
+    while cell_km > MIN_CELL_KM:
         crowded = sites.groupBy("cell").count().where(F.col("count") > max_candidates)
-        if cell_km < MIN_CELL_KM or crowded.isEmpty():
-            return stack([*answers, _closest(points, sites, reach_km)])
-        crowded = materialize(crowded.select("cell", F.lit(True).alias("crowded")))
-        (easy_points, points), (easy_sites, sites) = _set_apart(points, crowded), _set_apart(sites, crowded)
-        answers.append(_closest(easy_points, easy_sites, reach_km))
+        if crowded.isEmpty():
+            break
         cell_km /= SPLIT_FACTOR
-        points, sites = _split_cells(points, sites, cell_km, reach_km)
-
-
-def _set_apart(rows: DataFrame, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows outside and inside the crowded cells."""
-    marked = lookup(rows, crowded, ["cell"])
-    return marked.where(F.isnull("crowded")).drop("crowded"), marked.where("crowded").drop("crowded")
+        points, sites = _split_cells(points, sites, materialize(crowded), cell_km, reach_km)
+    return _measure(points, sites, reach_km)
 
 
 def _split_cells(
-    points: DataFrame, sites: DataFrame, cell_km: float, reach_km: float
+    points: DataFrame, sites: DataFrame, crowded: DataFrame, cell_km: float, reach_km: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Move points into smaller cells and offer each only the sites that can win in it.
-
-    The site closest to the middle of a cell's points is its anchor. Another site stays only if
-    their bounding box reaches across the plane halfway between that site and the anchor.
-    """
+    """Move the points of crowded cells into smaller ones, and their sites along with them."""
+    is_crowded = F.col("count").isNotNull()
     part = F.xxhash64("cell", *(F.floor(F.col(axis) / cell_km) for axis in AXES))
-    points = materialize(points.withColumns({"parent": F.col("cell"), "cell": part}))
-    boxes = materialize(
-        points.groupBy("parent", "cell").agg(
-            *(((F.max(axis) + F.min(axis)) / 2).alias(f"mid_{axis}") for axis in AXES),
-            *(((F.max(axis) - F.min(axis)) / 2).alias(f"half_{axis}") for axis in AXES),
-        )
+    moves = {
+        "parent": F.when(is_crowded, F.col("cell")),
+        "cell": F.when(is_crowded, part).otherwise(F.col("cell")),
+    }
+    moved = materialize(lookup(points, crowded, ["cell"]).withColumns(moves).drop("count"))
+    boxes = moved.dropna(subset="parent").groupBy("parent", "cell").agg(
+        *(((F.max(axis) + F.min(axis)) / 2).alias(f"mid_{axis}") for axis in AXES),
+        *(((F.max(axis) - F.min(axis)) / 2).alias(f"half_{axis}") for axis in AXES),
     )
+    contenders = _contenders(sites.withColumnRenamed("cell", "parent"), materialize(boxes), reach_km)
+    settled = lookup(sites, crowded, ["cell"], "left_anti")
+    return moved.drop("parent"), materialize(settled.unionByName(contenders))
+
+
+def _contenders(sites: DataFrame, boxes: DataFrame, reach_km: float) -> DataFrame:
+    """For each box around some points, those of its parent cell's sites that can win in it.
+
+    The site closest to the box's middle is its anchor. Another site stays only if the box reaches
+    across the plane halfway between that site and the anchor.
+    """
     site, mid, half, anchor = (
         [F.col(prefix + axis) for axis in AXES] for prefix in ("", "mid_", "half_", "anchor_")
     )
     gaps = [F.greatest(F.abs(s - m) - h, F.lit(0.0)) for s, m, h in zip(site, mid, half)]
-    in_reach = sum(gap * gap for gap in gaps) <= reach_km**2 + TIE_KM2
-    sites = sites.withColumnRenamed("cell", "parent")
+    in_reach = sum(gap * gap for gap in gaps) <= reach_km**2 + SLACK_KM2
     anchored = (
         lookup(sites, boxes, ["parent"], "inner")
-        .where(in_reach)
         .groupBy(*boxes.columns)
         .agg(*(F.min_by(axis, _squared_km(site, mid)).alias(f"anchor_{axis}") for axis in AXES))
     )
     leeway = 2 * sum(h * F.abs(s - a) for h, s, a in zip(half, site, anchor))
-    can_win = _squared_km(site, mid) - _squared_km(anchor, mid) <= leeway + TIE_KM2
+    can_win = _squared_km(site, mid) - _squared_km(anchor, mid) <= leeway + SLACK_KM2
     offered = lookup(sites, materialize(anchored), ["parent"], "inner")
-    return points.drop("parent"), offered.where(in_reach & can_win)
-
-
-def _closest(points: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
-    """Measure points against their cell's list: straight lines first, great circles for the best."""
-    lists = sites.groupBy("cell").agg(
-        F.collect_list(F.struct("site_id", "lat", "lng", *AXES)).alias("sites")
-    )
-
-    def straight(site):
-        return _squared_km([site[axis] for axis in AXES], map(F.col, AXES))
-
-    def measured(site):
-        km = great_circle_km(F.col("lat"), F.col("lng"), site["lat"], site["lng"])
-        return F.struct(km.alias("km"), site["site_id"].alias("site_id"))
-
-    finalists = F.filter("sites", lambda _, index: F.get("squares", index) <= F.col("to_beat"))
-    best = (
-        lookup(points, materialize(lists), ["cell"])
-        .withColumn("squares", F.transform("sites", straight))
-        .withColumn("to_beat", F.array_min("squares") + TIE_KM2)
-        .withColumn("best", F.array_min(F.transform(finalists, measured)))
+    return offered.where(in_reach & can_win).select("cell", "site_id", *AXES)
+
+
+def _measure(points: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
+    """Stream each cell's points past its sites, which are sorted in ahead of them."""
+    carried = points.drop("cell", *AXES).schema
+    salted_points, copied_sites = salt_hot_keys(points, sites, ["cell"])
+    closest = (
+        salted_points.unionByName(copied_sites, allowMissingColumns=True)
+        .select(F.xxhash64("cell", SALT).alias("group"), *AXES, *carried.names, "site_id")
+        .repartition("group")
+        .sortWithinPartitions("group", F.asc_nulls_last("site_id"))
+        .mapInArrow(closest_sites, schema_of(**column_types(carried), site_id=BIGINT, chord=DOUBLE))
     )
-    in_reach = F.when(F.col("best.km") <= reach_km, F.col("best"))
-    return best.select(
-        *points.columns, in_reach["site_id"].alias("site_id"), in_reach["km"].alias("km")
+    km = arc_km(F.col("chord"))
+    return closest.select(
+        *carried.names,
+        F.when(km <= reach_km, F.col("site_id")).alias("site_id"),
+        F.when(km <= reach_km, km).alias("km"),
     )
 
 
-def _squared_km(one, other) -> Column:
+def _squared_km(one: Sequence[Column], other: Sequence[Column]) -> Column:
     return sum((a - b) * (a - b) for a, b in zip(one, other))

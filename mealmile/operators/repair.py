@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mealmile import schemas
 from mealmile.operators import cleaning
 from mealmile.operators.features import enrich_orders
+from mealmile.operators.stages import end_step
 from mealmile.operators.statistics import summarize, value_histogram
 
 # Header text that the exporter leaks into cells, and its one consistent misspelling.
@@ -33,7 +34,8 @@ COORDINATES = ("restaurant_lat", "restaurant_lng", "delivery_lat", "delivery_lng
 
 def tidy_text(raw: DataFrame) -> DataFrame:
     """Raw rows without padding and with real nulls for the missing-value marker."""
-    return raw.transform(cleaning.trim_strings).transform(cleaning.sentinel_to_null)
+    tidied = raw.transform(cleaning.trim_strings).transform(cleaning.sentinel_to_null)
+    return end_step(tidied, "tidied")
 
 
 def repair_text(raw: DataFrame) -> DataFrame:
@@ -42,6 +44,7 @@ def repair_text(raw: DataFrame) -> DataFrame:
         raw.transform(cleaning.trim_strings)
         .transform(cleaning.remove_literals, LEAKED_PREFIXES)
         .transform(cleaning.sentinel_to_null)
+        .transform(end_step, "repaired")
     )
 
 
@@ -53,9 +56,15 @@ def parse_orders(raw: DataFrame) -> DataFrame:
         .transform(cleaning.recode_values, SPELLINGS)
         .transform(cleaning.coerce_numeric, NUMBERS_AS_TEXT + COORDINATES)
         .transform(cleaning.parse_dates, ["order_date"])
+        .transform(end_step, "parsed")
     )
 
 
+def parse_keeping_original(raw: DataFrame) -> DataFrame:
+    """`parse_orders`, with each untouched raw row in the struct `original`, for quarantines."""
+    return parse_orders(raw.withColumn("original", F.struct("*")))
+
+
 def drop_rule() -> Column:
     """The first of the `DROP_RULES` that a parsed order fails; null if it is kept."""
     latitude = F.col("restaurant_lat")

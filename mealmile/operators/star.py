@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealmile.functions.measures import tallies
 from mealmile.functions.times import clock_seconds, local_seconds
 from mealmile.operators.joins import lookup
+from mealmile.operators.stages import end_step
 
 
 def tally(facts: DataFrame, *keys: Column | str) -> DataFrame:
@@ -41,4 +42,4 @@ def started_orders(facts: DataFrame, dim_date: DataFrame, owner: str, *columns:
     orders = dated_orders(owned, dim_date, owner, "time_ordered", *columns)
     start = local_seconds(F.col("order_date"), clock_seconds(F.col("time_ordered")))
     timed = orders.select("order_id", owner, start.alias("start"), *columns)
-    return timed.where(F.col("start").isNotNull())
+    return end_step(timed, "timed").where(F.col("start").isNotNull())

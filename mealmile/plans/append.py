@@ -9,7 +9,6 @@ from mealmile import schemas
 from mealmile.operators import integrity, modeling
 from mealmile.operators.conform import conform
 from mealmile.operators.dedupe import first_per_key
-from mealmile.operators.features import add_location_key
 from mealmile.operators.joins import lookup
 from mealmile.session import run_together
 from mealmile.sources.storage import materialize
@@ -26,18 +25,14 @@ def append_orders(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     identified = first_per_key(cleaned.where(F.col("order_id").isNotNull()), ["order_id"])
     taken = materialize(identified.join(warehouse.table("fact_orders"), "order_id", "left_anti"))
-    extensions = [partial(_extend, warehouse, name, taken) for name in schemas.DIMENSIONS]
-    ids = dict(zip(schemas.DIMENSIONS, run_together(warehouse.spark, *extensions)))
-    lookups = [(ids[name], keys) for name, keys in modeling.NATURAL_KEYS.items()]
-    keyed = modeling.attach_keys(add_location_key(taken), lookups)
-    facts = materialize(keyed.select("src_seq", *schemas.FACT_ORDERS.names))
-
-    unfit = integrity.with_reason(facts, "fact_orders")
-    reports = {
-        "skipped_orders": _skipped(cleaned, taken),
-        "unfit_values": integrity.list_faults(unfit, ["src_seq", "order_id"]),
-    }
-    write_tables(warehouse.spark, reports, warehouse.folder)
+    reports = {"skipped_orders": _skipped(cleaned, taken), "unfit_values": _unfit(taken)}
+    _, _, *members = run_together(
+        warehouse.spark,
+        partial(write_tables, warehouse.spark, reports, warehouse.folder),
+        partial(_add_couriers, warehouse, taken),
+        *(partial(_add_members, warehouse, name, taken) for name in modeling.NATURAL_KEYS),
+    )
+    facts = modeling.build_fact(taken, dict(zip(modeling.NATURAL_KEYS, members)))
     added = conform(facts.drop("src_seq"), schemas.FACT_ORDERS)
     warehouse.open_for_upserts("fact_orders").upsert(added)
     return added
@@ -51,15 +46,18 @@ def flag_new_couriers(added: DataFrame, known_couriers: DataFrame) -> DataFrame:
     return lookup(keys, known, ["courier_id"]).select(*keys.columns, is_new.alias("new_courier"))
 
 
-def _extend(warehouse: Warehouse, name: str, orders: DataFrame) -> DataFrame | None:
-    """Store the members that `orders` bring; return the id for each natural key, if it has any."""
-    table, key = warehouse.open_for_upserts(name), schemas.PRIMARY_KEYS[name]
-    members = modeling.new_members(orders, name, table.read())
-    table.upsert(conform(members.toDF(*table.schema.names), table.schema))
-    if name not in modeling.NATURAL_KEYS:
-        return None
-    by_natural_key = table.read().groupBy(*modeling.NATURAL_KEYS[name])
-    return materialize(by_natural_key.agg(F.min(key).alias(key)))
+def _add_couriers(warehouse: Warehouse, orders: DataFrame) -> None:
+    table = warehouse.open_for_upserts("dim_courier")
+    couriers = modeling.build_dimension(orders.dropna(subset="courier_id"), "dim_courier")
+    table.upsert(conform(couriers.join(table.read(), "courier_id", "left_anti"), table.schema))
+
+
+def _add_members(warehouse: Warehouse, name: str, orders: DataFrame) -> DataFrame:
+    """Store the new members that `orders` bring; return all of their members, with ids."""
+    table = warehouse.open_for_upserts(name)
+    known, new = modeling.extend_dimension(orders, name, table.read())
+    table.upsert(conform(new.toDF(*table.schema.names), table.schema))
+    return known.union(new)
 
 
 def _skipped(cleaned: DataFrame, taken: DataFrame) -> DataFrame:
@@ -72,3 +70,10 @@ def _skipped(cleaned: DataFrame, taken: DataFrame) -> DataFrame:
     )
     skipped = rows.where(~F.col("src_seq").eqNullSafe(F.col("taken_seq")))
     return skipped.select("src_seq", "order_id", reason.alias("reason"))
+
+
+def _unfit(taken: DataFrame) -> DataFrame:
+    tables = schemas.WAREHOUSE_TABLES
+    faults = [fault for table in tables for fault in integrity.type_faults(taken, table)]
+    checked = taken.withColumn("reason", integrity.reason(*faults))
+    return integrity.list_faults(checked, ["src_seq", "order_id"])

@@ -38,23 +38,33 @@ def judge_staged(
 
 def merge_staged(
     staged: DataFrame, dimensions: Mapping[str, DataFrame], facts: KeyedTable, output_dir: str
-) -> DataFrame:
-    """Upsert the winners into `facts` in one step and return them; store `rejected_orders`."""
+) -> None:
+    """Upsert the winners into `facts` in one step and store the rejects as `rejected_orders`."""
     winners, rejects = judge_staged(staged, dimensions)
     run_together(
         staged.sparkSession,
         partial(write_table, rejects, output_dir, "rejected_orders"),
         partial(facts.upsert, winners),
     )
-    return winners
 
 
-def label_changes(merged: DataFrame, winners: DataFrame, original: DataFrame) -> DataFrame:
-    """Merged facts with a `change_type` that tells what the `winners` did to the `original`."""
-    earlier = original.select("order_id", F.lit("updated").alias("change_type"))
-    changes = winners.select("order_id").join(earlier, "order_id", "left")
-    labelled = merged.join(changes.fillna({"change_type": "inserted"}), "order_id", "left")
-    return labelled.fillna({"change_type": "kept"}).drop(APPLIED_SEQ)
+def label_changes(after: DataFrame, before: DataFrame) -> DataFrame:
+    """The facts `after` a merge, with a `change_type` found by comparing `applied_seq`.
+
+    Only rows that some merge has touched are joined; all others pass straight through.
+    """
+    touched = F.col(APPLIED_SEQ).isNotNull()
+    earlier = before.select("order_id", F.struct(APPLIED_SEQ).alias("before"))
+    change_type = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("before")[APPLIED_SEQ] == F.col(APPLIED_SEQ), "kept")
+        .otherwise("updated")
+    )
+    columns = schemas.FACT_ORDERS.names
+    compared = after.where(touched).join(earlier, "order_id", "left")
+    return compared.select(*columns, change_type.alias("change_type")).union(
+        after.where(~touched).select(*columns, F.lit("kept"))
+    )
 
 
 def refresh_daily_summary(

@@ -79,16 +79,15 @@ def stage_star(spark: SparkSession, star: Mapping[str, DataFrame], folder: str)
 
 
 def read_staged_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six staged CSV folders by column position, all as text for the load to check.
+    """The six staged CSV folders by column position, with measures as doubles for the load to round.
 
     They are parsed once, into scratch tables: a broken file fails here, before the warehouse is
     touched, and the checks that follow read single columns.
     """
 
     def read(name, schema):
-        as_text = schemas.schema_of(**dict.fromkeys(schema.names, schemas.STRING))
         path = _staged_path(folder, name)
-        return materialize(read_csv(spark, path, as_text, keep_empty_text=True))
+        return materialize(read_csv(spark, path, schemas.unrounded(schema), keep_empty_text=True))
 
     reads = [partial(read, name, schema) for name, schema in schemas.WAREHOUSE_TABLES.items()]
     return dict(zip(schemas.WAREHOUSE_TABLES, run_together(spark, *reads)))

@@ -153,12 +153,12 @@ def upsert_fact_orders(
 ) -> DataFrame:
     """Merge late orders and corrections into the fact table, quarantining rows that break it."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
-    original = read_table(spark, data_dir, "fact_orders")
+    before = Warehouse(spark, data_dir).open_for_upserts("fact_orders").read()
     warehouse.seed_from(data_dir, ["fact_orders"])
     facts = warehouse.open_for_upserts("fact_orders")
     staged = read_table(spark, data_dir, "staged_orders")
-    winners = merge.merge_staged(staged, read_dimensions(spark, data_dir), facts, warehouse.folder)
-    return merge.label_changes(facts.read(), winners, original)
+    merge.merge_staged(staged, read_dimensions(spark, data_dir), facts, warehouse.folder)
+    return merge.label_changes(facts.read(), before)
 
 
 def refresh_daily_sla(

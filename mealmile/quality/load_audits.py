@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
-from mealmile.functions.times import clock_seconds
+from mealmile.functions.times import canonical_clock
 from mealmile.operators.conform import convert
 from mealmile.operators.dedupe import last_per_key
 from mealmile.operators.integrity import primary_key_violations, stack
@@ -40,7 +40,7 @@ def staged_differences(staged: DataFrame, fact_orders: DataFrame) -> DataFrame:
     def if_different(name):
         new, old = F.col(name), F.col(f"stored.{name}")
         if name in schemas.CLOCK_COLUMNS:
-            same = clock_seconds(new) == clock_seconds(old)
+            same = canonical_clock(new) == canonical_clock(old)
         else:
             types = latest.schema[name].dataType, fact_orders.schema[name].dataType
             same = convert(new, *types) == old

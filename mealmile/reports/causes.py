@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mealmile.functions.measures import late_orders, mean_minutes, summed_tallies, was_on_time
 from mealmile.functions.numbers import exact_product
 from mealmile.operators.features import add_distance_bucket, add_prep_seconds
+from mealmile.operators.stages import end_step
 from mealmile.operators.star import tally_circumstances
 from mealmile.operators.statistics import exact_quantiles
 from mealmile.quality.profiling import per_column
@@ -109,13 +110,10 @@ def late_order_blame(fact_orders: DataFrame) -> DataFrame:
 
     Kitchens are measured against all orders and rides against those of the same distance band.
     """
-    prep = F.col("prep_seconds").cast("long")
-    orders = add_prep_seconds(add_distance_bucket(fact_orders), wrap_midnight=True).withColumns(
-        {"prep_seconds": prep, "ride_seconds": F.col("delivery_minutes").cast("long") * 60 - prep}
-    )
     legs = F.create_map(F.lit("prep"), "prep_seconds", "distance_bucket", "ride_seconds")
     counts = (
-        orders.select(F.explode(F.when(F.isnotnull("ride_seconds"), legs)).alias("leg", "seconds"))
+        _with_legs(fact_orders)
+        .select(F.explode(legs).alias("leg", "seconds"))
         .groupBy("leg", "seconds")
         .agg(F.count("*").alias("row_count"))
     )
@@ -131,7 +129,7 @@ def late_order_blame(fact_orders: DataFrame) -> DataFrame:
         .when(prep_excess > ride_excess, "restaurant")
         .otherwise("courier")
     )
-    late = orders.where(~was_on_time() & F.isnotnull("ride_seconds")).select(
+    late = _with_legs(fact_orders.where(~was_on_time())).select(
         "order_id",
         "prep_seconds",
         "ride_seconds",
@@ -139,3 +137,12 @@ def late_order_blame(fact_orders: DataFrame) -> DataFrame:
         (F.col("ride_seconds") - usual_ride).alias("ride_excess"),
     )
     return late.withColumn("blame", blame)
+
+
+def _with_legs(facts: DataFrame) -> DataFrame:
+    """The orders whose time can be split into `prep_seconds` and `ride_seconds`."""
+    prep = F.col("prep_seconds").cast("long")
+    orders = add_prep_seconds(add_distance_bucket(facts), wrap_midnight=True).withColumns(
+        {"prep_seconds": prep, "ride_seconds": F.col("delivery_minutes").cast("long") * 60 - prep}
+    )
+    return end_step(orders, "timed").where(F.col("ride_seconds").isNotNull())

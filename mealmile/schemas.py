@@ -130,14 +130,18 @@ FACT_ORDERS = schema_of(
 # Text columns of the fact table that must hold a time of day.
 CLOCK_COLUMNS = ("time_ordered", "time_picked")
 
-# Fact columns that stay doubles until they are loaded.
-MEASURE_COLUMNS = ("delivery_minutes", "distance_km", "delivery_lat", "delivery_lng")
 
-STAGED_ORDERS = schema_of(
-    src_seq=BIGINT,
-    batch_id=BIGINT,
-    **column_types(FACT_ORDERS) | dict.fromkeys(MEASURE_COLUMNS, DOUBLE),
-)
+def unrounded(stored: T.StructType) -> T.StructType:
+    """A warehouse table's columns as they are before the load: decimals and minutes are doubles."""
+    return schema_of(
+        **{
+            name: DOUBLE if isinstance(kind, T.DecimalType) or name == "delivery_minutes" else kind
+            for name, kind in column_types(stored).items()
+        }
+    )
+
+
+STAGED_ORDERS = schema_of(src_seq=BIGINT, batch_id=BIGINT, **column_types(unrounded(FACT_ORDERS)))
 
 DIMENSIONS = {
     "dim_courier": DIM_COURIER,

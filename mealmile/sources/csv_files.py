@@ -8,11 +8,12 @@ from mealmile.schemas import BIGINT, STRING, schema_of
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import materialize
 
-# RFC 4180 quoting, with white space and carriage returns left alone.
+# RFC 4180 quoting, with white space, carriage returns and NUL characters left alone.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -77,11 +77,14 @@ class KeyedTable:
         """The current rows. The result is pinned: later writes don't show in it."""
         snapshot, change_folders = self._live()
         base = self._scan(self._base_folders(snapshot))
+        base_competes = self.precedence and snapshot and snapshot.kind == "compacted"
+        if self.precedence and not base_competes:
+            unranked = F.lit(None).cast(self.schema[self.precedence].dataType)
+            base = base.withColumn(self.precedence, unranked)
         if not change_folders:
             return base
         changes = self._scan(change_folders, {_VERSION: BIGINT, DELETED: BOOLEAN})
         changed_keys = changes.select(*self.keys)
-        base_competes = self.precedence and snapshot and snapshot.kind == "compacted"
         if base_competes:
             rivals = join_matching_nulls(base, changed_keys, self.keys, "left_semi")
             changes = changes.unionByName(rivals, allowMissingColumns=True)

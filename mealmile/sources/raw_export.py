@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mealmile import schemas
 from mealmile.functions.numbers import parse_integer, parse_number
 from mealmile.operators.joins import lookup
+from mealmile.operators.stages import end_step
 from mealmile.sources.storage import materialize
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -58,19 +59,24 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         for position, name in enumerate(schemas.SOURCE_COLUMNS)
     }
     numbers = {
-        name: _PARSERS[kind](cells[name])
+        name: _PARSERS[kind](F.col(name))
         for name, kind in schemas.SOURCE_TYPES.items()
         if kind in _PARSERS
     }
     reason = F.coalesce(
         F.when(~F.col("header_ok"), "bad_header"),
-        F.when(F.col("fields").isNull(), "bad_quoting"),
-        F.when(F.size("fields") != len(cells), "wrong_field_count"),
-        *(F.when(cells[name].isNotNull() & F.isnull(name), f"bad_{name}") for name in numbers),
+        F.when(F.col("field_count").isNull(), "bad_quoting"),
+        F.when(F.col("field_count") != len(cells), "wrong_field_count"),
+        *(F.when(F.col(f"has_{name}") & F.isnull(name), f"bad_{name}") for name in numbers),
     )
-    judged = body.withColumns(cells | numbers).withColumn("reason", reason)
     refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text")
-    return judged.select("file_name", "line_no", *cells, "reason", refused_text)
+    return (
+        body.withColumns({**cells, "field_count": F.array_size("fields")})
+        .transform(end_step, "split")
+        .withColumns({f"has_{name}": F.isnotnull(name) for name in numbers} | numbers)
+        .withColumn("reason", reason)
+        .select("file_name", "line_no", *cells, "reason", refused_text)
+    )
 
 
 def _without_carriage_return(text: Column) -> Column:

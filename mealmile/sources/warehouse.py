@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmile import schemas
 from mealmile.operators.conform import conform
-from mealmile.operators.integrity import IntegrityError, count_violations
+from mealmile.operators.integrity import IntegrityError, count_violations, table_row_counts
 from mealmile.schemas import BIGINT, STRING, schema_of
 from mealmile.session import run_together
 from mealmile.sources import storage, tables
@@ -56,8 +56,7 @@ class Warehouse:
         names = self.list_tables()
         if not names:
             raise FileNotFoundError(f"There is no warehouse in {self.folder}")
-        counts = (f"SELECT '{name}' table_name, count(*) row_count FROM {name}" for name in names)
-        return self.sql(" UNION ALL ".join(counts))
+        return table_row_counts({name: self.table(name) for name in names})
 
     def recreate(self, names: Iterable[str] = schemas.WAREHOUSE_TABLES) -> None:
         """Drop what the tables hold and create them empty under their declared types."""

@@ -45,7 +45,7 @@ def restaurant_sites(
     food street costs a search per position, not a comparison per pair.
     """
     cell_km = 0.999 * link_km / math.sqrt(3)
-    positions = nearest.with_cartesian(_positions(dim_restaurant, "restaurant", "restaurant_id"))
+    positions = nearest.to_cartesian(_positions(dim_restaurant, "restaurant", "restaurant_id"))
     positions = positions.withColumn("cell", nearest.grid_cell(cell_km))
     cells = materialize(positions.groupBy("cell").agg(F.min("restaurant_id").alias("leader")))
     positions = materialize(lookup(positions, cells, ["cell"], "inner"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.text import is_marker
 from mealmile.operators import repair
 from mealmile.operators.cleaning import coerce_numeric
 from mealmile.operators.statistics import value_histogram
@@ -40,16 +41,13 @@ def freeze_statistics(earlier: DataFrame, output_dir: str) -> repair.CleaningSta
     return repair.CleaningStatistics(**stored.read().first().asDict())
 
 
-def _parsed_with_original(arrivals: DataFrame) -> DataFrame:
-    return repair.parse_orders(arrivals.withColumn("original", F.struct("*")))
-
-
 def clean_arrivals(
     arrivals: DataFrame, statistics: repair.CleaningStatistics, output_dir: str
 ) -> StreamJob:
     """Append each raw record to `orders_cleaned`, or with its `drop_rule` to `dropped_records`."""
     cleaned = repair.complete_orders(repair.keep_usable(repair.parse_orders(arrivals)), statistics)
-    judged = _parsed_with_original(arrivals).select("original.*", repair.drop_rule().alias("drop_rule"))
+    rule = repair.drop_rule().alias("drop_rule")
+    judged = repair.parse_keeping_original(arrivals).select("original.*", rule)
     writers = {
         "cleaned": append_to(cleaned, output_dir, "orders_cleaned"),
         "dropped": append_to(judged.dropna(subset="drop_rule"), output_dir, "dropped_records"),
@@ -64,16 +62,16 @@ def distinct_orders(arrivals: DataFrame, output_dir: str) -> StreamJob:
     Records without an id go to `unidentified_records`. A resend may come at any time, so there is
     one state row per order for good; run this with the RocksDB state store, which keeps it on disk.
     """
-    orders = _parsed_with_original(arrivals)
     kept = ("src_seq", "received_at", "courier_id", "delivery_minutes")
     first = (
-        orders.where(F.col("order_id").isNotNull())
+        repair.parse_orders(arrivals)
+        .where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.min(F.struct(*kept)).alias("first"), F.count("*").alias("copies"))
         .select("order_id", "first.*", "copies")
     )
     writer, table = mirror(first, output_dir, "distinct_orders", ["order_id"])
-    unidentified = orders.where(F.col("order_id").isNull()).select("original.*")
+    unidentified = arrivals.where(F.col("id").isNull() | is_marker(F.col("id")))
     set_aside = append_to(unidentified, output_dir, "unidentified_records")
     return StreamJob(output_dir, {"distinct": writer, "unidentified": set_aside}, table.read)
 

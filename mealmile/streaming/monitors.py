@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from mealmile.functions.delivery import meets_target
 from mealmile.functions.times import clock_seconds, local_seconds, local_timestamp
 from mealmile.operators import repair
+from mealmile.operators.stages import end_step
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.tables import table_path
 from mealmile.streaming.runtime import StreamJob, append_to, mirror
@@ -18,8 +19,9 @@ def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -
     """
     seconds = local_seconds(F.col("order_date"), clock_seconds(F.col("time_ordered")))
     orders = (
-        repair.parse_orders(arrivals)
+        repair.parse_keeping_original(arrivals)
         .withColumn("ordered_at", local_timestamp(seconds))
+        .transform(end_step, "timed")
         .where(F.col("city_type").isNotNull())
     )
     deadline = F.col("ordered_at") + F.make_dt_interval(hours=F.lit(max_delay_hours))
@@ -31,8 +33,9 @@ def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -
         .select(F.col("window.start").alias("period_start"), "city_type", "order_count", "late_orders")
     )
     writer, table = mirror(periods, output_dir, "city_load", ["period_start", "city_type"])
-    overdue = append_to(orders.where(F.col("received_at") > deadline), output_dir, "overdue_records")
-    return StreamJob(output_dir, {"periods": writer, "overdue": overdue}, table.read)
+    overdue = orders.where(F.col("received_at") > deadline).select("original.*")
+    set_aside = append_to(overdue, output_dir, "overdue_records")
+    return StreamJob(output_dir, {"periods": writer, "overdue": set_aside}, table.read)
 
 
 def quality_monitor(

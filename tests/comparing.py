@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from mealmile import schemas
+from mealmile import schemas, sql_checks
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -44,3 +44,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     different = [pair for pair in zip(left, right) if not all(map(_same, *pair))]
     assert not different, f"{len(different)} rows differ, such as {different[:2]}"
+
+
+def assert_matches_sql(result, name: str, data_dir, ordered: bool = False) -> None:
+    assert_same_table(result.toArrow(), run_sql(sql_checks.statement(name), data_dir), ordered)
