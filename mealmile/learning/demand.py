@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmile.functions.nulls import not_null
 from mealmile.sources.storage import materialize
 
 HORIZON_DAYS = 7
 
-# A day this long ago counts half as much as yesterday.
+# A day this long ago counts half as much as yesterday. No day counts for less than the minimum.
 HALF_LIFE_DAYS = 14
+MIN_WEIGHT = 1e-12
 
 # A slot's own history outweighs the general pattern once it holds this many orders.
 CREDIBLE_ORDERS = 200
@@ -19,54 +21,29 @@ _SLOT = ["location_id", "order_hour"]
 def forecast_hourly_orders(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Forecast, actual and `week_before` orders for every location and hour of the last 7 days.
 
-    Only earlier days are learned from. The general pattern is a weekday's usual volume times the
-    slot's usual share of a day; it is then moved towards the slot's own record on that weekday, as
-    far as that record is credible. Days without any order are taken for outages and ignored.
+    Only earlier days are learned from. The fact table is read once, into hourly counts.
     """
-    hourly = fact_orders.where(F.isnotnull("location_id") & F.col("order_hour").between(0, 23))
-    counts = materialize(
-        hourly.groupBy("date_id", *_SLOT)
-        .count()
-        .join(dim_date.where(F.col("order_date").isNotNull()), "date_id")
-        .groupBy(F.unix_date("order_date").alias("day"), *_SLOT)
-        .agg(F.sum("count").alias("orders"))
-    )
-    first_day = (counts.agg(F.max("day")).first()[0] or 0) - HORIZON_DAYS + 1
-    weekday = F.pmod("day", F.lit(7))
-    age = F.least((first_day - F.col("day")) / HALF_LIFE_DAYS, F.lit(50))
-    history = counts.where(F.col("day") < first_day).withColumns(
-        {"weekday": weekday, "weight": F.pow(0.5, age)}
-    )
-    volume = F.sum(F.col("weight") * F.col("orders"))
-    days = history.groupBy("day", "weekday", "weight").agg(F.sum("orders").alias("orders"))
-    all_volume, all_weight = map(F.lit, days.agg(volume, F.sum("weight")).first())
-    weekdays = days.groupBy("weekday").agg(
-        (volume / F.sum("weight")).alias("day_volume"), F.sum("weight").alias("weekday_weight")
-    )
-    slots = history.groupBy(*_SLOT).agg((volume / all_volume).alias("share"))
-    records = history.groupBy(*_SLOT, "weekday").agg(volume.alias("recorded"))
-
-    pattern = F.coalesce("day_volume", all_volume / all_weight) * F.zeroifnull("share")
-    expected = pattern * F.zeroifnull("weekday_weight")
-    forecast = pattern * (F.zeroifnull("recorded") + CREDIBLE_ORDERS) / (expected + CREDIBLE_ORDERS)
-    week_before = counts.select((F.col("day") + 7).alias("day"), *_SLOT, F.col("orders").alias("before"))
-    return (
+    counts = materialize(_hourly_counts(fact_orders, dim_date))
+    last_day = counts.agg(F.max("day")).first()[0] or 0
+    first_day = last_day - HORIZON_DAYS + 1
+    history = counts.where(F.col("day") < first_day)
+    grid = (
         history.select("location_id")
         .distinct()
-        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(first_day + HORIZON_DAYS - 1))))
+        .withColumn("day", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
         .withColumn("order_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-        .withColumn("weekday", weekday)
-        .join(weekdays, "weekday", "left")
-        .join(slots, _SLOT, "left")
-        .join(records, [*_SLOT, "weekday"], "left")
+    )
+    a_week_on = counts.withColumn("day", F.col("day") + 7).withColumnRenamed("orders", "before")
+    return (
+        _with_forecast(grid, history, first_day)
         .join(counts, ["day", *_SLOT], "left")
-        .join(week_before, ["day", *_SLOT], "left")
+        .join(a_week_on, ["day", *_SLOT], "left")
         .select(
             "location_id",
             F.date_from_unix_date("day").alias("order_date"),
             "order_hour",
             F.zeroifnull("orders").alias("actual_orders"),
-            forecast.alias("forecast_orders"),
+            "forecast_orders",
             F.zeroifnull("before").alias("week_before"),
         )
     )
@@ -79,3 +56,47 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
         F.avg(F.abs(actual - F.col("forecast_orders"))).alias("mean_absolute_error"),
         F.avg(F.abs(actual - F.col("week_before"))).alias("baseline_error"),
     )
+
+
+def _hourly_counts(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """`orders` per location, hour and `day`, which counts from 1970-01-01."""
+    return (
+        fact_orders.where(F.isnotnull("location_id") & F.col("order_hour").between(0, 23))
+        .groupBy("date_id", *_SLOT)
+        .count()
+        .join(dim_date.where(not_null("order_date")), "date_id")
+        .groupBy(F.unix_date("order_date").alias("day"), *_SLOT)
+        .agg(F.sum("count").alias("orders"))
+    )
+
+
+def _with_forecast(grid: DataFrame, history: DataFrame, first_day: int) -> DataFrame:
+    """Add `forecast_orders` to each day and slot, a slot being one hour at one location.
+
+    The general pattern is a weekday's usual volume times the slot's usual share of a day. It is
+    then moved towards the slot's own record on that weekday, as far as that record is credible.
+    Days without any order are taken for outages and ignored.
+    """
+    weekday = F.pmod("day", F.lit(7))
+    weight = F.greatest(F.pow(0.5, (first_day - F.col("day")) / HALF_LIFE_DAYS), F.lit(MIN_WEIGHT))
+    history = history.withColumns({"weekday": weekday, "weight": weight})
+    volume = F.sum(F.col("weight") * F.col("orders"))
+
+    days = history.groupBy("day", "weekday", "weight").agg(F.sum("orders").alias("orders"))
+    all_volume, all_weight = map(F.lit, days.agg(volume, F.sum("weight")).first())
+    weekdays = days.groupBy("weekday").agg(
+        (volume / F.sum("weight")).alias("day_volume"), F.sum("weight").alias("weekday_weight")
+    )
+    slots = history.groupBy(*_SLOT).agg((volume / all_volume).alias("share"))
+    records = history.groupBy(*_SLOT, "weekday").agg(volume.alias("recorded"))
+
+    pattern = F.coalesce("day_volume", all_volume / all_weight) * F.zeroifnull("share")
+    expected = pattern * F.zeroifnull("weekday_weight")
+    correction = (F.zeroifnull("recorded") + CREDIBLE_ORDERS) / (expected + CREDIBLE_ORDERS)
+    return (
+        grid.withColumn("weekday", weekday)
+        .join(weekdays, "weekday", "left")
+        .join(slots, _SLOT, "left")
+        .join(records, [*_SLOT, "weekday"], "left")
+        .withColumn("forecast_orders", pattern * correction)
+    )

@@ -6,13 +6,14 @@ aggregation over the orders yields them exactly and the solver never touches an
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.delivery import DISTANCE_NAMES, distance_band
-from mealmile.functions.measures import was_on_time
+from mealmile.functions.nulls import not_null
+from mealmile.learning.models import indicator
 from mealmile.operators.graph import with_component
-from mealmile.operators.joins import lookup, lookup_each
+from mealmile.operators.joins import lookup
 from mealmile.operators.linear import solve_symmetric
 from mealmile.operators.star import tally_circumstances
 from mealmile.sources.storage import materialize
@@ -25,17 +26,12 @@ FACTORS = ("weather", "traffic", "city_type", *OWN_FACTORS)
 CAUSES = ("distance", "traffic", "weather", "kitchen", "courier")
 
 
-def _term(kind: str, value=None):
-    """The name of an indicator: `kind=value`, or just `kind` for a null value."""
-    return F.concat_ws("=", F.lit(kind), F.lit(value).cast("string"))
-
-
-def _split_term(kind: str, value: str):
+def _split_indicator(feature: str, value: str) -> tuple[Column, Column]:
     pieces = F.split("row", "=", 2)
-    return F.get(pieces, 0).alias(kind), F.get(pieces, 1).alias(value)
+    return F.get(pieces, 0).alias(feature), F.get(pieces, 1).alias(value)
 
 
-def _fit_ridge(cells: DataFrame, terms: list, penalty: float) -> DataFrame:
+def _fit_ridge(cells: DataFrame, terms: list[Column], penalty: float) -> DataFrame:
     """Each indicator's `order_count` and `solution`; the one named `intercept` is not penalised.
 
     A cell is `orders` that share all `terms` and a `block`; `total` is the sum of their targets.
@@ -56,7 +52,8 @@ def _fit_ridge(cells: DataFrame, terms: list, penalty: float) -> DataFrame:
     return solve_symmetric(equations).join(counts, "row")
 
 
-def _with_own_factors(fact_orders: DataFrame) -> DataFrame:
+def with_own_factors(fact_orders: DataFrame) -> DataFrame:
+    """Orders with each of the `OWN_FACTORS` as text."""
     return fact_orders.withColumns(
         {
             "distance_band": distance_band(F.col("distance_km"), DISTANCE_NAMES),
@@ -69,23 +66,24 @@ def circumstance_effects(
     fact_orders: DataFrame, dim_location: DataFrame, dim_conditions: DataFrame, penalty: float = 1.0
 ) -> DataFrame:
     """The minutes that each value of the `FACTORS` adds to an intercept, all else being equal."""
-    timed = _with_own_factors(fact_orders.where(F.col("delivery_minutes").isNotNull()))
+    timed = with_own_factors(fact_orders.where(not_null("delivery_minutes")))
     cells = tally_circumstances(timed, dim_location, dim_conditions, *OWN_FACTORS).withColumns(
         {"block": F.lit(0), "total": F.col("minutes")}
     )
-    terms = [_term("intercept"), *(_term(name, F.col(name)) for name in FACTORS)]
+    terms = [indicator("intercept"), *(indicator(name, F.col(name)) for name in FACTORS)]
     fitted = materialize(
         _fit_ridge(cells, terms, penalty).select(
-            *_split_term("factor", "factor_value"), "order_count", "solution"
+            *_split_indicator("factor", "factor_value"), "order_count", "solution"
         )
     )
     # At the minimum each factor's effects average zero. Only the penalty says so, and it drowns in
     # the counts of a large table, so any drift that rounding left is moved to the intercept.
     is_intercept = F.col("factor") == "intercept"
     drifts = fitted.where(~is_intercept).groupBy("factor").agg(F.avg("solution").alias("drift"))
-    correction = F.when(is_intercept, drifts.agg(F.sum("drift")).scalar()).otherwise(-F.col("drift"))
+    all_drift = drifts.agg(F.sum("drift")).scalar()
+    effect = F.col("solution") + F.when(is_intercept, all_drift).otherwise(-F.col("drift"))
     return lookup(fitted, drifts, ["factor"]).select(
-        "factor", "factor_value", "order_count", (F.col("solution") + correction).alias("effect_min")
+        "factor", "factor_value", "order_count", effect.alias("effect_min")
     )
 
 
@@ -97,7 +95,7 @@ def member_effects(
     The penalty pulls members with few orders towards the overall mean. Separate markets share no
     equation, so each is solved on its own.
     """
-    counted = orders.dropna(subset=[*PAIR, target])
+    counted = orders.where(not_null(*PAIR, target))
     pairs, links = link_restaurants(
         counted.groupBy(*PAIR).agg(F.count("*").alias("orders"), F.sum(target).alias("total"))
     )
@@ -105,72 +103,9 @@ def member_effects(
     cells = with_component(pairs, "restaurant_id", links).withColumns(
         {"block": F.col("component"), "total": F.col("total") - F.col("orders") * mean}
     )
-    terms = [_term("courier", F.col("courier_id")), _term("restaurant", F.col("restaurant_id"))]
+    terms = [indicator(side, F.col(f"{side}_id")) for side in ("courier", "restaurant")]
     return _fit_ridge(cells, terms, penalty).select(
-        *_split_term("member_type", "member_id"),
+        *_split_indicator("member_type", "member_id"),
         "order_count",
         (F.col("solution") + mean).alias("adjusted_avg_min"),
     )
-
-
-def explain_late_orders(
-    fact_orders: DataFrame, dim_location: DataFrame, dim_conditions: DataFrame
-) -> DataFrame:
-    """Split each late order's predicted minutes into an average order's and what each cause adds.
-
-    Circumstances are fitted first, then kitchens and couriers on what those leave unexplained. As
-    the model is additive, the baseline, the five `CAUSES` and `other_min` add up to the prediction
-    exactly. `main_cause` is the largest of the five, or `none` if none of them adds time.
-    """
-    effects = materialize(circumstance_effects(fact_orders, dim_location, dim_conditions))
-    weighted = F.sum(F.col("effect_min") * F.col("order_count")) / F.sum("order_count")
-    usual = dict(effects.groupBy("factor").agg(weighted).collect())
-
-    def above_usual(factor):
-        added = (F.col("effect_min") - usual.get(factor, 0.0)).alias(f"{factor}_min")
-        levels = effects.where(F.col("factor") == factor)
-        return levels.select(F.col("factor_value").alias(factor), added), [factor]
-
-    facts = _with_own_factors(fact_orders).select(
-        "order_id", *PAIR, "location_id", "condition_id", *OWN_FACTORS, "delivery_minutes", "is_on_time"
-    )
-    described = lookup_each(
-        facts, [(dim_location, ["location_id"]), (dim_conditions, ["condition_id"])]
-    )
-    named = {"distance_band": "distance_min", "traffic": "traffic_min", "weather": "weather_min"}
-    parts = {
-        "baseline_min": F.lit(float(sum(usual.values()))),
-        **{part: F.zeroifnull(f"{factor}_min") for factor, part in named.items()},
-        "other_min": sum(F.zeroifnull(f"{name}_min") for name in FACTORS if name not in named),
-    }
-    orders = materialize(
-        lookup_each(described, [above_usual(factor) for factor in FACTORS], match_nulls=True)
-        .withColumns(parts)
-        .withColumn("residual", F.col("delivery_minutes") - sum(map(F.col, parts)))
-        .select("order_id", *PAIR, "delivery_minutes", "is_on_time", *parts, "residual")
-    )
-    late = _with_member_parts(orders.where(~was_on_time()), member_effects(orders, "residual"))
-    columns = ["baseline_min", *(f"{cause}_min" for cause in CAUSES), "other_min"]
-    largest = F.greatest(*(f"{cause}_min" for cause in CAUSES))
-    causes = [F.when(F.col(f"{cause}_min") == largest, cause) for cause in CAUSES]
-    return late.select(
-        "order_id",
-        F.col("delivery_minutes").alias("actual_min"),
-        sum(map(F.col, columns)).alias("predicted_min"),
-        *columns,
-        F.coalesce(F.when(largest <= 0, "none"), *causes).alias("main_cause"),
-    )
-
-
-def _with_member_parts(orders: DataFrame, effects: DataFrame) -> DataFrame:
-    """Add `kitchen_min` and `courier_min`, zero for an order without such a member."""
-    effects = materialize(effects)
-
-    def side(member_type, part):
-        key = f"{member_type}_id"
-        member = F.col("member_id").try_cast(orders.schema[key].dataType).alias(key)
-        of_type = effects.where(F.col("member_type") == member_type)
-        return of_type.select(member, F.col("adjusted_avg_min").alias(part)), [key]
-
-    sides = [side("restaurant", "kitchen_min"), side("courier", "courier_min")]
-    return lookup_each(orders, sides).fillna(0.0, ["kitchen_min", "courier_min"])

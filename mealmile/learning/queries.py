@@ -6,8 +6,7 @@ Those that store a model or a report take an `output_dir`; without one they use
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmile.learning import delivery_time, demand, effects, sampling, traffic, zones
-from mealmile.operators.repair import parse_orders
+from mealmile.learning import delivery_time, demand, effects, explanations, sampling, traffic, zones
 from mealmile.sources.storage import output_folder
 from mealmile.sources.tables import read_star, read_table, read_tables, write_table
 
@@ -35,7 +34,7 @@ def courier_restaurant_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each late order's delay among distance, traffic, weather, kitchen and courier."""
     tables = read_tables(spark, data_dir, "fact_orders", "dim_location", "dim_conditions")
-    return effects.explain_late_orders(*tables)
+    return explanations.explain_late_orders(*tables)
 
 
 def delivery_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,5 +82,5 @@ def impute_traffic_learned(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill missing traffic from a record's other fields and measure the gain over the mode."""
-    orders = parse_orders(read_table(spark, data_dir, "deliveries_raw"))
-    return traffic.impute_traffic(orders, output_folder(spark, output_dir, "traffic-model"))
+    raw = read_table(spark, data_dir, "deliveries_raw")
+    return traffic.impute_traffic(raw, output_folder(spark, output_dir, "traffic-model"))

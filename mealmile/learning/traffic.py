@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from mealmile.functions.times import clock_hour
 from mealmile.learning import models
 from mealmile.operators.features import add_distance
+from mealmile.operators.repair import parse_orders
+from mealmile.operators.stages import use_all_cores
 from mealmile.sources.storage import materialize
 from mealmile.sources.tables import write_table
 
@@ -14,17 +16,17 @@ TRAFFIC_LEVELS = ["Low", "Medium", "High", "Jam"]
 TEST_DAYS = 7
 
 
-def impute_traffic(orders: DataFrame, output_dir: str) -> DataFrame:
-    """Predicted traffic for parsed orders that lack it, and for the last week's as a test.
+def impute_traffic(raw: DataFrame, output_dir: str) -> DataFrame:
+    """Predicted traffic for raw records that lack it, and for the last week's as a test.
 
     Stores the `model`, the `predictions` and a `test_report` that sets the accuracy beside that of
     always answering the commonest value. Equal examples are merged under a weight first, so the
     optimiser's passes don't grow with the table.
     """
-    is_recent = models.in_last_days(orders, F.col("received_at").cast("date"), TEST_DAYS)
+    is_recent = models.in_last_days(raw, F.col("received_at").cast("date"), TEST_DAYS)
     observed = F.when(F.col("traffic").isin(TRAFFIC_LEVELS), F.col("traffic"))
     rows = materialize(
-        add_distance(orders).select(
+        add_distance(parse_orders(use_all_cores(raw, "src_seq"))).select(
             "src_seq",
             observed.alias("observed_traffic"),
             _record_indicators(),
@@ -41,7 +43,8 @@ def impute_traffic(orders: DataFrame, output_dir: str) -> DataFrame:
     if model := models.fit(examples, classifier):
         open_rows = models.store_and_reload(model, output_dir).transform(open_rows)
         level = F.col("prediction").cast("int")
-    scored = open_rows.select("src_seq", "observed_traffic", levels[level].alias("predicted_traffic"))
+    predicted = levels[level].alias("predicted_traffic")
+    scored = open_rows.select("src_seq", "observed_traffic", predicted)
     predictions = write_table(scored, output_dir, "predictions")
 
     by_label = examples.groupBy("label").agg(F.sum("count").alias("rows"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.geo import grid_index
+from mealmile.functions.nulls import not_null
 from mealmile.operators.stages import end_step
 from mealmile.schemas import DOUBLE, INT, schema_of
 from mealmile.sources.literal import literal_frame
@@ -29,7 +30,7 @@ Point = tuple[float, float]
 def delivery_zones(fact_orders: DataFrame, output_dir: str, zone_count: int = 20) -> DataFrame:
     """Each located order's zone and its centre; the centres are stored as `zone_centers`."""
     # The rows have no nulls; saying so keeps null checks out of the compiled distances.
-    points = fact_orders.dropna(subset=["delivery_lat", "delivery_lng"]).select(
+    points = fact_orders.where(not_null("delivery_lat", "delivery_lng")).select(
         "order_id",
         F.zeroifnull(F.col("delivery_lat").cast("double")).alias("lat"),
         F.zeroifnull(F.col("delivery_lng").cast("double")).alias("lng"),

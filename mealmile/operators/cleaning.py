@@ -1,10 +1,12 @@
 """Single cleaning steps for any table. Each returns the table with some columns or rows changed."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import finite, is_finite, parse_number
 from mealmile.functions.text import MISSING_MARKER, null_if_marker, strip
 from mealmile.functions.times import parse_date
@@ -23,10 +25,16 @@ def text_columns(df: DataFrame) -> list[str]:
 
 
 def map_columns(
-    df: DataFrame, columns: Iterable[str], change: Callable[[Column], Column]
+    df: DataFrame, columns: Iterable[str], change: Callable[..., Column], *arguments: Hashable
 ) -> DataFrame:
-    """Apply one expression to each of `columns` in a single projection."""
-    return df.withColumns({name: change(F.col(name)) for name in columns})
+    """Apply one expression, with any further `arguments`, to each of `columns` at once."""
+    return df.withColumns({name: _expression(change, name, *arguments) for name in columns})
+
+
+@lru_cache(maxsize=1024)
+def _expression(change: Callable[..., Column], name: str, *arguments: Hashable) -> Column:
+    """Building an expression takes dozens of calls into the JVM, and every job needs the same."""
+    return change(F.col(name), *arguments)
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
@@ -36,7 +44,7 @@ def trim_strings(df: DataFrame) -> DataFrame:
 
 def sentinel_to_null(df: DataFrame, marker: str = MISSING_MARKER) -> DataFrame:
     """Turn cells that are exactly the missing-value marker into real nulls."""
-    return map_columns(df, text_columns(df), lambda text: null_if_marker(text, marker))
+    return map_columns(df, text_columns(df), null_if_marker, marker)
 
 
 def remove_literals(df: DataFrame, literals: Mapping[str, str]) -> DataFrame:
@@ -55,9 +63,7 @@ def recode_values(df: DataFrame, spellings: Mapping[str, Mapping[str, str]]) ->
 
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any of `columns`."""
-    for name in columns:
-        df = df.where(F.col(name).isNotNull())
-    return df
+    return df.where(not_null(*columns))
 
 
 def filter_coordinates(
@@ -71,23 +77,24 @@ def filter_coordinates(
 def coerce_numeric(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Make doubles of text or numeric columns; junk, NaN and infinities become null."""
     texts = text_columns(df)
-    return df.withColumns(
-        {
-            name: parse_number(F.col(name)) if name in texts else finite(F.col(name).cast("double"))
-            for name in columns
-        }
-    )
+    readers = {name: parse_number if name in texts else _finite_double for name in columns}
+    return df.withColumns({name: _expression(read, name) for name, read in readers.items()})
+
+
+def _finite_double(number: Column) -> Column:
+    return finite(number.cast("double"))
 
 
 def truncate_to_int(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop the fraction of numbers; one beyond 32 bits becomes null."""
-    return map_columns(df, columns, lambda number: number.try_cast("int"))
+    return df.withColumns({name: F.col(name).try_cast("int") for name in columns})
 
 
 def parse_dates(df: DataFrame, columns: Iterable[str], pattern: str | None = None) -> DataFrame:
     """Read day-month-year text, or text in a Spark datetime `pattern`; junk becomes null."""
-    parse = (lambda text: F.try_to_date(text, pattern)) if pattern else parse_date
-    return map_columns(df, columns, parse)
+    if pattern:
+        return map_columns(df, columns, F.try_to_date, pattern)
+    return map_columns(df, columns, parse_date)
 
 
 def impute_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:

@@ -13,7 +13,9 @@ from mealmile.sources.storage import materialize, release
 MAX_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """Each linked `node` of bigint `src`-`dst` edges, with one member standing for its `component`.
 
     The graph is contracted step by step. Every task joins up its own edges, every node moves to
@@ -39,10 +41,13 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node`; one without links is its own."""
-    return _follow(nodes.withColumn("component", F.col(node)), "component", connected_components(edges))
+    alone = nodes.withColumn("component", F.col(node))
+    return _follow(alone, "component", connected_components(edges))
 
 
-def with_component_totals(nodes: DataFrame, node: str, edges: DataFrame, *totals: Column) -> DataFrame:
+def with_component_totals(
+    nodes: DataFrame, node: str, edges: DataFrame, *totals: Column
+) -> DataFrame:
     """Add to each node the `totals`, aggregated over all nodes of its component."""
     members = with_component(nodes, node, edges)
     components = materialize(members.groupBy("component").agg(*totals))

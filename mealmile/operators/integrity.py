@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import not_null
 from mealmile.operators.conform import unfit_values
 from mealmile.operators.joins import lookup_each
 from mealmile.operators.stages import end_step
@@ -48,7 +49,7 @@ def foreign_key_violations(
     rows, unknown = _unknown_keys(facts.select(*keep, *schemas.FOREIGN_KEYS), dimensions)
     texts = {key: F.when(missed, F.col(key).cast("string")) for key, missed in unknown.items()}
     cells = rows.withColumns(texts).unpivot(list(keep), list(texts), "column_name", "key_value")
-    return cells.where(F.col("key_value").isNotNull())
+    return cells.where(not_null("key_value"))
 
 
 def fault(column: str, rule: str, broken: Column) -> Column:
@@ -95,26 +96,23 @@ def list_faults(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def count_violations(star: Mapping[str, DataFrame]) -> DataFrame:
-    """`table_name`, `staged_rows` and `violating_rows` of six tables that are about to be loaded.
+def count_violations(star: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """`staged_rows` and `violating_rows` of one of six tables that are about to be loaded.
 
     Every copy of a repeated key violates; so does any row that has a `reason`.
     """
-    members = {dim: star[dim].select(key).distinct() for key, dim in schemas.FOREIGN_KEYS.items()}
-
-    def check(table):
-        rows = with_reason(star[table], table, members if table == "fact_orders" else None)
-        per_key = rows.groupBy(schemas.PRIMARY_KEYS[table]).agg(
-            F.count("*").alias("copies"), F.count("reason").alias("faulty")
-        )
-        violating = F.when(F.col("copies") > 1, F.col("copies")).otherwise(F.col("faulty"))
-        return per_key.agg(
-            F.lit(table).alias("table_name"),
-            F.zeroifnull(F.sum("copies")).alias("staged_rows"),
-            F.zeroifnull(F.sum(violating)).alias("violating_rows"),
-        )
-
-    return stack(map(check, schemas.WAREHOUSE_TABLES))
+    foreign_keys = schemas.FOREIGN_KEYS if table == "fact_orders" else {}
+    members = {name: star[name].select(key).distinct() for key, name in foreign_keys.items()}
+    per_key = (
+        with_reason(star[table], table, members)
+        .groupBy(schemas.PRIMARY_KEYS[table])
+        .agg(F.count("*").alias("copies"), F.count("reason").alias("faulty"))
+    )
+    violating = F.when(F.col("copies") > 1, F.col("copies")).otherwise(F.col("faulty"))
+    return per_key.agg(
+        F.zeroifnull(F.sum("copies")).alias("staged_rows"),
+        F.zeroifnull(F.sum(violating)).alias("violating_rows"),
+    )
 
 
 def _unknown_keys(

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmile.operators.stages import is_small
 from mealmile.schemas import BIGINT, INT, schema_of
 from mealmile.sources.literal import literal_frame
 
@@ -15,18 +16,10 @@ PIECES_PER_PARTITION = 4
 
 SALT = "_salt"
 
-_HOT_KEYS = schema_of(_key_hash=BIGINT, _pieces=INT)
-
-
-def is_small(df: DataFrame) -> bool:
-    """Whether Spark's size estimate for `df` is within the session's broadcast threshold.
+# Columns that tell the rows of a hot key apart. Without any of them the whole row is hashed.
+ROW_IDS = ("src_seq", "order_id", "line_no")
 
-    Estimates are reliable for stored tables and err on the large side for joins and aggregates,
-    so `materialize` those first if they may well be small.
-    """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+_HOT_KEYS = schema_of(_key_hash=BIGINT, _pieces=INT)
 
 
 def lookup(
@@ -40,8 +33,7 @@ def lookup(
 
     A table that `is_small` is broadcast. Otherwise both sides are shuffled, with the rows of each
     hot key salted into pieces and only that key's table rows copied to every piece. `how` is
-    `left`, `inner`, `left_semi` or `left_anti`. The salt is a hash of the whole row, so select
-    just the columns that are needed, including one that tells rows apart.
+    `left`, `inner`, `left_semi` or `left_anti`.
     """
     return lookup_each(rows, [(table, on)], how, match_nulls)
 
@@ -61,16 +53,18 @@ def lookup_each(
         if fits:
             joined = join(joined, F.broadcast(table), on, how)
         elif hot := hot_keys[tuple(on)]:
-            salted, copied = _salt(joined, table, on, hot, rows.columns)
+            salted, copied = _salt(joined, table, on, hot)
             joined = join(salted, copied, [*on, SALT], how).drop(SALT)
         else:
             joined = join(joined, table, on, how)
     return joined
 
 
-def salt_hot_keys(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """Both sides with the `SALT` that `lookup` would add, for work that is not a plain join."""
-    return _salt(rows, table, on, _hot_keys(rows, [tuple(on)])[tuple(on)], rows.columns)
+    return _salt(rows, table, on, _hot_keys(rows, [tuple(on)])[tuple(on)])
 
 
 def join_matching_nulls(
@@ -110,17 +104,14 @@ def _hot_keys(
 
 
 def _salt(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    hot_keys: Sequence[tuple[int, int]],
-    spread_by: Sequence[str],
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot_keys: Sequence[tuple[int, int]]
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a `SALT` column. It depends on content only, so retried tasks agree."""
     hot = F.broadcast(literal_frame(rows.sparkSession, hot_keys, _HOT_KEYS))
     is_hot = F.xxhash64(*on) == F.col("_key_hash")
     pieces = F.coalesce("_pieces", F.lit(1))
-    one_piece = F.pmod(F.hash(*spread_by), pieces)
+    row_ids = [name for name in ROW_IDS if name in rows.columns and name not in on]
+    one_piece = F.pmod(F.hash(*(row_ids or rows.columns)), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     same_types = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in on})
     return (

@@ -1,7 +1,6 @@
 """Sparse symmetric positive definite equations, such as those of a ridge regression."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,21 +33,26 @@ def solve_symmetric(
     if largest <= max_entries_per_task:
         return _solve_in_tasks(equations, task_count, tolerance)
     oversized = materialize(sizes.where(F.col("count") > max_entries_per_task))
-    small, large = (lookup(equations, oversized, ["block"], how) for how in ("left_anti", "left_semi"))
-    return _solve_in_tasks(small, task_count, tolerance).union(_solve_across_tasks(large, tolerance))
+    small = lookup(equations, oversized, ["block"], "left_anti")
+    large = lookup(equations, oversized, ["block"], "left_semi")
+    solved = _solve_in_tasks(small, task_count, tolerance)
+    return solved.union(_solve_across_tasks(large, tolerance))
 
 
 def _solve_in_tasks(equations: DataFrame, task_count: int, tolerance: float) -> DataFrame:
-    solve = partial(conjugate_gradients, tolerance=tolerance, max_steps=MAX_STEPS)
     tasks = equations.groupBy(F.pmod(F.xxhash64("block"), F.lit(task_count)))
-    return tasks.applyInArrow(lambda table: solve(table), "row string, solution double")
+    return tasks.applyInArrow(
+        lambda blocks: conjugate_gradients(blocks, tolerance, MAX_STEPS),
+        "row string, solution double",
+    )
 
 
 def _solve_across_tasks(equations: DataFrame, tolerance: float) -> DataFrame:
     triangle = equations.select("row", "col", "value")
     mirrored = triangle.where(F.col("row") != F.col("col")).select("col", "row", "value")
     matrix = materialize(triangle.union(mirrored))
-    diagonal, residual, direction, image = map(F.col, ("diagonal", "residual", "direction", "image"))
+    diagonal, residual = F.col("diagonal"), F.col("residual")
+    direction, image = F.col("direction"), F.col("image")
     vectors = equations.where(F.col("row") == F.col("col")).select(
         "row",
         F.col("value").alias("diagonal"),
@@ -73,8 +77,9 @@ def _solve_across_tasks(equations: DataFrame, tolerance: float) -> DataFrame:
         moved = state.withColumns(
             {"solution": F.col("solution") + step * direction, "residual": residual - step * image}
         )
-        vectors = moved.withColumn("direction", residual / diagonal + next_energy / energy * direction)
-        previous, state = state, materialize(_with_image(matrix, vectors.drop("image")))
+        next_direction = residual / diagonal + next_energy / energy * direction
+        vectors = moved.withColumn("direction", next_direction).drop("image")
+        previous, state = state, materialize(_with_image(matrix, vectors))
         release(previous)
     raise ArithmeticError(f"No solution within {MAX_STEPS} steps")
 

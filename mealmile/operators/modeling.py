@@ -4,7 +4,7 @@ A member takes its attributes and its place in the numbering from its row with t
 `src_seq`, so ids don't depend on partitioning and later rows never change them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,6 +58,12 @@ def build_dimension(cleaned: DataFrame, dimension: str) -> DataFrame:
     return add_surrogate_key(members, schemas.PRIMARY_KEYS[dimension])
 
 
+def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
+    """The five dimensions by name, built side by side from the few columns that each needs."""
+    builds = [partial(build_dimension, cleaned, name) for name in schemas.DIMENSIONS]
+    return dict(zip(schemas.DIMENSIONS, run_together(cleaned.sparkSession, *builds)))
+
+
 def extend_dimension(
     cleaned: DataFrame, dimension: str, stored: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
@@ -96,8 +102,7 @@ def build_fact(cleaned: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
 
 def build_star(cleaned: DataFrame) -> dict[str, DataFrame]:
     """All six tables by name."""
-    builds = [partial(build_dimension, cleaned, name) for name in schemas.DIMENSIONS]
-    dimensions = dict(zip(schemas.DIMENSIONS, run_together(cleaned.sparkSession, *builds)))
+    dimensions = build_dimensions(cleaned)
     return {**dimensions, "fact_orders": build_fact(cleaned, dimensions)}
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.geo import arc_km, cartesian_km
+from mealmile.functions.nulls import not_null
 from mealmile.operators.joins import SALT, lookup, salt_hot_keys
 from mealmile.operators.kernels import closest_sites
 from mealmile.schemas import BIGINT, DOUBLE, column_types, schema_of
@@ -98,11 +99,12 @@ def _split_cells(
         "cell": F.when(is_crowded, part).otherwise(F.col("cell")),
     }
     moved = materialize(lookup(points, crowded, ["cell"]).withColumns(moves).drop("count"))
-    boxes = moved.dropna(subset="parent").groupBy("parent", "cell").agg(
+    extent = [
         *(((F.max(axis) + F.min(axis)) / 2).alias(f"mid_{axis}") for axis in AXES),
         *(((F.max(axis) - F.min(axis)) / 2).alias(f"half_{axis}") for axis in AXES),
-    )
-    contenders = _contenders(sites.withColumnRenamed("cell", "parent"), materialize(boxes), reach_km)
+    ]
+    boxes = materialize(moved.where(not_null("parent")).groupBy("parent", "cell").agg(*extent))
+    contenders = _contenders(sites.withColumnRenamed("cell", "parent"), boxes, reach_km)
     settled = lookup(sites, crowded, ["cell"], "left_anti")
     return moved.drop("parent"), materialize(settled.unionByName(contenders))
 

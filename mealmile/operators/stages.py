@@ -1,10 +1,37 @@
-"""Keeping long chains of text parsing fast."""
+"""Sizes and shapes of Spark stages: what may be broadcast, and keeping heavy row work fast."""
 
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A file in this range of bytes is worth several cores, yet is usually one indivisible row group.
+SINGLE_ROW_GROUP_BYTES = range(2**20, 128 * 2**20)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate, which is reliable for stored tables and too large for most others."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def is_small(df: DataFrame) -> bool:
+    """Whether `df` is within the session's broadcast threshold.
+
+    A join or an aggregate that may well be small should go through `materialize` first.
+    """
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= limit
+
+
+def use_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal out by its unique `key` a table that is one small file, which one core would read alone.
+
+    Any other table already has enough splits and is returned as it is, without a shuffle.
+    """
+    if estimated_bytes(table) in SINGLE_ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
+    return table
+
 
 def end_step(df: DataFrame, name: str) -> DataFrame:
     """Report the rows that pass as a query metric, and have their columns computed at this point.

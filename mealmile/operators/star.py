@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.measures import tallies
+from mealmile.functions.nulls import not_null
 from mealmile.functions.times import clock_seconds, local_seconds
 from mealmile.operators.joins import lookup
 from mealmile.operators.stages import end_step
@@ -31,15 +32,15 @@ def tally_circumstances(
 
 def dated_orders(facts: DataFrame, dim_date: DataFrame, *columns: str) -> DataFrame:
     """`order_id`, `order_date` and `columns` of the orders whose date is known."""
-    dates = dim_date.where(F.col("order_date").isNotNull()).select("date_id", "order_date")
+    dates = dim_date.where(not_null("order_date")).select("date_id", "order_date")
     orders = facts.select("order_id", "date_id", *columns)
     return lookup(orders, dates, ["date_id"], "inner").drop("date_id")
 
 
 def started_orders(facts: DataFrame, dim_date: DataFrame, owner: str, *columns: str) -> DataFrame:
     """`dated_orders` that have an `owner` and a readable `start`, in local seconds."""
-    owned = facts.where(F.col(owner).isNotNull())
+    owned = facts.where(not_null(owner))
     orders = dated_orders(owned, dim_date, owner, "time_ordered", *columns)
     start = local_seconds(F.col("order_date"), clock_seconds(F.col("time_ordered")))
     timed = orders.select("order_id", owner, start.alias("start"), *columns)
-    return end_step(timed, "timed").where(F.col("start").isNotNull())
+    return end_step(timed, "timed").where(not_null("start"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import not_null
 from mealmile.operators import integrity, modeling
 from mealmile.operators.conform import conform
 from mealmile.operators.dedupe import first_per_key
@@ -23,7 +24,7 @@ def append_orders(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     takes the same orders, finds some members already there under the ids it would have given
     them, and adds the rest. `skipped_orders` and `unfit_values` are stored beside the tables.
     """
-    identified = first_per_key(cleaned.where(F.col("order_id").isNotNull()), ["order_id"])
+    identified = first_per_key(cleaned.where(not_null("order_id")), ["order_id"])
     taken = materialize(identified.join(warehouse.table("fact_orders"), "order_id", "left_anti"))
     reports = {"skipped_orders": _skipped(cleaned, taken), "unfit_values": _unfit(taken)}
     _, _, *members = run_together(
@@ -48,7 +49,7 @@ def flag_new_couriers(added: DataFrame, known_couriers: DataFrame) -> DataFrame:
 
 def _add_couriers(warehouse: Warehouse, orders: DataFrame) -> None:
     table = warehouse.open_for_upserts("dim_courier")
-    couriers = modeling.build_dimension(orders.dropna(subset="courier_id"), "dim_courier")
+    couriers = modeling.build_dimension(orders.where(not_null("courier_id")), "dim_courier")
     table.upsert(conform(couriers.join(table.read(), "courier_id", "left_anti"), table.schema))
 
 

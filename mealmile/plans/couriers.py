@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import not_null
 from mealmile.operators.conform import conform
 from mealmile.operators.dedupe import last_per_key
 from mealmile.operators.integrity import IntegrityError, primary_key_violations
@@ -19,9 +20,9 @@ FILL_SOURCES = {"courier_age": "age_source", "courier_rating": "rating_source"}
 
 
 def merge_latest_profiles(cleaned: DataFrame, dimension: KeyedTable) -> DataFrame:
-    """Upsert each courier's latest non-null attributes; return all couriers with a `change_type`."""
-    profiles = cleaned.dropna(subset="courier_id").select("courier_id", *COURIER_PROFILE, "src_seq")
-    latest = conform(last_per_key(profiles, ["courier_id"]), schemas.DIM_COURIER)
+    """Upsert each courier's latest non-null attributes; return everyone with a `change_type`."""
+    last_orders = last_per_key(cleaned.where(not_null("courier_id")), ["courier_id"])
+    latest = conform(last_orders, schemas.DIM_COURIER)
     profile = F.struct(*COURIER_PROFILE)
     pairs = dimension.read().select("courier_id", profile.alias("stored"))
     pairs = pairs.join(latest.select("courier_id", profile.alias("latest")), "courier_id", "full")
@@ -46,7 +47,7 @@ def profile_versions(cleaned: DataFrame) -> DataFrame:
     A day's last order decides, so the window runs over one row per courier and day.
     """
     keys = ["courier_id", "order_date"]
-    orders = cleaned.dropna(subset=keys).select(*keys, *COURIER_PROFILE, "src_seq")
+    orders = cleaned.where(not_null(*keys)).select(*keys, *COURIER_PROFILE, "src_seq")
     by_date = Window.partitionBy("courier_id").orderBy("order_date")
     profile = F.struct(*COURIER_PROFILE)
     days = last_per_key(orders, keys).withColumn("previous", F.lag(profile).over(by_date))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mealmile import schemas
 from mealmile.functions.measures import TALLIES, mean_minutes
+from mealmile.functions.nulls import not_null
 from mealmile.operators.conform import conform
 from mealmile.operators.dedupe import last_per_key
 from mealmile.operators.integrity import with_reason
@@ -32,7 +33,7 @@ def judge_staged(
     checked = with_reason(staged, "fact_orders", dimensions)
     valid = checked.where(F.col("reason").isNull()).select(*schemas.FACT_ORDERS.names, "src_seq")
     winners = conform(last_per_key(valid, ["order_id"]), schemas.FACT_ORDERS)
-    rejects = checked.where(F.col("reason").isNotNull())
+    rejects = checked.where(not_null("reason"))
     return winners.withColumnRenamed("src_seq", APPLIED_SEQ), rejects
 
 

@@ -10,6 +10,7 @@ from mealmile import schemas
 from mealmile.operators import repair
 from mealmile.operators.integrity import table_row_counts
 from mealmile.operators.modeling import build_star
+from mealmile.operators.stages import use_all_cores
 from mealmile.quality import cleaning_reports, profiling
 from mealmile.session import run_together
 from mealmile.sources.csv_files import read_csv, write_csv
@@ -34,11 +35,11 @@ def profile_export(raw: DataFrame, output_dir: str) -> DataFrame:
 def clean_export(raw: DataFrame, output_dir: str) -> DataFrame:
     """Store `orders_cleaned` and the reports on what cleaning did; return the cleaned table.
 
-    The export is read twice and never shuffled: once for the value counts behind the statistics
-    and reports, and once to write the rows.
+    The export is read twice: once for the value counts behind the statistics and reports, and
+    once to write the rows. At scale only those counts are shuffled.
     """
     schemas.require_columns(raw.schema, RAW_COLUMNS)
-    orders = repair.parse_orders(raw)
+    orders = repair.parse_orders(use_all_cores(raw, "src_seq"))
     profile = repair.CleaningProfile.of(orders)
     statistics = repair.fit_statistics(profile.kept_values)
     tables = {
@@ -79,7 +80,7 @@ def stage_star(spark: SparkSession, star: Mapping[str, DataFrame], folder: str)
 
 
 def read_staged_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six staged CSV folders by column position, with measures as doubles for the load to round.
+    """The six staged CSV folders by column position, with their measures still as doubles.
 
     They are parsed once, into scratch tables: a broken file fails here, before the warehouse is
     touched, and the checks that follow read single columns.

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmile.operators.modeling import build_dimension
 from mealmile.operators.repair import parse_orders
+from mealmile.operators.stages import use_all_cores
 from mealmile.plans import append, batches, couriers, ingest, merge, prepare, publish
 from mealmile.plans.rebuild import Rebuild
 from mealmile.sources.csv_files import read_csv, write_csv
@@ -45,7 +46,7 @@ def profile_raw_deliveries(
 def clean_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Repair text, drop unusable rows, fill gaps, add features, cap outliers and store the result."""
+    """Repair text, drop unusable rows, fill gaps, add features, cap outliers and store it all."""
     raw = spark.read.parquet(table_path(data_dir, "deliveries_raw"))
     return prepare.clean_export(raw, output_folder(spark, output_dir, "clean"))
 
@@ -99,10 +100,12 @@ def build_star_schema(
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the six star tables as CSV, load them under key constraints and reconcile the counts."""
+    """Stage the six star tables as CSV, load them under key constraints and reconcile counts."""
     folder = output_folder(spark, output_dir, "warehouse")
     staging = posixpath.join(folder, "staging")
-    prepare.stage_star(spark, read_star(spark, data_dir), staging)
+    star = read_star(spark, data_dir)
+    star["fact_orders"] = use_all_cores(star["fact_orders"], "order_id")
+    prepare.stage_star(spark, star, staging)
     return Warehouse(spark, folder).load(prepare.read_staged_star(spark, staging))
 
 

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import not_null
 from mealmile.operators import integrity
 from mealmile.operators.conform import conform
 from mealmile.operators.joins import lookup
-from mealmile.operators.modeling import build_star
+from mealmile.operators.modeling import attach_keys, build_dimensions
 from mealmile.plans import ingest, prepare
 from mealmile.plans.publish import publish_reports
 from mealmile.session import run_together
@@ -32,18 +33,18 @@ log = logging.getLogger(__name__)
 SOURCE_FORMATS = ("parquet", "csv")
 
 
-def screen_facts(facts: DataFrame) -> DataFrame:
-    """Add the `reason` why the warehouse would refuse each modelled fact; null if it loads.
+def screen_orders(cleaned: DataFrame) -> DataFrame:
+    """Add the `reason` why the fact table would refuse each cleaned order; null if it loads.
 
     Among an order's otherwise valid rows, the one with the lowest `src_seq` loads.
     """
-    checked = integrity.with_reason(facts, "fact_orders")
+    checked = integrity.with_reason(cleaned, "fact_orders")
     orders = checked.where(F.col("reason").isNull()).groupBy("order_id")
     repeats = orders.agg(F.min("src_seq").alias("first_seq"), F.count("*").alias("copies"))
     repeated = storage.materialize(repeats.where(F.col("copies") > 1).drop("copies"))
     is_repeat = F.col("src_seq") > F.col("first_seq")
     reason = F.coalesce("reason", integrity.fault("order_id", integrity.REPEATED_KEY, is_repeat))
-    return lookup(checked, repeated, ["order_id"]).select(*facts.columns, reason.alias("reason"))
+    return lookup(checked, repeated, ["order_id"]).select(*cleaned.columns, reason.alias("reason"))
 
 
 class Rebuild:
@@ -92,16 +93,20 @@ class Rebuild:
         prepare.clean_export(self._raw(), self._folder("cleaned"))
 
     def model(self) -> None:
-        """Store the star of all cleaned orders, still unchecked."""
-        star = build_star(self._stored("cleaned", "orders_cleaned"))
-        write_tables(self.spark, star, self._folder("modelled"))
+        """Store the star of all cleaned orders, marking the facts that cannot be loaded."""
+        cleaned = self._stored("cleaned", "orders_cleaned")
+        star, screened = run_together(
+            self.spark, partial(build_dimensions, cleaned), partial(screen_orders, cleaned)
+        )
+        facts = attach_keys(screened, star).select("src_seq", *schemas.FACT_ORDERS.names, "reason")
+        write_tables(self.spark, star | {"fact_orders": facts}, self._folder("modelled"))
 
     def load(self) -> None:
-        """Set aside the facts that break a constraint and load everything else."""
-        screened = screen_facts(self._stored("modelled", "fact_orders"))
-        refused = screened.where(F.col("reason").isNotNull())
+        """Set aside the marked facts and load everything else."""
+        screened = self._stored("modelled", "fact_orders")
+        refused = screened.where(not_null("reason"))
         modelled = {name: self._stored("modelled", name) for name in schemas.DIMENSIONS}
-        modelled["dim_courier"] = modelled["dim_courier"].dropna(subset="courier_id")
+        modelled["dim_courier"] = modelled["dim_courier"].where(not_null("courier_id"))
         modelled["fact_orders"] = screened.where(F.col("reason").isNull()).drop("src_seq", "reason")
         loadable = {
             name: conform(modelled[name].toDF(*schema.names), schema)

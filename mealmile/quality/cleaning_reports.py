@@ -73,7 +73,7 @@ def outlier_report(kept_values: DataFrame, statistics: CleaningStatistics) -> Da
 
 
 def cleaning_outcomes(orders: DataFrame) -> DataFrame:
-    """Dropped, imputed and complete parsed orders side by side, to show if cleaning biases times."""
+    """Dropped, imputed and complete parsed orders side by side, to expose any bias."""
     has_gap = F.greatest(*map(F.isnull, FILLED_COLUMNS))
     outcome = F.when(drop_rule().isNotNull(), "dropped").when(has_gap, "imputed")
     minutes, rows = F.col("delivery_minutes"), F.count("*")

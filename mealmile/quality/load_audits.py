@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import not_null
 from mealmile.functions.times import canonical_clock
 from mealmile.operators.conform import convert
 from mealmile.operators.dedupe import last_per_key
@@ -33,7 +34,7 @@ def keys_broken_by_append(staged: DataFrame, star: Mapping[str, DataFrame]) -> D
 
 def staged_differences(staged: DataFrame, fact_orders: DataFrame) -> DataFrame:
     """Per staged order, whether its latest row is new, the same or changes which columns."""
-    latest = last_per_key(staged.where(F.col("order_id").isNotNull()), ["order_id"])
+    latest = last_per_key(staged.where(not_null("order_id")), ["order_id"])
     stored = fact_orders.select("order_id", F.struct("*").alias("stored"))
     pairs = latest.join(stored, "order_id", "left")
 
@@ -57,7 +58,7 @@ def staged_differences(staged: DataFrame, fact_orders: DataFrame) -> DataFrame:
 def courier_conflicts(cleaned: DataFrame) -> DataFrame:
     """Couriers whose age, rating or vehicle condition differs from their first order's."""
     profiles = (
-        cleaned.where(F.col("courier_id").isNotNull())
+        cleaned.where(not_null("courier_id"))
         .groupBy("courier_id", *COURIER_PROFILE)
         .agg(F.count("*").alias("orders"), F.min("src_seq").alias("first_seq"))
     )

@@ -7,7 +7,14 @@ from mealmile import schemas
 from mealmile.functions.text import tidy
 from mealmile.operators import integrity
 from mealmile.operators.repair import FILLED_COLUMNS, CleaningProfile, fit_statistics, parse_orders
-from mealmile.quality import cleaning_reports, load_audits, profiling, raw_audits, sketches, spelling
+from mealmile.quality import (
+    cleaning_reports,
+    load_audits,
+    profiling,
+    raw_audits,
+    sketches,
+    spelling,
+)
 from mealmile.sources.tables import read_dimensions, read_star, read_table, read_tables
 
 
@@ -137,7 +144,8 @@ def reconcile_staged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every raw column, to tell keys from categories."""
-    return sketches.column_cardinality(raw_audits.comparable_records(_raw(spark, data_dir)))
+    records = raw_audits.comparable_records(_raw(spark, data_dir))
+    return sketches.column_cardinality(records.drop("src_seq"))
 
 
 def approx_frequent_couriers(spark: SparkSession, data_dir: str) -> DataFrame:

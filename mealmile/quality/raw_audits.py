@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import null_if_nan, parse_integer, parse_number
 from mealmile.functions.text import tidy
 from mealmile.functions.times import is_clock, parse_date
@@ -38,9 +39,10 @@ _IS_READABLE_AS = {
 
 
 def comparable_records(raw: DataFrame) -> DataFrame:
-    """The source columns with every spelling of "missing" as null and without padding."""
+    """`src_seq` and the source columns, with every spelling of "missing" as null and no padding."""
     doubles = [name for name, kind in schemas.SOURCE_TYPES.items() if kind == schemas.DOUBLE]
-    return map_columns(tidy_text(raw.select(*schemas.SOURCE_COLUMNS)), doubles, null_if_nan)
+    records = tidy_text(raw.select("src_seq", *schemas.SOURCE_COLUMNS))
+    return map_columns(records, doubles, null_if_nan)
 
 
 def unreadable_values(raw: DataFrame) -> DataFrame:
@@ -56,10 +58,10 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
         )
     )
     # Testing inside the aggregation parses each distinct text once instead of every cell.
-    texts = cells.dropna(subset="bad_value").groupBy("column_name", "bad_value")
+    texts = cells.where(not_null("bad_value")).groupBy("column_name", "bad_value")
     return texts.agg(
         F.when(~readable, F.count("*")).alias("row_count"), F.min("src_seq").alias("first_seq")
-    ).where(F.col("row_count").isNotNull())
+    ).where(not_null("row_count"))
 
 
 def infer_column_types(raw: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
     # Text that sorts after the digits is none of the kinds. Pooling it keeps ids and notes out
     # of the shuffle; everything else is parsed once per distinct value.
     pooled = F.when(F.col("text") >= ":", "text").otherwise(F.col("text")).alias("text")
-    texts = cells.dropna(subset="text").groupBy("column_name", pooled).count()
+    texts = cells.where(not_null("text")).groupBy("column_name", pooled).count()
     rows = F.col("count")
     counts = {"value_count": rows} | {
         f"{kind}_count": F.when(is_readable(F.col("text")), rows)
@@ -101,7 +103,7 @@ def duplicate_orders(raw: DataFrame) -> DataFrame:
         F.max("src_seq").alias("last_seq"),
     )
     repeated = materialize(ids.where(F.col("id").isNotNull() & (F.col("copies") > 1)))
-    versions = lookup(comparable_records(raw), repeated, ["id"], "inner").distinct()
+    versions = lookup(comparable_records(raw), repeated, ["id"], "inner").drop("src_seq").distinct()
     return (
         versions.groupBy(F.col("id").alias("order_id"), "copies", "first_seq", "last_seq")
         .agg(F.count("*").alias("versions"))
@@ -113,8 +115,8 @@ def late_arrivals(orders: DataFrame, grace_days: int = 1) -> DataFrame:
     """Per order day, how many days after it the first records of its parsed orders arrived."""
     delay = F.datediff(F.col("received_at").cast("date"), "order_date").alias("delay")
     arrivals = orders.select("order_id", "src_seq", "order_date", delay)
-    first = first_per_key(arrivals.where(F.col("order_id").isNotNull()), ["order_id"])
-    delays = first.where(F.col("order_date").isNotNull()).groupBy("order_date", "delay").count()
+    first = first_per_key(arrivals.where(not_null("order_id")), ["order_id"])
+    delays = first.where(not_null("order_date")).groupBy("order_date", "delay").count()
     day = Window.partitionBy("order_date")
     covered = F.sum("count").over(day.orderBy("delay")) * 100 >= F.sum("count").over(day) * 99
     late = F.when(F.col("delay") > grace_days, F.col("count")).otherwise(0)

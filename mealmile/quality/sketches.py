@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import is_finite
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
@@ -16,8 +17,13 @@ MERGE_GROUPS = 256
 # Counters per frequent-items sketch; a count is off by well under a thousandth of all rows.
 TRACKED_ITEMS = 4_000
 
-# A quantile's rank is off by about one part in this many.
-QUANTILE_ACCURACY = 5_000
+# Size of a quantile sketch; a rank is then off by about 0.04% at most.
+QUANTILE_SKETCH_SIZE = 8_000
+
+
+def by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
+    """Group by `keys` and by one of `MERGE_GROUPS` sets of tasks: the first of two merge steps."""
+    return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group", *keys)
 
 
 def distinct_sketch(column: str) -> Column:
@@ -35,7 +41,7 @@ def column_cardinality(df: DataFrame) -> DataFrame:
             distinct_sketch(name).alias("sketch"),
         )
 
-    partial = _by_merge_group(df).agg(F.array(*map(sketched, df.columns)).alias("columns"))
+    partial = by_merge_group(df).agg(F.array(*map(sketched, df.columns)).alias("columns"))
     merged = (
         partial.select(F.inline("columns"))
         .groupBy("column_name")
@@ -53,9 +59,9 @@ def frequent_values(df: DataFrame, column: str, min_share: float = 0.0075) -> Da
 
     No value is shuffled: each task keeps `TRACKED_ITEMS` counters however many values there are.
     """
-    values = df.where(F.col(column).isNotNull())
+    values = df.where(not_null(column))
     tracked = F.lit(TRACKED_ITEMS)
-    partial = _by_merge_group(values).agg(
+    partial = by_merge_group(values).agg(
         F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
@@ -75,19 +81,20 @@ def measure_percentiles(
     levels: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
     """Estimated percentiles of each measure's finite values per city type."""
+    keys = ("city_type", "measure_name")
     values = cleaned.unpivot("city_type", list(measures), "measure_name", "value")
-    estimates = F.percentile_approx("value", [level / 100 for level in levels], QUANTILE_ACCURACY)
-    groups = (
-        values.where(is_finite(F.col("value")))
-        .groupBy("city_type", "measure_name")
-        .agg(F.count("*").alias("value_count"), estimates.alias("approx_value"))
-        .withColumn("pct_level", F.lit(list(levels)))
+    partial = by_merge_group(values.where(is_finite(F.col("value"))), *keys).agg(
+        F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    per_level = F.inline(F.arrays_zip("pct_level", "approx_value"))
-    return groups.select("city_type", "measure_name", "value_count", per_level).select(
-        "city_type", "measure_name", "pct_level", "value_count", "approx_value"
+    merged = partial.groupBy(*keys).agg(
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
 
+    def estimate(level):
+        return F.struct(
+            F.lit(level).alias("pct_level"),
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
+            F.kll_sketch_get_quantile_double("sketch", F.lit(level / 100)).alias("approx_value"),
+        )
 
-def _by_merge_group(df: DataFrame):
-    return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group")
+    return merged.select(*keys, F.inline(F.array(*map(estimate, levels))))

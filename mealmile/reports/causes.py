@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.measures import late_orders, mean_minutes, summed_tallies, was_on_time
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import exact_product
 from mealmile.operators.features import add_distance_bucket, add_prep_seconds
 from mealmile.operators.stages import end_step
@@ -29,7 +30,7 @@ def factor_variance_explained(
     fact_orders: DataFrame, dim_location: DataFrame, dim_conditions: DataFrame
 ) -> DataFrame:
     """Per factor, the share of the variance in delivery time that its group means account for."""
-    timed = fact_orders.where(F.col("delivery_minutes").isNotNull())
+    timed = fact_orders.where(not_null("delivery_minutes"))
     overall_mean, variance = timed.agg(
         F.avg("delivery_minutes"), F.var_pop("delivery_minutes")
     ).first()
@@ -145,4 +146,4 @@ def _with_legs(facts: DataFrame) -> DataFrame:
     orders = add_prep_seconds(add_distance_bucket(facts), wrap_midnight=True).withColumns(
         {"prep_seconds": prep, "ride_seconds": F.col("delivery_minutes").cast("long") * 60 - prep}
     )
-    return end_step(orders, "timed").where(F.col("ride_seconds").isNotNull())
+    return end_step(orders, "timed").where(not_null("ride_seconds"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmile.functions.measures import TALLIES, mean_minutes, reported, sla_pct
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import percent
 from mealmile.functions.times import week_start
 from mealmile.operators.features import add_distance_bucket
@@ -20,7 +21,7 @@ def weekly_leaderboard(
 ) -> DataFrame:
     """The best couriers of each week and location by rounded service level and speed, with ties."""
     keys = ["location_id", "courier_id"]
-    placed = fact_orders.dropna(subset=keys)
+    placed = fact_orders.where(not_null(*keys))
     orders = dated_orders(placed, dim_date, *keys, "is_on_time", "delivery_minutes")
     couriers = (
         tally(orders, week_start(F.col("order_date")).alias("week_start"), *keys)
@@ -46,7 +47,7 @@ def adjusted_scores(fact_orders: DataFrame, min_orders: int = 20) -> DataFrame:
 
     The others' figures are a stratum's totals minus the courier's own, so no orders are paired.
     """
-    orders = add_distance_bucket(fact_orders.dropna(subset=["courier_id", "delivery_minutes"]))
+    orders = add_distance_bucket(fact_orders.where(not_null("courier_id", "delivery_minutes")))
     everyone = tally(orders, *DIFFICULTY).withColumnsRenamed({t: f"all_{t}" for t in TALLIES})
     own = tally(orders, "courier_id", *DIFFICULTY)
     compared = lookup(own, materialize(everyone), DIFFICULTY, "inner", match_nulls=True)
@@ -68,7 +69,7 @@ def adjusted_scores(fact_orders: DataFrame, min_orders: int = 20) -> DataFrame:
 
 def retention(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """For each weekly cohort of new couriers, how many deliver in every later week."""
-    orders = dated_orders(fact_orders.dropna(subset="courier_id"), dim_date, "courier_id")
+    orders = dated_orders(fact_orders.where(not_null("courier_id")), dim_date, "courier_id")
     active = orders.select("courier_id", week_start(F.col("order_date")).alias("week")).distinct()
     weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
     cohorts = (

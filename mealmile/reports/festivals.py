@@ -51,7 +51,7 @@ def festival_sla_target(
 
 
 def festival_adjusted_effect(fact_orders: DataFrame) -> DataFrame:
-    """Per location, festival orders against ordinary ones of equal conditions, hour and distance."""
+    """Per location, festival orders against others alike in conditions, rush and distance."""
     festive, minutes = F.col("festive"), F.col("delivery_minutes")
     strata = (
         add_distance_bucket(_timed_orders(fact_orders))

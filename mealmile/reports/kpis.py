@@ -2,7 +2,7 @@
 
 Each scans the fact table once and aggregates it by its own keys before any join. A courier or
 restaurant with a large share of the orders is thus one row per task by the time anything is
-shuffled, and no dimension has to be small. Ranks and sorts use the rounded figures that readers see.
+shuffled, and no dimension has to be small. Ranks and sorts use the figures as rounded for readers.
 """
 
 from collections.abc import Mapping

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmile.functions.measures import TALLIES, mean_minutes, sla_pct, was_on_time
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import percent
 from mealmile.functions.times import clock_seconds, local_seconds, local_timestamp
 from mealmile.operators.ordering import running_totals
@@ -15,7 +16,7 @@ from mealmile.sources.storage import materialize
 def rolling_sla(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Per restaurant and day with orders, its figures over that day and the six before it."""
     orders = dated_orders(
-        fact_orders.dropna(subset="restaurant_id"),
+        fact_orders.where(not_null("restaurant_id")),
         dim_date,
         "restaurant_id",
         "is_on_time",
@@ -41,7 +42,7 @@ def rolling_sla(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
 def time_percentiles(fact_orders: DataFrame) -> DataFrame:
     """Each restaurant's exact, interpolated median, 90th and 99th percentile of delivery time."""
     columns = ["restaurant_id", "delivery_minutes"]
-    timed = fact_orders.dropna(subset=columns)
+    timed = fact_orders.where(not_null(*columns))
     counts = materialize(timed.groupBy(*columns).agg(F.count("*").alias("row_count")))
     levels = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
     quantiles = exact_quantiles(counts, ["restaurant_id"], "delivery_minutes", levels)
@@ -55,7 +56,7 @@ def peak_backlog(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     00:00:00, so every day can be swept on its own, over one row per second at most.
     """
     orders = dated_orders(
-        fact_orders.dropna(subset="restaurant_id"),
+        fact_orders.where(not_null("restaurant_id")),
         dim_date,
         "restaurant_id",
         "time_ordered",

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from mealmile.functions.delivery import is_peak_hour
 from mealmile.functions.measures import sla_pct, summed_tallies
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import percent
 from mealmile.functions.times import week_start
 from mealmile.operators.star import dated_orders, tally
-from mealmile.quality.sketches import distinct_sketch
+from mealmile.quality.sketches import by_merge_group, distinct_sketch
 
 
 def weekly_sla_change(
@@ -17,7 +18,7 @@ def weekly_sla_change(
     """Each city type's weekly service level, against the week before and cumulatively."""
     weeks = (
         tally(fact_orders, "date_id", "location_id")
-        .join(dim_date.where(F.col("order_date").isNotNull()), "date_id")
+        .join(dim_date.where(not_null("order_date")), "date_id")
         .join(dim_location, "location_id")
         .groupBy("city_type", week_start(F.col("order_date")).alias("week_start"))
         .agg(*summed_tallies())
@@ -40,7 +41,7 @@ def observed_peak_hours(
     fact_orders: DataFrame, dim_date: DataFrame, dim_location: DataFrame
 ) -> DataFrame:
     """Demand by hour per city type and kind of day, ranked beside the fixed rush-hour list."""
-    with_hour = fact_orders.where(F.col("order_hour").isNotNull())
+    with_hour = fact_orders.where(not_null("order_hour"))
     hours = (
         tally(with_hour, "date_id", "location_id", "order_hour")
         .join(dim_date, "date_id")
@@ -62,13 +63,14 @@ def observed_peak_hours(
 
 
 def daily_activity_sketches(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Per day, its orders and sketches of its couriers and restaurants, 16 KB at most in all."""
+    """Per day, its orders and sketches of its couriers and restaurants, at most 16 KB each."""
     orders = dated_orders(fact_orders, dim_date, "courier_id", "restaurant_id")
-    return orders.groupBy("order_date").agg(
+    partial = by_merge_group(orders, "order_date").agg(
         F.count("*").alias("order_count"),
         distinct_sketch("courier_id").alias("couriers"),
         distinct_sketch("restaurant_id").alias("restaurants"),
     )
+    return _merge_activity(partial, "order_date")
 
 
 def activity_by_period(daily_sketches: DataFrame) -> DataFrame:
@@ -76,12 +78,19 @@ def activity_by_period(daily_sketches: DataFrame) -> DataFrame:
     day = F.col("order_date")
     starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}
     periods = F.map_from_arrays(F.lit(list(starts)), F.array(*starts.values()))
-    return (
-        daily_sketches.select("*", F.explode(periods).alias("period_type", "period_start"))
-        .groupBy("period_type", "period_start")
-        .agg(
-            F.sum("order_count").alias("order_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("couriers")).alias("approx_couriers"),
-            F.hll_sketch_estimate(F.hll_union_agg("restaurants")).alias("approx_restaurants"),
-        )
+    keys = ("period_type", "period_start")
+    days = daily_sketches.select("*", F.explode(periods).alias(*keys))
+    return _merge_activity(days, *keys).select(
+        *keys,
+        "order_count",
+        F.hll_sketch_estimate("couriers").alias("approx_couriers"),
+        F.hll_sketch_estimate("restaurants").alias("approx_restaurants"),
+    )
+
+
+def _merge_activity(sketches: DataFrame, *keys: str) -> DataFrame:
+    return sketches.groupBy(*keys).agg(
+        F.sum("order_count").alias("order_count"),
+        F.hll_union_agg("couriers").alias("couriers"),
+        F.hll_union_agg("restaurants").alias("restaurants"),
     )

@@ -75,16 +75,17 @@ class Warehouse:
             name: staged[name].toDF(*schema.names)
             for name, schema in schemas.WAREHOUSE_TABLES.items()
         }
-        checks = count_violations(named).collect()
-        accepted = not any(check.violating_rows for check in checks)
+        counts = run_together(self.spark, *(count_violations(named, name).first for name in named))
+        checks = dict(zip(named, counts))
+        accepted = not any(check.violating_rows for check in counts)
         if accepted:
             self._refill(named)
         else:
             self.recreate(set(schemas.WAREHOUSE_TABLES) - set(self.list_tables()))
         stored = dict(self.row_counts().collect())
-        if accepted and stored != {check.table_name: check.staged_rows for check in checks}:
+        if accepted and stored != {name: check.staged_rows for name, check in checks.items()}:
             raise IntegrityError(f"Stored row counts {stored} differ from the staged {checks}")
-        report = [(*check, stored[check.table_name]) for check in checks]
+        report = [(name, *check, stored[name]) for name, check in checks.items()]
         return literal_frame(self.spark, report, LOAD_REPORT)
 
     def seed_from(self, source_dir: str, names: Iterable[str] = schemas.WAREHOUSE_TABLES) -> None:
@@ -103,6 +104,6 @@ class Warehouse:
             for name, schema in schemas.WAREHOUSE_TABLES.items()
         }
         facts = typed.pop("fact_orders")
-        self.recreate()
+        self.recreate(self.list_tables())
         tables.write_tables(self.spark, typed, self.folder)
         tables.write_table(facts, self.folder, "fact_orders")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mealmile.functions.geo import grid_index
 from mealmile.functions.measures import TALLIES, late_orders, mean_minutes
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import exact_product, percent
 from mealmile.operators.graph import with_component_totals
 from mealmile.operators.star import tally
@@ -19,7 +20,7 @@ _ROW_STRIDE = 2**32
 def dropoff_cells(fact_orders: DataFrame, cells_per_degree: int) -> DataFrame:
     """Tallies by `cell_lat` and `cell_lng` of the orders with a drop-off position."""
     return tally(
-        fact_orders.dropna(subset=["delivery_lat", "delivery_lng"]),
+        fact_orders.where(not_null("delivery_lat", "delivery_lng")),
         grid_index(F.col("delivery_lat"), cells_per_degree).alias("cell_lat"),
         grid_index(F.col("delivery_lng"), cells_per_degree).alias("cell_lng"),
     )
@@ -48,7 +49,7 @@ def dropoff_heatmap(fact_orders: DataFrame, cells_per_degree: int = 100) -> Data
             F.sum(late_orders()).alias("area_late"),
         )
     )
-    return areas.where(F.col("orders").isNotNull()).select(
+    return areas.where(not_null("orders")).select(
         "cell_lat",
         "cell_lng",
         F.col("orders").alias("order_count"),
@@ -68,11 +69,12 @@ def late_hotspot_regions(
     """
     cells = materialize(dropoff_cells(fact_orders, cells_per_degree))
     all_orders, all_late = map(F.lit, cells.agg(F.sum("orders"), F.sum(late_orders())).first())
-    above_average = exact_product(late_orders(), all_orders) > exact_product(all_late, F.col("orders"))
-    hot = cells.where((late_orders() >= min_late_orders) & above_average).select(
+    late = late_orders()
+    above_average = exact_product(late, all_orders) > exact_product(all_late, F.col("orders"))
+    hot = cells.where((late >= min_late_orders) & above_average).select(
         "cell_lat",
         "cell_lng",
-        late_orders().alias("late_orders"),
+        late.alias("late_orders"),
         (F.col("cell_lat") * _ROW_STRIDE + F.col("cell_lng")).alias("cell"),
     )
     steps_ahead = (1, _ROW_STRIDE - 1, _ROW_STRIDE, _ROW_STRIDE + 1)

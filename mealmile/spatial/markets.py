@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import percent
 from mealmile.operators.graph import with_component_totals
 from mealmile.operators.joins import lookup
@@ -25,8 +26,8 @@ def link_restaurants(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def courier_markets(fact_orders: DataFrame) -> DataFrame:
-    """Each restaurant's market, named after its lowest restaurant id, with size and service level."""
-    pairs, links = link_restaurants(tally(fact_orders.dropna(subset=list(PAIR)), *PAIR))
+    """Each restaurant's market, named after its lowest id, with its size and service level."""
+    pairs, links = link_restaurants(tally(fact_orders.where(not_null(*PAIR)), *PAIR))
     restaurants = pairs.groupBy("restaurant_id").agg(
         F.count_if(F.col("home") == F.col("restaurant_id")).alias("couriers"),
         F.sum("orders").alias("orders"),

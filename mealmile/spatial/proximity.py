@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.geo import is_on_globe
+from mealmile.functions.nulls import not_null
 from mealmile.operators import nearest
 from mealmile.operators.graph import with_component_totals
 from mealmile.operators.joins import lookup
@@ -61,7 +62,7 @@ def restaurant_sites(
         cell_km,
         link_km,
     )
-    between_cells = found.where(F.col("site_id").isNotNull()).select("leader", "site_id")
+    between_cells = found.where(not_null("site_id")).select("leader", "site_id")
 
     orders = fact_orders.groupBy("restaurant_id").count()
     sites = with_component_totals(

@@ -17,7 +17,7 @@ def late_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the closest restaurant to every drop-off, exposing avoidable trips and unserved areas."""
+    """Find the closest restaurant to every drop-off, exposing long trips and unserved areas."""
     tables = read_tables(spark, data_dir, "fact_orders", "dim_restaurant")
     return proximity.nearest_restaurant(*tables)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import not_null
 from mealmile.functions.text import is_marker
 from mealmile.operators import repair
 from mealmile.operators.cleaning import coerce_numeric
@@ -18,7 +19,7 @@ from mealmile.session import run_together
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.tables import table_path
-from mealmile.streaming.runtime import StreamJob, append_to, mirror
+from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, mirror
 
 FROZEN_STATISTICS = schema_of(
     courier_age=DOUBLE, courier_rating=DOUBLE, weather=STRING, traffic=STRING, minutes_cap=DOUBLE
@@ -50,30 +51,34 @@ def clean_arrivals(
     judged = repair.parse_keeping_original(arrivals).select("original.*", rule)
     writers = {
         "cleaned": append_to(cleaned, output_dir, "orders_cleaned"),
-        "dropped": append_to(judged.dropna(subset="drop_rule"), output_dir, "dropped_records"),
+        "dropped": append_to(judged.where(not_null("drop_rule")), output_dir, "dropped_records"),
     }
-    reader = arrivals.sparkSession.read.schema(cleaned.schema)
-    return StreamJob(output_dir, writers, partial(reader.parquet, table_path(output_dir, "orders_cleaned")))
+    spark, path = arrivals.sparkSession, table_path(output_dir, "orders_cleaned")
+    result = partial(spark.read.schema(cleaned.schema).parquet, path)
+    return StreamJob(spark, output_dir, writers, result)
 
 
 def distinct_orders(arrivals: DataFrame, output_dir: str) -> StreamJob:
     """Keep each order's record with the lowest `src_seq` in `distinct_orders`, counting copies.
 
     Records without an id go to `unidentified_records`. A resend may come at any time, so there is
-    one state row per order for good; run this with the RocksDB state store, which keeps it on disk.
+    one state row per order for good; it is kept on disk, and a batch touches only its own orders.
     """
     kept = ("src_seq", "received_at", "courier_id", "delivery_minutes")
     first = (
         repair.parse_orders(arrivals)
-        .where(F.col("order_id").isNotNull())
+        .where(not_null("order_id"))
         .groupBy("order_id")
         .agg(F.min(F.struct(*kept)).alias("first"), F.count("*").alias("copies"))
         .select("order_id", "first.*", "copies")
     )
     writer, table = mirror(first, output_dir, "distinct_orders", ["order_id"])
     unidentified = arrivals.where(F.col("id").isNull() | is_marker(F.col("id")))
-    set_aside = append_to(unidentified, output_dir, "unidentified_records")
-    return StreamJob(output_dir, {"distinct": writer, "unidentified": set_aside}, table.read)
+    writers = {
+        "distinct": writer,
+        "unidentified": append_to(unidentified, output_dir, "unidentified_records"),
+    }
+    return StreamJob(arrivals.sparkSession, output_dir, writers, table.read, STATE_ON_DISK)
 
 
 def rejected_orders(facts: KeyedTable, output_dir: str) -> KeyedTable:
@@ -100,4 +105,5 @@ def upsert_orders(
             partial(quarantine.upsert, rejects.dropDuplicates(["src_seq"])),
         )
 
-    return StreamJob(output_dir, {"upserts": arrivals.writeStream.foreachBatch(apply)}, facts.read)
+    writers = {"upserts": arrivals.writeStream.foreachBatch(apply)}
+    return StreamJob(arrivals.sparkSession, output_dir, writers, facts.read)

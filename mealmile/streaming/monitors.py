@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.delivery import meets_target
+from mealmile.functions.nulls import not_null
 from mealmile.functions.times import clock_seconds, local_seconds, local_timestamp
 from mealmile.operators import repair
 from mealmile.operators.stages import end_step
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.tables import table_path
-from mealmile.streaming.runtime import StreamJob, append_to, mirror
+from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, mirror
 
 
 def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -> StreamJob:
@@ -22,20 +23,21 @@ def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -
         repair.parse_keeping_original(arrivals)
         .withColumn("ordered_at", local_timestamp(seconds))
         .transform(end_step, "timed")
-        .where(F.col("city_type").isNotNull())
+        .where(not_null("city_type"))
     )
     deadline = F.col("ordered_at") + F.make_dt_interval(hours=F.lit(max_delay_hours))
     is_late = ~meets_target(F.col("delivery_minutes"))
+    sliding_hour = F.window("ordered_at", "60 minutes", "15 minutes")
     periods = (
         orders.where(F.col("received_at") <= deadline)
-        .groupBy(F.window("ordered_at", "60 minutes", "15 minutes"), "city_type")
+        .groupBy(sliding_hour.alias("period_start"), "city_type")
         .agg(F.count("*").alias("order_count"), F.count_if(is_late).alias("late_orders"))
-        .select(F.col("window.start").alias("period_start"), "city_type", "order_count", "late_orders")
+        .withColumn("period_start", F.col("period_start.start"))
     )
     writer, table = mirror(periods, output_dir, "city_load", ["period_start", "city_type"])
     overdue = orders.where(F.col("received_at") > deadline).select("original.*")
-    set_aside = append_to(overdue, output_dir, "overdue_records")
-    return StreamJob(output_dir, {"periods": writer, "overdue": set_aside}, table.read)
+    writers = {"periods": writer, "overdue": append_to(overdue, output_dir, "overdue_records")}
+    return StreamJob(arrivals.sparkSession, output_dir, writers, table.read)
 
 
 def quality_monitor(
@@ -57,7 +59,7 @@ def quality_monitor(
     degraded = (rows >= min_rows) & (F.col("kept_rows") * 100 < rows * min_kept_pct)
     flagged = hours.withColumns({"hour_start": F.col("hour_start.start"), "degraded": degraded})
     writer, table = mirror(flagged, output_dir, "hourly_quality", ["hour_start"])
-    return StreamJob(output_dir, {"hours": writer}, table.read)
+    return StreamJob(arrivals.sparkSession, output_dir, {"hours": writer}, table.read)
 
 
 def unknown_couriers(arrivals: DataFrame, dim_courier: DataFrame, output_dir: str) -> StreamJob:
@@ -67,7 +69,7 @@ def unknown_couriers(arrivals: DataFrame, dim_courier: DataFrame, output_dir: st
     """
     couriers = (
         repair.parse_orders(arrivals)
-        .where(F.col("courier_id").isNotNull())
+        .where(not_null("courier_id"))
         .groupBy("courier_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -81,4 +83,4 @@ def unknown_couriers(arrivals: DataFrame, dim_courier: DataFrame, output_dir: st
     writer = couriers.writeStream.outputMode("update").foreachBatch(
         lambda changed, _: table.upsert(changed.join(dim_courier, "courier_id", "left_anti"))
     )
-    return StreamJob(output_dir, {"couriers": writer}, table.read)
+    return StreamJob(table.spark, output_dir, {"couriers": writer}, table.read, STATE_ON_DISK)

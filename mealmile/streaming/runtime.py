@@ -7,7 +7,7 @@ would make results depend on how files happen to fall into batches.
 import posixpath
 import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,6 +19,14 @@ from mealmile.sources.tables import table_path
 # A backlog is worked off in batches of this many input bytes per core.
 BATCH_BYTES_PER_CORE = 512 * 2**20
 
+# For streams whose state grows with the data: keep it on executors' disks, not in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
@@ -39,11 +47,14 @@ class StreamJob:
     """Named streams that write into `output_dir`, and how to read their current `result`.
 
     Progress is kept in that folder too, so the same job built on it again resumes where it stopped.
+    `settings` apply to these streams alone, and only where the session has not chosen otherwise.
     """
 
+    spark: SparkSession
     output_dir: str
     writers: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, and look for new files at every `interval`."""
@@ -63,7 +74,16 @@ class StreamJob:
 
     def _start(self, name: str, **trigger) -> StreamingQuery:
         progress = posixpath.join(self.output_dir, "checkpoints", name)
-        return self.writers[name].option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = self.writers[name].option("checkpointLocation", progress).trigger(**trigger)
+        # A stream takes a copy of the session's settings as it starts.
+        unset = [key for key in self.settings if self.spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                self.spark.conf.set(key, self.settings[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                self.spark.conf.unset(key)
 
 
 def append_to(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:

@@ -1,10 +1,13 @@
 """Streams that keep service levels current while late records and corrections revise them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
 from mealmile.functions.delivery import meets_target
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import percent
 from mealmile.functions.times import clock_seconds, local_seconds, local_timestamp, week_start
 from mealmile.operators import repair
@@ -40,15 +43,15 @@ COURIER_FORM = schema_of(
 
 
 def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
-    """Keep `weekly_tallies`, counting each order once by its kept record with the highest `src_seq`.
+    """Keep `weekly_tallies`, counting each order by its kept record with the highest `src_seq`.
 
     `counted_orders` remembers what each order contributes, so that a correction can withdraw it.
     The weeks are written first and under the batch's label: a batch replayed after a stop between
     the two writes finds the same revisions, skips the weeks and completes the orders.
     """
-    spark = arrivals.sparkSession
-    counted = KeyedTable(spark, table_path(output_dir, "counted_orders"), COUNTED_ORDERS, ["order_id"])
-    weeks = KeyedTable(spark, table_path(output_dir, "weekly_tallies"), WEEKLY_TALLIES, ["week_start"])
+    spark, path = arrivals.sparkSession, partial(table_path, output_dir)
+    counted = KeyedTable(spark, path("counted_orders"), COUNTED_ORDERS, ["order_id"])
+    weeks = KeyedTable(spark, path("weekly_tallies"), WEEKLY_TALLIES, ["week_start"])
     records = repair.keep_usable(repair.parse_orders(arrivals)).select(
         "order_id",
         "src_seq",
@@ -57,16 +60,15 @@ def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = materialize(last_per_key(batch.dropna(subset="order_id"), ["order_id"]))
+        latest = materialize(last_per_key(batch.where(not_null("order_id")), ["order_id"]))
         earlier = counted.read().join(latest, "order_id", "left_semi")
         revisions = latest.join(
             earlier.select("order_id", F.struct("*").alias("earlier")), "order_id", "left"
         ).where(F.col("earlier").isNull() | (F.col("src_seq") > F.col("earlier.src_seq")))
-        withdrawn = revisions.where(F.col("earlier").isNotNull()).select("earlier.*")
-        entries = weeks.read().union(_contribution(revisions, 1)).union(_contribution(withdrawn, -1))
-        totals = entries.groupBy("week_start").agg(
-            *(F.sum(name).alias(name) for name in WEEKLY_TALLIES.names[1:])
-        )
+        withdrawn = revisions.where(not_null("earlier")).select("earlier.*")
+        changes = _contribution(revisions, 1).union(_contribution(withdrawn, -1))
+        sums = (F.sum(name).alias(name) for name in WEEKLY_TALLIES.names[1:])
+        totals = weeks.read().union(changes).groupBy("week_start").agg(*sums)
         weeks.replace(totals.where(F.col("orders") > 0), f"batch-{batch_id}")
         counted.upsert(revisions.drop("earlier"), f"batch-{batch_id}")
         release(latest)
@@ -75,7 +77,7 @@ def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
         minutes = F.zeroifnull("minutes").cast("double") + F.zeroifnull("oversized_minutes")
         return weekly_figures(weeks.read().withColumn("minutes", minutes))
 
-    return StreamJob(output_dir, {"weeks": records.writeStream.foreachBatch(apply)}, result)
+    return StreamJob(spark, output_dir, {"weeks": records.writeStream.foreachBatch(apply)}, result)
 
 
 def _contribution(orders: DataFrame, sign: int) -> DataFrame:
@@ -99,9 +101,10 @@ def courier_form(arrivals: DataFrame, output_dir: str, window_size: int = 20) ->
     """
     path = table_path(output_dir, "courier_form")
     scorecard = KeyedTable(arrivals.sparkSession, path, COURIER_FORM, ["courier_id"])
+    ordered_at = local_seconds(F.col("order_date"), clock_seconds(F.col("time_ordered")))
     records = repair.parse_orders(arrivals).select(
         "courier_id",
-        local_seconds(F.col("order_date"), clock_seconds(F.col("time_ordered"))).alias("ordered_at"),
+        ordered_at.alias("ordered_at"),
         "src_seq",
         meets_target(F.col("delivery_minutes")).alias("on_time"),
     )
@@ -128,7 +131,7 @@ def courier_form(arrivals: DataFrame, output_dir: str, window_size: int = 20) ->
         release(parsed)
 
     writers = {"form": records.writeStream.foreachBatch(apply)}
-    return StreamJob(output_dir, writers, lambda: scorecard.read().drop("recent"))
+    return StreamJob(scorecard.spark, output_dir, writers, lambda: scorecard.read().drop("recent"))
 
 
 def _form(recent: Column) -> dict[str, Column]:

@@ -29,9 +29,11 @@ POSITIONS += [(89.9996, 10), (89.9998, -170), (95, 10)]
 
 RAW_VALUES = {
     "delivery_person_id": ["hot "] * 5 + ["a", " a", f"b{HARD_SPACE}", "new", " ", "NaN ", None],
-    "delivery_person_age": ["29", "30 ", "24.0", "31.5", "+2.5e1", "29 yrs", "1d", "nan", "NaN ", None],
+    "delivery_person_age": ["29", "30 ", "24.0", "31.5", "+2.5e1", "29 yrs", "1d", "nan"]
+    + ["NaN ", None],
     "delivery_person_ratings": ["4.5", "4.50", ".5", "5.", "4,5", "1e999", "٤", "NaN", None],
-    "restaurant_latitude": [12.35205] * 12 + [18.56245, 6.0, 5.999, 0.0, -0.0, -12.9, NAN, INF, None],
+    "restaurant_latitude": [12.35205] * 12
+    + [18.56245, 6.0, 5.999, 0.0, -0.0, -12.9, NAN, INF, None],
     "restaurant_longitude": [76.60665] * 5 + [73.916619, 0.0, NAN, None],
     "delivery_location_latitude": [12.4] * 5 + [12.5, 0.0, -70.0, NAN, None],
     "delivery_location_longitude": [76.7] * 5 + [76.61, 0.0, -INF, 99999.0, None],
@@ -47,17 +49,22 @@ RAW_VALUES = {
     "type_of_vehicle": ["moped ", "bike", None],
     "multiple_deliveries": ["0", "1", "2.7", "-1.5", "two", "NaN ", None],
     "festival": ["No ", "Yes", "yes", "NaN ", None],
-    "city": ["Metropolitian ", "Urban", "URBAN", "Métropolitan", "Urbn", "Sem Urbane", "", "NaN ", None],
+    "city": ["Metropolitian ", "Urban", "URBAN", "Métropolitan", "Urbn", "Sem Urbane", ""]
+    + ["NaN ", None],
     "time_taken_min": ["(min) 30", "(min) 30.5", "(min) 31.5", "(min)  12", "27", "(min) 0.1"] * 2
     + ["(min) 900", "(min)22", "(min) inf", "(min) NaN", None],
 }
 
-RECORD = "A ,c,29,4.5,12.3,76.6,12.4,76.7,9-3-2025,12:00:00,12:10:00,conditions Fog,Low ,1,{},bike,0,No,Urban,(min) 9"
-CSV_LINES = [RECORD.format(note) for note in ("Meal", "", '""', '"a,""b"""', 'a"b', "a\\", ' "x"', "é")]
-CSV_LINES += [RECORD.format(note) for note in ('"open', '"a"b', "one,more", '"' + '""x' * 3000 + '"')]
-CSV_LINES += [CSV_LINES[0].replace("12.3", junk) for junk in ("", " 1e1 ", '"12"', "NaN", "1d", " ")]
-CSV_LINES += [CSV_LINES[0].replace(",1,", junk) for junk in (",,", ",-2,", ",1.0,", ",3000000000,")]
-CSV_LINES += [CSV_LINES[0] + "\r", CSV_LINES[0][:40], "", "\r", " ", schemas.EXPORT_HEADER]
+RECORD = (
+    "A ,c,29,4.5,12.3,76.6,12.4,76.7,9-3-2025,12:00:00,12:10:00,"
+    "conditions Fog,Low ,1,Meal,bike,0,No,Urban,(min) 9"
+)
+GOOD_FIELDS = ("Meal", "", '""', '"a,""b"""', 'a"b', "a\\", ' "x"', "é")
+HARD_FIELDS = ('"open', '"a"b', "one,more", '"' + '""x' * 3000 + '"')
+CSV_LINES = [RECORD.replace("Meal", field) for field in GOOD_FIELDS + HARD_FIELDS]
+CSV_LINES += [RECORD.replace("12.3", junk) for junk in ("", " 1e1 ", '"12"', "NaN", "1d", " ")]
+CSV_LINES += [RECORD.replace(",1,", junk) for junk in (",,", ",-2,", ",1.0,", ",3000000000,")]
+CSV_LINES += [RECORD + "\r", RECORD[:40], "", "\r", " ", schemas.EXPORT_HEADER]
 
 
 def build(seed: int = 1) -> dict[str, list[dict]]:
@@ -103,9 +110,9 @@ def _raw(rng):
         | {"id": rng.choice([f"o{rng.randrange(400)} "] * 12 + ["resent", "NaN", None])}
         for _ in range(500)
     ]
-    first_arrival = datetime(2025, 3, 9, 2, 30)
+    first_arrival, delays = datetime(2025, 3, 9, 2, 30), [0, 0, 0.5, 24, 25, 300]
     arrivals = [
-        record | {"received_at": first_arrival + timedelta(hours=rng.choice([0, 0, 0.5, 24, 25, 300]))}
+        record | {"received_at": first_arrival + timedelta(hours=rng.choice(delays))}
         for record in records + rng.sample(records, 60)
     ]
     return _sequenced(rng, arrivals)
@@ -148,8 +155,8 @@ def _unrounded(rng):
 
 
 def _staged(rng):
-    faults = [{}] * 12 + [{"order_id": None}, {"courier_id": "HOT"}, {"date_id": 0, "location_id": 0}]
-    faults += [{"restaurant_id": -1}, {"condition_id": 99}]
+    faults = [{}] * 12 + [{"order_id": None}, {"courier_id": "HOT"}]
+    faults += [{"date_id": 0, "location_id": 0}, {"restaurant_id": -1}, {"condition_id": 99}]
     rows = [
         _fact(rng, f"o{rng.randrange(500, 700)}")
         | _unrounded(rng)
@@ -194,8 +201,8 @@ def _dimensions(rng):
         if courier is not None
     ]
     restaurants = [
-        (number, rng.choice(["12.35_76.6", "nan_nan", f"key{number}", None]), *_position(rng, "0.0001"))
-        for number in range(1, 121)
+        (n, rng.choice(["12.35_76.6", "nan_nan", f"key{n}", None]), *_position(rng, "0.0001"))
+        for n in range(1, 121)
     ]
     dates = [(number, day, None, day and day.weekday() > 4) for number, day in enumerate(DATES, 1)]
     pairs = [(weather, traffic) for weather in WEATHER for traffic in TRAFFIC]

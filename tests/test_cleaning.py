@@ -49,7 +49,8 @@ def test_statistics_without_values_change_nothing(spark):
 
 
 def test_dates_in_another_pattern(spark):
-    parsed = cleaning.parse_dates(values(spark, "string", "2022-03-19", "x"), ["value"], "yyyy-MM-dd")
+    texts = values(spark, "string", "2022-03-19", "x")
+    parsed = cleaning.parse_dates(texts, ["value"], "yyyy-MM-dd")
     assert list(map(str, column(parsed, "value"))) == ["2022-03-19", "None"]
 
 
@@ -83,8 +84,8 @@ def test_fills_come_from_kept_rows_only(spark, output_dir):
         dropped,
     )
     cleaned = prepare.clean_export(raw, output_dir)
-    filled = tuples(cleaned, "weather", "courier_age", "city_type", "multi_deliveries", "is_festival")
-    assert filled == [("Sunny", 20, "Metropolitan", 0, "No")] * 2
+    filled = ("weather", "courier_age", "city_type", "multi_deliveries", "is_festival")
+    assert tuples(cleaned, *filled) == [("Sunny", 20, "Metropolitan", 0, "No")] * 2
 
 
 def test_a_table_with_other_columns_is_refused(spark, output_dir):
@@ -102,9 +103,9 @@ def test_cleaning_replaces_earlier_output_and_reports_what_it_did(
     assert_matches_sql(cleaned, "clean_deliveries", awkward_dir)
     for report in ("drop_funnel", "imputation_report", "outlier_report"):
         assert_matches_sql(stored(spark, output_dir, report), report, awkward_dir)
-    remaining = dict(tuples(stored(spark, output_dir, "remaining_nulls"), "column_name", "null_count"))
-    rows = cleaned.toArrow()
-    assert remaining == {name: rows[name].null_count for name in rows.column_names if rows[name].null_count}
+    remaining = dict(stored(spark, output_dir, "remaining_nulls").drop("row_count").collect())
+    nulls = cleaned.toPandas().isna().sum()
+    assert remaining == nulls[nulls > 0].to_dict()
     assert remaining.keys().isdisjoint(repair.FILLED_COLUMNS)
 
 

@@ -42,7 +42,8 @@ def test_frequent_couriers(spark, folder):
     records = raw_audits.comparable_records(read_table(spark, folder, "deliveries_raw")).toPandas()
     counts = Counter(records.delivery_person_id.dropna())
     total, found = counts.total(), QUERIES["approx_frequent_couriers"](spark, folder).collect()
-    assert {row.courier_id for row in found} >= {key for key in counts if counts[key] >= total / 100}
+    required = {courier_id for courier_id, count in counts.items() if count >= total / 100}
+    assert {row.courier_id for row in found} >= required
     for courier_id, approx_rows, total_rows in found:
         assert total_rows == total and counts[courier_id] >= total / 200
         assert abs(approx_rows - counts[courier_id]) <= total / 400
@@ -71,13 +72,14 @@ def test_active_members_count_once_per_period(spark, folder):
     exact = run_sql(
         """SELECT period, date_trunc(period, order_date)::DATE AS start, count(*) AS orders,
                   count(DISTINCT courier_id) AS couriers, count(DISTINCT restaurant_id) AS kitchens
-           FROM fact_orders JOIN dim_date USING (date_id), unnest(['day', 'week', 'month']) p(period)
+           FROM fact_orders JOIN dim_date USING (date_id),
+                unnest(['day', 'week', 'month']) p(period)
            WHERE order_date IS NOT NULL GROUP BY ALL""",
         folder,
     )
     expected = {
-        (row["period"], row["start"]): (row["orders"], roughly(row["couriers"]), roughly(row["kitchens"]))
-        for row in exact.to_pylist()
+        (period, start): (orders, roughly(couriers), roughly(kitchens))
+        for period, start, orders, couriers, kitchens in map(dict.values, exact.to_pylist())
     }
     estimates = QUERIES["approx_active_couriers"](spark, folder).collect()
     assert {row[:2]: row[2:] for row in estimates} == expected

@@ -35,7 +35,8 @@ def test_only_finite_decimals_are_numbers(check):
 
 
 def test_integers_must_fit_32_bits(check):
-    check(numbers.parse_integer, "string", {"-2147483648": -(2**31), "2147483648": None, "1.0": None})
+    cases = {"-2147483648": -(2**31), "2147483648": None, "1.0": None}
+    check(numbers.parse_integer, "string", cases)
 
 
 def test_dates_are_real_days_written_day_first(check):

@@ -6,14 +6,14 @@ from datetime import date
 import pytest
 
 from mealmile import schemas
+from mealmile.operators.integrity import count_violations
+from mealmile.operators.modeling import build_star
 from mealmile.plans import ingest, prepare, queries
 from mealmile.plans.rebuild import Rebuild
 from mealmile.sources.csv_files import read_csv_lines
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.tables import read_star, read_table, table_path
 from mealmile.sources.warehouse import Warehouse
-from mealmile.operators.integrity import count_violations
-from mealmile.operators.modeling import build_star
 from tests.building import SimulatedStop, column, stop, store_rows, stored, table, tuples
 from tests.comparing import assert_matches_sql
 
@@ -120,8 +120,8 @@ def test_append_gives_the_same_ids_after_a_stop_and_then_adds_nothing(
 
     assert queries.append_cleaned_orders(spark, data_dir, output_dir).isEmpty()
     star = read_star(spark, output_dir)
-    assert set(column(count_violations(star), "violating_rows")) == {0}
     for name, given in read_star(spark, data_dir).items():
+        assert count_violations(star, name).first().violating_rows == 0
         assert given.subtract(star[name]).isEmpty()
 
 
@@ -129,7 +129,8 @@ def test_merging_the_same_rows_again_changes_nothing(spark, awkward_dir, output_
     for _ in range(2):
         merged = queries.upsert_fact_orders(spark, awkward_dir, output_dir)
         assert_matches_sql(merged, "upsert_fact_orders", awkward_dir)
-    assert tuples(read_table(spark, output_dir, "fact_orders")) == tuples(merged.drop("change_type"))
+    facts = read_table(spark, output_dir, "fact_orders")
+    assert tuples(facts) == tuples(merged.drop("change_type"))
     faulty = queries.staged_batch_faults(spark, awkward_dir).where("rule != 'repeated_key'")
     rejected = stored(spark, output_dir, "rejected_orders")
     assert tuples(rejected, "src_seq") == tuples(faulty.select("src_seq").distinct())
@@ -145,7 +146,8 @@ def test_merging_courier_profiles_again_changes_nothing(spark, awkward_dir, outp
 def test_daily_summary_follows_an_order_from_day_to_day_in_place(spark, tmp_path):
     folder = str(tmp_path)
     for name in schemas.DIMENSIONS:
-        store_rows(folder, name, [{"date_id": day} for day in range(5)] if name == "dim_date" else [])
+        store_rows(folder, name, [])
+    store_rows(folder, "dim_date", [{"date_id": day} for day in range(5)])
     store_rows(folder, "fact_orders", [{"order_id": "stays", "date_id": 0}, {"order_id": "moves"}])
     for day in (2, 3):
         store_rows(folder, "staged_orders", [{"src_seq": day, "order_id": "moves", "date_id": day}])

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealmile import sql_checks
-from mealmile.learning import delivery_time, demand, effects, queries, traffic, zones
+from mealmile.learning import delivery_time, demand, effects, explanations, queries, traffic, zones
 from mealmile.sources.tables import read_star, read_table
-from tests.building import column, stored, table, tuples
+from tests.building import column, stored, table
 from tests.comparing import run_sql
 
 
@@ -52,7 +52,8 @@ def test_circumstance_effects_equal_the_dense_solution(spark, folder):
 
 
 def test_member_effects_equal_the_dense_solution(strained_spark, folder):
-    orders = described_orders(folder).dropna(subset=["courier_id", "restaurant_id", "delivery_minutes"])
+    needed = ["courier_id", "restaurant_id", "delivery_minutes"]
+    orders = described_orders(folder).dropna(subset=needed)
     minutes = orders.delivery_minutes.astype(float)
     terms = [
         [("courier", courier), ("restaurant", str(restaurant))]
@@ -91,9 +92,12 @@ def test_explanations_name_a_planted_cause(spark):
         for cause in [*causes, "fine", "good", "quick"]
         for n in range(70)
     ]
-    pairs = [("Sunny", "Low"), ("Sunny", "Jam"), ("Fog", "Low")]
-    conditions = [{"condition_id": n, "weather": w, "traffic": t} for n, (w, t) in enumerate(pairs, 1)]
-    explained = effects.explain_late_orders(
+    conditions = [
+        {"condition_id": 1, "weather": "Sunny", "traffic": "Low"},
+        {"condition_id": 2, "weather": "Sunny", "traffic": "Jam"},
+        {"condition_id": 3, "weather": "Fog", "traffic": "Low"},
+    ]
+    explained = explanations.explain_late_orders(
         table(spark, "fact_orders", orders),
         table(spark, "dim_location", []),
         table(spark, "dim_conditions", conditions),
@@ -121,10 +125,8 @@ def test_zones_are_compact_and_settled(spark, folder, output_dir):
 
 @pytest.mark.parametrize("positions, expected_zones", [(1, 1), (3, 3), (40, 6)])
 def test_zones_within_a_single_street(spark, output_dir, positions, expected_zones):
-    orders = [
-        {"order_id": str(n), "delivery_lat": Decimal(n % positions) / 10**6, "delivery_lng": Decimal("77.1")}
-        for n in range(120)
-    ]
+    latitudes = [Decimal(n % positions) / 10**6 for n in range(120)]
+    orders = [{"delivery_lat": lat, "delivery_lng": Decimal("77.1")} for lat in latitudes]
     zoned = zones.delivery_zones(table(spark, "fact_orders", orders), output_dir, zone_count=6)
     assert set(column(zoned, "zone_no")) == set(range(1, expected_zones + 1))
 
@@ -140,7 +142,7 @@ def test_predicted_minutes_beat_the_median(spark, data_dir, output_dir):
     assert (report.mean_absolute_error, report.baseline_error) == pytest.approx((error, baseline))
 
 
-def test_predictions_do_not_see_the_outcome_of_test_orders(spark, data_dir, tmp_path):
+def test_predictions_do_not_see_the_outcome_of_test_orders(spark, data_dir, output_dir):
     star, (_, test) = read_star(spark, data_dir), split_by_date(data_dir)
     is_test = F.col("date_id").isin(*map(int, test.date_id.unique()))
     outcomes = {"delivery_minutes": 999, "is_on_time": 0, "time_picked": F.col("time_ordered")}
@@ -148,15 +150,16 @@ def test_predictions_do_not_see_the_outcome_of_test_orders(spark, data_dir, tmp_
         {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in outcomes.items()}
     )
     honest, tampered = (
-        dict(tuples(delivery_time.predict_minutes(given, str(tmp_path / name)), "order_id", "predicted_min"))
-        for name, given in (("honest", star), ("tampered", star | {"fact_orders": altered}))
+        dict(delivery_time.predict_minutes(given, output_dir).drop("actual_min").collect())
+        for given in (star, star | {"fact_orders": altered})
     )
     assert tampered == pytest.approx(honest)
 
 
 def test_late_risk_ranks_and_is_calibrated(spark, data_dir, output_dir):
     risks = queries.predict_late_risk(spark, data_dir, output_dir).toPandas()
-    late, on_time = (risks.late_probability[risks.is_late == kind].to_numpy() for kind in (True, False))
+    probabilities = risks.late_probability.to_numpy()
+    late, on_time = probabilities[risks.is_late], probabilities[~risks.is_late]
     ranking = (np.sign(late[:, None] - on_time).mean() + 1) / 2
     assert ranking >= 0.78
     assert abs(risks.late_probability.mean() - risks.is_late.mean()) <= 0.05
@@ -187,7 +190,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
 
     def counted(days_before):
         days = pd.to_datetime(forecast.order_date) - pd.Timedelta(days=days_before)
-        return np.array([counts.get(key, 0) for key in zip(forecast.location_id, days, forecast.order_hour)])
+        slots = zip(forecast.location_id, days, forecast.order_hour)
+        return np.array([counts.get(key, 0) for key in slots])
 
     assert (forecast.actual_orders == counted(0)).all()
     assert abs(forecast.forecast_orders - counted(0)).mean() <= abs(counted(7) - counted(0)).mean()

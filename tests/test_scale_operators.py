@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mealmile.operators import graph, joins, linear, nearest, ordering, statistics
+from mealmile.operators import graph, joins, linear, nearest, ordering, stages, statistics
 from mealmile.sources.storage import materialize
 from tests.building import column, frame, tuples
 
@@ -25,7 +25,8 @@ def skewed_rows():
 @pytest.mark.parametrize("match_nulls", [False, True])
 def test_salted_lookup_equals_a_plain_join(strained_spark, skewed_rows, how, match_nulls):
     rows = frame(strained_spark, "place int, key string, value int", *skewed_rows)
-    members = frame(strained_spark, "key string, label int", ("hot", 1), ("a", 2), (None, 3), ("z", 4))
+    labels = [("hot", 1), ("a", 2), (None, 3), ("z", 4)]
+    members = frame(strained_spark, "key string, label int", *labels)
     same = rows.key.eqNullSafe(members.key) if match_nulls else rows.key == members.key
     expected = rows.join(members, same, how).drop(members.key)
     found = joins.lookup(rows, members, ["key"], how, match_nulls)
@@ -40,15 +41,15 @@ def test_a_hot_key_is_spread_and_only_its_member_is_copied(strained_spark):
 
 
 def test_broadcasting_follows_the_size_threshold(spark, strained_spark):
-    assert joins.is_small(spark.range(10))
-    assert not joins.is_small(spark.range(10**9))
-    assert not joins.is_small(strained_spark.range(10))
+    assert stages.is_small(spark.range(10))
+    assert not stages.is_small(spark.range(10**9))
+    assert not stages.is_small(strained_spark.range(10))
 
 
 def test_numbers_and_totals_run_across_slices(strained_spark, skewed_rows):
     rows = frame(strained_spark, "place int, key string, value int", *skewed_rows).repartition(5)
     numbered = ordering.number_rows(rows, [F.desc("place")], "number", after=100)
-    assert dict(tuples(numbered, "place", "number")) == {place: 1000 - place for place in range(900)}
+    assert column(numbered.orderBy("place"), "number") == list(range(1000, 100, -1))
     totals = ordering.running_totals(rows, ["place"], {"total": F.col("value")})
     expected = accumulate(value or 0 for _, _, value in skewed_rows)
     assert column(totals.orderBy("place"), "total") == list(expected)
@@ -80,7 +81,8 @@ def test_quantiles_are_exact_however_many_values(strained_spark, max_values_per_
         own = [(value, n) for key, value, n in counts if value and (not keys or key == row.key)]
         values = np.repeat(*zip(*own))
         assert row.value_count == len(values)
-        assert [row[name] for name in levels] == pytest.approx(np.quantile(values, [*levels.values()]))
+        expected = np.quantile(values, [*levels.values()])
+        assert [row[name] for name in levels] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("max_edges_per_task", [20, 10_000])
@@ -105,9 +107,11 @@ def test_equations_are_solved_in_tasks_or_across_them(spark, max_entries_per_tas
         names = [f"{block}-{index}" for index in range(size)]
         expected |= zip(names, np.linalg.solve(matrix, target))
         rows += [
-            (block, names[i], names[j], matrix[i, j], target[i]) for i, j in zip(*np.triu_indices(size))
+            (block, names[i], names[j], matrix[i, j], target[i])
+            for i, j in zip(*np.triu_indices(size))
         ]
-    equations = frame(spark, "block int, row string, col string, value double, target double", *rows)
+    columns = "block int, row string, col string, value double, target double"
+    equations = frame(spark, columns, *rows)
     solved = linear.solve_symmetric(equations, max_entries_per_task=max_entries_per_task)
     assert dict(solved.collect()) == pytest.approx(expected, abs=1e-7)
 
@@ -128,7 +132,8 @@ def test_nearest_site_in_crowds_at_poles_and_over_the_date_line(spark, max_candi
 
     places = [("12.3", "76.6"), ("-40", "180"), ("89.9", "0")]
     sites = [around(*rng.choice(places), rng.choice([300, 40_000])) for _ in range(400)]
-    points = [around(*rng.choice(places), rng.choice([300, 90_000])) for _ in range(500)] + sites[:5]
+    points = [around(*rng.choice(places), rng.choice([300, 90_000])) for _ in range(500)]
+    points += sites[:5]
     mirrored = [(Decimal(50), Decimal("8.01")), (Decimal(50), Decimal("7.99"))]
     sites += mirrored + sites[:5]
     points += [(Decimal(50), Decimal(8))] * 300
@@ -141,6 +146,7 @@ def test_nearest_site_in_crowds_at_poles_and_over_the_date_line(spark, max_candi
     ).collect()
     assert sorted(row.point for row in found) == list(range(len(points)))
     for row in found:
-        km, site_id = min((great_circle_km(points[row.point], site), n) for n, site in enumerate(sites))
+        point = points[row.point]
+        km, site_id = min((great_circle_km(point, site), n) for n, site in enumerate(sites))
         expected = (site_id, pytest.approx(km, abs=1e-9)) if km <= 5 else (None, None)
         assert (row.site_id, row.km) == expected

@@ -1,6 +1,7 @@
 """CSV folders, keyed tables, scratch space and the warehouse. The odd text is made up."""
 
 import csv
+import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -23,7 +24,8 @@ def test_csv_keeps_every_character_digit_and_the_row_order(strained_spark, outpu
     rng = random.Random(8)
     alphabet = [*'a ,"\\\n\r\t#\0é🍜', "\r\n", "NaN", "\N{BYTE ORDER MARK}"]
     texts = ["".join(rng.choices(alphabet, k=rng.randrange(5))) for _ in range(2_000)]
-    rows = [(place, text, rng.random() * 10.0 ** rng.randint(-30, 30), text) for place, text in enumerate(texts, 1)]
+    numbers = [rng.random() * 10.0 ** rng.randint(-30, 30) for _ in texts]
+    rows = list(zip(range(1, 2_001), texts, numbers, texts))
     rows += [(2_001, None, None, None), (2_002, "x" * 100_000, float("-inf"), "")]
     original = frame(strained_spark, "place long, first string, number double, last string", *rows)
     write_csv(original.repartition(4), output_dir, order_by="place")
@@ -32,7 +34,8 @@ def test_csv_keeps_every_character_digit_and_the_row_order(strained_spark, outpu
     assert sorted(map(tuple, back.collect())) == rows
 
     files = sorted(Path(output_dir).glob("*.csv"))
-    records = [record for path in files for record in csv.DictReader(path.open(encoding="utf-8", newline=""))]
+    contents = [io.StringIO(path.read_bytes().decode(), newline="") for path in files]
+    records = [record for content in contents for record in csv.DictReader(content)]
     assert len(files) > 1 and [record["last"] for record in records[:2_000]] == texts
 
 
@@ -134,7 +137,8 @@ def test_any_violation_refuses_the_load_and_keeps_the_stored_tables(spark, outpu
 def test_a_load_stopped_before_the_fact_can_be_repeated(spark, output_dir, monkeypatch):
     warehouse, write_table = Warehouse(spark, output_dir), tables.write_table
     warehouse.load(small_star(spark, {"order_id": "old"}))
-    warehouse.open_for_upserts("fact_orders").upsert(table(spark, "fact_orders", [{"order_id": "x"}]))
+    correction = table(spark, "fact_orders", [{"order_id": "corrected"}])
+    warehouse.open_for_upserts("fact_orders").upsert(correction)
 
     def stop_at_the_fact(df, folder, name):
         return (stop if name == "fact_orders" and df.count() else write_table)(df, folder, name)
@@ -157,5 +161,5 @@ def test_a_broken_staged_file_fails_before_the_load(spark, tmp_path):
 def test_analysts_can_list_and_query_tables_by_name(spark, awkward_dir):
     warehouse = Warehouse(spark.newSession(), awkward_dir)
     assert set(column(warehouse.sql("SHOW TABLES"), "tableName")) == set(schemas.WAREHOUSE_TABLES)
-    urban = warehouse.sql("SELECT location_id FROM dim_location WHERE city_type = :c", {"c": "Urban"})
-    assert tuples(urban) == [(1,), (7,)]
+    statement = "SELECT location_id FROM dim_location WHERE city_type = :city"
+    assert tuples(warehouse.sql(statement, {"city": "Urban"})) == [(1,), (7,)]

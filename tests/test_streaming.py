@@ -63,7 +63,8 @@ def test_batches_stops_and_replays_do_not_matter(interrupted, awkward_dir, name)
 
 def test_every_raw_row_is_cleaned_or_quarantined_once(spark, interrupted, awkward_dir):
     folder, cleaned = interrupted["stream_clean_deliveries"]
-    raw, dropped = read_table(spark, awkward_dir, "deliveries_raw"), stored(spark, folder, "dropped_records")
+    raw = read_table(spark, awkward_dir, "deliveries_raw")
+    dropped = stored(spark, folder, "dropped_records")
     not_cleaned = raw.join(cleaned, "src_seq", "left_anti")
     assert_same_table(dropped.drop("drop_rule").toArrow(), not_cleaned.toArrow())
     assert set(column(dropped, "drop_rule")) == set(repair.DROP_RULES)
@@ -72,11 +73,21 @@ def test_every_raw_row_is_cleaned_or_quarantined_once(spark, interrupted, awkwar
 def test_records_without_an_id_are_set_aside_once(spark, interrupted, awkward_dir):
     folder, orders = interrupted["stream_distinct_orders"]
     set_aside = stored(spark, folder, "unidentified_records").count()
-    assert set_aside == read_table(spark, awkward_dir, "deliveries_raw").count() - sum(column(orders, "copies"))
+    raw_rows = read_table(spark, awkward_dir, "deliveries_raw").count()
+    assert set_aside + sum(column(orders, "copies")) == raw_rows
+
+
+def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    QUERIES["stream_distinct_orders"](session, awkward_dir, str(tmp_path))
+    assert "RocksDB" in (tmp_path / "checkpoints" / "distinct" / "offsets" / "0").read_text()
+    assert session.conf.getAll == settings
 
 
 def test_overdue_records_are_set_aside_once(spark, interrupted):
-    overdue = column(stored(spark, interrupted["stream_city_load"][0], "overdue_records"), "src_seq")
+    folder, _ = interrupted["stream_city_load"]
+    overdue = column(stored(spark, folder, "overdue_records"), "src_seq")
     assert len(overdue) == len(set(overdue)) > 0
 
 
