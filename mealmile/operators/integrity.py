@@ -10,7 +10,8 @@ from mealmile import schemas
 from mealmile.functions.nulls import not_null
 from mealmile.operators.conform import unfit_values
 from mealmile.operators.joins import lookup_each
-from mealmile.operators.stages import end_step
+from mealmile.operators.stages import end_step, is_small
+from mealmile.sources.storage import materialize
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
@@ -101,10 +102,9 @@ def count_violations(star: Mapping[str, DataFrame], table: str) -> DataFrame:
 
     Every copy of a repeated key violates; so does any row that has a `reason`.
     """
-    foreign_keys = schemas.FOREIGN_KEYS if table == "fact_orders" else {}
-    members = {name: star[name].select(key).distinct() for key, name in foreign_keys.items()}
+    dimensions = {name: star[name] for name in schemas.DIMENSIONS if table == "fact_orders"}
     per_key = (
-        with_reason(star[table], table, members)
+        with_reason(star[table], table, dimensions)
         .groupBy(schemas.PRIMARY_KEYS[table])
         .agg(F.count("*").alias("copies"), F.count("reason").alias("faulty"))
     )
@@ -118,11 +118,19 @@ def count_violations(star: Mapping[str, DataFrame], table: str) -> DataFrame:
 def _unknown_keys(
     rows: DataFrame, dimensions: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows joined to the dimensions' keys, and per foreign key the test for a miss."""
-    members = {schemas.PRIMARY_KEYS[name]: dimension for name, dimension in dimensions.items()}
-    lookups = [
-        (dimension.select(key, F.lit(True).alias(f"_has_{key}")), [key])
-        for key, dimension in members.items()
-    ]
-    unknown = {key: F.col(key).isNotNull() & F.col(f"_has_{key}").isNull() for key in members}
+    """The rows with a helper column per foreign key, and for each key the test for a miss.
+
+    Against a large dimension the distinct keys are checked first. The unknown ones are usually few
+    enough to broadcast, so whole rows need not be shuffled.
+    """
+    lookups, unknown = [], {}
+    for name, dimension in dimensions.items():
+        key = schemas.PRIMARY_KEYS[name]
+        members, is_listed = dimension.select(key), F.col(f"_listed_{key}").isNotNull()
+        if is_small(members):
+            listed, unknown[key] = members.distinct(), not_null(key) & ~is_listed
+        else:
+            used = rows.select(key).where(not_null(key)).groupBy(key).count()
+            listed, unknown[key] = materialize(used.join(members, key, "left_anti")), is_listed
+        lookups.append((listed.select(key, F.lit(True).alias(f"_listed_{key}")), [key]))
     return lookup_each(rows, lookups), unknown

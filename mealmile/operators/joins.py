@@ -1,6 +1,5 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from mealmile.sources.literal import literal_frame
 
 # A hot key is cut into pieces this much smaller than a shuffle partition, so that a few pieces
 # landing in the same partition do no harm.
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 8
 
 SALT = "_salt"
 
@@ -93,13 +92,11 @@ def _hot_keys(
     key_sets = list(hot)
     pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = F.posexplode(F.array(*(F.xxhash64(*on) for on in key_sets))).alias("set", "hash")
-    sizes = rows.select(hashes).groupingSets([["set", "hash"], []], "set", "hash").count()
-    largest = sizes.orderBy(F.desc("count")).take(pieces * len(key_sets) + 1)
-    row_count = max((count for _, _, count in largest), default=0) // len(key_sets)
-    piece_rows = math.ceil(row_count / pieces)
-    for key_set, key_hash, count in largest:
-        if key_set is not None and count > piece_rows:
-            hot[key_sets[key_set]].append((key_hash, math.ceil(count / piece_rows)))
+    sizes = rows.select(hashes).groupBy("set", "hash").count()
+    row_count = sizes.agg(F.sum("count") / len(key_sets)).scalar()
+    needs = sizes.select("set", "hash", F.ceil(F.col("count") * pieces / row_count).alias("pieces"))
+    for key_set, key_hash, key_pieces in needs.where(F.col("pieces") > 1).collect():
+        hot[key_sets[key_set]].append((key_hash, key_pieces))
     return hot
 
 

@@ -5,6 +5,10 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Tables up to this size, such as the calendar, are broadcast even if automatic broadcasts are off.
+TINY_BYTES_SETTING = "spark.mealmile.tinyTableBytes"
+DEFAULT_TINY_BYTES = 64 * 2**10
+
 # A file in this range of bytes is worth several cores, yet is usually one indivisible row group.
 SINGLE_ROW_GROUP_BYTES = range(2**20, 128 * 2**20)
 
@@ -15,12 +19,14 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether `df` is within the session's broadcast threshold.
+    """Whether `df` is tiny or within the session's broadcast threshold.
 
     A join or an aggregate that may well be small should go through `materialize` first.
     """
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    spark = df.sparkSession
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    tiny = int(spark.conf.get(TINY_BYTES_SETTING, str(DEFAULT_TINY_BYTES)))
+    return estimated_bytes(df) <= max(threshold, tiny)
 
 
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """The reporting job: the six management reports, published together with a one-table overview."""
 
+import posixpath
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmile.operators.integrity import stack
 from mealmile.reports.kpis import management_reports
-from mealmile.sources.tables import write_tables
+from mealmile.sources import storage
+from mealmile.sources.tables import read_as_stored, write_tables
 
 # The columns that name a row of each report.
 LABELS = {
@@ -26,13 +28,27 @@ SYNONYMS = {
     "on_time_pct": "sla_pct",
 }
 
+_PUBLISHED = ".published"
+
 
 def publish_reports(star: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """Store each report in its own order, replacing the earlier publication, and return them.
+    """Store the reports, each in its own order, as the new publication and return them.
 
     A DataFrame keeps the files it was opened on, so all six describe one state of the warehouse.
+    They go into a new numbered edition, which replaces the earlier one only once all are written:
+    readers never see a mix, and a failed run leaves the earlier edition in force.
     """
-    return write_tables(star["fact_orders"].sparkSession, management_reports(star), output_dir)
+    spark = star["fact_orders"].sparkSession
+    folder = _edition_folder(output_dir, _current_edition(spark, output_dir) + 1)
+    reports = write_tables(spark, management_reports(star), folder)
+    storage.write_marker(spark, folder + _PUBLISHED)
+    return reports
+
+
+def published_report(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """One report of the publication in force."""
+    folder = _edition_folder(output_dir, _current_edition(spark, output_dir))
+    return read_as_stored(spark, folder, name)
 
 
 def overview(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,3 +62,12 @@ def overview(reports: Mapping[str, DataFrame]) -> DataFrame:
         return report.select(F.lit(name).alias("report"), label.alias("label"), *SYNONYMS.values())
 
     return stack(map(rows, reports))
+
+
+def _current_edition(spark: SparkSession, output_dir: str) -> int:
+    markers = [name for name in storage.list_names(spark, output_dir) if name.endswith(_PUBLISHED)]
+    return int(markers[-1].removeprefix("edition-").removesuffix(_PUBLISHED)) if markers else 0
+
+
+def _edition_folder(output_dir: str, edition: int) -> str:
+    return posixpath.join(output_dir, f"edition-{edition:06d}")

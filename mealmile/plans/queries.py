@@ -16,7 +16,14 @@ from mealmile.plans import append, batches, couriers, ingest, merge, prepare, pu
 from mealmile.plans.rebuild import Rebuild
 from mealmile.sources.csv_files import read_csv, write_csv
 from mealmile.sources.storage import output_folder
-from mealmile.sources.tables import read_dimensions, read_star, read_table, table_path, write_table
+from mealmile.sources.tables import (
+    read_as_stored,
+    read_dimensions,
+    read_star,
+    read_table,
+    table_path,
+    write_table,
+)
 from mealmile.sources.warehouse import Warehouse
 
 
@@ -39,7 +46,7 @@ def profile_raw_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Report the raw export's shape, types, real nulls and nulls hidden as text."""
-    raw = read_table(spark, data_dir, "deliveries_raw")
+    raw = read_as_stored(spark, data_dir, "deliveries_raw")
     return prepare.profile_export(raw, output_folder(spark, output_dir, "profile"))
 
 
@@ -47,7 +54,7 @@ def clean_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Repair text, drop unusable rows, fill gaps, add features, cap outliers and store it all."""
-    raw = spark.read.parquet(table_path(data_dir, "deliveries_raw"))
+    raw = read_as_stored(spark, data_dir, "deliveries_raw")
     return prepare.clean_export(raw, output_folder(spark, output_dir, "clean"))
 
 

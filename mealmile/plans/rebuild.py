@@ -20,12 +20,11 @@ from mealmile.operators.conform import conform
 from mealmile.operators.joins import lookup
 from mealmile.operators.modeling import attach_keys, build_dimensions
 from mealmile.plans import ingest, prepare
-from mealmile.plans.publish import publish_reports
+from mealmile.plans.publish import publish_reports, published_report
 from mealmile.session import run_together
 from mealmile.sources import storage
-from mealmile.sources.csv_files import read_csv_lines
 from mealmile.sources.literal import literal_frame
-from mealmile.sources.tables import read_star, table_path, write_table, write_tables
+from mealmile.sources.tables import read_as_stored, read_star, write_table, write_tables
 from mealmile.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,12 +75,13 @@ class Rebuild:
         stage("load", self.load)
         stage("reconcile", self.reconcile)
         stage("report", self.report)
-        return self._stored("reports", "weekly_sla").orderBy(F.asc_nulls_last("week_start"))
+        weeks = published_report(self.spark, self._folder("reports"), "weekly_sla")
+        return weeks.orderBy(F.asc_nulls_last("week_start"))
 
     def ingest(self) -> None:
         """Parse the CSV files into a raw table in source order."""
         folder = self._folder("ingested")
-        records = ingest.ingest_lines(read_csv_lines(self.spark, self.source), folder)
+        records = ingest.ingest_files(self.spark, self.source, folder)
         write_table(ingest.in_source_order(records), folder, "deliveries_raw")
 
     def profile(self) -> None:
@@ -176,4 +176,4 @@ class Rebuild:
         return posixpath.join(self.output_dir, name)
 
     def _stored(self, folder: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self._folder(folder), table))
+        return read_as_stored(self.spark, self._folder(folder), table)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import null_if_nan, percent
 from mealmile.functions.text import MISSING_MARKER, is_marker
 from mealmile.operators.cleaning import text_columns
@@ -76,28 +77,33 @@ def hidden_null_counts(df: DataFrame, marker: str = MISSING_MARKER) -> DataFrame
 
 def preview_rows(df: DataFrame, count: int = 3) -> DataFrame:
     """The first rows in source order."""
-    return df.orderBy("src_seq").limit(count)
+    return _up_to_first(df, df, count).orderBy("src_seq").limit(count)
 
 
 def preview_values(df: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """The first values of each text column that are not missing, unchanged and in source order.
 
-    Once `count` rows are complete in all the columns, no later row can be shown. Finding that
-    point takes a top-k scan and spares sorting every cell of the table.
+    Once `count` rows are complete in all the columns, no later row can be shown, which spares
+    sorting every cell of the table.
     """
-    complete = df
-    for name in columns:
-        complete = complete.where(~is_marker(F.col(name)) & F.col(name).isNotNull())
-    earliest = complete.select("src_seq").orderBy("src_seq").take(count)
-    if len(earliest) == count:
-        df = df.where(F.col("src_seq") <= earliest[-1].src_seq)
-    cells = df.unpivot("src_seq", list(columns), "column_name", "raw_value")
-    present = cells.where(F.col("raw_value").isNotNull() & ~is_marker(F.col("raw_value")))
+    has_marker = F.greatest(F.lit(False), *(is_marker(F.col(name)) for name in columns))
+    needed = _up_to_first(df, df.where(not_null(*columns) & ~has_marker), count)
+    cells = needed.unpivot("src_seq", list(columns), "column_name", "raw_value")
+    present = cells.where(not_null("raw_value") & ~is_marker(F.col("raw_value")))
     sample_no = F.row_number().over(Window.partitionBy("column_name").orderBy("src_seq"))
     numbered = present.select("column_name", sample_no.alias("sample_no"), "src_seq", "raw_value")
     return numbered.where(F.col("sample_no") <= count)
 
 
+def _up_to_first(df: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """`df` as far as the first `count` of the `wanted` rows, or all of it if there are fewer.
+
+    The bound reaches the scan, which can then skip whole files instead of decoding every column.
+    """
+    earliest = wanted.select("src_seq").orderBy("src_seq").take(count)
+    return df.where(F.col("src_seq") <= earliest[-1].src_seq) if len(earliest) == count else df
+
+
 def value_counts(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Rows per column and value, null included, commonest first."""
     return (

@@ -6,13 +6,10 @@ from pyspark.sql import functions as F
 from mealmile import schemas
 from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import null_if_nan, parse_integer, parse_number
-from mealmile.functions.text import tidy
 from mealmile.functions.times import is_clock, parse_date
 from mealmile.operators.cleaning import map_columns
 from mealmile.operators.dedupe import first_per_key
-from mealmile.operators.joins import lookup
 from mealmile.operators.repair import repair_text, tidy_text
-from mealmile.sources.storage import materialize
 
 # What the export's text columns are meant to hold.
 EXPECTED_KINDS = {
@@ -95,20 +92,28 @@ def infer_column_types(raw: DataFrame) -> DataFrame:
 def duplicate_orders(raw: DataFrame) -> DataFrame:
     """Order ids on several rows, with the number of differing `versions` among the `copies`.
 
-    Ids are counted first, so whole records are compared only for the few that repeat.
+    Records are compared by a 128-bit digest, so one scan is enough and only ids are shuffled.
     """
-    ids = raw.groupBy(tidy(F.col("id")).alias("id")).agg(
-        F.count("*").alias("copies"),
-        F.min("src_seq").alias("first_seq"),
-        F.max("src_seq").alias("last_seq"),
+    # Spark's hash skips nulls, so which cells are null has to be hashed as well.
+    cells = [*schemas.SOURCE_COLUMNS, *map(F.isnull, schemas.SOURCE_COLUMNS)]
+    digest = [F.xxhash64(F.lit(half), *cells).alias(f"digest_{half}") for half in range(2)]
+    versions = (
+        comparable_records(raw)
+        .where(not_null("id"))
+        .groupBy("id", *digest)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("src_seq").alias("first_seq"),
+            F.max("src_seq").alias("last_seq"),
+        )
     )
-    repeated = materialize(ids.where(F.col("id").isNotNull() & (F.col("copies") > 1)))
-    versions = lookup(comparable_records(raw), repeated, ["id"], "inner").drop("src_seq").distinct()
-    return (
-        versions.groupBy(F.col("id").alias("order_id"), "copies", "first_seq", "last_seq")
-        .agg(F.count("*").alias("versions"))
-        .select("order_id", "copies", "versions", "first_seq", "last_seq")
+    orders = versions.groupBy(F.col("id").alias("order_id")).agg(
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.min("first_seq").alias("first_seq"),
+        F.max("last_seq").alias("last_seq"),
     )
+    return orders.where(F.col("copies") > 1)
 
 
 def late_arrivals(orders: DataFrame, grace_days: int = 1) -> DataFrame:

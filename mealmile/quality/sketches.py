@@ -26,9 +26,14 @@ def by_merge_group(df: DataFrame, *keys: str) -> GroupedData:
     return df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_group", *keys)
 
 
+def hashed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the non-null values of `columns`, whatever their type, by 64-bit hashes."""
+    return df.withColumns({name: F.when(not_null(name), F.xxhash64(name)) for name in columns})
+
+
 def distinct_sketch(column: str) -> Column:
-    """An aggregate that sketches a column's distinct non-null values, whatever their type."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
+    """An aggregate that sketches the distinct non-null values of a `hashed` column."""
+    return F.hll_sketch_agg(column, HLL_PRECISION)
 
 
 def column_cardinality(df: DataFrame) -> DataFrame:
@@ -41,7 +46,8 @@ def column_cardinality(df: DataFrame) -> DataFrame:
             distinct_sketch(name).alias("sketch"),
         )
 
-    partial = by_merge_group(df).agg(F.array(*map(sketched, df.columns)).alias("columns"))
+    groups = by_merge_group(hashed(df, df.columns))
+    partial = groups.agg(F.array(*map(sketched, df.columns)).alias("columns"))
     merged = (
         partial.select(F.inline("columns"))
         .groupBy("column_name")

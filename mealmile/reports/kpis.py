@@ -182,7 +182,8 @@ def _slowest_kitchens(report: DataFrame, size: int) -> DataFrame:
 def festival_impact(fact_orders: DataFrame) -> DataFrame:
     """Festival against ordinary orders, each row with its gap in minutes to the row before."""
     # Whole hundredths of a km add up exactly, and one division then keeps exact halves exact.
-    mean_km = F.try_divide((F.sum("distance_km") * 100).cast("long"), F.count("distance_km") * 100)
+    hundredths = (F.col("distance_km") * 100).cast("long")
+    mean_km = F.try_divide(F.sum(hundredths), F.count("distance_km") * 100)
     order_count, minutes, on_time = _figures()
     kinds = (
         fact_orders.groupBy("is_festival")

@@ -16,26 +16,22 @@ from mealmile.reports import (
     timelines,
     trends,
 )
+from mealmile.schemas import FOREIGN_KEYS
 from mealmile.session import run_together
 from mealmile.sources.storage import output_folder
 from mealmile.sources.tables import read_star, read_tables, write_table
 from mealmile.sources.warehouse import Warehouse
 
-# An analyst's question that touches all six tables: who carries the load, where and when?
-WORKLOAD_BY_SETTING_SQL = """
-SELECT l.city_type, d.is_weekend, c.traffic,
-       count(*) AS order_count,
-       count(DISTINCT r.restaurant_key) AS restaurants,
-       avg(k.courier_age) AS avg_courier_age,
-       avg(f.delivery_minutes) AS avg_delivery_min
-FROM fact_orders f
-JOIN dim_location l USING (location_id)
-JOIN dim_date d USING (date_id)
-JOIN dim_conditions c USING (condition_id)
-LEFT JOIN dim_restaurant r USING (restaurant_id)
-LEFT JOIN dim_courier k USING (courier_id)
-GROUP BY l.city_type, d.is_weekend, c.traffic
-"""
+# A first question to ask: which tables are there, and how many of their rows have orders?
+TABLE_USAGE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, count(orders) AS rows_with_orders,
+           max(orders) AS most_orders
+    FROM {table}
+    LEFT JOIN (SELECT {key}, count(*) AS orders FROM fact_orders GROUP BY {key}) USING ({key})
+    """
+    for key, table in FOREIGN_KEYS.items()
+) + "UNION ALL SELECT 'fact_orders', count(*), count(*), max(1) FROM fact_orders"
 
 
 def _facts_and(spark: SparkSession, data_dir: str, *dimensions: str) -> list[DataFrame]:
@@ -88,9 +84,9 @@ def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_warehouse_sql(
-    spark: SparkSession, data_dir: str, statement: str = WORKLOAD_BY_SETTING_SQL
+    spark: SparkSession, data_dir: str, statement: str = TABLE_USAGE_SQL
 ) -> DataFrame:
-    """Run an analyst's own SQL on the warehouse tables by name; `SHOW TABLES` lists them."""
+    """Run an analyst's own SQL on the warehouse tables by name; by default, list them."""
     return Warehouse(spark, data_dir).sql(statement)
 
 

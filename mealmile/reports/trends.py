@@ -9,7 +9,7 @@ from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import percent
 from mealmile.functions.times import week_start
 from mealmile.operators.star import dated_orders, tally
-from mealmile.quality.sketches import by_merge_group, distinct_sketch
+from mealmile.quality.sketches import by_merge_group, distinct_sketch, hashed
 
 
 def weekly_sla_change(
@@ -64,7 +64,8 @@ def observed_peak_hours(
 
 def daily_activity_sketches(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Per day, its orders and sketches of its couriers and restaurants, at most 16 KB each."""
-    orders = dated_orders(fact_orders, dim_date, "courier_id", "restaurant_id")
+    members = ["courier_id", "restaurant_id"]
+    orders = hashed(dated_orders(fact_orders, dim_date, *members), members)
     partial = by_merge_group(orders, "order_date").agg(
         F.count("*").alias("order_count"),
         distinct_sketch("courier_id").alias("couriers"),

@@ -72,7 +72,7 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _number_records(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Number the records of a file scan in source order, without a shuffle.
+    """Number the records of a file scan in source order, without sorting them.
 
     Spark reads file splits in any order, but each from start to end, so positions are consecutive
     within a split. They are stored first to pin them; what is collected is one row per split.

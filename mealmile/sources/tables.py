@@ -29,13 +29,22 @@ def open_for_upserts(spark: SparkSession, folder: str, name: str) -> KeyedTable:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of `schemas.TABLES` under its declared schema, with all upserts applied."""
+    """A table of `schemas.TABLES` under its declared schema, with all upserts applied.
+
+    No file is opened yet, so a column that the files lack reads as null. For input from outside,
+    use `read_as_stored` and `schemas.require_columns`.
+    """
     path, schema = table_path(folder, name), schemas.TABLES[name]
     if name in schemas.WAREHOUSE_TABLES and has_versions(spark, path):
         return open_for_upserts(spark, folder, name).read().select(*schema.names)
     return spark.read.schema(schema).parquet(path)
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A plain Parquet table with the columns and types that its files really have."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
     return [read_table(spark, folder, name) for name in names]

@@ -54,8 +54,8 @@ def restaurant_sites(
 
     spots = positions.drop("restaurant_id").distinct()
     offsets = [nearest.pack_cell(*offset) for offset in product(range(-2, 3), repeat=3)]
-    ahead = F.lit([offset for offset in offsets if offset > 0])
-    probes = spots.withColumn("cell", F.explode(F.transform(ahead, lambda by: F.col("cell") + by)))
+    ahead = spots.withColumn("step", F.explode(F.lit([step for step in offsets if step > 0])))
+    probes = ahead.withColumn("cell", F.col("cell") + F.col("step")).drop("step")
     found = nearest.nearest_in_cell(
         lookup(probes, cells, ["cell"], "left_semi"),
         spots.withColumnRenamed("leader", "site_id"),

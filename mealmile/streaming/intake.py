@@ -1,10 +1,9 @@
 """Streams that take records in: cleaning, removing resends and applying staged corrections."""
 
-from collections.abc import Mapping
 from dataclasses import astuple
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmile import schemas
@@ -18,7 +17,7 @@ from mealmile.schemas import DOUBLE, STRING, column_types, schema_of
 from mealmile.session import run_together
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.literal import literal_frame
-from mealmile.sources.tables import table_path
+from mealmile.sources.tables import open_for_upserts, read_dimensions, table_path
 from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, mirror
 
 FROZEN_STATISTICS = schema_of(
@@ -81,24 +80,25 @@ def distinct_orders(arrivals: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(arrivals.sparkSession, output_dir, writers, table.read, STATE_ON_DISK)
 
 
-def rejected_orders(facts: KeyedTable, output_dir: str) -> KeyedTable:
+def rejected_orders(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The quarantine of `upsert_orders`. It is keyed by `src_seq`, so a resent row shows once."""
     path = table_path(output_dir, "rejected_arrivals")
-    return KeyedTable(facts.spark, path, REJECTED_ORDERS, ["src_seq"])
+    return KeyedTable(spark, path, REJECTED_ORDERS, ["src_seq"])
 
 
-def upsert_orders(
-    arrivals: DataFrame, dimensions: Mapping[str, DataFrame], facts: KeyedTable, output_dir: str
-) -> StreamJob:
-    """Merge arriving staged rows into `facts` and quarantine those that break a constraint.
+def upsert_orders(arrivals: DataFrame, dimensions_dir: str, output_dir: str) -> StreamJob:
+    """Merge arriving staged rows into the fact table of `output_dir`; quarantine invalid ones.
 
     The fact table lets the highest `src_seq` win whenever it came, so a batch is written without
-    reading the table, and one that is replayed or overtaken undoes nothing.
+    reading the table, and one that is replayed or overtaken undoes nothing. Dimensions are opened
+    afresh for each batch, so members added while the stream runs count.
     """
-    quarantine = rejected_orders(facts, output_dir)
+    spark = arrivals.sparkSession
+    facts = open_for_upserts(spark, output_dir, "fact_orders")
+    quarantine = rejected_orders(spark, output_dir)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        winners, rejects = judge_staged(batch, dimensions)
+        winners, rejects = judge_staged(batch, read_dimensions(spark, dimensions_dir))
         run_together(
             batch.sparkSession,
             partial(facts.upsert, winners),
@@ -106,4 +106,4 @@ def upsert_orders(
         )
 
     writers = {"upserts": arrivals.writeStream.foreachBatch(apply)}
-    return StreamJob(arrivals.sparkSession, output_dir, writers, facts.read)
+    return StreamJob(spark, output_dir, writers, facts.read)

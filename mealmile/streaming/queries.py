@@ -7,7 +7,7 @@ query again with the same folder processes only the files that have arrived sinc
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmile.sources.storage import output_folder
-from mealmile.sources.tables import APPLIED_SEQ, read_dimensions, read_table
+from mealmile.sources.tables import APPLIED_SEQ, read_table
 from mealmile.sources.warehouse import Warehouse
 from mealmile.streaming import intake, monitors, service_level
 from mealmile.streaming.runtime import read_arrivals
@@ -38,14 +38,9 @@ def stream_upsert_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply staged batches to the fact table as they land, in whatever order and however often."""
-    warehouse = Warehouse(spark, output_folder(spark, output_dir, "stream-upsert"))
-    warehouse.seed_from(data_dir, ["fact_orders"])
-    job = intake.upsert_orders(
-        read_arrivals(spark, data_dir, "staged_orders"),
-        read_dimensions(spark, data_dir),
-        warehouse.open_for_upserts("fact_orders"),
-        warehouse.folder,
-    )
+    folder = output_folder(spark, output_dir, "stream-upsert")
+    Warehouse(spark, folder).seed_from(data_dir, ["fact_orders"])
+    job = intake.upsert_orders(read_arrivals(spark, data_dir, "staged_orders"), data_dir, folder)
     return job.catch_up().select(
         "order_id", "courier_id", "date_id", "delivery_minutes", "is_on_time", APPLIED_SEQ
     )

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from mealmile import schemas
 from mealmile.sources.literal import literal_frame
-from mealmile.sources.tables import table_path
+from mealmile.sources.tables import read_as_stored, table_path
 
 
 def frame(spark, ddl, *rows):
@@ -33,7 +33,7 @@ def store_rows(folder, name, rows):
 
 
 def stored(spark, folder, name):
-    return spark.read.parquet(table_path(str(folder), name))
+    return read_as_stored(spark, str(folder), name)
 
 
 def column(df, name):

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from mealmile import schemas
+from mealmile.operators.stages import TINY_BYTES_SETTING
 from mealmile.session import build_session
 from tests import awkward_tables
 from tests.building import store_rows
@@ -31,6 +32,7 @@ def strained_spark(spark):
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(TINY_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")

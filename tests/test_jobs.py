@@ -8,9 +8,9 @@ import pytest
 from mealmile import schemas
 from mealmile.operators.integrity import count_violations
 from mealmile.operators.modeling import build_star
-from mealmile.plans import ingest, prepare, queries
+from mealmile.plans import ingest, prepare, publish, queries
 from mealmile.plans.rebuild import Rebuild
-from mealmile.sources.csv_files import read_csv_lines
+from mealmile.sources import storage
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.tables import read_star, read_table, table_path
 from mealmile.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def test_first_seen_wins_under_any_partitioning(strained_spark):
 def test_real_files_ingest_like_their_lines_and_only_once(spark, data_dir, export_dir, output_dir):
     expected = queries.ingest_raw_csv(spark, data_dir, output_dir).orderBy("file_name", "line_no")
     expected = expected.select(*schemas.SOURCE_COLUMNS).collect()
-    records = ingest.ingest_lines(read_csv_lines(spark, export_dir), output_dir)
+    records = ingest.ingest_files(spark, export_dir, output_dir)
     assert ingest.in_source_order(records).orderBy("src_seq").drop("src_seq").collect() == expected
     assert False in column(stored(spark, output_dir, "file_headers"), "header_ok")
 
@@ -82,14 +82,21 @@ def test_rebuild_resumes_after_a_stop_and_starts_over_for_new_input(
     assert sum(column(weeks, "total_orders")) == counts.loaded_rows > 0
 
 
-def test_a_publication_replaces_the_last_and_keeps_each_reports_order(
-    spark, data_dir, awkward_dir, output_dir
+def test_a_publication_replaces_the_last_only_as_a_whole(
+    spark, data_dir, awkward_dir, output_dir, monkeypatch
 ):
+    def assert_published(folder):
+        for name in publish.LABELS:
+            report = publish.published_report(spark, output_dir, name)
+            assert_matches_sql(report, name, folder, ordered=True)
+
     queries.publish_kpi_report(spark, awkward_dir, output_dir)
-    names = set(column(queries.publish_kpi_report(spark, data_dir, output_dir), "report"))
-    assert len(names) == 6
-    for name in names:
-        assert_matches_sql(stored(spark, output_dir, name), name, data_dir, ordered=True)
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(storage, "write_marker", stop)
+        queries.publish_kpi_report(spark, data_dir, output_dir)
+    assert_published(awkward_dir)
+    queries.publish_kpi_report(spark, data_dir, output_dir)
+    assert_published(data_dir)
 
 
 def test_a_rerun_stores_no_batch_twice(spark, data_dir, output_dir):

@@ -48,4 +48,4 @@ def test_the_festival_gap_is_taken_between_rounded_means(spark):
 
 def test_the_example_question_has_the_same_answer_on_both_engines(spark, awkward_dir):
     answer = queries.adhoc_warehouse_sql(spark, awkward_dir).toArrow()
-    assert_same_table(answer, run_sql(queries.WORKLOAD_BY_SETTING_SQL, awkward_dir))
+    assert_same_table(answer, run_sql(queries.TABLE_USAGE_SQL, awkward_dir))

@@ -11,7 +11,7 @@ from mealmile.operators import repair
 from mealmile.plans.queries import staged_batch_faults
 from mealmile.sources import keyed_table
 from mealmile.sources.keyed_table import KeyedTable
-from mealmile.sources.tables import open_for_upserts, read_table
+from mealmile.sources.tables import read_table
 from mealmile.streaming import intake, monitors
 from mealmile.streaming.runtime import read_arrivals
 from tests import awkward_tables
@@ -93,7 +93,7 @@ def test_overdue_records_are_set_aside_once(spark, interrupted):
 
 def test_rejected_rows_are_quarantined_once(spark, interrupted, awkward_dir):
     folder, _ = interrupted["stream_upsert_orders"]
-    rejected = intake.rejected_orders(open_for_upserts(spark, folder, "fact_orders"), folder).read()
+    rejected = intake.rejected_orders(spark, folder).read()
     faulty = staged_batch_faults(spark, awkward_dir).where("rule != 'repeated_key'")
     assert tuples(rejected, "src_seq") == tuples(faulty.select("src_seq").distinct())
 
