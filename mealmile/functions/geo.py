@@ -32,11 +32,6 @@ def cartesian_km(lat: Column, lng: Column) -> dict[str, Column]:
     }
 
 
-def arc_km(chord_km: Column) -> Column:
-    """The great-circle distance between positions that a straight line of this length joins."""
-    return 2 * EARTH_RADIUS_KM * F.asin(chord_km / (2 * EARTH_RADIUS_KM))
-
-
 def is_on_globe(lat: Column, lng: Column) -> Column:
     """Whether both coordinates are within their valid ranges."""
     return lat.between(-90, 90) & lng.between(-180, 180)

@@ -16,9 +16,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances are computed in blocks that stay in the processor's cache.
 _BLOCK_PAIRS = 50_000
 
-# Upper bounds on the rounding error of a position and of a squared distance near it.
-_TIE_KM = 1e-11
-_TIE_KM2 = 1e-12
+# Leeway on squared straight-line distances, so that rounding never rules out a site that ties.
+SLACK_KM2 = 1e-9
+
+POSITION_COLUMNS = ("x", "y", "z", "lat", "lng")
 
 
 def local_roots(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
@@ -50,16 +51,16 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
 
 
 def closest_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each point's other columns, with the `site_id` and `chord` of its group's closest site.
+    """Each point's other columns, with the `site_id` of its group's closest site and the `angle`.
 
     Rows come sorted by `group`, with the sites first, by id; points have no `site_id`.
     """
-    held_group, site_ids, sites = None, np.empty(0, np.int64), np.empty((0, 3))
+    held_group, site_ids, sites = None, np.empty(0, np.int64), np.empty((0, len(POSITION_COLUMNS)))
     for batch in batches:
         groups, ids = batch["group"].to_numpy(), batch["site_id"].fill_null(0).to_numpy()
         is_point = batch["site_id"].is_null().to_numpy(zero_copy_only=False)
-        positions = np.column_stack([batch[axis].to_numpy() for axis in "xyz"])
-        found, chords = np.zeros_like(ids), np.full(len(ids), np.nan)
+        positions = np.column_stack([batch[name].to_numpy() for name in POSITION_COLUMNS])
+        found, angles = np.zeros_like(ids), np.full(len(ids), np.nan)
         cuts = np.flatnonzero((groups[1:] != groups[:-1]) | (is_point[1:] != is_point[:-1])) + 1
         for run in np.split(np.arange(len(ids)), cuts):
             if groups[run[0]] != held_group:
@@ -67,26 +68,33 @@ def closest_sites(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if not is_point[run[0]]:
                 site_ids, sites = np.append(site_ids, ids[run]), np.vstack([sites, positions[run]])
             elif len(sites):
-                best = _first_closest(positions[run], sites)
+                best, angles[run] = _first_closest(positions[run], sites)
                 found[run] = site_ids[best]
-                chords[run] = np.linalg.norm(positions[run] - sites[best], axis=1)
-        answers = batch.drop_columns(["group", *"xyz", "site_id"])
-        for name, values in (("site_id", found), ("chord", chords)):
-            answers = answers.append_column(name, pa.array(values, mask=np.isnan(chords)))
+        answers = batch.drop_columns(["group", *POSITION_COLUMNS, "site_id"])
+        for name, values in (("site_id", found), ("angle", angles)):
+            answers = answers.append_column(name, pa.array(values, mask=np.isnan(angles)))
         yield answers.filter(is_point)
 
 
-def _first_closest(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
-    """For each point, the first site that is the closest to within rounding error."""
-    points, sites = points - sites[0], sites - sites[0]
-    norms, best = (sites**2).sum(axis=1), []
-    for block in np.array_split(points, len(points) * len(sites) // _BLOCK_PAIRS + 1):
-        scores = norms - 2 * block @ sites.T
-        lowest = scores.min(axis=1)
-        distances = np.sqrt(np.abs(lowest + (block**2).sum(axis=1)))
-        ties = lowest + 2 * distances * _TIE_KM + _TIE_KM2
-        best.append((scores <= ties[:, None]).argmax(axis=1))
-    return np.concatenate(best)
+def _first_closest(points: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's first closest site and the angle between them at the earth's centre.
+
+    Straight lines pick the finalists and the haversine decides. Differences in degrees are rounded
+    back to the decimals they came from, so that mirrored sites tie exactly.
+    """
+    near_points, near_sites = points[:, :3] - sites[0, :3], sites[:, :3] - sites[0, :3]
+    norms, block_size = (near_sites**2).sum(axis=1), _BLOCK_PAIRS // len(sites) + 1
+    finalists = []
+    for start in range(0, len(points), block_size):
+        scores = norms - 2 * near_points[start : start + block_size] @ near_sites.T
+        is_finalist = scores <= scores.min(axis=1, keepdims=True) + SLACK_KM2
+        finalists.append(np.flatnonzero(is_finalist) + start * len(sites))
+    point, site = np.divmod(np.concatenate(finalists), len(sites))
+    north, east = np.sin(np.radians(np.round(points[point, 3:] - sites[site, 3:], 10)) / 2).T ** 2
+    narrowing = np.cos(np.radians(points[point, 3])) * np.cos(np.radians(sites[site, 3]))
+    haversines = north + narrowing * east
+    best = np.lexsort((site, haversines, point))[np.unique(point, return_index=True)[1]]
+    return site[best], 2 * np.arcsin(np.sqrt(haversines[best]))
 
 
 def conjugate_gradients(equations: pa.Table, tolerance: float, max_steps: int) -> pa.Table:

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmile.functions.geo import arc_km, cartesian_km
+from mealmile.functions.geo import EARTH_RADIUS_KM, cartesian_km
 from mealmile.functions.nulls import not_null
 from mealmile.operators.joins import SALT, lookup, salt_hot_keys
-from mealmile.operators.kernels import closest_sites
+from mealmile.operators.kernels import POSITION_COLUMNS, SLACK_KM2, closest_sites
 from mealmile.schemas import BIGINT, DOUBLE, column_types, schema_of
 from mealmile.sources.storage import materialize
 
@@ -28,16 +28,14 @@ SPLIT_FACTOR = 4
 # A cell this small holds a single position, so its remaining sites are exact ties.
 MIN_CELL_KM = 1e-6
 
-# Leeway on squared distances, so that rounding never rules out a site that ties.
-SLACK_KM2 = 1e-9
-
 # Bits per axis in a cell id, enough for cells down to ten metres.
 AXIS_BITS = 21
 
 
-def to_cartesian(positions: DataFrame) -> DataFrame:
-    """Trade `lat` and `lng` for `x`, `y` and `z`."""
-    return positions.withColumns(cartesian_km(F.col("lat"), F.col("lng"))).drop("lat", "lng")
+def with_cartesian(positions: DataFrame) -> DataFrame:
+    """Rows with `lat` and `lng` as doubles, and with `x`, `y` and `z` added."""
+    lat, lng = F.col("lat").cast("double"), F.col("lng").cast("double")
+    return positions.withColumns({"lat": lat, "lng": lng, **cartesian_km(lat, lng)})
 
 
 def pack_cell(x, y, z):
@@ -58,12 +56,12 @@ def nearest_site(
     Ties go to the lowest id. Both are null without a site within `reach_km`.
     """
     cell_km = 2 * reach_km
-    offered = to_cartesian(sites.groupBy("lat", "lng").agg(F.min("site_id").alias("site_id")))
+    offered = with_cartesian(sites.groupBy("lat", "lng").agg(F.min("site_id").alias("site_id")))
     for axis in AXES:
         ends = (F.floor((F.col(axis) + offset) / cell_km) for offset in (-reach_km, reach_km))
         offered = offered.withColumn(f"{axis}_index", F.explode(F.sequence(*ends)))
     offered = offered.withColumn("cell", pack_cell(*(F.col(f"{axis}_index") for axis in AXES)))
-    placed = to_cartesian(points).withColumn("cell", grid_cell(cell_km))
+    placed = with_cartesian(points).withColumn("cell", grid_cell(cell_km))
     return nearest_in_cell(placed, offered, cell_km, reach_km, max_candidates)
 
 
@@ -74,11 +72,11 @@ def nearest_in_cell(
     reach_km: float,
     max_candidates: int = MAX_CANDIDATES,
 ) -> DataFrame:
-    """Like `nearest_site` for `to_cartesian` rows, among the sites that share a point's `cell`.
+    """Like `nearest_site` for `with_cartesian` rows, among the sites that share a point's `cell`.
 
     The points of one cell should lie within about `cell_km` of each other.
     """
-    sites = materialize(sites.select("cell", "site_id", *AXES))
+    sites = materialize(sites.select("cell", "site_id", *POSITION_COLUMNS))
     while cell_km > MIN_CELL_KM:
         crowded = sites.groupBy("cell").count().where(F.col("count") > max_candidates)
         if crowded.isEmpty():
@@ -128,21 +126,22 @@ def _contenders(sites: DataFrame, boxes: DataFrame, reach_km: float) -> DataFram
     leeway = 2 * sum(h * F.abs(s - a) for h, s, a in zip(half, site, anchor))
     can_win = _squared_km(site, mid) - _squared_km(anchor, mid) <= leeway + SLACK_KM2
     offered = lookup(sites, materialize(anchored), ["parent"], "inner")
-    return offered.where(in_reach & can_win).select("cell", "site_id", *AXES)
+    return offered.where(in_reach & can_win).select("cell", "site_id", *POSITION_COLUMNS)
 
 
 def _measure(points: DataFrame, sites: DataFrame, reach_km: float) -> DataFrame:
     """Stream each cell's points past its sites, which are sorted in ahead of them."""
-    carried = points.drop("cell", *AXES).schema
+    carried = points.drop("cell", *POSITION_COLUMNS).schema
     salted_points, copied_sites = salt_hot_keys(points, sites, ["cell"])
+    group = F.xxhash64("cell", SALT).alias("group")
     closest = (
         salted_points.unionByName(copied_sites, allowMissingColumns=True)
-        .select(F.xxhash64("cell", SALT).alias("group"), *AXES, *carried.names, "site_id")
+        .select(group, *POSITION_COLUMNS, *carried.names, "site_id")
         .repartition("group")
         .sortWithinPartitions("group", F.asc_nulls_last("site_id"))
-        .mapInArrow(closest_sites, schema_of(**column_types(carried), site_id=BIGINT, chord=DOUBLE))
+        .mapInArrow(closest_sites, schema_of(**column_types(carried), site_id=BIGINT, angle=DOUBLE))
     )
-    km = arc_km(F.col("chord"))
+    km = F.col("angle") * EARTH_RADIUS_KM
     return closest.select(
         *carried.names,
         F.when(km <= reach_km, F.col("site_id")).alias("site_id"),

@@ -150,3 +150,11 @@ def test_nearest_site_in_crowds_at_poles_and_over_the_date_line(spark, max_candi
         km, site_id = min((great_circle_km(point, site), n) for n, site in enumerate(sites))
         expected = (site_id, pytest.approx(km, abs=1e-9)) if km <= 5 else (None, None)
         assert (row.site_id, row.km) == expected
+
+
+def test_a_site_nanometres_closer_is_no_tie(spark):
+    ddl, step = "{} long, lat decimal(10,6), lng decimal(10,6)", Decimal("0.0001")
+    lat, lng = Decimal("0.001"), Decimal(0)
+    sites = frame(spark, ddl.format("site_id"), (1, lat + step, lng), (2, lat, lng + step))
+    points = frame(spark, ddl.format("point"), (0, lat, lng))
+    assert column(nearest.nearest_site(points, sites, reach_km=5), "site_id") == [2]
