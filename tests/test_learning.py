@@ -141,6 +141,12 @@ def test_predicted_minutes_beat_the_median(spark, data_dir, output_dir):
     report = stored(spark, output_dir, "test_report").first()
     assert (report.mean_absolute_error, report.baseline_error) == pytest.approx((error, baseline))
 
+    star = read_star(spark, data_dir)
+    just_placed = star["fact_orders"].withColumn("time_picked", F.lit(None).cast("string"))
+    scored = delivery_time.score_new_orders(just_placed.drop("delivery_minutes"), star, output_dir)
+    again = predicted.merge(scored.select("order_id", "prediction").toPandas(), how="left")
+    assert again.prediction.to_numpy() == pytest.approx(again.predicted_min)
+
 
 def test_predictions_do_not_see_the_outcome_of_test_orders(spark, data_dir, output_dir):
     star, (_, test) = read_star(spark, data_dir), split_by_date(data_dir)
