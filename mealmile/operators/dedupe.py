@@ -1,28 +1,36 @@
 """One row per key, chosen by an explicit order rather than by physical position.
 
-Both operators are aggregations: every task reduces its own rows first, so a key that holds most
-of the table sends one row per task through the shuffle. `order` must be non-null and unique within
-a key, which is what makes all columns come from the same row.
+Every task reduces its own rows first, so a key that holds most of the table sends one row per task
+through the shuffle. `order` must be non-null and unique within a key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str = "src_seq") -> DataFrame:
     """Each key's row with the lowest `order`; null is a key like any other."""
-    return _pick_per_key(df, keys, order, F.min_by)
+    return _pick_per_key(df, keys, order, highest=False)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Column | str = "src_seq") -> DataFrame:
     """Each key's row with the highest `order`; null is a key like any other."""
-    return _pick_per_key(df, keys, order, F.max_by)
+    return _pick_per_key(df, keys, order, highest=True)
 
 
 def _pick_per_key(
-    df: DataFrame, keys: Sequence[str], order: Column | str, pick: Callable[..., Column]
+    df: DataFrame, keys: Sequence[str], order: Column | str, highest: bool
 ) -> DataFrame:
-    picked = [pick(name, order).alias(name) for name in df.columns if name not in keys]
-    return df.groupBy(*keys).agg(*picked)
+    """Fixed-width values are picked in a hash aggregation.
+
+    Text needs a sort anyway, and then a rank limit is twice as fast. Spark applies that limit
+    before the shuffle too.
+    """
+    pick, direction = (F.max_by, F.desc) if highest else (F.min_by, F.asc)
+    values = {name: kind for name, kind in df.dtypes if name not in keys}
+    if "string" not in values.values():
+        return df.groupBy(*keys).agg(*(pick(name, order).alias(name) for name in values))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(direction(order)))
+    return df.withColumn("_place", place).where(F.col("_place") == 1).select(*keys, *values)

@@ -30,13 +30,15 @@ def is_small(df: DataFrame) -> bool:
 
 
 def use_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Deal out by its unique `key` a table that is one small file, which one core would read alone.
+    """Deal out by its unique `key` a small stored table that one core would read alone.
 
     Any other table already has enough splits and is returned as it is, without a shuffle.
     """
-    if estimated_bytes(table) in SINGLE_ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
-        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
-    return table
+    if estimated_bytes(table) not in SINGLE_ROW_GROUP_BYTES:
+        return table
+    if len(table.select(F.spark_partition_id()).distinct().take(2)) > 1:
+        return table
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def end_step(df: DataFrame, name: str) -> DataFrame:

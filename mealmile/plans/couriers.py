@@ -21,7 +21,8 @@ FILL_SOURCES = {"courier_age": "age_source", "courier_rating": "rating_source"}
 
 def merge_latest_profiles(cleaned: DataFrame, dimension: KeyedTable) -> DataFrame:
     """Upsert each courier's latest non-null attributes; return everyone with a `change_type`."""
-    last_orders = last_per_key(cleaned.where(not_null("courier_id")), ["courier_id"])
+    profiles = cleaned.select("src_seq", "courier_id", *COURIER_PROFILE)
+    last_orders = last_per_key(profiles.where(not_null("courier_id")), ["courier_id"])
     latest = conform(last_orders, schemas.DIM_COURIER)
     profile = F.struct(*COURIER_PROFILE)
     pairs = dimension.read().select("courier_id", profile.alias("stored"))

@@ -52,7 +52,13 @@ def test_only_a_single_small_file_is_dealt_out_to_the_cores(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "name", ["courier_ranking", "courier_weekly_leaderboard", "stratified_order_sample"]
+    "name",
+    [
+        "courier_ranking",
+        "courier_weekly_leaderboard",
+        "stratified_order_sample",
+        "reconcile_staged_orders",
+    ],
 )
 def test_rank_limits_apply_before_the_shuffle(spark, data_dir, name):
     plan = plan_of(QUERIES[name](spark, data_dir), "simple")
