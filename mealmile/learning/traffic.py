@@ -9,13 +9,14 @@ from mealmile.learning import models
 from mealmile.operators.features import add_distance
 from mealmile.operators.repair import parse_orders
 from mealmile.operators.stages import use_all_cores
-from mealmile.sources.storage import materialize
+from mealmile.sources.storage import materialize, scratch_scope
 from mealmile.sources.tables import write_table
 
 TRAFFIC_LEVELS = ["Low", "Medium", "High", "Jam"]
 TEST_DAYS = 7
 
 
+@scratch_scope()
 def impute_traffic(raw: DataFrame, output_dir: str) -> DataFrame:
     """Predicted traffic for raw records that lack it, and for the last week's as a test.
 

@@ -9,7 +9,7 @@ from mealmile.operators.ordering import running_totals
 from mealmile.schemas import BIGINT, STRING, schema_of
 from mealmile.sources.csv_files import read_csv_lines
 from mealmile.sources.raw_export import check_headers, judge_lines
-from mealmile.sources.storage import materialize
+from mealmile.sources.storage import materialize, scratch_scope
 from mealmile.sources.tables import table_path, write_table
 
 _RECORDS = schema_of(
@@ -22,11 +22,13 @@ _RECORDS = schema_of(
 )
 
 
+@scratch_scope()
 def ingest_files(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
     """`ingest_lines` for a folder of headed CSV files."""
     return ingest_lines(read_csv_lines(spark, export_dir), output_dir)
 
 
+@scratch_scope()
 def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Store the verdict on every file and line, in place of any earlier one; return the records.
 

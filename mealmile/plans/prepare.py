@@ -14,7 +14,7 @@ from mealmile.operators.stages import use_all_cores
 from mealmile.quality import cleaning_reports, profiling
 from mealmile.session import run_together
 from mealmile.sources.csv_files import read_csv, write_csv
-from mealmile.sources.storage import materialize
+from mealmile.sources.storage import materialize, scratch_scope
 from mealmile.sources.tables import write_table, write_tables
 
 # What profiling and cleaning need of a raw table.
@@ -32,6 +32,7 @@ def profile_export(raw: DataFrame, output_dir: str) -> DataFrame:
     return write_tables(raw.sparkSession, reports, output_dir)["column_profile"]
 
 
+@scratch_scope()
 def clean_export(raw: DataFrame, output_dir: str) -> DataFrame:
     """Store `orders_cleaned` and the reports on what cleaning did; return the cleaned table.
 

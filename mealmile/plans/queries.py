@@ -15,7 +15,7 @@ from mealmile.operators.stages import use_all_cores
 from mealmile.plans import append, batches, couriers, ingest, merge, prepare, publish
 from mealmile.plans.rebuild import Rebuild
 from mealmile.sources.csv_files import read_csv, write_csv
-from mealmile.sources.storage import output_folder
+from mealmile.sources.storage import output_folder, scratch_scope
 from mealmile.sources.tables import (
     read_as_stored,
     read_dimensions,
@@ -106,6 +106,7 @@ def build_star_schema(
     return prepare.model_orders(cleaned, output_folder(spark, output_dir, "model"))
 
 
+@scratch_scope()
 def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the six star tables as CSV, load them under key constraints and reconcile counts."""
     folder = output_folder(spark, output_dir, "warehouse")

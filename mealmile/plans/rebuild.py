@@ -148,7 +148,8 @@ class Rebuild:
             log.info("Skipping finished stage %s", name)
             return
         log.info("Running stage %s", name)
-        work()
+        with storage.scratch_scope():
+            work()
         storage.write_marker(self.spark, marker)
 
     def _marker_folder(self) -> str:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -29,8 +30,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order.
 
     Small jobs then fill the executors that a large one leaves idle. Each thread inherits the
-    caller's job group, so cancelling the group stops all of them.
+    caller's context and job group, so cancelling the group stops all of them.
     """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [action.result() for action in running]

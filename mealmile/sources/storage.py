@@ -5,12 +5,16 @@ import posixpath
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
 _scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -75,8 +79,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once into a scratch table in the shared folder and return that table.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table can be
-    read column by column and has a true size for join planning. It goes when the session's
-    process ends.
+    read column by column and has a true size for join planning. It goes at the end of the
+    enclosing `scratch_scope`, or else when the session's process ends.
     """
     spark = df.sparkSession
     folder = _unused_folder(spark, "scratch")
@@ -85,6 +89,7 @@ def materialize(df: DataFrame) -> DataFrame:
     files.deleteOnExit(location)
     table = spark.read.schema(df.schema).parquet(folder)
     _scratch_folders[table] = folder
+    _scope.get([]).append(table)
     return table
 
 
@@ -92,3 +97,17 @@ def release(table: DataFrame) -> None:
     """Free a table that `materialize` returned as soon as nothing will read it again."""
     files, location = _locate(table.sparkSession, _scratch_folders.pop(table))
     files.delete(location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables made inside a block, or a decorated job, that stores its results."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in made:
+            if table in _scratch_folders:
+                release(table)

@@ -17,6 +17,7 @@ from mealmile.schemas import DOUBLE, STRING, column_types, schema_of
 from mealmile.session import run_together
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.literal import literal_frame
+from mealmile.sources.storage import scratch_scope
 from mealmile.sources.tables import open_for_upserts, read_dimensions, table_path
 from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, mirror
 
@@ -97,6 +98,7 @@ def upsert_orders(arrivals: DataFrame, dimensions_dir: str, output_dir: str) ->
     facts = open_for_upserts(spark, output_dir, "fact_orders")
     quarantine = rejected_orders(spark, output_dir)
 
+    @scratch_scope()
     def apply(batch: DataFrame, _batch_id: int) -> None:
         winners, rejects = judge_staged(batch, read_dimensions(spark, dimensions_dir))
         run_together(

@@ -15,7 +15,7 @@ from mealmile.operators.dedupe import last_per_key
 from mealmile.reports.kpis import weekly_figures
 from mealmile.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LOCAL_TIME, STRING, schema_of
 from mealmile.sources.keyed_table import KeyedTable
-from mealmile.sources.storage import materialize, release
+from mealmile.sources.storage import materialize, scratch_scope
 from mealmile.sources.tables import table_path
 from mealmile.streaming.runtime import StreamJob
 
@@ -59,6 +59,7 @@ def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
         F.col("delivery_minutes").alias("minutes"),
     )
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         latest = materialize(last_per_key(batch.where(not_null("order_id")), ["order_id"]))
         earlier = counted.read().join(latest, "order_id", "left_semi")
@@ -71,7 +72,6 @@ def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
         totals = weeks.read().union(changes).groupBy("week_start").agg(*sums)
         weeks.replace(totals.where(F.col("orders") > 0), f"batch-{batch_id}")
         counted.upsert(revisions.drop("earlier"), f"batch-{batch_id}")
-        release(latest)
 
     def result() -> DataFrame:
         minutes = F.zeroifnull("minutes").cast("double") + F.zeroifnull("oversized_minutes")
@@ -110,9 +110,9 @@ def courier_form(arrivals: DataFrame, output_dir: str, window_size: int = 20) ->
     )
     latest_first = Window.partitionBy("courier_id").orderBy(F.desc("ordered_at"), F.desc("src_seq"))
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(batch)
-        rows = parsed.dropna()
+        rows = materialize(batch.where(not_null("courier_id", "ordered_at")))
         newest = (
             rows.withColumn("place", F.row_number().over(latest_first))
             .where(F.col("place") <= window_size)
@@ -128,7 +128,6 @@ def courier_form(arrivals: DataFrame, output_dir: str, window_size: int = 20) ->
             F.slice(F.sort_array(pool, asc=False), 1, window_size).alias("recent"),
         )
         scorecard.upsert(merged.withColumns(_form(F.col("recent"))), f"batch-{batch_id}")
-        release(parsed)
 
     writers = {"form": records.writeStream.foreachBatch(apply)}
     return StreamJob(scorecard.spark, output_dir, writers, lambda: scorecard.read().drop("recent"))

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from mealmile import schemas, sql_checks
+from mealmile import plain_sql, schemas
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -47,4 +47,4 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
 
 
 def assert_matches_sql(result, name: str, data_dir, ordered: bool = False) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql_checks.statement(name), data_dir), ordered)
+    assert_same_table(result.toArrow(), run_sql(plain_sql.statement(name), data_dir), ordered)

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from mealmile import sql_checks
+from mealmile import plain_sql
 from mealmile.catalog import QUERIES
 from tests.comparing import assert_matches_sql
 
@@ -48,7 +48,7 @@ def comparisons(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_checks.has(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if plain_sql.has(name)])
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 

@@ -1,5 +1,6 @@
 """Models against dense solutions, their own laws and held-out accuracy."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from mealmile import sql_checks
+from mealmile import plain_sql
 from mealmile.learning import delivery_time, demand, effects, explanations, queries, traffic, zones
 from mealmile.sources.tables import read_star, read_table
 from tests.building import column, stored, table
@@ -20,7 +21,7 @@ def folder(request):
 
 
 def described_orders(folder):
-    orders = run_sql(sql_checks.statement("described_orders"), folder)
+    orders = run_sql(plain_sql.statement("described_orders"), folder)
     return orders.to_pandas(integer_object_nulls=True, date_as_object=False)
 
 
@@ -237,6 +238,22 @@ def test_late_risk_with_no_or_one_sided_history(spark, awkward_dir, output_dir,
     assert risks and all(0 <= risk <= 1 for risk in risks)
 
 
+@pytest.mark.parametrize("job", [delivery_time.predict_minutes, delivery_time.promise_minutes])
+def test_a_history_of_equal_minutes_predicts_those_minutes(spark, awkward_dir, output_dir, job):
+    star = read_star(spark, awkward_dir)
+    star["fact_orders"] = star["fact_orders"].where("date_id > 4 OR delivery_minutes = 25")
+    minutes = [predicted for _, _, predicted in job(star, output_dir).collect()]
+    assert minutes and minutes == pytest.approx([25] * len(minutes))
+
+
+@pytest.mark.parametrize("level", ["Low", "High"])
+def test_a_history_of_one_traffic_level_predicts_that_level(spark, output_dir, level):
+    earlier = {"src_seq": 1, "received_at": datetime(2025, 1, 1), "road_traffic_density": level}
+    later = {"src_seq": 2, "received_at": datetime(2025, 2, 1)}
+    filled = traffic.impute_traffic(table(spark, "deliveries_raw", [earlier, later]), output_dir)
+    assert column(filled, "predicted_traffic") == [level]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from mealmile import schemas
 from mealmile.plans import prepare
+from mealmile.session import run_together
 from mealmile.sources import keyed_table, storage, tables
 from mealmile.sources.csv_files import read_csv, read_csv_lines, write_csv
 from mealmile.sources.keyed_table import DELETED, KeyedTable
@@ -62,6 +63,15 @@ def test_scratch_tables_lie_in_the_shared_folder_until_released(spark):
     assert not storage.exists(spark, path)
 
 
+def test_a_scope_frees_its_own_scratch_tables_from_any_thread(spark):
+    outside = storage.materialize(spark.range(3))
+    with storage.scratch_scope():
+        (inside,) = run_together(spark, lambda: storage.materialize(spark.range(3)))
+        storage.release(storage.materialize(inside))
+    assert not storage.exists(spark, inside.inputFiles()[0])
+    assert outside.count() == 3
+
+
 def test_only_scratch_tables_can_be_released(spark, data_dir):
     with pytest.raises(KeyError):
         storage.release(tables.read_table(spark, data_dir, "dim_date"))
