@@ -68,6 +68,16 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, folder):
         assert (values <= estimate).sum() >= (level / 100 - 0.002) * count - 1
 
 
+def test_percentiles_far_beyond_the_sketch_size(spark):
+    count = 1_000_003
+    columns = ("'Urban' AS city_type", f"double(id * 7919 % {count}) AS rank")
+    shuffled = spark.range(count).selectExpr(*columns)
+    estimates = sketches.measure_percentiles(shuffled, ["rank"]).collect()
+    assert [row.value_count for row in estimates] == [count] * 3
+    for row in estimates:
+        assert row.approx_value / count == pytest.approx(row.pct_level / 100, abs=0.001)
+
+
 def test_active_members_count_once_per_period(spark, folder):
     exact = run_sql(
         """SELECT period, date_trunc(period, order_date)::DATE AS start, count(*) AS orders,
