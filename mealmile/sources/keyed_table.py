@@ -135,6 +135,8 @@ class KeyedTable:
         return 2 * change_bytes >= base_bytes
 
     def _versions(self) -> list[Version]:
+        if not has_versions(self.spark, self.path):
+            return []
         names = storage.list_names(self.spark, posixpath.join(self.path, _VERSIONS_FOLDER))
         committed = [name.removesuffix(_MARKER) for name in names if name.endswith(_MARKER)]
         return [Version.from_name(name) for name in committed]
@@ -163,4 +165,5 @@ class KeyedTable:
 
 def has_versions(spark: SparkSession, path: str) -> bool:
     """Whether the table at `path` has been upserted into and must be read as a `KeyedTable`."""
-    return storage.exists(spark, posixpath.join(path, _VERSIONS_FOLDER))
+    versions = posixpath.join(path, _VERSIONS_FOLDER)
+    return storage.is_folder(spark, path) and storage.exists(spark, versions)

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there. HDFS refuses to look up a name below a plain file."""
+    files, location = _locate(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is not there."""
     files, location = _locate(spark, folder)

@@ -10,7 +10,7 @@ from mealmile.operators import repair
 from mealmile.operators.stages import end_step
 from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.tables import table_path
-from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, mirror
+from mealmile.streaming.runtime import SMALL_STATE, STATE_ON_DISK, StreamJob, append_to, mirror
 
 
 def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -> StreamJob:
@@ -37,7 +37,7 @@ def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -
     writer, table = mirror(periods, output_dir, "city_load", ["period_start", "city_type"])
     overdue = orders.where(F.col("received_at") > deadline).select("original.*")
     writers = {"periods": writer, "overdue": append_to(overdue, output_dir, "overdue_records")}
-    return StreamJob(arrivals.sparkSession, output_dir, writers, table.read)
+    return StreamJob(arrivals.sparkSession, output_dir, writers, table.read, SMALL_STATE)
 
 
 def quality_monitor(
@@ -59,7 +59,7 @@ def quality_monitor(
     degraded = (rows >= min_rows) & (F.col("kept_rows") * 100 < rows * min_kept_pct)
     flagged = hours.withColumns({"hour_start": F.col("hour_start.start"), "degraded": degraded})
     writer, table = mirror(flagged, output_dir, "hourly_quality", ["hour_start"])
-    return StreamJob(arrivals.sparkSession, output_dir, {"hours": writer}, table.read)
+    return StreamJob(arrivals.sparkSession, output_dir, {"hours": writer}, table.read, SMALL_STATE)
 
 
 def unknown_couriers(arrivals: DataFrame, dim_courier: DataFrame, output_dir: str) -> StreamJob:

@@ -6,7 +6,9 @@ would make results depend on how files happen to fall into batches.
 
 import posixpath
 import re
-from collections.abc import Callable, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For streams whose state grows only with the calendar. Every partition is a store to commit in
+# each batch, so the thousands that suit a large batch job would be pure overhead.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
+_starting = threading.Lock()
+
 
 def read_arrivals(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
@@ -47,7 +55,7 @@ class StreamJob:
     """Named streams that write into `output_dir`, and how to read their current `result`.
 
     Progress is kept in that folder too, so the same job built on it again resumes where it stopped.
-    `settings` apply to these streams alone, and only where the session has not chosen otherwise.
+    `settings` apply to these streams alone; the session keeps its own.
     """
 
     spark: SparkSession
@@ -76,14 +84,23 @@ class StreamJob:
         progress = posixpath.join(self.output_dir, "checkpoints", name)
         writer = self.writers[name].option("checkpointLocation", progress).trigger(**trigger)
         # A stream takes a copy of the session's settings as it starts.
-        unset = [key for key in self.settings if self.spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                self.spark.conf.set(key, self.settings[key])
+        with _starting, _overridden(self.spark, self.settings):
             return writer.start()
-        finally:
-            for key in unset:
-                self.spark.conf.unset(key)
+
+
+@contextmanager
+def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def append_to(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:

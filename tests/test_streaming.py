@@ -77,12 +77,20 @@ def test_records_without_an_id_are_set_aside_once(spark, interrupted, awkward_di
     assert set_aside + sum(column(orders, "copies")) == raw_rows
 
 
-def test_growing_state_is_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
-    session = spark.newSession()
-    settings = session.conf.getAll
-    QUERIES["stream_distinct_orders"](session, awkward_dir, str(tmp_path))
-    assert "RocksDB" in (tmp_path / "checkpoints" / "distinct" / "offsets" / "0").read_text()
-    assert session.conf.getAll == settings
+@pytest.mark.parametrize(
+    "name, stream, recorded",
+    [
+        ("stream_distinct_orders", "distinct", "RocksDBStateStoreProvider"),
+        ("stream_quality_monitor", "hours", '"spark.sql.shuffle.partitions":"8"'),
+    ],
+)
+def test_state_settings_reach_the_stream_but_not_the_session(
+    strained_spark, awkward_dir, tmp_path, name, stream, recorded
+):
+    settings = strained_spark.conf.getAll
+    QUERIES[name](strained_spark, awkward_dir, str(tmp_path))
+    assert recorded in (tmp_path / "checkpoints" / stream / "offsets" / "0").read_text()
+    assert strained_spark.conf.getAll == settings
 
 
 def test_overdue_records_are_set_aside_once(spark, interrupted):
