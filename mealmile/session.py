@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # These settings affect speed only; results are the same in any session.
 TUNING = {
@@ -26,6 +26,21 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some settings changed, which other work on `spark` never sees."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def with_settings(df: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same plan, to be run in an `own_session`."""
+    session = own_session(df.sparkSession, settings)
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, df._jdf.logicalPlan()), session)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once and return their results in order.
 

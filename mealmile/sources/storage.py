@@ -11,8 +11,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mealmile.session import with_settings
+
 log = logging.getLogger(__name__)
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
@@ -23,6 +27,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, with the scheme and host that the session would assume."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
@@ -81,16 +91,17 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute `df` once into a scratch table in the shared folder and return that table.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table can be
     read column by column and has a true size for join planning. It goes at the end of the
-    enclosing `scratch_scope`, or else when the session's process ends.
+    enclosing `scratch_scope`, or else when the session's process ends. With `free_shuffles`, the
+    shuffle files that led to it go at once instead of at some later garbage collection.
     """
     spark = df.sparkSession
     folder = _unused_folder(spark, "scratch")
-    df.write.parquet(folder)
+    (with_settings(df, _FREE_SHUFFLES) if free_shuffles else df).write.parquet(folder)
     files, location = _locate(spark, folder)
     files.deleteOnExit(location)
     table = spark.read.schema(df.schema).parquet(folder)
