@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
-_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+_scopes: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def _locate(spark: SparkSession, path: str):
@@ -106,7 +106,17 @@ def materialize(df: DataFrame, free_shuffles: bool = False) -> DataFrame:
     files.deleteOnExit(location)
     table = spark.read.schema(df.schema).parquet(folder)
     _scratch_folders[table] = folder
-    _scope.get([]).append(table)
+    for innermost in _scopes.get()[-1:]:
+        innermost.append(table)
+    return table
+
+
+def keep(table: DataFrame) -> DataFrame:
+    """Let a scratch table outlive the `scratch_scope` that made it, as that block's result."""
+    *outer, innermost = _scopes.get()
+    innermost[:] = [other for other in innermost if other is not table]
+    if outer:
+        outer[-1].append(table)
     return table
 
 
@@ -120,11 +130,11 @@ def release(table: DataFrame) -> None:
 def scratch_scope() -> Iterator[None]:
     """Free the scratch tables made inside a block, or a decorated job, that stores its results."""
     made = []
-    token = _scope.set(made)
+    token = _scopes.set((*_scopes.get(), made))
     try:
         yield
     finally:
-        _scope.reset(token)
+        _scopes.reset(token)
         for table in made:
             if table in _scratch_folders:
                 release(table)
