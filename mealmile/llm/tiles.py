@@ -1,0 +1,18 @@
+"""Cutting the comparisons within a group, however large, into tiles of bounded size."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def tiles_of(member: Column, row_blocks: Column, column_blocks: Column, is_row: bool) -> Column:
+    """The numbers of the tiles that a member belongs to as a row, or as a column, of its group.
+
+    Rows and columns are dealt to blocks by their hash, and a tile is one block of each. Every row
+    therefore meets every column in exactly one tile.
+    """
+    own_blocks, other_blocks = (row_blocks, column_blocks) if is_row else (column_blocks, row_blocks)
+    own = F.pmod(F.xxhash64(member), own_blocks)
+    return F.transform(
+        F.sequence(F.lit(0).cast("bigint"), other_blocks - 1),
+        lambda other: own * column_blocks + other if is_row else other * column_blocks + own,
+    )

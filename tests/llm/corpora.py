@@ -40,3 +40,22 @@ def by_id(df, key="doc_id"):
     rows = df.collect()
     assert len(rows) == len({row[key] for row in rows})
     return {row[key]: row for row in rows}
+
+
+def lowest_ids(ids, links):
+    """For each id, the lowest that it reaches by the links."""
+    parent = {i: i for i in ids}
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for link in links:
+        low, high = sorted(map(root, link))
+        parent[high] = low
+    return {i: root(i) for i in ids}
+
+
+def physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
