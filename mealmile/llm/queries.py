@@ -3,13 +3,28 @@
 import posixpath
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmile.llm import repeats, warc
+from mealmile.llm import (
+    contamination,
+    embeddings,
+    minhash,
+    pieces,
+    quality,
+    repeats,
+    secrets,
+    token_files,
+    warc,
+)
+from mealmile.llm.frames import tokenizer_file
+from mealmile.llm.odd_sketches import Similarity
 from mealmile.sources.storage import output_folder
 from mealmile.sources.tables import read_as_stored
 
+PIECE_MODEL, MERGE_DROPOUT = "piece_bpe_32k.model", 0.1
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 1
+
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Archive all pages, normalise the archives and describe each page as read back by offset."""
@@ -21,6 +36,41 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return warc.describe_pages(warc.read_records(warc.read_index(spark, indexed)))
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles overlap by 85% or more."""
+    documents = read_as_stored(spark, data_dir, "documents")
+    return minhash.near_duplicate_groups(documents, Similarity(shingle_words=3, percent=85))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with merge dropout, and check that it decodes to the same text."""
+    documents = read_as_stored(spark, data_dir, "documents")
+    return pieces.encode(documents, tokenizer_file(PIECE_MODEL), MERGE_DROPOUT)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it contains, verbatim or reworded."""
+    documents = read_as_stored(spark, data_dir, "documents")
+    benchmark = read_as_stored(spark, data_dir, "benchmark")
+    matches = contamination.find_contamination(documents, benchmark)
+    return contamination.flag_documents(documents, matches)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of a held-out third."""
+    documents = read_as_stored(spark, data_dir, "documents")
+    is_held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality.train(documents, read_as_stored(spark, data_dir, "labels").where(~is_held_out))
+    scores = quality.score(documents, model)
+    return scores.select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        *scores.drop("doc_id", "score").columns,
+    )
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what each document loses when 50-byte strings of earlier documents are cut out."""
     return repeats.remove_repeats(read_as_stored(spark, data_dir, "documents")).select(
@@ -30,3 +80,36 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def token_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as directly addressable token ids and check each as read back."""
+    documents = read_as_stored(spark, data_dir, "documents")
+    folder = output_folder(spark, output_dir, "token_stream")
+    token_files.write_token_files(documents, folder, tokenizer_file(WORD_TOKENIZER), END_ID)
+    return token_files.read_documents(spark, folder, with_ids=False)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group vectors of one label whose cosine is 0.93 or more."""
+    return embeddings.near_duplicate_vectors(read_as_stored(spark, data_dir, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate the credentials in every document."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda s: F.format_string("%s:%d:%d", s.kind, s.start, s.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        spans = F.filter("secrets", lambda secret: secret.kind == kind)
+        return F.size(spans).cast("bigint").alias(f"n_{kind}")
+
+    base = F.filter("secrets", lambda secret: secret.rule < len(secrets.BASE_RULES))
+    return secrets.find_secrets(read_as_stored(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(rule.kind) for rule in secrets.BASE_RULES),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
