@@ -29,6 +29,7 @@ WIDTHS = (8, 4, 4, 4, 4, 8)
 _BLOCK_WORDS = 4
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _PAGE_BYTES = 4096
+_IDS_PER_RUN = 2**17
 _HEADER_BYTES = len(MAGIC) + 8 * (2 + len(WIDTHS))
 
 # Takes a number of bytes and their offset in the file.
@@ -37,11 +38,13 @@ Reader = Callable[[int, int], bytes]
 
 def pack_segment(doc_ids: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> bytes:
     """The segment of documents whose ids lie between consecutive `offsets`."""
-    frequencies = np.bincount(ids)
+    runs, id_count = np.array_split(ids, len(ids) // _IDS_PER_RUN + 1), ids.max() + 1
+    frequencies = sum(np.bincount(run, minlength=id_count) for run in runs)
     symbols = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
     ranks = np.zeros(len(frequencies), np.min_scalar_type(len(symbols)))
     ranks[symbols] = np.arange(len(symbols))
-    values, counts = ranks[ids], [len(doc_ids), len(symbols)]
+    values = np.concatenate([ranks.take(run) for run in runs])
+    counts = [len(doc_ids), len(symbols)]
     parts = [doc_ids.astype("<i8"), offsets.astype("<i8"), symbols.astype("<u4")]
     for width in WIDTHS:
         counts.append(len(values))

@@ -109,7 +109,8 @@ class CachingEncoder:
     whole texts are handed over. The cache lasts as long as the worker and is halved when full.
     """
 
-    CACHE_BYTES = 2**25
+    CACHE_BYTES = 2**26
+    _WORDS_PER_CALL = 256
     _PROBE = " It's a\tnaïve  test ,\r\nof 12 345\x0b\x0c(word-by-word) ́ 's ΟΔΟΣ ! ! encoding "
 
     def __init__(self, definition: str, end_id: int):
@@ -118,7 +119,7 @@ class CachingEncoder:
         self.tokenizer.no_padding()
         self.words, self.word_ids = pa.array([], pa.string()), self._by_library([])
         added = self.tokenizer.get_added_tokens_decoder().values()
-        whole, by_word = self._by_library([self._PROBE]), self._by_library(self._PROBE.split())
+        whole, by_word = self._by_library([self._PROBE]), self._of_words(self._PROBE.split())
         self.is_wordwise = whole.flatten().equals(by_word.flatten()) and all(
             token.content.split() == [token.content] for token in added
         )
@@ -140,6 +141,17 @@ class CachingEncoder:
         encodings = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts)
         return pa.array((each.ids for each in encodings), pa.list_(pa.int32()), size=len(texts))
 
+    def _of_words(self, words: list[str]) -> pa.Array:
+        """Like `_by_library`, but many words share one call."""
+        ids, owners = [], []
+        for first in range(0, len(words), self._WORDS_PER_CALL):
+            some = words[first : first + self._WORDS_PER_CALL]
+            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners += [first + word for word in encoding.word_ids]
+        offsets = np.searchsorted(owners, np.arange(len(words) + 1))
+        return arrays.list_array(np.array(ids, np.int32), offsets)
+
     def _by_cache(self, words: pa.Array) -> pa.Array:
         if self.words.nbytes + self.word_ids.nbytes > self.CACHE_BYTES:
             # Common words were met first, so the older half is the one worth keeping.
@@ -151,7 +163,7 @@ class CachingEncoder:
         places[cached[cached >= 0]] = np.flatnonzero(cached >= 0)
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
-        self.word_ids = pa.concat_arrays([self.word_ids, self._by_library(new.to_pylist())])
+        self.word_ids = pa.concat_arrays([self.word_ids, self._of_words(new.to_pylist())])
         self.words = pa.concat_arrays([self.words, new])
         return self.word_ids.take(places[coded.indices.to_numpy()])
 
