@@ -59,7 +59,7 @@ class Criteria:
     """How candidates are retrieved, and what convicts one."""
 
     rank: int = 128
-    min_cosine: float = 0.4
+    min_cosine: float = 0.45
     min_shared_weight: float = 0.35
     min_words: int = 8
     min_overlap: float = 0.6

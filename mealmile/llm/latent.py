@@ -130,12 +130,12 @@ class LatentSpace(NamedTuple):
 
 
 def fit_space(
-    corpus: DataFrame, queries: Blocks, term_count: int, rank: int, passes: int = 2, seed: int = 0
+    corpus: DataFrame, queries: Blocks, term_count: int, rank: int, passes: int = 1, seed: int = 0
 ) -> LatentSpace:
     """The leading singular vectors of all passages in the packed `terms` of `corpus` and `queries`.
 
-    Rows are scaled so that the few query passages together weigh as much as the corpus. Each pass
-    is one step of subspace iteration, and the last also gives the values.
+    Rows are scaled so that the few query passages together weigh as much as the corpus. One pass
+    both sketches the matrix and projects it on that sketch; further ones are power iterations.
     """
 
     def count(blocks: Blocks, totals: np.ndarray) -> None:
