@@ -45,7 +45,7 @@ class GatedAttention:
             "encoder_bias": np.zeros(HIDDEN_UNITS, np.float32),
             "content": drawn(HIDDEN_UNITS, ATTENTION_UNITS),
             "gate": drawn(HIDDEN_UNITS, ATTENTION_UNITS),
-            "attention": drawn(ATTENTION_UNITS),
+            "attention": 4 * drawn(ATTENTION_UNITS),
             "output": np.zeros(HIDDEN_UNITS, np.float32),
             "output_bias": np.zeros(1, np.float32),
         }
@@ -97,12 +97,12 @@ class GatedAttention:
         starts = arrays.offsets_of(sizes)[:-1]
         momenta, energies = dict.fromkeys(self.weights, 0), dict.fromkeys(self.weights, 0)
         for step in range(1, TRAINING_STEPS + 1):
-            bags = self.random.integers(len(sizes), size=BAGS_PER_STEP)
+            bags = self.random.choice(len(sizes), min(len(sizes), BAGS_PER_STEP), replace=False)
             rows = arrays.ranges(starts[bags], sizes[bags])
             rate = LEARNING_RATE * (1 - step / TRAINING_STEPS)
             rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in self.gradients(features[rows], sizes[bags], labels[bags]).items():
-                if not name.endswith("bias"):
+                if name in ("encoder", "output"):
                     gradient += WEIGHT_DECAY * self.weights[name]
                 momenta[name] = 0.9 * momenta[name] + 0.1 * gradient
                 energies[name] = 0.99 * energies[name] + 0.01 * gradient**2

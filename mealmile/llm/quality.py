@@ -37,6 +37,7 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _WORD_LENGTHS = 16
+_TELLING_BYTES = 48
 
 FEATURE_COUNT = 256 + _KIND_COUNT**2 + _WORD_LENGTHS + 2
 
@@ -121,7 +122,8 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
             shares(home, np.diff(np.sort(keys), prepend=-1) == 0, 2)[:, 1:],
         ]
     )
-    features[text_bytes[text] == 1] = 0
+    # The shares of a few words are mostly chance, so they fade with the text.
+    features *= np.minimum((text_bytes[text, None] - 1) / _TELLING_BYTES, 1)
     return (255 * np.sqrt(features)).astype(np.uint8), sizes, starts
 
 
