@@ -22,9 +22,6 @@ from mealmile.spatial.markets import PAIR, link_restaurants
 OWN_FACTORS = ("vehicle_type", "is_festival", "multi_deliveries", "distance_band")
 FACTORS = ("weather", "traffic", "city_type", *OWN_FACTORS)
 
-# What operations can hold responsible for a delay; the remaining factors are pooled as "other".
-CAUSES = ("distance", "traffic", "weather", "kitchen", "courier")
-
 
 def _split_indicator(feature: str, value: str) -> tuple[Column, Column]:
     pieces = F.split("row", "=", 2)
@@ -87,12 +84,18 @@ def circumstance_effects(
     )
 
 
-def member_effects(
-    orders: DataFrame, target: str = "delivery_minutes", penalty: float = 10.0
-) -> DataFrame:
-    """Each courier's and restaurant's mean `target` once the other side is accounted for.
+def member_effects(orders: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """Each courier's and restaurant's mean minutes once the other side is accounted for."""
+    mean, deviations = member_deviations(orders, "delivery_minutes", penalty)
+    return deviations.withColumn("adjusted_avg_min", F.col("deviation") + mean).drop("deviation")
+
+
+def member_deviations(
+    orders: DataFrame, target: str, penalty: float = 10.0
+) -> tuple[float, DataFrame]:
+    """The mean `target` of orders with a courier and a restaurant, and each member's `deviation`.
 
-    The penalty pulls members with few orders towards the overall mean. Separate markets share no
+    The penalty pulls members with few orders towards that mean. Separate markets share no
     equation, so each is solved on its own.
     """
     counted = orders.where(not_null(*PAIR, target))
@@ -104,8 +107,8 @@ def member_effects(
         {"block": F.col("component"), "total": F.col("total") - F.col("orders") * mean}
     )
     terms = [indicator(side, F.col(f"{side}_id")) for side in ("courier", "restaurant")]
-    return _fit_ridge(cells, terms, penalty).select(
+    return mean, _fit_ridge(cells, terms, penalty).select(
         *_split_indicator("member_type", "member_id"),
         "order_count",
-        (F.col("solution") + mean).alias("adjusted_avg_min"),
+        F.col("solution").alias("deviation"),
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.measures import was_on_time
+from mealmile.functions.nulls import not_null
 from mealmile.learning.effects import (
     FACTORS,
     circumstance_effects,
-    member_effects,
+    member_deviations,
     with_own_factors,
 )
 from mealmile.operators.joins import lookup_each
@@ -28,10 +29,13 @@ def explain_late_orders(
     Circumstances are fitted first, then kitchens and couriers on what those leave unexplained. As
     the model is additive, the baseline, the five `CAUSES` and `other_min` add up to the prediction
     exactly. `main_cause` is the largest of the five, or `none` if none of them adds time.
+    What all orders with a known kitchen and courier have in common is neither's, but `other_min`.
     """
     orders = materialize(_circumstance_parts(fact_orders, dim_location, dim_conditions))
-    members = materialize(member_effects(orders, target="residual"))
-    late = _with_member_parts(orders.where(~was_on_time()), members)
+    mean, members = member_deviations(orders, "residual")
+    common = F.when(not_null("restaurant_id", "courier_id"), mean).otherwise(0.0)
+    late = orders.where(~was_on_time()).withColumn("other_min", F.col("other_min") + common)
+    late = _with_member_parts(late, materialize(members))
     parts = ["baseline_min", *(f"{cause}_min" for cause in CAUSES), "other_min"]
     largest = F.greatest(*(f"{cause}_min" for cause in CAUSES))
     causes = [F.when(F.col(f"{cause}_min") == largest, cause) for cause in CAUSES]
@@ -81,7 +85,7 @@ def _with_member_parts(orders: DataFrame, effects: DataFrame) -> DataFrame:
         key = f"{member_type}_id"
         member = F.col("member_id").try_cast(orders.schema[key].dataType).alias(key)
         of_type = effects.where(F.col("member_type") == member_type)
-        return of_type.select(member, F.col("adjusted_avg_min").alias(part)), [key]
+        return of_type.select(member, F.col("deviation").alias(part)), [key]
 
     sides = [side("restaurant", "kitchen_min"), side("courier", "courier_min")]
     return lookup_each(orders, sides).fillna(0.0, ["kitchen_min", "courier_min"])

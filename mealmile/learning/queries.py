@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmile.learning import delivery_time, demand, effects, explanations, sampling, traffic, zones
-from mealmile.sources.storage import output_folder
+from mealmile.sources.storage import output_folder, scratch_scope
 from mealmile.sources.tables import read_star, read_table, read_tables, write_table
 
 
@@ -26,15 +26,23 @@ def delivery_time_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.circumstance_effects(*tables)
 
 
-def courier_restaurant_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+@scratch_scope()
+def courier_restaurant_effects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Separate slow couriers from slow kitchens by estimating both kinds of effect together."""
-    return effects.member_effects(read_table(spark, data_dir, "fact_orders"))
+    members = effects.member_effects(read_table(spark, data_dir, "fact_orders"))
+    return write_table(members, output_folder(spark, output_dir, "effects"), "member_effects")
 
 
-def explain_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+@scratch_scope()
+def explain_late_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split each late order's delay among distance, traffic, weather, kitchen and courier."""
     tables = read_tables(spark, data_dir, "fact_orders", "dim_location", "dim_conditions")
-    return explanations.explain_late_orders(*tables)
+    folder = output_folder(spark, output_dir, "explanations")
+    return write_table(explanations.explain_late_orders(*tables), folder, "late_order_causes")
 
 
 def delivery_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from mealmile.functions.times import clock_hour
 from mealmile.learning import models
 from mealmile.operators.features import add_distance
 from mealmile.operators.repair import parse_orders
-from mealmile.operators.stages import use_all_cores
 from mealmile.sources.storage import materialize, scratch_scope
 from mealmile.sources.tables import write_table
 
@@ -27,7 +26,7 @@ def impute_traffic(raw: DataFrame, output_dir: str) -> DataFrame:
     is_recent = models.in_last_days(raw, F.col("received_at").cast("date"), TEST_DAYS)
     observed = F.when(F.col("traffic").isin(TRAFFIC_LEVELS), F.col("traffic"))
     rows = materialize(
-        add_distance(parse_orders(use_all_cores(raw, "src_seq"))).select(
+        add_distance(parse_orders(raw)).select(
             "src_seq",
             observed.alias("observed_traffic"),
             _record_indicators(),
