@@ -13,15 +13,14 @@ from mealmile.sources.storage import materialize, release
 MAX_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, max_edges_per_task: int | None = None) -> DataFrame:
     """Each linked `node` of bigint `src`-`dst` edges, with one member standing for its `component`.
 
     The graph is contracted step by step. Every task joins up its own edges, every node moves to
     the best root proposed for it, and the edges between different roots form the next graph. Roots
     are ranked by a new hash each time, so even a long chain shrinks by a constant factor per step.
     """
+    max_edges_per_task = max_edges_per_task or MAX_EDGES_PER_TASK
     graph, moves = materialize(_distinct_links(edges)), []
     while graph.count() > max_edges_per_task:
         proposals = materialize(_propose_roots(graph, len(moves), max_edges_per_task))

@@ -111,9 +111,9 @@ def conjugate_gradients(equations: pa.Table, tolerance: float, max_steps: int) -
 
     solution, residual = np.zeros(len(diagonal)), unknowns["target"].to_numpy()
     direction = residual / diagonal
-    energy = residual @ direction
+    energy, enough = residual @ direction, tolerance * np.abs(direction).max()
     for _ in range(max_steps):
-        if np.abs(residual).max() <= tolerance:
+        if np.abs(residual / diagonal).max() <= enough:
             return pa.table({"row": unknowns["row"], "solution": solution})
         image = multiply(direction)
         step = energy / (direction @ image)

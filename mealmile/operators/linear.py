@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mealmile.operators.joins import lookup
@@ -16,16 +16,18 @@ MAX_STEPS = 10_000
 
 
 def solve_symmetric(
-    equations: DataFrame, tolerance: float = 1e-8, max_entries_per_task: int = MAX_ENTRIES_PER_TASK
+    equations: DataFrame, tolerance: float = 1e-12, max_entries_per_task: int | None = None
 ) -> DataFrame:
-    """Each unknown, named in `row`, with a `solution` that leaves no residual above `tolerance`.
+    """Each unknown, named in `row`, with its `solution`.
 
+    Solving stops when the largest residual per unit of diagonal has shrunk by `tolerance`.
     `equations` holds one triangle of the matrix as `row`, `col` and `value`, with the right-hand
     side as `target` on the diagonal. Unknowns of different `block`s are independent. Blocks that
     fit a task are spread over the cluster and solved there; larger ones are solved by the same
     method, conjugate gradients, with every matrix product a join and an aggregation. `equations`
     is read more than once, so it should be a stored table.
     """
+    max_entries_per_task = max_entries_per_task or MAX_ENTRIES_PER_TASK
     sizes = equations.groupBy("block").count()
     entry_count, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
     parallelism = equations.sparkSession.sparkContext.defaultParallelism
@@ -36,7 +38,7 @@ def solve_symmetric(
     small = lookup(equations, oversized, ["block"], "left_anti")
     large = lookup(equations, oversized, ["block"], "left_semi")
     solved = _solve_in_tasks(small, task_count, tolerance)
-    return solved.union(_solve_across_tasks(large, tolerance))
+    return solved.union(_solve_across_tasks(large, max_entries_per_task, tolerance))
 
 
 def _solve_in_tasks(equations: DataFrame, task_count: int, tolerance: float) -> DataFrame:
@@ -47,46 +49,73 @@ def _solve_in_tasks(equations: DataFrame, task_count: int, tolerance: float) ->
     )
 
 
-def _solve_across_tasks(equations: DataFrame, tolerance: float) -> DataFrame:
+def _solve_across_tasks(equations: DataFrame, task_entries: int, tolerance: float) -> DataFrame:
+    """Partition the matrix by column once, with full columns in several pieces, and keep it there.
+
+    A partition that is lost with its executor is rebuilt from the stored equations.
+    """
     triangle = equations.select("row", "col", "value")
     mirrored = triangle.where(F.col("row") != F.col("col")).select("col", "row", "value")
-    matrix = materialize(triangle.union(mirrored))
-    diagonal, residual = F.col("diagonal"), F.col("residual")
-    direction, image = F.col("direction"), F.col("image")
-    vectors = equations.where(F.col("row") == F.col("col")).select(
+    entries = materialize(triangle.union(mirrored))
+    pieces = F.ceil(F.count("*") / task_entries).alias("pieces")
+    columns = materialize(entries.groupBy("col").agg(pieces))
+    salted = lookup(entries, columns, ["col"]).select(
+        *entries.columns, F.pmod(F.xxhash64("row"), "pieces").alias("piece")
+    )
+    vectors = equations.where(F.col("row") == F.col("col")).join(columns, "col")
+    vectors = vectors.select(
         "row",
+        "pieces",
         F.col("value").alias("diagonal"),
         F.lit(0.0).alias("solution"),
         F.col("target").alias("residual"),
         (F.col("target") / F.col("value")).alias("direction"),
     )
-    state = materialize(_with_image(matrix, vectors))
+    tasks = int(equations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(tasks, math.ceil(entries.count() / task_entries))
+    matrix = salted.repartition(tasks, "col", "piece").persist()
+    try:
+        return _iterate(matrix, vectors, tolerance)
+    finally:
+        matrix.unpersist()
+        release(entries)
+        release(columns)
+
+
+def _iterate(matrix: DataFrame, vectors: DataFrame, tolerance: float) -> DataFrame:
+    diagonal, residual, direction = F.col("diagonal"), F.col("residual"), F.col("direction")
+    state, sums = _multiplied(matrix, vectors)
+    enough = tolerance * sums[0]
     for _ in range(MAX_STEPS):
-        worst, energy, curvature, overlap, image_energy = state.agg(
-            F.max(F.abs(residual)),
-            F.sum(residual * residual / diagonal),
-            F.sum(direction * image),
-            F.sum(residual * image / diagonal),
-            F.sum(image * image / diagonal),
-        ).first()
-        if worst <= tolerance:
+        worst, energy, curvature, overlap, image_energy = sums
+        if worst <= enough:
             return state.select("row", "solution")
         # The next energy follows from these sums, which saves a second pass in every step.
         step = energy / curvature
         next_energy = max(energy - 2 * step * overlap + step * step * image_energy, 0.0)
-        moved = state.withColumns(
-            {"solution": F.col("solution") + step * direction, "residual": residual - step * image}
-        )
+        moved = state.withColumn("solution", F.col("solution") + step * direction)
+        moved = moved.withColumn("residual", residual - step * F.col("image"))
         next_direction = residual / diagonal + next_energy / energy * direction
         vectors = moved.withColumn("direction", next_direction).drop("image")
-        previous, state = state, materialize(_with_image(matrix, vectors))
+        previous, (state, sums) = state, _multiplied(matrix, vectors)
         release(previous)
     raise ArithmeticError(f"No solution within {MAX_STEPS} steps")
 
 
-def _with_image(matrix: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Add `image`, the matrix times `direction`."""
-    entries = lookup(matrix, vectors.select(F.col("row").alias("col"), "direction"), ["col"])
+def _multiplied(matrix: DataFrame, vectors: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Store the vectors with `image`, the matrix times `direction`, and take a step's sums."""
+    piece = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)).alias("piece")
+    factors = vectors.select(F.col("row").alias("col"), piece, "direction")
+    entries = matrix.join(factors.hint("shuffle_hash"), ["col", "piece"])
     terms = entries.select("row", (F.col("value") * F.col("direction")).alias("image"))
     rows = vectors.unionByName(terms, allowMissingColumns=True)
-    return rows.groupBy("row").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+    summed = rows.groupBy("row").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+    sums = Observation()
+    figures = (
+        "max(abs(residual / diagonal))",
+        "sum(residual * residual / diagonal)",
+        "sum(direction * image)",
+        "sum(residual * image / diagonal)",
+        "sum(image * image / diagonal)",
+    )
+    return materialize(summed.observe(sums, *map(F.expr, figures))), list(sums.get.values())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.functions.geo import EARTH_RADIUS_KM, cartesian_km
-from mealmile.functions.nulls import not_null
+from mealmile.operators.integrity import stack
 from mealmile.operators.joins import SALT, lookup, salt_hot_keys
 from mealmile.operators.kernels import POSITION_COLUMNS, SLACK_KM2, closest_sites
 from mealmile.schemas import BIGINT, DOUBLE, column_types, schema_of
@@ -49,7 +49,7 @@ def grid_cell(cell_km: float) -> Column:
 
 
 def nearest_site(
-    points: DataFrame, sites: DataFrame, reach_km: float, max_candidates: int = MAX_CANDIDATES
+    points: DataFrame, sites: DataFrame, reach_km: float, max_candidates: int | None = None
 ) -> DataFrame:
     """Trade each point's `lat` and `lng` for the `site_id` and `km` of the closest site.
 
@@ -70,41 +70,39 @@ def nearest_in_cell(
     sites: DataFrame,
     cell_km: float,
     reach_km: float,
-    max_candidates: int = MAX_CANDIDATES,
+    max_candidates: int | None = None,
 ) -> DataFrame:
     """Like `nearest_site` for `with_cartesian` rows, among the sites that share a point's `cell`.
 
-    The points of one cell should lie within about `cell_km` of each other.
+    The points of one cell should lie within about `cell_km` of each other. Cells with few enough
+    sites are set aside as they are, and only the crowded ones go on to be split.
     """
-    sites = materialize(sites.select("cell", "site_id", *POSITION_COLUMNS))
+    max_candidates = max_candidates or MAX_CANDIDATES
+    sites, settled = materialize(sites.select("cell", "site_id", *POSITION_COLUMNS)), []
     while cell_km > MIN_CELL_KM:
         crowded = sites.groupBy("cell").count().where(F.col("count") > max_candidates)
         if crowded.isEmpty():
             break
-        cell_km /= SPLIT_FACTOR
-        points, sites = _split_cells(points, sites, materialize(crowded), cell_km, reach_km)
-    return _measure(points, sites, reach_km)
+        crowded, cell_km = materialize(crowded), cell_km / SPLIT_FACTOR
+        settled.append([lookup(side, crowded, ["cell"], "left_anti") for side in (points, sites)])
+        inside = (lookup(side, crowded, ["cell"], "left_semi") for side in (points, sites))
+        points, sites = _split_cells(*inside, cell_km, reach_km)
+    return _measure(*map(stack, zip((points, sites), *settled)), reach_km)
 
 
 def _split_cells(
-    points: DataFrame, sites: DataFrame, crowded: DataFrame, cell_km: float, reach_km: float
+    points: DataFrame, sites: DataFrame, cell_km: float, reach_km: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Move the points of crowded cells into smaller ones, and their sites along with them."""
-    is_crowded = F.col("count").isNotNull()
+    """Move points into smaller cells, and their sites along with them."""
     part = F.xxhash64("cell", *(F.floor(F.col(axis) / cell_km) for axis in AXES))
-    moves = {
-        "parent": F.when(is_crowded, F.col("cell")),
-        "cell": F.when(is_crowded, part).otherwise(F.col("cell")),
-    }
-    moved = materialize(lookup(points, crowded, ["cell"]).withColumns(moves).drop("count"))
+    moved = materialize(points.withColumns({"parent": F.col("cell"), "cell": part}))
     extent = [
         *(((F.max(axis) + F.min(axis)) / 2).alias(f"mid_{axis}") for axis in AXES),
         *(((F.max(axis) - F.min(axis)) / 2).alias(f"half_{axis}") for axis in AXES),
     ]
-    boxes = materialize(moved.where(not_null("parent")).groupBy("parent", "cell").agg(*extent))
+    boxes = materialize(moved.groupBy("parent", "cell").agg(*extent))
     contenders = _contenders(sites.withColumnRenamed("cell", "parent"), boxes, reach_km)
-    settled = lookup(sites, crowded, ["cell"], "left_anti")
-    return moved.drop("parent"), materialize(settled.unionByName(contenders))
+    return moved.drop("parent"), materialize(contenders)
 
 
 def _contenders(sites: DataFrame, boxes: DataFrame, reach_km: float) -> DataFrame:
