@@ -1,4 +1,4 @@
-"""The command line: list the queries, run one, rebuild a warehouse or ask it in SQL."""
+"""The command line: list the queries, run one, build or extend a warehouse, or ask it in SQL."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmile.catalog import QUERIES
+from mealmile.plans import extend, handovers
 from mealmile.plans.rebuild import SOURCE_FORMATS, Rebuild
 from mealmile.session import build_session
 from mealmile.sources.tables import write_table
@@ -34,6 +35,21 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--format", choices=SOURCE_FORMATS, default="csv")
     rebuild.set_defaults(action=_rebuild)
 
+    more = commands.add_parser("extend", help="take newly arrived export files into a warehouse")
+    more.add_argument("export_dir")
+    more.add_argument("warehouse_dir")
+    more.set_defaults(action=_extend)
+
+    model = commands.add_parser("model", help="stage six star tables from a cleaned CSV export")
+    model.add_argument("cleaned_csv", help="a headed CSV file or a folder of them")
+    model.add_argument("staging_dir")
+    model.set_defaults(action=_model)
+
+    load = commands.add_parser("load", help="load a warehouse from a folder of six CSV tables")
+    load.add_argument("staging_dir")
+    load.add_argument("warehouse_dir")
+    load.set_defaults(action=_load)
+
     sql = commands.add_parser("sql", help="run Spark SQL on the warehouse tables by name")
     sql.add_argument("warehouse_dir")
     sql.add_argument("statement")
@@ -53,6 +69,21 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Rebuild(spark, options.source, options.output_dir, options.format).run()
 
 
+def _extend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, options.warehouse_dir)
+    earlier = extend.orders_by_day(warehouse.table("fact_orders"))
+    extend.extend_from_files(warehouse, options.export_dir)
+    return extend.weekly_growth(warehouse, earlier).where("added_orders > 0")
+
+
+def _model(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return handovers.model_cleaned_csv(spark, options.cleaned_csv, options.staging_dir)
+
+
+def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return handovers.load_staging_folder(spark, options.staging_dir, options.warehouse_dir)
+
+
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, options.warehouse_dir).sql(options.statement)
 

@@ -10,3 +10,9 @@ from pyspark.sql import functions as F
 def not_null(*columns: str) -> Column:
     """Whether all the columns have a value. Unlike `dropna`, this filter reaches the file scan."""
     return reduce(operator.and_, map(F.isnotnull, columns))
+
+
+def is_among(name: str, values: list) -> Column:
+    """Whether a column holds one of the values, None standing for null. It is never null itself."""
+    known = [value for value in values if value is not None]
+    return F.when(F.col(name).isNull(), None in values).otherwise(F.col(name).isin(known))

@@ -30,10 +30,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `row_count` for each table."""
-    return stack(
-        df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, df in tables.items()
-    )
+    rows = [df.selectExpr(f"'{name}' AS table_name", "1L AS rows") for name, df in tables.items()]
+    names = F.explode(F.lit(list(tables))).alias("table_name")
+    none = rows[0].sparkSession.range(1, numPartitions=1).select(names, F.col("id").alias("rows"))
+    return stack([*rows, none]).groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
 
 def primary_key_violations(df: DataFrame, key: str, *extras: Column) -> DataFrame:
@@ -97,6 +97,41 @@ def list_faults(checked: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def broken_rules(star: Mapping[str, DataFrame], orders_screened: bool = False) -> list[str]:
+    """The rules that six tables about to be loaded break, like `dim_date.date_id:null_key`.
+
+    All keys, references and unfit values meet in one aggregation, after one scan of each table.
+    With `orders_screened`, the caller has set aside facts with a bad id or value already.
+    """
+
+    def entry(table: str, column: str, value: Column, members: int | None) -> Column:
+        fields = F.lit(table), F.lit(column), value.cast("string"), F.lit(members).cast("int")
+        return F.struct(*fields).cast("struct<owner:string,name:string,value:string,members:int>")
+
+    def entries(table: str, rows: DataFrame) -> DataFrame:
+        key, found = schemas.PRIMARY_KEYS[table], []
+        if table == "fact_orders":
+            for name, owner in schemas.FOREIGN_KEYS.items():
+                found.append(F.when(not_null(name), entry(owner, name, F.col(name), 0)))
+        if table != "fact_orders" or not orders_screened:
+            found.append(entry(table, key, F.col(key), 1))
+            for name, is_unfit in unfit_values(rows, schemas.WAREHOUSE_TABLES[table]).items():
+                found.append(F.when(is_unfit, entry(table, name, F.lit(None), None)))
+        return rows.select(F.inline(F.array(*found))).where(not_null("owner"))
+
+    members = F.sum("members")
+    rule = (
+        F.when(members.isNull(), UNFIT_VALUE)
+        .when(F.col("value").isNull(), NULL_KEY)
+        .when(members > 1, REPEATED_KEY)
+        .when(members == 0, UNKNOWN_KEY)
+    )
+    table = F.when(members == 0, "fact_orders").otherwise(F.col("owner"))
+    values = stack(entries(*named) for named in star.items()).groupBy("owner", "name", "value")
+    broken = values.agg(F.concat(table, F.lit("."), "name", F.lit(":"), rule).alias("rule"))
+    return sorted(row.rule for row in broken.select("rule").dropna().distinct().collect())
+
+
 def count_violations(star: Mapping[str, DataFrame], table: str) -> DataFrame:
     """`staged_rows` and `violating_rows` of one of six tables that are about to be loaded.
 

@@ -5,7 +5,7 @@ A member takes its attributes and its place in the numbering from its row with t
 """
 
 from collections.abc import Mapping
-from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from mealmile.operators.dedupe import first_per_key
 from mealmile.operators.features import add_calendar, add_location_key
 from mealmile.operators.joins import join_matching_nulls, lookup_each
 from mealmile.operators.ordering import number_rows
-from mealmile.session import run_together
+from mealmile.operators.stages import gathered
 from mealmile.sources.storage import materialize
 
 COURIER_PROFILE = ("courier_age", "courier_rating", "vehicle_condition")
@@ -59,9 +59,33 @@ def build_dimension(cleaned: DataFrame, dimension: str) -> DataFrame:
 
 
 def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The five dimensions by name, built side by side from the few columns that each needs."""
-    builds = [partial(build_dimension, cleaned, name) for name in schemas.DIMENSIONS]
-    return dict(zip(schemas.DIMENSIONS, run_together(cleaned.sparkSession, *builds)))
+    """The five dimensions by name, from one scan and with one numbering for all of them."""
+    keys = {"dim_courier": ("courier_id",), **NATURAL_KEYS, "dim_restaurant": _POSITION}
+    dimension = F.coalesce(*(F.when(F.grouping(own[0]) == 0, name) for name, own in keys.items()))
+    attributes = (*COURIER_PROFILE, "restaurant_lat", "restaurant_lng")
+    members = (
+        _with_position(cleaned)
+        .groupingSets(list(map(list, keys.values())), *chain(*keys.values()))
+        .agg(
+            dimension.alias("dimension"),
+            F.min("src_seq").alias("first_seq"),
+            *(F.min_by(name, "src_seq").alias(name) for name in attributes),
+        )
+    )
+    numbered = number_rows(members, ["dimension", "first_seq"], "number")
+    firsts = dict(gathered(numbered).groupBy("dimension").agg(F.min("number")).collect())
+
+    def built(name: str) -> DataFrame:
+        own = numbered.where(F.col("dimension") == name)
+        key = (F.col("number") - firsts.get(name, 1) + 1).alias(schemas.PRIMARY_KEYS[name])
+        if name == "dim_courier":
+            return own.select("courier_id", *COURIER_PROFILE)
+        if name == "dim_restaurant":
+            return add_location_key(own).select(key, *schemas.DIM_RESTAURANT.names[1:])
+        own = own.select(key, *keys[name])
+        return add_calendar(own) if name == "dim_date" else own
+
+    return {name: built(name) for name in schemas.DIMENSIONS}
 
 
 def extend_dimension(

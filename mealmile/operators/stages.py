@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 TINY_BYTES_SETTING = "spark.mealmile.tinyTableBytes"
 DEFAULT_TINY_BYTES = 64 * 2**10
 
-# A file in this range of bytes is worth several cores, yet is usually one indivisible row group.
-SINGLE_ROW_GROUP_BYTES = range(2**20, 128 * 2**20)
-
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate, which is reliable for stored tables and too large for most others."""
@@ -29,16 +26,9 @@ def is_small(df: DataFrame) -> bool:
     return estimated_bytes(df) <= max(threshold, tiny)
 
 
-def use_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Deal out by its unique `key` a small stored table that one core would read alone.
-
-    Any other table already has enough splits and is returned as it is, without a shuffle.
-    """
-    if estimated_bytes(table) not in SINGLE_ROW_GROUP_BYTES:
-        return table
-    if len(table.select(F.spark_partition_id()).distinct().take(2)) > 1:
-        return table
-    return table.repartition(table.sparkSession.sparkContext.defaultParallelism, key)
+def gathered(table: DataFrame) -> DataFrame:
+    """A stored table in one partition if it `is_small`, so that summing it up needs no shuffle."""
+    return table.coalesce(1) if is_small(table) else table
 
 
 def end_step(df: DataFrame, name: str) -> DataFrame:

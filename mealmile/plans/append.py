@@ -12,30 +12,37 @@ from mealmile.operators.conform import conform
 from mealmile.operators.dedupe import first_per_key
 from mealmile.operators.joins import lookup
 from mealmile.session import run_together
-from mealmile.sources.storage import materialize
-from mealmile.sources.tables import write_tables
+from mealmile.sources.tables import write_table, write_tables
 from mealmile.sources.warehouse import Warehouse
 
 
-def append_orders(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Add the first row of each order that the warehouse lacks; return the added fact rows.
+def select_new_orders(cleaned: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFrame:
+    """Store as `new_orders` the first row of each order that the warehouse lacks; return them.
 
-    Dimensions are extended first and the facts added last, each in one step. A restart therefore
-    takes the same orders, finds some members already there under the ids it would have given
-    them, and adds the rest. `skipped_orders` and `unfit_values` are stored beside the tables.
+    `skipped_orders` and `unfit_values` are stored beside them.
     """
     identified = first_per_key(cleaned.where(not_null("order_id")), ["order_id"])
-    taken = materialize(identified.join(warehouse.table("fact_orders"), "order_id", "left_anti"))
-    reports = {"skipped_orders": _skipped(cleaned, taken), "unfit_values": _unfit(taken)}
-    _, _, *members = run_together(
+    unknown = identified.join(warehouse.table("fact_orders"), "order_id", "left_anti")
+    taken = write_table(unknown, output_dir, "new_orders")
+    reports = {"skipped_orders": _skipped(cleaned, taken), "unfit_values": unfit_values(taken)}
+    write_tables(warehouse.spark, reports, output_dir)
+    return taken
+
+
+def add_orders(orders: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add cleaned orders with unique ids to the warehouse and return their fact rows.
+
+    Dimensions are extended first and the facts added last, each in one step. A repeat therefore
+    finds some members already there under the ids it would have given them, and adds the rest.
+    """
+    _, *members = run_together(
         warehouse.spark,
-        partial(write_tables, warehouse.spark, reports, warehouse.folder),
-        partial(_add_couriers, warehouse, taken),
-        *(partial(_add_members, warehouse, name, taken) for name in modeling.NATURAL_KEYS),
+        partial(_add_couriers, warehouse, orders),
+        *(partial(_add_members, warehouse, name, orders) for name in modeling.NATURAL_KEYS),
     )
-    facts = modeling.build_fact(taken, dict(zip(modeling.NATURAL_KEYS, members)))
+    facts = modeling.build_fact(orders, dict(zip(modeling.NATURAL_KEYS, members)))
     added = conform(facts.drop("src_seq"), schemas.FACT_ORDERS)
-    warehouse.open_for_upserts("fact_orders").upsert(added)
+    warehouse.open_for_upserts("fact_orders").upsert(added, ["order_id"])
     return added
 
 
@@ -47,17 +54,27 @@ def flag_new_couriers(added: DataFrame, known_couriers: DataFrame) -> DataFrame:
     return lookup(keys, known, ["courier_id"]).select(*keys.columns, is_new.alias("new_courier"))
 
 
+def unfit_values(cleaned: DataFrame) -> DataFrame:
+    """Each value of cleaned orders that the warehouse's type for it cannot hold."""
+    tables = schemas.WAREHOUSE_TABLES
+    faults = [fault for table in tables for fault in integrity.type_faults(cleaned, table)]
+    checked = cleaned.withColumn("reason", integrity.reason(*faults))
+    return integrity.list_faults(checked, ["src_seq", "order_id"])
+
+
 def _add_couriers(warehouse: Warehouse, orders: DataFrame) -> None:
     table = warehouse.open_for_upserts("dim_courier")
     couriers = modeling.build_dimension(orders.where(not_null("courier_id")), "dim_courier")
-    table.upsert(conform(couriers.join(table.read(), "courier_id", "left_anti"), table.schema))
+    new = couriers.join(table.read(), "courier_id", "left_anti")
+    table.replace(table.read().unionByName(conform(new, table.schema)))
 
 
 def _add_members(warehouse: Warehouse, name: str, orders: DataFrame) -> DataFrame:
     """Store the new members that `orders` bring; return all of their members, with ids."""
     table = warehouse.open_for_upserts(name)
     known, new = modeling.extend_dimension(orders, name, table.read())
-    table.upsert(conform(new.toDF(*table.schema.names), table.schema))
+    if not new.isEmpty():
+        table.replace(table.read().union(conform(new.toDF(*table.schema.names), table.schema)))
     return known.union(new)
 
 
@@ -71,10 +88,3 @@ def _skipped(cleaned: DataFrame, taken: DataFrame) -> DataFrame:
     )
     skipped = rows.where(~F.col("src_seq").eqNullSafe(F.col("taken_seq")))
     return skipped.select("src_seq", "order_id", reason.alias("reason"))
-
-
-def _unfit(taken: DataFrame) -> DataFrame:
-    tables = schemas.WAREHOUSE_TABLES
-    faults = [fault for table in tables for fault in integrity.type_faults(taken, table)]
-    checked = taken.withColumn("reason", integrity.reason(*faults))
-    return integrity.list_faults(checked, ["src_seq", "order_id"])

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.functions.nulls import is_among
 from mealmile.operators import integrity
 from mealmile.operators.conform import conform
 from mealmile.operators.joins import lookup
-from mealmile.sources.storage import materialize
-from mealmile.sources.tables import replace_partitions, write_table
+from mealmile.sources.storage import materialize, scratch_scope
+from mealmile.sources.stored_table import StoredTable, partition_values
+from mealmile.sources.tables import table_path, write_table
 
 # The rules that each fault count of the load report stands for.
 FAULT_KINDS = {
@@ -29,22 +31,27 @@ def batch_faults(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     return own.union(copies.select(*keep, F.lit("order_id"), F.lit(integrity.REPEATED_KEY)))
 
 
+@scratch_scope()
 def load_batches(
     staged: DataFrame, dimensions: Mapping[str, DataFrame], output_dir: str
 ) -> DataFrame:
     """Store the batches without any fault and report on all of them.
 
-    Writes `batch_faults` and `loaded_batches`. The latter has one folder per batch, which a rerun
-    replaces, so no batch is stored twice and those of earlier runs stay.
+    Writes `batch_faults`, `load_report` and `loaded_batches`. The last has one folder per batch,
+    which is replaced when that batch comes again and emptied if it is then refused. So no batch is
+    stored twice, and those of earlier runs stay.
     """
     faults = write_table(batch_faults(staged, dimensions), output_dir, "batch_faults")
     verdicts = materialize(_verdicts(staged, faults))
     accepted = lookup(staged, verdicts.where("accepted"), ["batch_id"], "left_semi")
     typed = conform(accepted, schemas.FACT_ORDERS)
-    stored = replace_partitions(typed, output_dir, "loaded_batches", "batch_id")
-    loaded = stored.groupBy("batch_id").count()
-    loaded_rows = F.when(F.col("accepted"), F.col("count")).otherwise(0).alias("loaded_rows")
-    return verdicts.join(loaded, "batch_id", "left").select(*verdicts.columns, loaded_rows)
+    path = table_path(output_dir, "loaded_batches")
+    batch_ids = partition_values(verdicts, "batch_id")
+    stored = StoredTable(staged.sparkSession, path, typed.schema, "batch_id")
+    stored.replace(typed, batch_ids)
+    loaded = stored.read().where(is_among("batch_id", batch_ids)).groupBy("batch_id")
+    report = verdicts.join(loaded.agg(F.count("*").alias("loaded_rows")), "batch_id", "left")
+    return write_table(report.fillna({"loaded_rows": 0}), output_dir, "load_report")
 
 
 def _verdicts(staged: DataFrame, faults: DataFrame) -> DataFrame:

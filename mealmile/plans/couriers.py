@@ -12,14 +12,14 @@ from mealmile.operators.modeling import COURIER_PROFILE
 from mealmile.operators.ordering import fill_forward
 from mealmile.operators.statistics import summarize, value_histogram
 from mealmile.session import run_together
-from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.storage import materialize
+from mealmile.sources.stored_table import StoredTable
 
 # Each attribute that can be filled from history, and the column that tells where its value is from.
 FILL_SOURCES = {"courier_age": "age_source", "courier_rating": "rating_source"}
 
 
-def merge_latest_profiles(cleaned: DataFrame, dimension: KeyedTable) -> DataFrame:
+def merge_latest_profiles(cleaned: DataFrame, dimension: StoredTable) -> DataFrame:
     """Upsert each courier's latest non-null attributes; return everyone with a `change_type`."""
     profiles = cleaned.select("src_seq", "courier_id", *COURIER_PROFILE)
     last_orders = last_per_key(profiles.where(not_null("courier_id")), ["courier_id"])
@@ -38,7 +38,7 @@ def merge_latest_profiles(cleaned: DataFrame, dimension: KeyedTable) -> DataFram
     )
     if not primary_key_violations(merged, "courier_id").isEmpty():
         raise IntegrityError("dim_courier would have a null or repeated courier_id")
-    dimension.upsert(merged.where(F.col("change_type") != "kept").drop("change_type"))
+    dimension.replace(merged)
     return merged
 
 

@@ -7,8 +7,8 @@ from mealmile import schemas
 from mealmile.operators.joins import lookup
 from mealmile.operators.ordering import running_totals
 from mealmile.schemas import BIGINT, STRING, schema_of
-from mealmile.sources.csv_files import read_csv_lines
-from mealmile.sources.raw_export import check_headers, judge_lines
+from mealmile.sources.csv_files import scan_lines
+from mealmile.sources.raw_export import body_of_files, body_of_table, check_headers, judge_lines
 from mealmile.sources.storage import materialize, scratch_scope
 from mealmile.sources.tables import table_path, write_table
 
@@ -23,23 +23,36 @@ _RECORDS = schema_of(
 
 
 @scratch_scope()
-def ingest_files(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
-    """`ingest_lines` for a folder of headed CSV files."""
-    return ingest_lines(read_csv_lines(spark, export_dir), output_dir)
+def ingest_files(spark: SparkSession, export: str | list[str], output_dir: str) -> DataFrame:
+    """`ingest_lines` for a folder or a list of headed CSV files, which are read twice."""
+    headers, body = body_of_files(scan_lines(spark, export))
+    write_table(headers, output_dir, "file_headers")
+    _store_verdicts(body, output_dir)
+    return accepted_records(spark, output_dir)
 
 
 @scratch_scope()
-def ingest_lines(lines: DataFrame, output_dir: str) -> DataFrame:
+def ingest_lines(
+    lines: DataFrame, output_dir: str, only_files: DataFrame | None = None
+) -> DataFrame:
     """Store the verdict on every file and line, in place of any earlier one; return the records.
 
     `file_headers` tells which files were refused. The raw table and the quarantine are the two
     `outcome` folders of `raw_records`, so one pass parses the export and one commit covers both.
+    `only_files` names the files to take, if not all are new.
     """
-    headers = write_table(check_headers(lines), output_dir, "file_headers")
+    headers = check_headers(lines)
+    if only_files is not None:
+        headers = headers.join(only_files, "file_name", "left_semi")
+    headers = write_table(headers, output_dir, "file_headers")
+    _store_verdicts(body_of_table(lines, headers), output_dir)
+    return accepted_records(lines.sparkSession, output_dir)
+
+
+def _store_verdicts(body: DataFrame, output_dir: str) -> None:
     outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("refused")
-    judged = judge_lines(lines, headers).withColumn("outcome", outcome)
+    judged = judge_lines(body).withColumn("outcome", outcome)
     write_table(judged, output_dir, "raw_records", partition_by="outcome", rebalance=False)
-    return accepted_records(lines.sparkSession, output_dir)
 
 
 def accepted_records(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,23 +1,20 @@
 """Merging late orders and corrections into the fact table and into its daily summary."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile import schemas
-from mealmile.functions.measures import TALLIES, mean_minutes
-from mealmile.functions.nulls import not_null
+from mealmile.functions.measures import TALLIES, mean_minutes, summed_tallies
+from mealmile.functions.nulls import is_among, not_null
 from mealmile.operators.conform import conform
 from mealmile.operators.dedupe import last_per_key
 from mealmile.operators.integrity import with_reason
-from mealmile.operators.joins import join_matching_nulls, lookup
 from mealmile.operators.star import tally
-from mealmile.session import run_together
-from mealmile.sources.keyed_table import DELETED, KeyedTable
-from mealmile.sources.storage import materialize
-from mealmile.sources.tables import APPLIED_SEQ, table_path, write_table
+from mealmile.sources.storage import materialize, scratch_scope
+from mealmile.sources.stored_table import StoredTable, partition_values
+from mealmile.sources.tables import APPLIED_SEQ, table_path, write_tables
 
 DAILY_SLA = schemas.schema_of(**dict.fromkeys(("date_id", *TALLIES), schemas.BIGINT))
 
@@ -37,66 +34,65 @@ def judge_staged(
     return winners.withColumnRenamed("src_seq", APPLIED_SEQ), rejects
 
 
+@scratch_scope()
 def merge_staged(
-    staged: DataFrame, dimensions: Mapping[str, DataFrame], facts: KeyedTable, output_dir: str
-) -> None:
-    """Upsert the winners into `facts` in one step and store the rejects as `rejected_orders`."""
-    winners, rejects = judge_staged(staged, dimensions)
-    run_together(
-        staged.sparkSession,
-        partial(write_table, rejects, output_dir, "rejected_orders"),
-        partial(facts.upsert, winners),
-    )
-
-
-def label_changes(after: DataFrame, before: DataFrame) -> DataFrame:
-    """The facts `after` a merge, with a `change_type` found by comparing `applied_seq`.
+    staged: DataFrame, star: Mapping[str, DataFrame], facts: StoredTable, output_dir: str
+) -> DataFrame:
+    """Let each winner replace or add its order in `facts`; return all with a `change_type`.
 
-    Only rows that some merge has touched are joined; all others pass straight through.
+    That type is relative to the facts of `star`. It is stored for the winners in `merged_orders`,
+    and the rejects go to `rejected_orders`. Only days that gain or lose a row are rewritten.
     """
-    touched = F.col(APPLIED_SEQ).isNotNull()
-    earlier = before.select("order_id", F.struct(APPLIED_SEQ).alias("before"))
-    change_type = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("before")[APPLIED_SEQ] == F.col(APPLIED_SEQ), "kept")
-        .otherwise("updated")
-    )
-    columns = schemas.FACT_ORDERS.names
-    compared = after.where(touched).join(earlier, "order_id", "left")
-    return compared.select(*columns, change_type.alias("change_type")).union(
-        after.where(~touched).select(*columns, F.lit("kept"))
+    winners, rejects = judge_staged(staged, {name: star[name] for name in schemas.DIMENSIONS})
+    winners = materialize(winners)
+    known = star["fact_orders"].join(winners, "order_id", "left_semi")
+    labels = winners.select("order_id").join(
+        known.select("order_id", F.lit("updated").alias("change_type")), "order_id", "left"
     )
+    reports = {"merged_orders": labels.fillna("inserted"), "rejected_orders": rejects}
+    labels = write_tables(staged.sparkSession, reports, output_dir)["merged_orders"]
+    facts.upsert(winners, ["order_id"])
+
+    # Only rows that some merge has touched are joined; all others pass straight through.
+    merged, is_touched = facts.read(), F.col(APPLIED_SEQ).isNotNull()
+    labelled = merged.where(is_touched).join(labels, "order_id", "left")
+    rows = labelled.unionByName(merged.where(~is_touched), allowMissingColumns=True)
+    return rows.fillna({"change_type": "kept"}).drop(APPLIED_SEQ)
 
 
+@scratch_scope()
 def refresh_daily_summary(
     staged: DataFrame, star: Mapping[str, DataFrame], output_dir: str
 ) -> DataFrame:
-    """Bring the stored `daily_sla` up to what the facts will be once `staged` is merged.
+    """Bring the stored `daily_sla` up to what the facts are once `staged` is merged.
 
-    Run it ahead of that merge, while the facts still show which day a corrected order leaves.
-    Only days that gain, lose or change an order are recounted and rewritten; one left without
-    orders is removed. Recounting, unlike adding differences, is safe to repeat.
+    Finding the replaced orders takes a scan of four fact columns, and that scan recounts the days
+    too. So it does not matter whether the merge, or any other change, came first. Only days that a
+    winner touches or whose figures differ are rewritten, and one left without orders is emptied.
     """
-    spark, facts = staged.sparkSession, star["fact_orders"]
-    summary = KeyedTable(spark, table_path(output_dir, "daily_sla"), DAILY_SLA, ["date_id"])
-    if not summary.exists():
-        summary.replace(tally(facts, "date_id"))
-
-    columns = ["order_id", "date_id", "is_on_time", "delivery_minutes"]
+    spark, source = staged.sparkSession, F.col("source")
     winners, _ = judge_staged(staged, {name: star[name] for name in schemas.DIMENSIONS})
-    winners, facts = materialize(winners.select(*columns)), facts.select(*columns)
-    replaced = facts.join(winners, "order_id", "left_semi")
-    days = materialize(replaced.unionByName(winners).select("date_id").distinct())
-    of_those_days = lookup(facts, days, ["date_id"], "left_semi", match_nulls=True)
-    afterwards = of_those_days.join(winners, "order_id", "left_anti").unionByName(winners)
-    recounted = join_matching_nulls(days, tally(afterwards, "date_id"), ["date_id"], "left")
-    summary.upsert(recounted.withColumn(DELETED, F.col("orders").isNull()))
-
-    marked = days.withColumn("refreshed", F.lit(True))
-    return join_matching_nulls(summary.read(), marked, ["date_id"], "left").select(
+    winners = materialize(winners.select("order_id", "date_id", "is_on_time", "delivery_minutes"))
+    replaced = winners.select("order_id", F.lit("replaced").alias("source"))
+    given = star["fact_orders"].join(replaced, "order_id", "left").fillna({"source": "kept"})
+    arriving = winners.withColumn("source", F.lit("staged"))
+    cells = materialize(tally(given, "date_id", source).union(tally(arriving, "date_id", source)))
+
+    def days(*sources: str) -> DataFrame:
+        return cells.where(source.isin(*sources)).groupBy("date_id").agg(*summed_tallies())
+
+    summary = StoredTable(spark, table_path(output_dir, "daily_sla"), DAILY_SLA, "date_id")
+    if not summary.exists():
+        summary.replace(days("kept", "replaced"))
+    stored, current = summary.read(), days("kept", "staged")
+    refreshed = partition_values(days("replaced", "staged"), "date_id")
+    stale = partition_values(stored.subtract(current).union(current.subtract(stored)), "date_id")
+    due = list({*refreshed, *stale})
+    summary.replace(current.where(is_among("date_id", due)), due)
+    return summary.read().select(
         "date_id",
         F.col("orders").alias("total_orders"),
         F.col("on_time").alias("on_time_orders"),
         mean_minutes().alias("avg_delivery_min"),
-        F.col("refreshed").isNotNull().alias("refreshed"),
+        is_among("date_id", refreshed).alias("refreshed"),
     )

@@ -4,30 +4,37 @@ import posixpath
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from mealmile import schemas
 from mealmile.operators import repair
+from mealmile.operators.cleaning import filter_coordinates
 from mealmile.operators.integrity import table_row_counts
 from mealmile.operators.modeling import build_star
-from mealmile.operators.stages import use_all_cores
 from mealmile.quality import cleaning_reports, profiling
 from mealmile.session import run_together
 from mealmile.sources.csv_files import read_csv, write_csv
-from mealmile.sources.storage import materialize, scratch_scope
+from mealmile.sources.literal import literal_frame
+from mealmile.sources.storage import exists, materialize, scratch_scope
 from mealmile.sources.tables import write_table, write_tables
 
 # What profiling and cleaning need of a raw table.
 RAW_COLUMNS = schemas.schema_of(src_seq=schemas.BIGINT, **schemas.SOURCE_TYPES)
 
+_NULL_COUNTS = schemas.schema_of(
+    column_name=schemas.STRING, null_count=schemas.BIGINT, row_count=schemas.BIGINT
+)
 
+
+@scratch_scope()
 def profile_export(raw: DataFrame, output_dir: str) -> DataFrame:
     """Store a column profile, first rows, value counts and a GPS audit; return the profile."""
+    profile, audit = profiling.profile_with_audit(raw, schemas.SOURCE_COLUMNS)
     reports = {
-        "column_profile": profiling.profile_columns(raw, schemas.SOURCE_COLUMNS),
+        "column_profile": profile,
         "first_rows": profiling.preview_rows(raw),
         "value_counts": profiling.value_counts(raw),
-        "coordinate_audit": profiling.coordinate_audit(raw),
+        "coordinate_audit": audit,
     }
     return write_tables(raw.sparkSession, reports, output_dir)["column_profile"]
 
@@ -37,28 +44,34 @@ def clean_export(raw: DataFrame, output_dir: str) -> DataFrame:
     """Store `orders_cleaned` and the reports on what cleaning did; return the cleaned table.
 
     The export is read twice: once for the value counts behind the statistics and reports, and
-    once to write the rows. At scale only those counts are shuffled.
+    once to write the rows, with bad latitudes left in the scan. Only those counts are shuffled.
     """
     schemas.require_columns(raw.schema, RAW_COLUMNS)
-    orders = repair.parse_orders(use_all_cores(raw, "src_seq"))
-    profile = repair.CleaningProfile.of(orders)
+    profile = repair.CleaningProfile.of(repair.parse_orders(raw))
     statistics = repair.fit_statistics(profile.kept_values)
+    located = repair.parse_orders(filter_coordinates(raw, "restaurant_latitude"))
+    completed = repair.complete_orders(repair.keep_usable(located), statistics)
+    nulls = Observation()
     tables = {
-        "orders_cleaned": repair.complete_orders(repair.keep_usable(orders), statistics),
+        "orders_cleaned": completed.observe(nulls, profiling.null_count_rows(completed)),
         "drop_funnel": cleaning_reports.drop_funnel(profile.rows_by_rule),
         "imputation_report": cleaning_reports.imputation_report(profile.kept_values, statistics),
         "outlier_report": cleaning_reports.outlier_report(profile.kept_values, statistics),
     }
     cleaned = write_tables(raw.sparkSession, tables, output_dir)["orders_cleaned"]
-    write_table(profiling.null_counts(cleaned, only_nonzero=True), output_dir, "remaining_nulls")
+    gaps = [row for row in nulls.get["rows"] if row.null_count]
+    write_table(literal_frame(raw.sparkSession, gaps, _NULL_COUNTS), output_dir, "remaining_nulls")
     return cleaned
 
 
-def model_orders(cleaned: DataFrame, output_dir: str) -> DataFrame:
-    """Stage the six star tables as CSV with reports on their keys and sizes; return the fact."""
-    spark, star = cleaned.sparkSession, build_star(cleaned)
-    shared = ("dim_courier", "fact_orders")
-    star |= zip(shared, run_together(spark, *(partial(materialize, star[name]) for name in shared)))
+@scratch_scope()
+def model_orders(cleaned: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Stage the six star tables as CSV, with reports on their keys and sizes, and return them.
+
+    They are also stored as Parquet under `modelled`, where the fact keeps its `src_seq`.
+    """
+    spark = cleaned.sparkSession
+    star = write_tables(spark, build_star(cleaned), posixpath.join(output_dir, "modelled"))
     reports = {
         "foreign_key_nulls": profiling.null_counts(star["fact_orders"], list(schemas.FOREIGN_KEYS)),
         "table_row_counts": table_row_counts(star),
@@ -68,7 +81,7 @@ def model_orders(cleaned: DataFrame, output_dir: str) -> DataFrame:
         partial(stage_star, spark, star, output_dir),
         partial(write_tables, spark, reports, output_dir),
     )
-    return star["fact_orders"]
+    return star
 
 
 def stage_star(spark: SparkSession, star: Mapping[str, DataFrame], folder: str) -> None:
@@ -80,16 +93,22 @@ def stage_star(spark: SparkSession, star: Mapping[str, DataFrame], folder: str)
     run_together(spark, *writes)
 
 
-def read_staged_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The six staged CSV folders by column position, with their measures still as doubles.
+def read_staged_star(
+    spark: SparkSession, folder: str, own_files: bool = False
+) -> dict[str, DataFrame]:
+    """The six staged CSV tables by column position, with their measures still as doubles.
 
     They are parsed once, into scratch tables: a broken file fails here, before the warehouse is
-    touched, and the checks that follow read single columns.
+    touched, and the checks that follow read single columns. Only in the `own_files` of
+    `stage_star` does empty text differ from null.
     """
 
     def read(name, schema):
         path = _staged_path(folder, name)
-        return materialize(read_csv(spark, path, schemas.unrounded(schema), keep_empty_text=True))
+        if not exists(spark, path) and not exists(spark, path := path.removesuffix(".csv")):
+            raise FileNotFoundError(f"{folder} lacks the table {name}")
+        options = {"keep_empty_text": own_files, "own_files": own_files}
+        return materialize(read_csv(spark, path, schemas.unrounded(schema), **options))
 
     reads = [partial(read, name, schema) for name, schema in schemas.WAREHOUSE_TABLES.items()]
     return dict(zip(schemas.WAREHOUSE_TABLES, run_together(spark, *reads)))

@@ -31,6 +31,7 @@ SYNONYMS = {
 _PUBLISHED = ".published"
 
 
+@storage.scratch_scope()
 def publish_reports(star: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
     """Store the reports, each in its own order, as the new publication and return them.
 

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmile.operators.modeling import build_dimension
 from mealmile.operators.repair import parse_orders
-from mealmile.operators.stages import use_all_cores
-from mealmile.plans import append, batches, couriers, ingest, merge, prepare, publish
+from mealmile.plans import append, batches, couriers, extend, ingest, merge, prepare, publish
 from mealmile.plans.rebuild import Rebuild
 from mealmile.sources.csv_files import read_csv, write_csv
-from mealmile.sources.storage import output_folder, scratch_scope
+from mealmile.sources.storage import materialize, output_folder, scratch_scope
 from mealmile.sources.tables import (
     read_as_stored,
     read_dimensions,
@@ -70,7 +69,9 @@ def export_cleaned_csv(
     cleaned = read_table(spark, data_dir, "orders_cleaned")
     path = posixpath.join(output_folder(spark, output_dir, "export"), "orders_cleaned.csv")
     write_csv(cleaned, path, order_by="src_seq")
-    return read_csv(spark, path, cleaned.drop("src_seq").schema, row_number="row_no")
+    return read_csv(
+        spark, path, cleaned.drop("src_seq").schema, row_number="row_no", own_files=True
+    )
 
 
 def build_dim_courier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +104,7 @@ def build_star_schema(
 ) -> DataFrame:
     """Model cleaned orders as five dimensions and a fact table, staged as CSV for the load."""
     cleaned = read_table(spark, data_dir, "orders_cleaned")
-    return prepare.model_orders(cleaned, output_folder(spark, output_dir, "model"))
+    return prepare.model_orders(cleaned, output_folder(spark, output_dir, "model"))["fact_orders"]
 
 
 @scratch_scope()
@@ -111,10 +112,8 @@ def load_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Stage the six star tables as CSV, load them under key constraints and reconcile counts."""
     folder = output_folder(spark, output_dir, "warehouse")
     staging = posixpath.join(folder, "staging")
-    star = read_star(spark, data_dir)
-    star["fact_orders"] = use_all_cores(star["fact_orders"], "order_id")
-    prepare.stage_star(spark, star, staging)
-    return Warehouse(spark, folder).load(prepare.read_staged_star(spark, staging))
+    prepare.stage_star(spark, read_star(spark, data_dir), staging)
+    return Warehouse(spark, folder).load(prepare.read_staged_star(spark, staging, own_files=True))
 
 
 def staged_batch_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,15 +147,30 @@ def rebuild_warehouse_from_raw(
     return Rebuild(spark, table_path(data_dir, "deliveries_raw"), folder).run()
 
 
+@scratch_scope()
 def append_cleaned_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add a cleaned export to the warehouse, extending dimensions while existing ids stay put."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
-    known_couriers = read_table(spark, data_dir, "dim_courier")
+    known_couriers = materialize(read_table(spark, data_dir, "dim_courier").select("courier_id"))
+    warehouse.seed_from(data_dir)
+    cleaned = read_table(spark, data_dir, "orders_cleaned")
+    new = append.select_new_orders(cleaned, warehouse, warehouse.folder)
+    added = append.flag_new_couriers(append.add_orders(new, warehouse), known_couriers)
+    return write_table(added, warehouse.folder, "added_orders")
+
+
+@scratch_scope()
+def extend_warehouse_from_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take new export files into the warehouse, republish the reports and show each week's gain."""
+    warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
+    earlier = extend.orders_by_day(read_table(spark, data_dir, "fact_orders"))
     warehouse.seed_from(data_dir)
-    added = append.append_orders(read_table(spark, data_dir, "orders_cleaned"), warehouse)
-    return append.flag_new_couriers(added, known_couriers)
+    extend.extend_from_lines(warehouse, read_table(spark, data_dir, "delivery_csv_lines"))
+    return write_table(extend.weekly_growth(warehouse, earlier), warehouse.folder, "weekly_growth")
 
 
 def upsert_fact_orders(
@@ -164,12 +178,10 @@ def upsert_fact_orders(
 ) -> DataFrame:
     """Merge late orders and corrections into the fact table, quarantining rows that break it."""
     warehouse = Warehouse(spark, output_folder(spark, output_dir, "warehouse"))
-    before = Warehouse(spark, data_dir).open_for_upserts("fact_orders").read()
     warehouse.seed_from(data_dir, ["fact_orders"])
     facts = warehouse.open_for_upserts("fact_orders")
     staged = read_table(spark, data_dir, "staged_orders")
-    merge.merge_staged(staged, read_dimensions(spark, data_dir), facts, warehouse.folder)
-    return merge.label_changes(facts.read(), before)
+    return merge.merge_staged(staged, read_star(spark, data_dir), facts, warehouse.folder)
 
 
 def refresh_daily_sla(

@@ -5,12 +5,10 @@ A restart on the same input skips the stages that have one; any other input star
 """
 
 import hashlib
-import logging
 import posixpath
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mealmile import schemas
@@ -21,14 +19,20 @@ from mealmile.operators.joins import lookup
 from mealmile.operators.modeling import attach_keys, build_dimensions
 from mealmile.plans import ingest, prepare
 from mealmile.plans.publish import publish_reports, published_report
+from mealmile.plans.resuming import run_stage
 from mealmile.session import run_together
 from mealmile.sources import storage
-from mealmile.sources.literal import literal_frame
-from mealmile.sources.tables import read_as_stored, read_star, write_table, write_tables
+from mealmile.sources.literal import counts_frame
+from mealmile.sources.tables import (
+    read_as_stored,
+    read_star,
+    read_table,
+    table_path,
+    write_table,
+    write_tables,
+)
 from mealmile.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 SOURCE_FORMATS = ("parquet", "csv")
 
 
@@ -49,8 +53,8 @@ def screen_orders(cleaned: DataFrame) -> DataFrame:
 class Rebuild:
     """A run from `source`, a raw Parquet table or a folder of exported CSV files, to `output_dir`.
 
-    The output has the folders `ingested` (for CSV), `profile`, `cleaned`, `modelled`, `warehouse`,
-    `audit` (refused facts and row counts) and `reports`.
+    The output has the folders `ingested` (for CSV), `profile`, `cleaned`, `modelled` (the
+    dimensions), `warehouse`, `audit` (refused facts and row counts) and `reports`.
     """
 
     def __init__(
@@ -65,7 +69,7 @@ class Rebuild:
 
     def run(self) -> DataFrame:
         """Run the stages that are still to do and return the weekly service level."""
-        stage = partial(self._run_stage, self._marker_folder())
+        stage = partial(run_stage, self.spark, self._marker_folder())
         if self.source_format == "csv":
             stage("ingest", self.ingest)
         run_together(
@@ -73,16 +77,13 @@ class Rebuild:
         )
         stage("model", self.model)
         stage("load", self.load)
-        stage("reconcile", self.reconcile)
         stage("report", self.report)
         weeks = published_report(self.spark, self._folder("reports"), "weekly_sla")
         return weeks.orderBy(F.asc_nulls_last("week_start"))
 
     def ingest(self) -> None:
-        """Parse the CSV files into a raw table in source order."""
-        folder = self._folder("ingested")
-        records = ingest.ingest_files(self.spark, self.source, folder)
-        write_table(ingest.in_source_order(records), folder, "deliveries_raw")
+        """Parse the CSV files into a raw table."""
+        ingest.ingest_files(self.spark, self.source, self._folder("ingested"))
 
     def profile(self) -> None:
         """Describe the raw table."""
@@ -93,64 +94,46 @@ class Rebuild:
         prepare.clean_export(self._raw(), self._folder("cleaned"))
 
     def model(self) -> None:
-        """Store the star of all cleaned orders, marking the facts that cannot be loaded."""
-        cleaned = self._stored("cleaned", "orders_cleaned")
-        star, screened = run_together(
-            self.spark, partial(build_dimensions, cleaned), partial(screen_orders, cleaned)
-        )
-        facts = attach_keys(screened, star).select("src_seq", *schemas.FACT_ORDERS.names, "reason")
-        write_tables(self.spark, star | {"fact_orders": facts}, self._folder("modelled"))
+        """Store the dimensions of all cleaned orders."""
+        dimensions = build_dimensions(self._cleaned())
+        named = {name: rows.toDF(*schemas.TABLES[name].names) for name, rows in dimensions.items()}
+        write_tables(self.spark, named, self._folder("modelled"))
 
     def load(self) -> None:
-        """Set aside the marked facts and load everything else."""
-        screened = self._stored("modelled", "fact_orders")
-        refused = screened.where(not_null("reason"))
-        modelled = {name: self._stored("modelled", name) for name in schemas.DIMENSIONS}
-        modelled["dim_courier"] = modelled["dim_courier"].where(not_null("courier_id"))
-        modelled["fact_orders"] = screened.where(F.col("reason").isNull()).drop("src_seq", "reason")
-        loadable = {
-            name: conform(modelled[name].toDF(*schema.names), schema)
-            for name, schema in schemas.WAREHOUSE_TABLES.items()
-        }
-        _, report = run_together(
+        """Key the facts, set aside those that the warehouse would refuse and load the others.
+
+        The facts go straight from the cleaned table into their typed one.
+        """
+        star = {name: self._modelled(name) for name in schemas.DIMENSIONS}
+        facts, counts = attach_keys(screen_orders(self._cleaned()), star), Observation()
+        facts = facts.select("src_seq", *schemas.FACT_ORDERS.names, "reason")
+        star["dim_courier"] = star["dim_courier"].where(not_null("courier_id"))
+        star["fact_orders"] = facts.where(F.col("reason").isNull()).drop("src_seq", "reason")
+        loadable = {name: conform(rows, schemas.TABLES[name], False) for name, rows in star.items()}
+        counted = facts.observe(
+            counts, F.count("*").alias("cleaned_rows"), F.count("reason").alias("refused_rows")
+        )
+        refused, warehouse = counted.where(not_null("reason")), self._folder("warehouse")
+        _, loaded = run_together(
             self.spark,
             partial(write_table, refused, self._folder("audit"), "refused_facts"),
-            partial(Warehouse(self.spark, self._folder("warehouse")).load, loadable),
+            partial(Warehouse(self.spark, warehouse).load_or_raise, loadable, orders_screened=True),
         )
-        if violations := report.where(F.col("violating_rows") > 0).collect():
-            raise integrity.IntegrityError(f"The warehouse refused the load: {violations}")
-
-    def reconcile(self) -> None:
-        """Check that every raw row was dropped, set aside or loaded, and store the counts."""
-        stages = {
-            "raw_rows": self._raw(),
-            "cleaned_rows": self._stored("cleaned", "orders_cleaned"),
-            "refused_rows": self._stored("audit", "refused_facts"),
-            "loaded_rows": self._stored("warehouse", "fact_orders"),
-        }
-        funnel = self._stored("cleaned", "drop_funnel")
-        dropped = funnel.agg(F.lit("dropped_rows"), F.sum("rows_dropped"))
-        counts = dict(integrity.table_row_counts(stages).union(dropped).collect())
-        kept = counts["raw_rows"] - counts["dropped_rows"]
-        if not kept == counts["cleaned_rows"] == counts["refused_rows"] + counts["loaded_rows"]:
-            raise integrity.IntegrityError(f"Rows went missing between stages: {counts}")
-        schema = schemas.schema_of(**dict.fromkeys(counts, schemas.BIGINT))
-        report = literal_frame(self.spark, [tuple(counts.values())], schema)
-        write_table(report, self._folder("audit"), "row_counts")
+        self._reconcile(counts.get | {"loaded_rows": loaded["fact_orders"]})
 
     def report(self) -> None:
         """Publish the management reports from the loaded tables."""
         publish_reports(read_star(self.spark, self._folder("warehouse")), self._folder("reports"))
 
-    def _run_stage(self, marker_folder: str, name: str, work: Callable[[], None]) -> None:
-        marker = posixpath.join(marker_folder, name)
-        if storage.exists(self.spark, marker):
-            log.info("Skipping finished stage %s", name)
-            return
-        log.info("Running stage %s", name)
-        with storage.scratch_scope():
-            work()
-        storage.write_marker(self.spark, marker)
+    def _reconcile(self, counts: dict[str, int]) -> None:
+        """Check that every raw row was dropped, set aside or loaded, and store the counts."""
+        funnel = read_as_stored(self.spark, self._folder("cleaned"), "drop_funnel").collect()
+        dropped = sum(step.rows_dropped for step in funnel)
+        counts = {"raw_rows": min(funnel).rows_before, **counts, "dropped_rows": dropped}
+        kept = counts["raw_rows"] - dropped
+        if not kept == counts["cleaned_rows"] == counts["refused_rows"] + counts["loaded_rows"]:
+            raise integrity.IntegrityError(f"Rows went missing between stages: {counts}")
+        write_table(counts_frame(self.spark, counts), self._folder("audit"), "row_counts")
 
     def _marker_folder(self) -> str:
         """The last run's markers if it had this very input, else a folder for a new run."""
@@ -170,11 +153,16 @@ class Rebuild:
 
     def _raw(self) -> DataFrame:
         if self.source_format == "csv":
-            return self._stored("ingested", "deliveries_raw")
+            records = ingest.accepted_records(self.spark, self._folder("ingested"))
+            return ingest.in_source_order(records)
         return self.spark.read.parquet(self.source)
 
     def _folder(self, name: str) -> str:
         return posixpath.join(self.output_dir, name)
 
-    def _stored(self, folder: str, table: str) -> DataFrame:
-        return read_as_stored(self.spark, self._folder(folder), table)
+    def _cleaned(self) -> DataFrame:
+        return read_table(self.spark, self._folder("cleaned"), "orders_cleaned")
+
+    def _modelled(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(schemas.unrounded(schemas.TABLES[name]))
+        return reader.parquet(table_path(self._folder("modelled"), name))

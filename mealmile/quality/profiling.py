@@ -9,6 +9,7 @@ from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import null_if_nan, percent
 from mealmile.functions.text import MISSING_MARKER, is_marker
 from mealmile.operators.cleaning import text_columns
+from mealmile.sources.storage import materialize
 
 # The categorical columns of the raw export.
 CATEGORY_COLUMNS = (
@@ -25,20 +26,35 @@ def per_column(
     df: DataFrame, columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]
 ) -> DataFrame:
     """One row per column, with `column_name` and its `measures`, out of one wide aggregation."""
+    return df.agg(column_rows(columns, measures)).select(F.inline("rows"))
+
+
+def column_rows(columns: Sequence[str], measures: Callable[[str], Mapping[str, Column]]) -> Column:
+    """The aggregate behind `per_column`: the array `rows`, with a struct for each column."""
 
     def row(name):
         values = (value.alias(label) for label, value in measures(name).items())
         return F.struct(F.lit(name).alias("column_name"), *values)
 
-    return df.agg(F.array(*map(row, columns)).alias("rows")).select(F.inline("rows"))
+    return F.array(*map(row, columns)).alias("rows")
 
 
 def profile_columns(
     df: DataFrame, columns: Sequence[str] | None = None, marker: str = MISSING_MARKER
 ) -> DataFrame:
     """Each column's position, type, rows, real nulls (NaN included) and nulls hidden as text."""
-    columns, types = list(columns or df.columns), dict(df.dtypes)
-    rows = F.count("*")
+    return df.agg(_profile_rows(df, list(columns or df.columns), marker)).select(F.inline("rows"))
+
+
+def profile_with_audit(raw: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """`profile_columns` and `coordinate_audit` from one scan."""
+    audit = F.struct(*_coordinate_figures()).alias("audit")
+    both = materialize(raw.agg(_profile_rows(raw, list(columns), MISSING_MARKER), audit))
+    return both.select(F.inline("rows")), both.select("audit.*")
+
+
+def _profile_rows(df: DataFrame, columns: list[str], marker: str) -> Column:
+    types, rows = dict(df.dtypes), F.count("*")
 
     def measures(name):
         is_hidden = is_marker(F.col(name), marker) if types[name] == "string" else F.lit(False)
@@ -48,24 +64,28 @@ def profile_columns(
             "row_count": rows,
             "null_count": F.count_if(_is_null(name, types[name])),
             "hidden_null_count": F.count_if(is_hidden),
+            "hidden_null_pct": percent(F.count_if(is_hidden), rows),
         }
 
-    return per_column(df, columns, measures).withColumn(
-        "hidden_null_pct", percent(F.col("hidden_null_count"), F.col("row_count"))
-    )
+    return column_rows(columns, measures)
 
 
 def null_counts(
     df: DataFrame, columns: Sequence[str] | None = None, only_nonzero: bool = False
 ) -> DataFrame:
     """`column_name`, `null_count` (NaN included) and the table's `row_count`."""
+    counts = df.agg(null_count_rows(df, columns)).select(F.inline("rows"))
+    return counts.where(F.col("null_count") > 0) if only_nonzero else counts
+
+
+def null_count_rows(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """The `column_rows` behind `null_counts`, which can also be observed while `df` is written."""
     types = dict(df.dtypes)
 
     def measures(name):
         return {"null_count": F.count_if(_is_null(name, types[name])), "row_count": F.count("*")}
 
-    counts = per_column(df, columns or df.columns, measures)
-    return counts.where(F.col("null_count") > 0) if only_nonzero else counts
+    return column_rows(columns or df.columns, measures)
 
 
 def hidden_null_counts(df: DataFrame, marker: str = MISSING_MARKER) -> DataFrame:
@@ -116,9 +136,13 @@ def value_counts(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> Da
 
 def coordinate_audit(raw: DataFrame) -> DataFrame:
     """Failed GPS readings and the range of restaurant coordinates, in one row; NaN is ignored."""
+    return raw.agg(*_coordinate_figures())
+
+
+def _coordinate_figures() -> tuple[Column, ...]:
     lat = null_if_nan(F.col("restaurant_latitude"))
     lng = null_if_nan(F.col("restaurant_longitude"))
-    return raw.agg(
+    return (
         F.count_if(lat == 0).alias("zero_restaurant_lat"),
         F.count_if(F.col("delivery_location_latitude") == 0).alias("zero_delivery_lat"),
         F.count_if(lat < 0).alias("negative_restaurant_lat"),

@@ -6,6 +6,7 @@ shuffled, and no dimension has to be small. Ranks and sorts use the figures as r
 """
 
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,22 @@ from pyspark.sql import functions as F
 from mealmile.functions.measures import mean_minutes, reported, sla_pct, summed_tallies, tallies
 from mealmile.functions.times import SECONDS_PER_DAY, week_start
 from mealmile.operators.features import add_distance_bucket, add_prep_seconds
+from mealmile.operators.stages import gathered
 from mealmile.operators.star import tally
+from mealmile.sources.storage import materialize
+
+MIN_COURIER_ORDERS, COURIERS_SHOWN = 20, 10
+MIN_KITCHEN_ORDERS, KITCHENS_SHOWN = 30, 15
+
+# What each of the published reports groups the orders by.
+_KEYS = {
+    "days": ["date_id"],
+    "factors": ["condition_id", "is_peak_hour", "vehicle_type"],
+    "places": ["location_id", "distance_bucket"],
+    "festivals": ["is_festival"],
+    "couriers": ["courier_id"],
+    "kitchens": ["restaurant_id"],
+}
 
 
 def _figures(
@@ -37,7 +53,11 @@ def weekly_figures(weeks: DataFrame) -> DataFrame:
 
 def weekly_sla(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Orders, delivery time and service level per week from Monday; undated orders come last."""
-    days = tally(fact_orders, "date_id").join(dim_date, "date_id")
+    return _weekly_sla(tally(fact_orders, "date_id"), dim_date)
+
+
+def _weekly_sla(days: DataFrame, dim_date: DataFrame) -> DataFrame:
+    days = days.join(dim_date, "date_id")
     weeks = days.groupBy(week_start(F.col("order_date")).alias("week_start"))
     return weekly_figures(weeks.agg(*summed_tallies()))
 
@@ -47,7 +67,11 @@ def bottleneck_factors(fact_orders: DataFrame, dim_conditions: DataFrame) -> Dat
 
     Orders without known conditions count in the last two breakdowns only.
     """
-    cells = tally(fact_orders, "condition_id", "is_peak_hour", "vehicle_type").join(
+    return _bottleneck_factors(tally(fact_orders, *_KEYS["factors"]), dim_conditions)
+
+
+def _bottleneck_factors(cells: DataFrame, dim_conditions: DataFrame) -> DataFrame:
+    cells = cells.join(
         dim_conditions.withColumn("has_conditions", F.lit(True)), "condition_id", "left"
     )
     breakdowns = {
@@ -71,16 +95,24 @@ def bottleneck_factors(fact_orders: DataFrame, dim_conditions: DataFrame) -> Dat
 
 
 def courier_ranking(
-    fact_orders: DataFrame, dim_courier: DataFrame, min_orders: int = 20, size: int = 10
+    fact_orders: DataFrame,
+    dim_courier: DataFrame,
+    min_orders: int = MIN_COURIER_ORDERS,
+    size: int = COURIERS_SHOWN,
 ) -> DataFrame:
     """The best and the worst couriers by service level and then speed, ties included.
 
     Both ends are ranked in one window by flipping the sign of the scores. Spark applies the rank
     limit in every task before the shuffle, so only contenders meet.
     """
+    return _courier_ranking(tally(fact_orders, "courier_id"), dim_courier, min_orders, size)
+
+
+def _courier_ranking(
+    couriers: DataFrame, dim_courier: DataFrame, min_orders: int, size: int
+) -> DataFrame:
     couriers = (
-        tally(fact_orders, "courier_id")
-        .where(F.col("orders") >= min_orders)
+        couriers.where(F.col("orders") >= min_orders)
         .join(dim_courier, "courier_id")
         .select(
             "courier_id",
@@ -104,9 +136,13 @@ def courier_ranking(
 
 def geo_hotspots(fact_orders: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Delivery time and service level per city type and distance band."""
+    places = tally(add_distance_bucket(fact_orders), *_KEYS["places"])
+    return _geo_hotspots(places, dim_location)
+
+
+def _geo_hotspots(places: DataFrame, dim_location: DataFrame) -> DataFrame:
     return (
-        tally(add_distance_bucket(fact_orders), "location_id", "distance_bucket")
-        .join(dim_location, "location_id")
+        places.join(dim_location, "location_id")
         .groupBy("city_type", "distance_bucket")
         .agg(*summed_tallies())
         .select("city_type", "distance_bucket", *_figures())
@@ -119,8 +155,8 @@ def geo_hotspots(fact_orders: DataFrame, dim_location: DataFrame) -> DataFrame:
 def restaurant_prep(
     fact_orders: DataFrame,
     dim_restaurant: DataFrame,
-    min_orders: int = 30,
-    size: int = 15,
+    min_orders: int = MIN_KITCHEN_ORDERS,
+    size: int = KITCHENS_SHOWN,
     wrap_midnight: bool = False,
 ) -> DataFrame:
     """The kitchens with the longest mean clock time from order to pickup.
@@ -128,8 +164,13 @@ def restaurant_prep(
     Unless `wrap_midnight` is set, a pickup after midnight counts as a large negative time and
     flatters its kitchen; `restaurant_prep_overnight` shows by how much.
     """
+    kitchens = _busy_kitchens(_kitchens(fact_orders), dim_restaurant, min_orders)
+    return _restaurant_prep(kitchens, size, wrap_midnight)
+
+
+def _restaurant_prep(kitchens: DataFrame, size: int, wrap_midnight: bool) -> DataFrame:
     total_orders, *delivery = _figures(orders="total_orders", minutes="avg_total_delivery_min")
-    report = _kitchens(fact_orders, dim_restaurant, min_orders).select(
+    report = kitchens.select(
         "restaurant_id",
         "restaurant_lat",
         "restaurant_lng",
@@ -141,10 +182,13 @@ def restaurant_prep(
 
 
 def restaurant_prep_overnight(
-    fact_orders: DataFrame, dim_restaurant: DataFrame, min_orders: int = 30, size: int = 15
+    fact_orders: DataFrame,
+    dim_restaurant: DataFrame,
+    min_orders: int = MIN_KITCHEN_ORDERS,
+    size: int = KITCHENS_SHOWN,
 ) -> DataFrame:
     """The slowest kitchens with pickups after midnight counted properly, and the plain figure."""
-    report = _kitchens(fact_orders, dim_restaurant, min_orders).select(
+    report = _busy_kitchens(_kitchens(fact_orders), dim_restaurant, min_orders).select(
         "restaurant_id",
         F.col("orders").alias("total_orders"),
         "overnight_orders",
@@ -154,17 +198,19 @@ def restaurant_prep_overnight(
     return _slowest_kitchens(report, size)
 
 
-def _kitchens(fact_orders: DataFrame, dim_restaurant: DataFrame, min_orders: int) -> DataFrame:
-    kitchens = (
-        add_prep_seconds(fact_orders)
-        .groupBy("restaurant_id")
-        .agg(
-            *tallies(),
-            F.count("prep_seconds").alias("clocked_orders"),
-            F.sum("prep_seconds").alias("clock_seconds"),
-            F.count_if(F.col("prep_seconds") < 0).alias("overnight_orders"),
-        )
-    )
+def _kitchens(fact_orders: DataFrame) -> DataFrame:
+    return add_prep_seconds(fact_orders).groupBy("restaurant_id").agg(*tallies(), *_prep_tallies())
+
+
+def _prep_tallies() -> list[Column]:
+    return [
+        F.count("prep_seconds").alias("clocked_orders"),
+        F.sum("prep_seconds").alias("clock_seconds"),
+        F.count_if(F.col("prep_seconds") < 0).alias("overnight_orders"),
+    ]
+
+
+def _busy_kitchens(kitchens: DataFrame, dim_restaurant: DataFrame, min_orders: int) -> DataFrame:
     return kitchens.where(F.col("orders") >= min_orders).join(dim_restaurant, "restaurant_id")
 
 
@@ -181,15 +227,19 @@ def _slowest_kitchens(report: DataFrame, size: int) -> DataFrame:
 
 def festival_impact(fact_orders: DataFrame) -> DataFrame:
     """Festival against ordinary orders, each row with its gap in minutes to the row before."""
+    return _festival_impact(fact_orders.groupBy("is_festival").agg(*tallies(), _mean_distance()))
+
+
+def _mean_distance() -> Column:
     # Whole hundredths of a km add up exactly, and one division then keeps exact halves exact.
     hundredths = (F.col("distance_km") * 100).cast("long")
     mean_km = F.try_divide(F.sum(hundredths), F.count("distance_km") * 100)
+    return reported(mean_km).alias("avg_distance_km")
+
+
+def _festival_impact(kinds: DataFrame) -> DataFrame:
     order_count, minutes, on_time = _figures()
-    kinds = (
-        fact_orders.groupBy("is_festival")
-        .agg(*tallies(), reported(mean_km).alias("avg_distance_km"))
-        .select("is_festival", order_count, minutes, "avg_distance_km", on_time)
-    )
+    kinds = kinds.select("is_festival", order_count, minutes, "avg_distance_km", on_time)
     # The window sees one aggregated row per value of the flag.
     in_order = F.asc_nulls_last("is_festival")
     gap = F.col("avg_delivery_min") - F.lag("avg_delivery_min").over(Window.orderBy(in_order))
@@ -214,13 +264,20 @@ def slowest_conditions(
 
 
 def management_reports(star: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six reports that are published together, by name."""
-    facts = star["fact_orders"]
+    """The six reports that are published together, by name, from one scan of the facts."""
+    facts, sets = add_prep_seconds(add_distance_bucket(star["fact_orders"])), list(_KEYS.values())
+    kind = F.coalesce(*(F.when(F.grouping(keys[0]) == 0, name) for name, keys in _KEYS.items()))
+    figures = kind.alias("kind"), *tallies(), *_prep_tallies(), _mean_distance()
+    shared = gathered(materialize(facts.groupingSets(sets, *chain(*sets)).agg(*figures)))
+    cells = {name: shared.where(F.col("kind") == name) for name in _KEYS}
+    kitchens = _busy_kitchens(cells["kitchens"], star["dim_restaurant"], MIN_KITCHEN_ORDERS)
     return {
-        "weekly_sla": weekly_sla(facts, star["dim_date"]),
-        "bottleneck_factors": bottleneck_factors(facts, star["dim_conditions"]),
-        "courier_ranking": courier_ranking(facts, star["dim_courier"]),
-        "geo_hotspots": geo_hotspots(facts, star["dim_location"]),
-        "restaurant_prep": restaurant_prep(facts, star["dim_restaurant"]),
-        "festival_impact": festival_impact(facts),
+        "weekly_sla": _weekly_sla(cells["days"], star["dim_date"]),
+        "bottleneck_factors": _bottleneck_factors(cells["factors"], star["dim_conditions"]),
+        "courier_ranking": _courier_ranking(
+            cells["couriers"], star["dim_courier"], MIN_COURIER_ORDERS, COURIERS_SHOWN
+        ),
+        "geo_hotspots": _geo_hotspots(cells["places"], star["dim_location"]),
+        "restaurant_prep": _restaurant_prep(kitchens, KITCHENS_SHOWN, wrap_midnight=False),
+        "festival_impact": _festival_impact(cells["festivals"]),
     }

@@ -115,6 +115,12 @@ def weekly_sla_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_sla_change(*_facts_and(spark, data_dir, "dim_date", "dim_location"))
 
 
+def sla_mix_and_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether a week's service level moved with the mix of orders or with performance."""
+    tables = read_tables(spark, data_dir, "fact_orders", "dim_date", "dim_conditions")
+    return trends.sla_mix_and_performance(*tables)
+
+
 def observed_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the fixed rush-hour list against the hours that really are busiest."""
     return trends.observed_peak_hours(*_facts_and(spark, data_dir, "dim_date", "dim_location"))

@@ -37,6 +37,53 @@ def weekly_sla_change(
     )
 
 
+def sla_mix_and_performance(
+    fact_orders: DataFrame, dim_date: DataFrame, dim_conditions: DataFrame
+) -> DataFrame:
+    """Split each week's change in service level among its segments, into mix and performance.
+
+    A segment is a weather, a traffic and a festival flag. `mix_points` come from its share of the
+    orders changing, `performance_points` from its own level changing; both use the midpoint of the
+    two weeks, so that over a week they add up to its change exactly. A segment without orders in
+    one of the weeks is taken to have had its level of the other.
+    """
+    segment, week = ["weather", "traffic", "is_festival"], week_start(F.col("order_date"))
+    orders, on_time, back = F.col("orders"), F.col("on_time"), F.col("weeks_back")
+    counts = {
+        "order_count": orders * (1 - back),
+        "previous_orders": orders * back,
+        "on_time_now": on_time * (1 - back),
+        "on_time_before": on_time * back,
+    }
+    # Each tally counts twice: for its own week, and as the past of the week after.
+    segments = (
+        tally(fact_orders, "date_id", "condition_id", "is_festival")
+        .join(dim_date.where(not_null("order_date")), "date_id")
+        .join(dim_conditions, "condition_id", "left")
+        .withColumn("weeks_back", F.explode(F.lit([0, 1])))
+        .groupBy(F.date_add(week, 7 * back).alias("week_start"), *segment)
+        .agg(*(F.sum(count).alias(name) for name, count in counts.items()))
+    )
+    whole_week = Window.partitionBy("week_start")
+    compared = segments.withColumns(
+        {f"all_{name}": F.sum(name).over(whole_week) for name in counts}
+    )
+    now, before, on_time_now, on_time_before = map(F.col, counts)
+    all_now, all_before, all_on_time_now, all_on_time_before = (F.col(f"all_{n}") for n in counts)
+    shares = now / all_now, before / all_before
+    levels = percent(on_time_now, now), percent(on_time_before, before)
+    level, earlier_level = F.coalesce(*levels), F.coalesce(*reversed(levels))
+    overall = (percent(all_on_time_now, all_now) + percent(all_on_time_before, all_before)) / 2
+    return compared.where((all_now > 0) & (all_before > 0)).select(
+        "week_start",
+        *segment,
+        now,
+        before,
+        ((shares[0] - shares[1]) * ((level + earlier_level) / 2 - overall)).alias("mix_points"),
+        ((level - earlier_level) * (shares[0] + shares[1]) / 2).alias("performance_points"),
+    )
+
+
 def observed_peak_hours(
     fact_orders: DataFrame, dim_date: DataFrame, dim_location: DataFrame
 ) -> DataFrame:

@@ -1,12 +1,22 @@
 """Headed CSV folders that carry every value, and the order of the rows, from job to job."""
 
+import csv
+import math
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealmile.schemas import BIGINT, STRING, schema_of
-from mealmile.sources.literal import literal_frame
-from mealmile.sources.storage import materialize
+from mealmile.functions.text import quoted
+from mealmile.operators.integrity import stack
+from mealmile.operators.joins import lookup
+from mealmile.operators.ordering import running_totals
+from mealmile.operators.stages import estimated_bytes
+from mealmile.session import own_session
+from mealmile.sources.csv_types import infer_schema, with_types
+from mealmile.sources.storage import literal_path, materialize
 
 # RFC 4180 quoting, with white space, carriage returns and NUL characters left alone.
 DIALECT = {
@@ -22,6 +32,9 @@ DIALECT = {
 # Part files are numbered with five digits, so names sort in row order only up to this many.
 MAX_ORDERED_FILES = 100_000
 
+# A file with quoted line breaks is read by one task, so it gets about this much of a Parquet table.
+STORED_BYTES_PER_FILE = 32 * 2**20
+
 # Spark reads both an empty field and "" as null unless null is given another spelling. Unicode
 # noncharacters are reserved for such internal use.
 _UNWRITTEN_NULL = chr(0xFDD0) + "null" + chr(0xFDD1)
@@ -31,11 +44,12 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None) -> None:
     """Write a CSV folder in place of an earlier one: null as an empty field, empty text as "".
 
     With `order_by`, file-name order and then record order follow that column, which is left out.
+    The number of files then follows the size of `df`, which should be a stored table.
     """
     if order_by:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        file_limit = [MAX_ORDERED_FILES] if partitions > MAX_ORDERED_FILES else []
-        ranged = df.repartitionByRange(*file_limit, order_by)
+        files = math.ceil(estimated_bytes(df) / STORED_BYTES_PER_FILE)
+        files = max(files, df.sparkSession.sparkContext.defaultParallelism)
+        ranged = df.repartitionByRange(min(files, MAX_ORDERED_FILES), order_by)
         df = ranged.sortWithinPartitions(order_by).drop(order_by)
     df.write.options(**DIALECT, maxRecordsPerFile=0).csv(path, mode="overwrite")
 
@@ -46,52 +60,104 @@ def read_csv(
     schema: StructType | None = None,
     row_number: str | None = None,
     keep_empty_text: bool = False,
+    own_files: bool = False,
 ) -> DataFrame:
-    """Read a CSV folder by column position, failing on any record that does not fit `schema`.
+    """Read a CSV file or folder by column position, failing on a record that does not fit `schema`.
 
-    Without a schema, names come from the header and types are inferred. `row_number` names a
-    leading column that counts the records from 1 in file-name order and then record order. Empty
-    text reads as null unless `keep_empty_text` is set.
+    Without a schema, names come from the header and types are inferred. The other arguments are
+    those of `read_csv_fields`.
     """
-    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
-    if keep_empty_text:
-        reader = reader.option("nullValue", _UNWRITTEN_NULL)
-    records = reader.csv(path, schema=schema, inferSchema=schema is None)
-    if not row_number:
-        return records
-    numbered = _number_records(records, row_number, per_file=False)
-    return numbered.select(row_number, *(f"`{name}`" for name in records.columns))
-
-
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of a folder of files, as `file_name`, `line_no` and `line_text`."""
-    lines = spark.read.text(path, lineSep="\n")
-    return _number_records(lines, "line_no", per_file=True).select(
-        F.col("_file").alias("file_name"), "line_no", F.col("value").alias("line_text")
+    names = schema and schema.names
+    fields = read_csv_fields(spark, path, names, row_number, keep_empty_text, own_files)
+    return with_types(fields, schema or infer_schema(fields, [row_number]), path)
+
+
+def read_csv_fields(
+    spark: SparkSession,
+    path: str,
+    names: Sequence[str] | None = None,
+    row_number: str | None = None,
+    keep_empty_text: bool = False,
+    own_files: bool = False,
+) -> DataFrame:
+    """The records as text, under `names` by position or else under each file's own header.
+
+    Records may end in LF or CRLF, and line breaks within quotes are kept as they are. `row_number`
+    names a leading column that counts the records from 1 in file-name order and then record order.
+    Empty text reads as null unless `keep_empty_text` is set. For `own_files` of `write_csv` with
+    known names, the pass that looks at every header is spared.
+    """
+    layouts = {"": [path]} if own_files else _files_by_header(spark, path)
+    records = stack(
+        _read_layout(spark, paths, header, names, keep_empty_text, placed=bool(row_number))
+        for header, paths in layouts.items()
     )
+    return _number_records(records, row_number) if row_number else records
 
 
-def _number_records(scan: DataFrame, name: str, per_file: bool) -> DataFrame:
-    """Number the records of a file scan in source order, without sorting them.
+def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Each line's `line_text`, and where it lies as `_file`, split `_offset` and `_position`.
 
-    Spark reads file splits in any order, but each from start to end, so positions are consecutive
-    within a split. They are stored first to pin them; what is collected is one row per split.
+    Positions are consecutive within a split. The scan has a session of its own that fixes how files
+    are split, so they are the same in every pass, however many executors are left.
     """
-    placed = materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_offset"),
-            F.monotonically_increasing_id().alias("_position"),
-        )
+    splits = {"spark.sql.files.minPartitionNum": str(spark.sparkContext.defaultParallelism)}
+    lines = own_session(spark, splits).read.text(paths, lineSep="\n")
+    return lines.select(F.col("value").alias("line_text"), *_place())
+
+
+def _place() -> list:
+    return [
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_offset"),
+        F.monotonically_increasing_id().alias("_position"),
+    ]
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The paths to read for each distinct first line, which shows both columns and line ending."""
+    first_line = F.min_by("line_text", "_position").alias("header")
+    files = scan_lines(spark, path).where("_offset = 0").groupBy("_file").agg(first_line)
+    headers = [row.header for row in files.select("header").distinct().take(2)]
+    if not headers:
+        raise FileNotFoundError(f"{path} holds no CSV file with a header")
+    if len(headers) == 1:
+        return {headers[0]: [path]}
+    listed = sorted(files.groupBy("header").agg(F.collect_list("_file")).collect())
+    return {header: [literal_path(unquote(uri)) for uri in uris] for header, uris in listed}
+
+
+def _read_layout(
+    spark: SparkSession,
+    paths: list[str],
+    header: str,
+    names: Sequence[str] | None,
+    keep_empty_text: bool,
+    placed: bool,
+) -> DataFrame:
+    """Spark's handling of CRLF would rewrite it within quotes too, so the CR is cut off here."""
+    names, is_crlf = names or next(csv.reader([header])), header.endswith("\r")
+    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
+    if keep_empty_text:
+        reader = reader.option("nullValue", _UNWRITTEN_NULL)
+    if is_crlf:
+        reader = reader.option("comment", "\r")
+    scan = reader.csv(paths, schema=", ".join(f"field_{i} string" for i in range(len(names))))
+    *fields, last = map(F.col, scan.columns)
+    if is_crlf:
+        last = F.when(last != "\r", F.regexp_replace(last, r"\r\z", ""))
+    named = [field.alias(name) for field, name in zip([*fields, last], names)]
+    return scan.select(*named, *(_place() if placed else []))
+
+
+def _number_records(records: DataFrame, name: str) -> DataFrame:
+    """Number records in source order by shifting each file's positions, without sorting them."""
+    columns = [quoted(column) for column in records.columns[:-3] if column != name]
+    placed = materialize(records.drop("_offset"))
+    files = placed.groupBy("_file").agg(
+        F.max("_position").alias("last"), F.count("*").alias("rows")
     )
-    splits = placed.groupBy("_file", "_offset").agg(F.min("_position"), F.count("*"))
-    shifts, numbered, previous_file = [], 0, None
-    for file, offset, first_position, record_count in sorted(splits.collect()):
-        if per_file and file != previous_file:
-            numbered = 0
-        shifts.append((file, offset, numbered + 1 - first_position))
-        numbered, previous_file = numbered + record_count, file
-    schema = schema_of(_file=STRING, _offset=BIGINT, _shift=BIGINT)
-    shifted = placed.join(literal_frame(scan.sparkSession, shifts, schema), ["_file", "_offset"])
-    return shifted.withColumn(name, F.col("_position") + F.col("_shift"))
+    ends = running_totals(files, ["_file"], {"end": F.col("rows")})
+    shifts = materialize(ends.select("_file", (F.col("end") - F.col("last")).alias("_shift")))
+    number = (F.col("_position") + F.col("_shift")).alias(name)
+    return lookup(placed, shifts, ["_file"], "inner").select(number, *columns)

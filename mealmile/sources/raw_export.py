@@ -4,7 +4,7 @@ Spark's CSV reader guesses its way past broken quoting and fails a whole job on
 so the export is read as lines and judged with column expressions instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmile import schemas
@@ -39,21 +39,56 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per distinct non-empty line other than a valid header.
+def body_of_table(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The distinct non-empty lines other than valid headers, each with its file's `header_ok`."""
+    return _body(lookup(lines, headers, ["file_name"], "inner")).distinct()
+
+
+def body_of_files(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `check_headers` and `body_of_table` give, for the `scan_lines` of real files.
+
+    One pass finds each split's size and first line, and a window per file turns those into line
+    numbers and a verdict on the header. The lines themselves are unique and need no shuffle. The
+    reader has already taken off a byte-order mark.
+    """
+    text, position = _without_carriage_return(F.col("line_text")), F.col("_position")
+    splits = scanned.groupBy("_file", "_offset").agg(
+        F.count("*").alias("lines"),
+        F.max(position).alias("last"),
+        F.min(F.when(text != "", position)).alias("first_content"),
+        F.min(F.when(text == schemas.EXPORT_HEADER, position)).alias("first_header"),
+    )
+    file, split = Window.partitionBy("_file"), F.xxhash64("_file", "_offset")
+    splits = splits.withColumn(
+        "shift", F.sum("lines").over(file.orderBy("_offset")) - F.col("last")
+    )
+    content, header = (
+        F.min(F.col(first) + F.col("shift")).over(file)
+        for first in ("first_content", "first_header")
+    )
+    verdict = {"header_line": content, "header_ok": content.eqNullSafe(header)}
+    splits = materialize(splits.withColumns({"split": split, **verdict}))
+    shifts = materialize(splits.select("split", "shift", *verdict))
+    lines = lookup(scanned.withColumn("split", split), shifts, ["split"], "inner")
+    lines = lines.withColumns({"file_name": F.col("_file"), "line_no": position + F.col("shift")})
+    headers = splits.where("_offset = 0").select(F.col("_file").alias("file_name"), *verdict)
+    return headers.dropna(), _body(lines)
+
+
+def _body(lines: DataFrame) -> DataFrame:
+    is_header = F.col("header_ok") & (F.col("line_no") == F.col("header_line"))
+    after_header = lines.where((F.col("line_no") >= F.col("header_line")) & ~is_header)
+    return after_header.where(~F.col("line_text").isin("", "\r"))
+
+
+def judge_lines(body: DataFrame) -> DataFrame:
+    """One row per line of a body.
 
     An accepted record has its 20 typed source columns and a null `reason`. A refused line has
     a `reason` and its `line_text`; all lines of a file without the expected header are refused.
     """
-    placed = lookup(lines, headers, ["file_name"], "inner")
-    is_header = F.col("header_ok") & (F.col("line_no") == F.col("header_line"))
-    body = (
-        placed.where((F.col("line_no") >= F.col("header_line")) & ~is_header)
-        .where(~F.col("line_text").isin("", "\r"))
-        .distinct()
-        .withColumn("text", _without_carriage_return(F.col("line_text")))
-        .withColumn("fields", _split_fields(F.col("text")))
-    )
+    body = body.withColumn("text", _without_carriage_return(F.col("line_text")))
+    body = body.withColumn("fields", _split_fields(F.col("text")))
     cells = {
         name: F.nullif(F.get("fields", position), F.lit(""))
         for position, name in enumerate(schemas.SOURCE_COLUMNS)

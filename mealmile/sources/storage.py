@@ -2,11 +2,12 @@
 
 import logging
 import posixpath
+import re
 import tempfile
 import uuid
 import weakref
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_drafts: set[str] = set()
 _scopes: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("scratch_scopes", default=())
 
 
@@ -33,18 +35,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is and not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _locate(spark, path)
     return files.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a folder is there. HDFS refuses to look up a name below a plain file."""
-    files, location = _locate(spark, path)
-    return files.exists(location) and files.getFileStatus(location).isDirectory()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it is not there."""
     files, location = _locate(spark, folder)
@@ -53,18 +54,51 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    files, location = _locate(spark, path)
-    return files.getContentSummary(location).getLength()
-
-
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is either there or not, which makes it a safe commit record."""
     files, location = _locate(spark, path)
     files.createNewFile(location)
 
 
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    """Set the one line of ASCII text that a small file holds."""
+    files, location = _locate(spark, path)
+    stream = files.create(location, True)
+    stream.write(bytearray(line, "ascii"))
+    stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """What `write_note` wrote; nothing if the file is not there."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return ""
+    with closing(files.open(location)) as stream:
+        return stream.readLine() or ""
+
+
+def write_draft(df: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write Parquet into a new folder that this process may later publish or discard."""
+    df.write.parquet(folder, "errorifexists", partition_by)
+    _drafts.add(folder)
+
+
+def publish_draft(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a draft its final name, which must be free."""
+    _drafts.remove(folder)
+    files, location = _locate(spark, folder)
+    if exists(spark, path) or not files.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"Could not move {folder} to {path}")
+
+
+def discard_draft(spark: SparkSession, folder: str) -> None:
+    """Delete a draft, unless it is one that another process left behind."""
+    if folder in _drafts:
+        _drafts.remove(folder)
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
 

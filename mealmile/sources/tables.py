@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmile import schemas
 from mealmile.session import run_together
-from mealmile.sources.keyed_table import KeyedTable, has_versions
+from mealmile.sources.stored_table import StoredTable
 
 # The `src_seq` of the staged row that last corrected an order; null for orders as first loaded.
 APPLIED_SEQ = "applied_seq"
@@ -19,25 +19,26 @@ def table_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.parquet")
 
 
-def open_for_upserts(spark: SparkSession, folder: str, name: str) -> KeyedTable:
-    """A warehouse table as the target of upserts on its primary key."""
-    path, keys = table_path(folder, name), [schemas.PRIMARY_KEYS[name]]
+def open_for_upserts(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """A warehouse table as the target of changes. The facts are rewritten day by day."""
+    path = table_path(folder, name)
     if name != "fact_orders":
-        return KeyedTable(spark, path, schemas.TABLES[name], keys)
+        return StoredTable(spark, path, schemas.TABLES[name])
     columns = schemas.column_types(schemas.FACT_ORDERS) | {APPLIED_SEQ: schemas.BIGINT}
-    return KeyedTable(spark, path, schemas.schema_of(**columns), keys, precedence=APPLIED_SEQ)
+    return StoredTable(spark, path, schemas.schema_of(**columns), partition_by="date_id")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of `schemas.TABLES` under its declared schema, with all upserts applied.
+    """A table of `schemas.TABLES` under its declared schema, as of its last committed change.
 
     No file is opened yet, so a column that the files lack reads as null. For input from outside,
     use `read_as_stored` and `schemas.require_columns`.
     """
-    path, schema = table_path(folder, name), schemas.TABLES[name]
-    if name in schemas.WAREHOUSE_TABLES and has_versions(spark, path):
-        return open_for_upserts(spark, folder, name).read().select(*schema.names)
-    return spark.read.schema(schema).parquet(path)
+    table = StoredTable(spark, table_path(folder, name), schemas.TABLES[name])
+    if name in schemas.WAREHOUSE_TABLES and table.unfinished():
+        return table.read()
+    rows = spark.read.schema(table.schema).parquet(table.path)
+    return rows if rows.columns == table.schema.names else rows.select(*table.schema.names)
 
 
 def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,13 +71,10 @@ def write_table(
     shuffle is not worth it; turn `rebalance` off.
     """
     rows = df.hint("rebalance", partition_by) if partition_by and rebalance else df
-    return _overwrite(rows, table_path(folder, name), partition_by, "static")
-
-
-def replace_partitions(df: DataFrame, folder: str, name: str, partition_by: str) -> DataFrame:
-    """Like a partitioned `write_table`, but folders for which `df` has no rows stay as they are."""
-    rows = df.hint("rebalance", partition_by)
-    return _overwrite(rows, table_path(folder, name), partition_by, "dynamic")
+    path, writer = table_path(folder, name), rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, "overwrite", partition_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def write_tables(
@@ -85,10 +83,3 @@ def write_tables(
     """Store several independent tables at the same time and return them as stored."""
     writes = [partial(write_table, df, folder, name) for name, df in tables.items()]
     return dict(zip(tables, run_together(spark, *writes)))
-
-
-def _overwrite(df: DataFrame, path: str, partition_by: str | None, scope: str) -> DataFrame:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.parquet(path, partitionBy=partition_by)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns) if partition_by else stored

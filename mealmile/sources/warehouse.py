@@ -3,16 +3,17 @@
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mealmile import schemas
+from mealmile.operators import integrity
 from mealmile.operators.conform import conform
-from mealmile.operators.integrity import IntegrityError, count_violations, table_row_counts
 from mealmile.schemas import BIGINT, STRING, schema_of
 from mealmile.session import run_together
-from mealmile.sources import storage, tables
-from mealmile.sources.keyed_table import KeyedTable
+from mealmile.sources import tables
 from mealmile.sources.literal import literal_frame
+from mealmile.sources.stored_table import StoredTable
 
 LOAD_REPORT = schema_of(
     table_name=STRING, staged_rows=BIGINT, violating_rows=BIGINT, row_count=BIGINT
@@ -28,18 +29,14 @@ class Warehouse:
 
     def list_tables(self) -> list[str]:
         """The names of the warehouse tables that are stored."""
-        return [
-            name
-            for name in schemas.WAREHOUSE_TABLES
-            if storage.exists(self.spark, tables.table_path(self.folder, name))
-        ]
+        return [name for name in schemas.WAREHOUSE_TABLES if self.open_for_upserts(name).exists()]
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one table."""
         return tables.read_table(self.spark, self.folder, name)
 
-    def open_for_upserts(self, name: str) -> KeyedTable:
-        """One table as the target of upserts on its primary key."""
+    def open_for_upserts(self, name: str) -> StoredTable:
+        """One table as the target of changes."""
         return tables.open_for_upserts(self.spark, self.folder, name)
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
@@ -56,54 +53,82 @@ class Warehouse:
         names = self.list_tables()
         if not names:
             raise FileNotFoundError(f"There is no warehouse in {self.folder}")
-        return table_row_counts({name: self.table(name) for name in names})
+        return integrity.table_row_counts({name: self.table(name) for name in names})
 
     def recreate(self, names: Iterable[str] = schemas.WAREHOUSE_TABLES) -> None:
         """Drop what the tables hold and create them empty under their declared types."""
         empty = {name: literal_frame(self.spark, [], schemas.TABLES[name]) for name in names}
-        tables.write_tables(self.spark, empty, self.folder)
+        self._switch_to(empty)
 
     def load(self, staged: Mapping[str, DataFrame]) -> DataFrame:
-        """Replace all six tables with `staged`, matched by column position; see `LOAD_REPORT`.
+        """Like `load_or_raise`, but a refusal shows in the `LOAD_REPORT` that is returned.
 
-        Keys and types are checked before anything is touched, and a single violation refuses the
-        whole load: stored tables stay as they were and absent ones are created empty. Otherwise
-        the tables are emptied and refilled, the fact last, so an order never points to a missing
-        member and a load that stopped halfway can simply be repeated.
+        Clock times are stored as they are given. After a refusal, absent tables are created empty.
         """
-        named = {
-            name: staged[name].toDF(*schema.names)
-            for name, schema in schemas.WAREHOUSE_TABLES.items()
-        }
-        counts = run_together(self.spark, *(count_violations(named, name).first for name in named))
-        checks = dict(zip(named, counts))
-        accepted = not any(check.violating_rows for check in counts)
-        if accepted:
-            self._refill(named)
-        else:
-            self.recreate(set(schemas.WAREHOUSE_TABLES) - set(self.list_tables()))
+        named = _by_position(staged)
+        if not integrity.broken_rules(named):
+            stored = self._store(named, pad_clocks=False)
+            report = [(name, stored[name], 0, stored[name]) for name in named]
+            return literal_frame(self.spark, report, LOAD_REPORT)
+        checks = (integrity.count_violations(named, name).first for name in named)
+        counts = run_together(self.spark, *checks)
+        self.recreate(set(named) - set(self.list_tables()))
         stored = dict(self.row_counts().collect())
-        if accepted and stored != {name: check.staged_rows for name, check in checks.items()}:
-            raise IntegrityError(f"Stored row counts {stored} differ from the staged {checks}")
-        report = [(name, *check, stored[name]) for name, check in checks.items()]
+        report = [(name, *count, stored[name]) for name, count in zip(named, counts)]
         return literal_frame(self.spark, report, LOAD_REPORT)
 
+    def load_or_raise(
+        self, staged: Mapping[str, DataFrame], orders_screened: bool = False
+    ) -> dict[str, int]:
+        """Replace all six tables with `staged`, matched by column position; return their sizes.
+
+        Keys and types are checked before anything is touched, and a single violation refuses the
+        whole load. Readers see the earlier tables until all six are written. A load that stopped
+        halfway can simply be repeated.
+        """
+        named = _by_position(staged)
+        if broken := integrity.broken_rules(named, orders_screened):
+            raise integrity.IntegrityError(f"The load is refused: {', '.join(broken)}")
+        return self._store(named, pad_clocks=True)
+
     def seed_from(self, source_dir: str, names: Iterable[str] = schemas.WAREHOUSE_TABLES) -> None:
         """Copy from another warehouse those of the named tables that this one lacks."""
 
         def seed(name):
             target = self.open_for_upserts(name)
             if not target.exists():
-                target.replace(tables.read_table(self.spark, source_dir, name))
+                rows = tables.read_table(self.spark, source_dir, name)
+                target.replace(target.read().unionByName(rows, allowMissingColumns=True))
 
         run_together(self.spark, *(partial(seed, name) for name in names))
 
-    def _refill(self, staged: Mapping[str, DataFrame]) -> None:
+    def _store(self, staged: Mapping[str, DataFrame], pad_clocks: bool) -> dict[str, int]:
+        """Store checked tables, and recount them against the rows that went in."""
+        given = {name: Observation() for name in staged}
         typed = {
-            name: conform(staged[name], schema, pad_clocks=False)
-            for name, schema in schemas.WAREHOUSE_TABLES.items()
+            name: conform(rows, schemas.TABLES[name], pad_clocks).observe(given[name], F.count("*"))
+            for name, rows in staged.items()
+        }
+        self._switch_to(typed)
+        stored = dict(self.row_counts().collect())
+        expected = {name: sum(counted.get.values()) for name, counted in given.items()}
+        if stored != expected:
+            raise integrity.IntegrityError(f"Stored {stored} rows of the staged {expected}")
+        return stored
+
+    def _switch_to(self, contents: Mapping[str, DataFrame]) -> None:
+        """Write all tables aside, then commit them in the order given."""
+        path = partial(tables.table_path, self.folder)
+        targets = {
+            name: StoredTable(self.spark, path(name), schemas.TABLES[name]) for name in contents
         }
-        facts = typed.pop("fact_orders")
-        self.recreate(self.list_tables())
-        tables.write_tables(self.spark, typed, self.folder)
-        tables.write_table(facts, self.folder, "fact_orders")
+        writes = (partial(targets[name].write_aside, rows) for name, rows in contents.items())
+        for target, change in zip(targets.values(), run_together(self.spark, *writes)):
+            target.commit(change)
+        run_together(self.spark, *(target.finish for target in targets.values()))
+
+
+def _by_position(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six tables under the warehouse's column names, the dimensions before the fact."""
+    declared = schemas.WAREHOUSE_TABLES
+    return {name: staged[name].toDF(*schema.names) for name, schema in declared.items()}

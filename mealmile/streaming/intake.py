@@ -11,15 +11,16 @@ from mealmile.functions.nulls import not_null
 from mealmile.functions.text import is_marker
 from mealmile.operators import repair
 from mealmile.operators.cleaning import coerce_numeric
+from mealmile.operators.dedupe import last_per_key
 from mealmile.operators.statistics import value_histogram
 from mealmile.plans.merge import judge_staged
 from mealmile.schemas import DOUBLE, STRING, column_types, schema_of
 from mealmile.session import run_together
-from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import scratch_scope
-from mealmile.sources.tables import open_for_upserts, read_dimensions, table_path
-from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, mirror
+from mealmile.sources.stored_table import StoredTable
+from mealmile.sources.tables import APPLIED_SEQ, open_for_upserts, read_dimensions, table_path
+from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, on_updates
 
 FROZEN_STATISTICS = schema_of(
     courier_age=DOUBLE, courier_rating=DOUBLE, weather=STRING, traffic=STRING, minutes_cap=DOUBLE
@@ -33,7 +34,7 @@ def freeze_statistics(earlier: DataFrame, output_dir: str) -> repair.CleaningSta
     Those orders are capped already, so their longest delivery is the cap.
     """
     spark = earlier.sparkSession
-    stored = KeyedTable(spark, table_path(output_dir, "frozen_statistics"), FROZEN_STATISTICS, [])
+    stored = StoredTable(spark, table_path(output_dir, "frozen_statistics"), FROZEN_STATISTICS)
     if not stored.exists():
         numbers = [*repair.MEDIAN_FILLED, "delivery_minutes"]
         histogram = value_histogram(coerce_numeric(earlier, numbers), numbers, repair.MODE_FILLED)
@@ -55,7 +56,7 @@ def clean_arrivals(
     }
     spark, path = arrivals.sparkSession, table_path(output_dir, "orders_cleaned")
     result = partial(spark.read.schema(cleaned.schema).parquet, path)
-    return StreamJob(spark, output_dir, writers, result)
+    return StreamJob(output_dir, writers, result)
 
 
 def distinct_orders(arrivals: DataFrame, output_dir: str) -> StreamJob:
@@ -63,6 +64,7 @@ def distinct_orders(arrivals: DataFrame, output_dir: str) -> StreamJob:
 
     Records without an id go to `unidentified_records`. A resend may come at any time, so there is
     one state row per order for good; it is kept on disk, and a batch touches only its own orders.
+    The table is only appended to: of an order's rows, the one with the most `copies` is in force.
     """
     kept = ("src_seq", "received_at", "courier_id", "delivery_minutes")
     first = (
@@ -72,27 +74,30 @@ def distinct_orders(arrivals: DataFrame, output_dir: str) -> StreamJob:
         .agg(F.min(F.struct(*kept)).alias("first"), F.count("*").alias("copies"))
         .select("order_id", "first.*", "copies")
     )
-    writer, table = mirror(first, output_dir, "distinct_orders", ["order_id"])
+    log = StoredTable(first.sparkSession, table_path(output_dir, "distinct_orders"), first.schema)
+    writer = on_updates(
+        first, STATE_ON_DISK, lambda rows, _: rows.write.parquet(log.path, "append")
+    )
     unidentified = arrivals.where(F.col("id").isNull() | is_marker(F.col("id")))
     writers = {
         "distinct": writer,
         "unidentified": append_to(unidentified, output_dir, "unidentified_records"),
     }
-    return StreamJob(arrivals.sparkSession, output_dir, writers, table.read, STATE_ON_DISK)
+    return StreamJob(output_dir, writers, lambda: last_per_key(log.read(), ["order_id"], "copies"))
 
 
-def rejected_orders(spark: SparkSession, output_dir: str) -> KeyedTable:
+def rejected_orders(spark: SparkSession, output_dir: str) -> StoredTable:
     """The quarantine of `upsert_orders`. It is keyed by `src_seq`, so a resent row shows once."""
     path = table_path(output_dir, "rejected_arrivals")
-    return KeyedTable(spark, path, REJECTED_ORDERS, ["src_seq"])
+    return StoredTable(spark, path, REJECTED_ORDERS, "batch_id")
 
 
 def upsert_orders(arrivals: DataFrame, dimensions_dir: str, output_dir: str) -> StreamJob:
     """Merge arriving staged rows into the fact table of `output_dir`; quarantine invalid ones.
 
-    The fact table lets the highest `src_seq` win whenever it came, so a batch is written without
-    reading the table, and one that is replayed or overtaken undoes nothing. Dimensions are opened
-    afresh for each batch, so members added while the stream runs count.
+    Each fact keeps the `src_seq` that last changed it, and only a higher one replaces it, so a
+    batch that is replayed or overtaken undoes nothing. Only the days that a batch touches are
+    rewritten. Dimensions are opened afresh for each batch, so members added meanwhile count.
     """
     spark = arrivals.sparkSession
     facts = open_for_upserts(spark, output_dir, "fact_orders")
@@ -101,11 +106,13 @@ def upsert_orders(arrivals: DataFrame, dimensions_dir: str, output_dir: str) ->
     @scratch_scope()
     def apply(batch: DataFrame, _batch_id: int) -> None:
         winners, rejects = judge_staged(batch, read_dimensions(spark, dimensions_dir))
+        applied = facts.read().selectExpr("order_id AS stored_id", f"{APPLIED_SEQ} AS stored_seq")
+        is_overtaken = F.expr(f"order_id = stored_id AND {APPLIED_SEQ} <= stored_seq")
         run_together(
             batch.sparkSession,
-            partial(facts.upsert, winners),
-            partial(quarantine.upsert, rejects.dropDuplicates(["src_seq"])),
+            partial(facts.upsert, winners.join(applied, is_overtaken, "left_anti"), ["order_id"]),
+            partial(quarantine.upsert, rejects.dropDuplicates(["src_seq"]), ["src_seq"]),
         )
 
     writers = {"upserts": arrivals.writeStream.foreachBatch(apply)}
-    return StreamJob(spark, output_dir, writers, facts.read)
+    return StreamJob(output_dir, writers, facts.read)

@@ -8,9 +8,9 @@ from mealmile.functions.nulls import not_null
 from mealmile.functions.times import clock_seconds, local_seconds, local_timestamp
 from mealmile.operators import repair
 from mealmile.operators.stages import end_step
-from mealmile.sources.keyed_table import KeyedTable
-from mealmile.sources.tables import table_path
-from mealmile.streaming.runtime import SMALL_STATE, STATE_ON_DISK, StreamJob, append_to, mirror
+from mealmile.sources.stored_table import StoredTable
+from mealmile.sources.tables import read_table, table_path
+from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, append_to, mirror, on_updates
 
 
 def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -> StreamJob:
@@ -37,7 +37,7 @@ def city_load(arrivals: DataFrame, output_dir: str, max_delay_hours: int = 24) -
     writer, table = mirror(periods, output_dir, "city_load", ["period_start", "city_type"])
     overdue = orders.where(F.col("received_at") > deadline).select("original.*")
     writers = {"periods": writer, "overdue": append_to(overdue, output_dir, "overdue_records")}
-    return StreamJob(arrivals.sparkSession, output_dir, writers, table.read, SMALL_STATE)
+    return StreamJob(output_dir, writers, table.read)
 
 
 def quality_monitor(
@@ -59,10 +59,10 @@ def quality_monitor(
     degraded = (rows >= min_rows) & (F.col("kept_rows") * 100 < rows * min_kept_pct)
     flagged = hours.withColumns({"hour_start": F.col("hour_start.start"), "degraded": degraded})
     writer, table = mirror(flagged, output_dir, "hourly_quality", ["hour_start"])
-    return StreamJob(arrivals.sparkSession, output_dir, {"hours": writer}, table.read, SMALL_STATE)
+    return StreamJob(output_dir, {"hours": writer}, table.read)
 
 
-def unknown_couriers(arrivals: DataFrame, dim_courier: DataFrame, output_dir: str) -> StreamJob:
+def unknown_couriers(arrivals: DataFrame, dimensions_dir: str, output_dir: str) -> StreamJob:
     """Keep `unknown_couriers`: the accounts in arriving records that the dimension lacks.
 
     Records are aggregated before the anti join, so a shared account is one row by then.
@@ -79,8 +79,11 @@ def unknown_couriers(arrivals: DataFrame, dim_courier: DataFrame, output_dir: st
         )
     )
     path = table_path(output_dir, "unknown_couriers")
-    table = KeyedTable(arrivals.sparkSession, path, couriers.schema, ["courier_id"])
-    writer = couriers.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed.join(dim_courier, "courier_id", "left_anti"))
-    )
-    return StreamJob(table.spark, output_dir, {"couriers": writer}, table.read, STATE_ON_DISK)
+    table = StoredTable(arrivals.sparkSession, path, couriers.schema)
+
+    def apply(changed: DataFrame, _batch_id: int) -> None:
+        known = read_table(table.spark, dimensions_dir, "dim_courier")
+        table.upsert(changed.join(known, "courier_id", "left_anti"), ["courier_id"])
+
+    writers = {"couriers": on_updates(couriers, STATE_ON_DISK, apply)}
+    return StreamJob(output_dir, writers, table.read)

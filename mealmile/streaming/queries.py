@@ -67,8 +67,7 @@ def stream_unknown_couriers(
 ) -> DataFrame:
     """Spot couriers missing from the dimension before their orders break a foreign key."""
     folder = output_folder(spark, output_dir, "stream-unknown-couriers")
-    known = read_table(spark, data_dir, "dim_courier")
-    return monitors.unknown_couriers(_raw_arrivals(spark, data_dir), known, folder).catch_up()
+    return monitors.unknown_couriers(_raw_arrivals(spark, data_dir), data_dir, folder).catch_up()
 
 
 def stream_weekly_sla(

@@ -6,16 +6,15 @@ would make results depend on how files happen to fall into batches.
 
 import posixpath
 import re
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mealmile import schemas
-from mealmile.sources.keyed_table import KeyedTable
+from mealmile.session import with_settings
+from mealmile.sources.stored_table import StoredTable
 from mealmile.sources.tables import table_path
 
 # A backlog is worked off in batches of this many input bytes per core.
@@ -33,8 +32,6 @@ STATE_ON_DISK = {
 # each batch, so the thousands that suit a large batch job would be pure overhead.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 
-_starting = threading.Lock()
-
 
 def read_arrivals(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
@@ -55,14 +52,11 @@ class StreamJob:
     """Named streams that write into `output_dir`, and how to read their current `result`.
 
     Progress is kept in that folder too, so the same job built on it again resumes where it stopped.
-    `settings` apply to these streams alone; the session keeps its own.
     """
 
-    spark: SparkSession
     output_dir: str
     writers: Mapping[str, DataStreamWriter]
     result: Callable[[], DataFrame]
-    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, and look for new files at every `interval`."""
@@ -82,25 +76,7 @@ class StreamJob:
 
     def _start(self, name: str, **trigger) -> StreamingQuery:
         progress = posixpath.join(self.output_dir, "checkpoints", name)
-        writer = self.writers[name].option("checkpointLocation", progress).trigger(**trigger)
-        # A stream takes a copy of the session's settings as it starts.
-        with _starting, _overridden(self.spark, self.settings):
-            return writer.start()
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        return self.writers[name].option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def append_to(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
@@ -108,14 +84,20 @@ def append_to(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table_path(output_dir, name))
 
 
+def on_updates(
+    stateful: DataFrame, settings: Mapping[str, str], apply: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """Hand each batch's changed rows to `apply`, in a session of its own with those settings."""
+    return with_settings(stateful, settings).writeStream.outputMode("update").foreachBatch(apply)
+
+
 def mirror(
     aggregate: DataFrame, output_dir: str, name: str, keys: Sequence[str]
-) -> tuple[DataStreamWriter, KeyedTable]:
-    """Keep a stored table equal to a streaming aggregate, writing only the groups that change.
+) -> tuple[DataStreamWriter, StoredTable]:
+    """Keep a stored table equal to a streaming aggregate that grows only with the calendar.
 
     Spark's state store holds the running values and emits them whole, so a replayed batch just
     writes the same rows again.
     """
-    table = KeyedTable(aggregate.sparkSession, table_path(output_dir, name), aggregate.schema, keys)
-    writer = aggregate.writeStream.outputMode("update")
-    return writer.foreachBatch(lambda changed, _: table.upsert(changed)), table
+    table = StoredTable(aggregate.sparkSession, table_path(output_dir, name), aggregate.schema)
+    return on_updates(aggregate, SMALL_STATE, lambda changed, _: table.upsert(changed, keys)), table

@@ -1,9 +1,11 @@
 """Streams that keep service levels current while late records and corrections revise them."""
 
-from functools import partial
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DecimalType
 
 from mealmile.functions.delivery import meets_target
@@ -11,15 +13,12 @@ from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import percent
 from mealmile.functions.times import clock_seconds, local_seconds, local_timestamp, week_start
 from mealmile.operators import repair
-from mealmile.operators.dedupe import last_per_key
 from mealmile.reports.kpis import weekly_figures
 from mealmile.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, LOCAL_TIME, STRING, schema_of
-from mealmile.sources.keyed_table import KeyedTable
 from mealmile.sources.storage import materialize, scratch_scope
+from mealmile.sources.stored_table import StoredTable
 from mealmile.sources.tables import table_path
-from mealmile.streaming.runtime import StreamJob
-
-COUNTED_ORDERS = schema_of(order_id=STRING, src_seq=BIGINT, week_start=DATE, minutes=DOUBLE)
+from mealmile.streaming.runtime import STATE_ON_DISK, StreamJob, on_updates
 
 # Minutes are summed as decimals, so that withdrawing an order leaves no trace of it. The rare
 # value too large for that is summed apart, where it cannot swallow the others.
@@ -30,6 +29,7 @@ WEEKLY_TALLIES = schema_of(
     timed=BIGINT,
     minutes=DecimalType(38, 12),
     oversized_minutes=DOUBLE,
+    batch_id=BIGINT,
 )
 
 COURIER_FORM = schema_of(
@@ -39,57 +39,79 @@ COURIER_FORM = schema_of(
     recent_orders=INT,
     recent_sla_pct=DOUBLE,
     recent=ArrayType(schema_of(ordered_at=BIGINT, src_seq=BIGINT, on_time=BOOLEAN)),
+    batch_id=BIGINT,
 )
 
 
 def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
     """Keep `weekly_tallies`, counting each order by its kept record with the highest `src_seq`.
 
-    `counted_orders` remembers what each order contributes, so that a correction can withdraw it.
-    The weeks are written first and under the batch's label: a batch replayed after a stop between
-    the two writes finds the same revisions, skips the weeks and completes the orders.
+    Spark's state store remembers what each order contributes, and a batch yields only what it adds
+    and withdraws, so its cost does not depend on the history. The weeks carry the id of the batch
+    that wrote them, which makes a replay after a stop harmless.
     """
-    spark, path = arrivals.sparkSession, partial(table_path, output_dir)
-    counted = KeyedTable(spark, path("counted_orders"), COUNTED_ORDERS, ["order_id"])
-    weeks = KeyedTable(spark, path("weekly_tallies"), WEEKLY_TALLIES, ["week_start"])
-    records = repair.keep_usable(repair.parse_orders(arrivals)).select(
-        "order_id",
-        "src_seq",
-        week_start(F.col("order_date")).alias("week_start"),
-        F.col("delivery_minutes").alias("minutes"),
+    path = table_path(output_dir, "weekly_tallies")
+    weeks = StoredTable(arrivals.sparkSession, path, WEEKLY_TALLIES)
+    week = F.unix_date(week_start(F.col("order_date"))).alias("week")
+    figures = F.to_json(F.struct(week, F.col("delivery_minutes").alias("minutes")))
+    revisions = (
+        repair.keep_usable(repair.parse_orders(arrivals))
+        .where(not_null("order_id"))
+        .select("order_id", "src_seq", figures.alias("figures"))
+        .groupBy("order_id")
+        .applyInPandasWithState(
+            _reviser(),
+            outputStructType="added string, withdrawn string",
+            stateStructType="src_seq bigint, figures string",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
     )
 
     @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
-        latest = materialize(last_per_key(batch.where(not_null("order_id")), ["order_id"]))
-        earlier = counted.read().join(latest, "order_id", "left_semi")
-        revisions = latest.join(
-            earlier.select("order_id", F.struct("*").alias("earlier")), "order_id", "left"
-        ).where(F.col("earlier").isNull() | (F.col("src_seq") > F.col("earlier.src_seq")))
-        withdrawn = revisions.where(not_null("earlier")).select("earlier.*")
-        changes = _contribution(revisions, 1).union(_contribution(withdrawn, -1))
-        sums = (F.sum(name).alias(name) for name in WEEKLY_TALLIES.names[1:])
-        totals = weeks.read().union(changes).groupBy("week_start").agg(*sums)
-        weeks.replace(totals.where(F.col("orders") > 0), f"batch-{batch_id}")
-        counted.upsert(revisions.drop("earlier"), f"batch-{batch_id}")
+        sums = [F.sum(name).alias(name) for name in WEEKLY_TALLIES.names[1:-1]]
+        changes = materialize(_changes(batch).groupBy("week_start").agg(*sums))
+        stored = weeks.read()
+        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            totals = stored.drop("batch_id").unionByName(changes).groupBy("week_start").agg(*sums)
+            counted = totals.where(F.col("orders") > 0)
+            weeks.replace(counted.withColumn("batch_id", F.lit(batch_id).cast(BIGINT)))
 
     def result() -> DataFrame:
         minutes = F.zeroifnull("minutes").cast("double") + F.zeroifnull("oversized_minutes")
         return weekly_figures(weeks.read().withColumn("minutes", minutes))
 
-    return StreamJob(spark, output_dir, {"weeks": records.writeStream.foreachBatch(apply)}, result)
+    return StreamJob(output_dir, {"weeks": on_updates(revisions, STATE_ON_DISK, apply)}, result)
+
+
+def _reviser():
+    """The state function. Being local, it travels with the tasks and needs no installed package."""
+    columns = pd.Index(["added", "withdrawn"])
+
+    def revise(_order: tuple, records: Iterator[pd.DataFrame], state: GroupState):
+        latest = max(tuple(row[1:]) for part in records for row in part.to_numpy())
+        counted = state.getOption
+        if counted is None or latest[0] > counted[0]:
+            state.update(latest)
+            yield pd.DataFrame([[latest[1], counted and counted[1]]], columns=columns, dtype=object)
+
+    return revise
 
 
-def _contribution(orders: DataFrame, sign: int) -> DataFrame:
-    minutes = F.col("minutes")
+def _changes(revisions: DataFrame) -> DataFrame:
+    """What the added figures give to their weeks, and what the withdrawn ones take away."""
+    signed = revisions.selectExpr("stack(2, 1, added, -1, withdrawn) AS (sign, figures)").dropna()
+    parsed = signed.withColumn("figures", F.from_json("figures", "week int, minutes double"))
+    sign, minutes = F.col("sign"), F.col("figures.minutes")
     exact = (minutes * sign).try_cast("decimal(24,12)")
-    return orders.select(
-        "week_start",
-        F.lit(sign),
-        meets_target(minutes).cast("int") * sign,
-        minutes.isNotNull().cast("int") * sign,
-        exact,
-        F.when(exact.isNull(), minutes * sign),
+    return parsed.select(
+        F.date_from_unix_date("figures.week").alias("week_start"),
+        sign.alias("orders"),
+        (meets_target(minutes).cast("int") * sign).alias("on_time"),
+        (minutes.isNotNull().cast("int") * sign).alias("timed"),
+        exact.alias("minutes"),
+        F.when(exact.isNull(), minutes * sign).alias("oversized_minutes"),
     )
 
 
@@ -100,7 +122,7 @@ def courier_form(arrivals: DataFrame, output_dir: str, window_size: int = 20) ->
     merged with the stored ones. So neither state nor any task grows with a courier's volume.
     """
     path = table_path(output_dir, "courier_form")
-    scorecard = KeyedTable(arrivals.sparkSession, path, COURIER_FORM, ["courier_id"])
+    scorecard = StoredTable(arrivals.sparkSession, path, COURIER_FORM)
     ordered_at = local_seconds(F.col("order_date"), clock_seconds(F.col("time_ordered")))
     records = repair.parse_orders(arrivals).select(
         "courier_id",
@@ -112,6 +134,8 @@ def courier_form(arrivals: DataFrame, output_dir: str, window_size: int = 20) ->
 
     @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if not scorecard.read().where(F.col("batch_id") >= batch_id).isEmpty():
+            return
         rows = materialize(batch.where(not_null("courier_id", "ordered_at")))
         newest = (
             rows.withColumn("place", F.row_number().over(latest_first))
@@ -127,10 +151,11 @@ def courier_form(arrivals: DataFrame, output_dir: str, window_size: int = 20) ->
             (F.zeroifnull("total_orders") + F.col("count")).alias("total_orders"),
             F.slice(F.sort_array(pool, asc=False), 1, window_size).alias("recent"),
         )
-        scorecard.upsert(merged.withColumns(_form(F.col("recent"))), f"batch-{batch_id}")
+        figures = _form(F.col("recent")) | {"batch_id": F.lit(batch_id).cast(BIGINT)}
+        scorecard.upsert(merged.withColumns(figures), ["courier_id"])
 
     writers = {"form": records.writeStream.foreachBatch(apply)}
-    return StreamJob(scorecard.spark, output_dir, writers, lambda: scorecard.read().drop("recent"))
+    return StreamJob(output_dir, writers, lambda: scorecard.read().drop("recent", "batch_id"))
 
 
 def _form(recent: Column) -> dict[str, Column]:

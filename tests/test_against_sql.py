@@ -6,6 +6,7 @@ import pytest
 
 from mealmile import plain_sql
 from mealmile.catalog import QUERIES
+from mealmile.operators import graph, nearest
 from tests.comparing import assert_matches_sql
 
 SORTED_RESULTS = {
@@ -53,6 +54,13 @@ def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 
 
+@pytest.mark.parametrize("name", ["nearest_restaurant", "courier_markets"])
+def test_results_hold_when_little_fits_a_task(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(nearest, "MAX_CANDIDATES", 6)
+    monkeypatch.setattr(graph, "MAX_EDGES_PER_TASK", 20)
+    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+
 @pytest.mark.parametrize(
     "damage",
     [

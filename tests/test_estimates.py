@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from mealmile import plain_sql
 from mealmile.catalog import QUERIES
 from mealmile.learning.sampling import stratified_sample
-from mealmile.quality import raw_audits, sketches
+from mealmile.quality import sketches
 from mealmile.sources.tables import read_table
 from tests.building import tuples
 from tests.comparing import run_sql
@@ -23,8 +24,13 @@ def roughly(count):
     return pytest.approx(count, rel=0.05, abs=2)
 
 
+def tidied_records(folder):
+    records = run_sql(plain_sql.statement("stripped_records"), folder).to_pandas()
+    return records.mask(records == "NaN")
+
+
 def test_distinct_values_per_column(spark, folder):
-    records = raw_audits.comparable_records(read_table(spark, folder, "deliveries_raw")).toPandas()
+    records = tidied_records(folder)
     estimates = QUERIES["approx_column_cardinality"](spark, folder).collect()
     assert len(estimates) == 20
     for name, value_count, approx_distinct in estimates:
@@ -39,7 +45,7 @@ def test_distinct_values_far_beyond_the_sketch_size(spark):
 
 
 def test_frequent_couriers(spark, folder):
-    records = raw_audits.comparable_records(read_table(spark, folder, "deliveries_raw")).toPandas()
+    records = tidied_records(folder)
     counts = Counter(records.delivery_person_id.dropna())
     total, found = counts.total(), QUERIES["approx_frequent_couriers"](spark, folder).collect()
     required = {courier_id for courier_id, count in counts.items() if count >= total / 100}

@@ -1,17 +1,20 @@
 """What the batch jobs store, and that they can be stopped and rerun."""
 
+import shutil
 from collections import defaultdict
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from mealmile import schemas
+from mealmile.catalog import QUERIES
 from mealmile.operators.integrity import count_violations
 from mealmile.operators.modeling import build_star
-from mealmile.plans import ingest, prepare, publish, queries
+from mealmile.plans import extend, ingest, prepare, publish, queries
 from mealmile.plans.rebuild import Rebuild
 from mealmile.sources import storage
-from mealmile.sources.keyed_table import KeyedTable
+from mealmile.sources.stored_table import StoredTable
 from mealmile.sources.tables import read_star, read_table, table_path
 from mealmile.sources.warehouse import Warehouse
 from tests.building import SimulatedStop, column, stop, store_rows, stored, table, tuples
@@ -111,13 +114,13 @@ def test_a_rerun_stores_no_batch_twice(spark, data_dir, output_dir):
 def test_append_gives_the_same_ids_after_a_stop_and_then_adds_nothing(
     spark, data_dir, output_dir, monkeypatch
 ):
-    upsert = KeyedTable.upsert
+    replace = StoredTable.replace
 
     def stop_at_dates(table, rows):
-        (stop if "dim_date" in table.path else upsert)(table, rows)
+        (stop if "dim_date" in table.path else replace)(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
-        patch.setattr(KeyedTable, "upsert", stop_at_dates)
+        patch.setattr(StoredTable, "replace", stop_at_dates)
         queries.append_cleaned_orders(spark, data_dir, output_dir)
     added = queries.append_cleaned_orders(spark, data_dir, output_dir)
     assert_matches_sql(added, "append_cleaned_orders", data_dir)
@@ -132,6 +135,48 @@ def test_append_gives_the_same_ids_after_a_stop_and_then_adds_nothing(
         assert given.subtract(star[name]).isEmpty()
 
 
+def test_an_intake_of_files_survives_a_stop_and_takes_each_file_once(
+    spark, data_dir, export_dir, tmp_path, output_dir, monkeypatch
+):
+    inbox, warehouse = shutil.copytree(export_dir, tmp_path / "inbox"), Warehouse(spark, output_dir)
+    earlier = extend.orders_by_day(read_table(spark, data_dir, "fact_orders"))
+    warehouse.seed_from(data_dir)
+    write_marker = storage.write_marker
+
+    def stop_after_adding(session, path):
+        (stop if path.endswith("/add") else write_marker)(session, path)
+
+    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
+        patch.setattr(storage, "write_marker", stop_after_adding)
+        extend.extend_from_files(warehouse, str(inbox))
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "ingest_files", stop)
+        for _ in range(2):
+            extend.extend_from_files(warehouse, str(inbox))
+            growth = extend.weekly_growth(warehouse, earlier)
+            assert_matches_sql(growth, "extend_warehouse_from_exports", data_dir)
+    counts = stored(spark, f"{output_dir}/intakes/000001", "row_counts").first()
+    assert counts.added_rows == sum(column(growth, "added_orders")) > 0
+
+    made_up = "late,c,30,4,20,70,20,70,1-6-2025,10:00:00,10:05:00,Fog,Low,1,Meal,van,0,No,Urban,20"
+    (inbox / "late.csv").write_text(f"{schemas.EXPORT_HEADER}\n{made_up}\n{made_up}\n")
+    extend.extend_from_files(warehouse, str(inbox))
+    counts = stored(spark, f"{output_dir}/intakes/000002", "row_counts").first()
+    assert (counts.accepted_rows, counts.skipped_rows, counts.added_rows) == (2, 1, 1)
+    festivals = publish.published_report(spark, f"{output_dir}/reports", "festival_impact")
+    assert sum(column(festivals, "order_count")) == warehouse.table("fact_orders").count()
+
+
+@pytest.mark.parametrize(
+    "job", ["build_star_schema", "explain_late_orders", "rebuild_warehouse_from_raw"]
+)
+def test_jobs_leave_no_scratch_tables(spark, awkward_dir, output_dir, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"), "mealmile")
+    before = set(shared.glob("scratch-*"))
+    assert not QUERIES[job](spark, awkward_dir, output_dir).isEmpty()
+    assert set(shared.glob("scratch-*")) == before
+
+
 def test_merging_the_same_rows_again_changes_nothing(spark, awkward_dir, output_dir):
     for _ in range(2):
         merged = queries.upsert_fact_orders(spark, awkward_dir, output_dir)

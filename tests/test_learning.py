@@ -1,17 +1,29 @@
 """Models against dense solutions, their own laws and held-out accuracy."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from mealmile import plain_sql
-from mealmile.learning import delivery_time, demand, effects, explanations, queries, traffic, zones
+from mealmile import plain_sql, schemas
+from mealmile.learning import (
+    delivery_time,
+    demand,
+    effects,
+    explanations,
+    models,
+    order_features,
+    queries,
+    traffic,
+    zones,
+)
+from mealmile.operators import linear
 from mealmile.sources.tables import read_star, read_table
-from tests.building import column, stored, table
+from tests.building import column, frame, stored, table
 from tests.comparing import run_sql
 
 
@@ -40,12 +52,16 @@ def dense_ridge(terms_per_order, targets, penalty):
     return dict(zip(terms, np.linalg.lstsq(*stacked)[0])), dict(zip(terms, design.sum(axis=0)))
 
 
-def test_circumstance_effects_equal_the_dense_solution(spark, folder):
-    orders = described_orders(folder).dropna(subset="delivery_minutes")
+def circumstance_terms(orders):
     orders["distance_band"] = orders.band.map({1: "short", 2: "medium", 3: "long", 4: "very long"})
     orders["multi_deliveries"] = [None if n is None else str(n) for n in orders.multi_deliveries]
     rows = orders[list(effects.FACTORS)].to_dict("records")
-    terms = [[("intercept", None), *row.items()] for row in rows]
+    return [[("intercept", None), *row.items()] for row in rows]
+
+
+def test_circumstance_effects_equal_the_dense_solution(spark, folder):
+    orders = described_orders(folder).dropna(subset="delivery_minutes")
+    terms = circumstance_terms(orders)
     expected, counts = dense_ridge(terms, orders.delivery_minutes.astype(float), penalty=1)
     found = queries.delivery_time_drivers(spark, folder).collect()
     assert {row[:2]: row.effect_min for row in found} == pytest.approx(expected, abs=1e-6)
@@ -67,6 +83,48 @@ def test_member_effects_equal_the_dense_solution(strained_spark, folder):
     assert {row[:2]: row.order_count for row in found} == counts
 
 
+def test_a_market_too_large_for_a_task_gives_the_same_effects(spark, awkward_dir, monkeypatch):
+    def fitted():
+        members = queries.courier_restaurant_effects(spark, awkward_dir).collect()
+        return {row[:3]: row.adjusted_avg_min for row in members}
+
+    in_tasks = fitted()
+    monkeypatch.setattr(linear, "MAX_ENTRIES_PER_TASK", 10)
+    assert fitted() == pytest.approx(in_tasks, abs=1e-7)
+
+
+def test_each_part_of_an_explanation_equals_the_dense_solution(spark, awkward_dir):
+    orders = described_orders(awkward_dir).dropna(subset="delivery_minutes").set_index("order_id")
+    terms, minutes = circumstance_terms(orders), orders.delivery_minutes.astype(float)
+    solution, _ = dense_ridge(terms, minutes, penalty=1)
+    adds = pd.DataFrame([{term[0]: solution[term] for term in own} for own in terms], orders.index)
+    has_both = orders.courier_id.notna() & orders.restaurant_id.notna()
+    residuals = (minutes - adds.sum(axis=1))[has_both]
+    members = orders.loc[residuals.index, ["courier_id", "restaurant_id"]].to_dict("records")
+    deviations, _ = dense_ridge([row.items() for row in members], residuals - residuals.mean(), 10)
+    assert len(residuals) < len(orders)
+
+    parts = (adds - adds.mean()).rename(columns={"distance_band": "distance"})
+    own = parts[["distance", "traffic", "weather"]]
+    expected = own.assign(
+        baseline=minutes.mean(),
+        kitchen=[deviations.get(("restaurant_id", key), 0) for key in orders.restaurant_id],
+        courier=[deviations.get(("courier_id", key), 0) for key in orders.courier_id],
+        other=parts.sum(axis=1) - own.sum(axis=1) + residuals.mean() * has_both,
+    ).add_suffix("_min")
+    found = queries.explain_late_orders(spark, awkward_dir).toPandas().set_index("order_id")
+    found = found.dropna(subset="actual_min")
+    assert np.allclose(found[expected.columns], expected.loc[found.index], atol=1e-6)
+
+
+def test_what_all_known_couriers_share_is_counted_once(spark):
+    kinds = [{"delivery_minutes": 20, "is_on_time": 1}, {"delivery_minutes": 40, "courier_id": "c"}]
+    orders = table(spark, "fact_orders", [kind | {"restaurant_id": 1} for kind in kinds * 200])
+    dimensions = (table(spark, name, []) for name in ("dim_location", "dim_conditions"))
+    late = explanations.explain_late_orders(orders, *dimensions).first()
+    assert (late.predicted_min, late.kitchen_min, late.courier_min) == pytest.approx((40, 0, 0))
+
+
 def test_explanations_add_up_and_beat_the_plain_mean(spark, data_dir):
     orders = described_orders(data_dir)
     explained = queries.explain_late_orders(spark, data_dir).toPandas()
@@ -149,7 +207,36 @@ def test_predicted_minutes_beat_the_median(spark, data_dir, output_dir):
     assert again.prediction.to_numpy() == pytest.approx(again.predicted_min)
 
 
-def test_predictions_do_not_see_the_outcome_of_test_orders(spark, data_dir, output_dir):
+def test_a_rare_value_among_thousands_is_learned(spark, output_dir):
+    vehicles = [(f"kind {n % 5_200}", 20) for n in range(26_000)] + [("rare", 60)] * 3
+    past = [{"date_id": 1, "vehicle_type": kind, "delivery_minutes": n} for kind, n in vehicles]
+    recent = [{"order_id": kind, "date_id": 2, "vehicle_type": kind} for kind in ("rare", "kind 7")]
+    days = [{"date_id": month, "order_date": date(2025, month, 1)} for month in (1, 2)]
+    rows = {"fact_orders": past + recent, "dim_date": days}
+    star = {name: table(spark, name, rows.get(name, [])) for name in schemas.WAREHOUSE_TABLES}
+    predicted = dict(delivery_time.predict_minutes(star, output_dir).drop("actual_min").collect())
+    assert predicted == pytest.approx({"rare": 60, "kind 7": 20}, abs=1)
+
+
+def test_values_too_many_to_list_are_hashed_and_still_learned(spark, monkeypatch):
+    monkeypatch.setattr(models, "MAX_LISTED_INDICATORS", 200)
+    rows = [([f"kind={n % 201}"], 20.0) for n in range(1_000)] + [(["kind=rare"], 60.0)] * 3
+    examples = frame(spark, "indicators array<string>, label double", *rows)
+    model = models.fit(examples, LinearRegression(regParam=0.01))
+    assert model.stages[0].getNumFeatures() == 800
+    rare = model.transform(examples.where("label = 60")).first()
+    assert rare.prediction == pytest.approx(60, abs=1)
+
+
+def test_kitchen_records_count_every_preparation(spark):
+    orders = [{"time_ordered": "10:00:00", "time_picked": end} for end in ("10:10:00", "23:00:00")]
+    facts, dates = table(spark, "fact_orders", orders), table(spark, "dim_date", [])
+    history = order_features.with_history(facts, dates, is_past=F.lit(True))
+    assert order_features.kitchen_records(history).first().prep_orders == 2
+
+
+@pytest.mark.parametrize("job", ["predict_minutes", "predict_late_risk", "promise_minutes"])
+def test_predictions_do_not_see_the_outcome_of_test_orders(spark, data_dir, output_dir, job):
     star, (_, test) = read_star(spark, data_dir), split_by_date(data_dir)
     is_test = F.col("date_id").isin(*map(int, test.date_id.unique()))
     outcomes = {"delivery_minutes": 999, "is_on_time": 0, "time_picked": F.col("time_ordered")}
@@ -157,10 +244,10 @@ def test_predictions_do_not_see_the_outcome_of_test_orders(spark, data_dir, outp
         {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in outcomes.items()}
     )
     honest, tampered = (
-        dict(delivery_time.predict_minutes(given, output_dir).drop("actual_min").collect())
+        {row[0]: row[2] for row in getattr(delivery_time, job)(given, output_dir).collect()}
         for given in (star, star | {"fact_orders": altered})
     )
-    assert tampered == pytest.approx(honest)
+    assert tampered == pytest.approx(honest) and sorted(honest) == sorted(test.order_id)
 
 
 def test_late_risk_ranks_and_is_calibrated(spark, data_dir, output_dir):
@@ -189,6 +276,24 @@ def test_learned_traffic_beats_the_commonest_value(spark, data_dir, output_dir):
     assert stored(spark, output_dir, "test_report").first().accuracy == pytest.approx(accuracy)
 
 
+def test_learned_traffic_answers_gaps_and_the_unseen_last_week(spark, data_dir, output_dir):
+    statement = f"""
+        SELECT src_seq, received_at::DATE > max(received_at::DATE) OVER () - 7 AS is_recent,
+               coalesce(road_traffic_density IN {tuple(traffic.TRAFFIC_LEVELS)}, false) AS seen
+        FROM ({plain_sql.statement("stripped_records")})
+    """
+    rows = run_sql(statement, data_dir).to_pandas()
+    raw = read_table(spark, data_dir, "deliveries_raw")
+    is_recent = F.col("src_seq").isin(rows.src_seq[rows.is_recent].tolist())
+    jammed = F.when(is_recent, "Jam").otherwise(F.col("road_traffic_density"))
+    honest, tampered = (
+        dict(traffic.impute_traffic(given, output_dir).drop("observed_traffic").collect())
+        for given in (raw, raw.withColumn("road_traffic_density", jammed))
+    )
+    assert tampered == honest
+    assert sorted(honest) == sorted(rows.src_seq[rows.is_recent | ~rows.seen])
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     slot = ["location_id", "order_date", "order_hour"]
     counts = described_orders(data_dir).groupby(slot).size()

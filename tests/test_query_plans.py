@@ -6,9 +6,11 @@ import pytest
 
 from mealmile.catalog import QUERIES
 from mealmile.operators import repair
-from mealmile.operators.stages import use_all_cores
+from mealmile.plans import prepare, publish
 from mealmile.reports.kpis import management_reports
-from mealmile.sources.tables import read_star, read_table
+from mealmile.sources.csv_files import scan_lines
+from mealmile.sources.raw_export import body_of_files, judge_lines
+from mealmile.sources.tables import read_star, read_table, write_tables
 
 # The JVM leaves any longer method to its interpreter.
 JIT_LIMIT_BYTES = 8_000
@@ -24,11 +26,16 @@ def columns_read(df, table):
 
 
 def test_each_report_scans_a_few_fact_columns_once(spark, data_dir):
-    for report in management_reports(read_star(spark, data_dir)).values():
-        (columns,) = columns_read(report, "fact_orders")
+    for name in publish.LABELS:
+        (columns,) = columns_read(QUERIES[name](spark, data_dir), "fact_orders")
         assert len(columns) <= 5
 
 
+def test_the_published_reports_share_their_scan(spark, data_dir):
+    reports = management_reports(read_star(spark, data_dir))
+    assert not any(columns_read(report, "fact_orders") for report in reports.values())
+
+
 def test_parsing_reads_only_the_columns_in_use(spark, data_dir):
     funnel = QUERIES["drop_funnel"](spark, data_dir)
     needed = {"time_orderd", "city", "restaurant_latitude"}
@@ -43,12 +50,24 @@ def test_cleaning_needs_no_shuffle_or_python_and_stays_compiled(spark, data_dir)
     assert sizes and max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
-def test_only_a_single_small_file_is_dealt_out_to_the_cores(spark, tmp_path):
-    for files in (1, 2):
-        path = str(tmp_path / str(files))
-        spark.range(0, 400_000, 1, files).selectExpr("xxhash64(id) AS id").write.parquet(path)
-        dealt = use_all_cores(spark.read.parquet(path), "id")
-        assert ("Exchange" in plan_of(dealt)) == (files == 1)
+def test_cleaning_leaves_bad_latitudes_in_the_scan(spark, data_dir, output_dir, monkeypatch):
+    written = {}
+
+    def note_and_write(session, tables, folder):
+        written.update(tables)
+        return write_tables(session, tables, folder)
+
+    monkeypatch.setattr(prepare, "write_tables", note_and_write)
+    QUERIES["clean_deliveries"](spark, data_dir, output_dir)
+    plan = plan_of(written["orders_cleaned"])
+    assert "GreaterThanOrEqual(restaurant_latitude,6.0)" in plan and "Exchange" not in plan
+
+
+def test_the_lines_of_real_files_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a,b\n1,2\n")
+    _, body = body_of_files(scan_lines(spark, str(tmp_path)))
+    plan = plan_of(judge_lines(body), "simple")
+    assert plan.count("FileScan text") == 1 and not re.search(r"\bExchange", plan)
 
 
 @pytest.mark.parametrize(

@@ -1,4 +1,4 @@
-"""CSV folders, keyed tables, scratch space and the warehouse. The odd text is made up."""
+"""CSV folders, scratch space and the warehouse. The odd text is made up."""
 
 import csv
 import io
@@ -7,19 +7,18 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from mealmile import schemas
 from mealmile.plans import prepare
 from mealmile.session import run_together
-from mealmile.sources import keyed_table, storage, tables
-from mealmile.sources.csv_files import read_csv, read_csv_lines, write_csv
-from mealmile.sources.keyed_table import DELETED, KeyedTable
+from mealmile.sources import storage, tables
+from mealmile.sources.csv_files import read_csv, scan_lines, write_csv
+from mealmile.sources.raw_export import body_of_files
+from mealmile.sources.stored_table import StoredTable
 from mealmile.sources.warehouse import Warehouse
 from tests.building import SimulatedStop, column, frame, stop, table, tuples
 
-KEYED = "key string, value int"
-
 
 def test_csv_keeps_every_character_digit_and_the_row_order(strained_spark, output_dir):
     rng = random.Random(8)
@@ -51,7 +50,7 @@ def test_lines_are_numbered_per_file_across_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     for name, count in (("a.csv", 900), ("b.csv", 30)):
         (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, count + 1)))
-    lines = read_csv_lines(session, str(tmp_path)).collect()
+    lines = body_of_files(scan_lines(session, str(tmp_path)))[1].collect()
     assert len(lines) == 930 and all(line.line_no == int(line.line_text) for line in lines)
 
 
@@ -72,6 +71,14 @@ def test_a_scope_frees_its_own_scratch_tables_from_any_thread(spark):
     assert outside.count() == 3
 
 
+def test_a_kept_table_passes_to_the_enclosing_scope(spark):
+    with storage.scratch_scope():
+        with storage.scratch_scope():
+            result = storage.keep(storage.materialize(spark.range(3), free_shuffles=True))
+        assert result.count() == 3
+    assert not storage.exists(spark, result.inputFiles()[0])
+
+
 def test_only_scratch_tables_can_be_released(spark, data_dir):
     with pytest.raises(KeyError):
         storage.release(tables.read_table(spark, data_dir, "dim_date"))
@@ -83,40 +90,6 @@ def test_a_cluster_must_name_a_shared_folder():
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def keyed(spark, folder, precedence=None):
-    return KeyedTable(spark, folder, frame(spark, KEYED).schema, ["key"], precedence)
-
-
-def test_upserts_replace_insert_and_delete_on_top_of_plain_parquet(spark, output_dir):
-    frame(spark, KEYED, ("a", 1), ("b", 1), (None, 1)).write.parquet(output_dir)
-    stored = keyed(spark, output_dir)
-    pinned = stored.read()
-    stored.upsert(frame(spark, KEYED, (None, 2), ("c", 2)))
-    stored.upsert(frame(spark, f"{KEYED}, {DELETED} boolean", ("b", None, True), ("c", 0, False)))
-    assert dict(stored.read().collect()) == {"a": 1, None: 2, "c": 0}
-    assert dict(pinned.collect()) == {"a": 1, "b": 1, None: 1}
-
-
-def test_a_stopped_or_replayed_upsert_changes_nothing(spark, output_dir, monkeypatch):
-    stored = keyed(spark, output_dir)
-    with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
-        patch.setattr(storage, "write_marker", stop)
-        stored.upsert(frame(spark, KEYED, ("lost", 0)), label="first")
-    assert not stored.exists() and stored.read().isEmpty()
-    stored.upsert(frame(spark, KEYED, ("a", 1)), label="first")
-    stored.upsert(frame(spark, KEYED, ("a", 2)), label="first")
-    assert tuples(stored.read()) == [("a", 1)]
-
-
-def test_precedence_outlasts_compaction(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MIN_CHANGES_TO_COMPACT", 2)
-    stored = keyed(spark, output_dir, precedence="value")
-    for a, b in ((9, 1), (3, 2), (5, 7)):
-        stored.upsert(frame(spark, KEYED, ("a", a), ("b", b)))
-    assert dict(stored.read().collect()) == {"a": 9, "b": 7}
-    assert len(stored.superseded_folders()) == 2
-
-
 def small_star(spark, *facts):
     rows = {"dim_courier": [{"courier_id": ""}], "dim_date": [{"date_id": 1}], "fact_orders": facts}
     return {name: table(spark, name, rows.get(name, [])) for name in schemas.WAREHOUSE_TABLES}
@@ -128,7 +101,7 @@ def test_loading_through_csv_stores_exactly_the_given_values(spark, awkward_dir,
     star["fact_orders"] = star["fact_orders"].where(readable)
     prepare.stage_star(spark, star, str(tmp_path / "staging"))
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    warehouse.load(prepare.read_staged_star(spark, str(tmp_path / "staging")))
+    warehouse.load(prepare.read_staged_star(spark, str(tmp_path / "staging"), own_files=True))
     assert warehouse.list_tables() == list(star)
     for name, given in star.items():
         assert tuples(warehouse.table(name)) == tuples(given) != []
@@ -144,19 +117,19 @@ def test_any_violation_refuses_the_load_and_keeps_the_stored_tables(spark, outpu
     assert column(warehouse.table("fact_orders"), "order_id") == ["kept"]
 
 
-def test_a_load_stopped_before_the_fact_can_be_repeated(spark, output_dir, monkeypatch):
-    warehouse, write_table = Warehouse(spark, output_dir), tables.write_table
+def test_a_stopped_load_keeps_the_old_orders_and_can_be_repeated(spark, output_dir, monkeypatch):
+    warehouse, write_aside = Warehouse(spark, output_dir), StoredTable.write_aside
     warehouse.load(small_star(spark, {"order_id": "old"}))
     correction = table(spark, "fact_orders", [{"order_id": "corrected"}])
-    warehouse.open_for_upserts("fact_orders").upsert(correction)
+    warehouse.open_for_upserts("fact_orders").upsert(correction, ["order_id"])
 
-    def stop_at_the_fact(df, folder, name):
-        return (stop if name == "fact_orders" and df.count() else write_table)(df, folder, name)
+    def stop_at_the_fact(target, rows):
+        return (stop if "fact_orders" in target.path else write_aside)(target, rows)
 
     with monkeypatch.context() as patch, pytest.raises(SimulatedStop):
-        patch.setattr(tables, "write_table", stop_at_the_fact)
+        patch.setattr(StoredTable, "write_aside", stop_at_the_fact)
         warehouse.load(small_star(spark, {"order_id": "new"}))
-    assert warehouse.table("fact_orders").isEmpty()
+    assert sorted(column(warehouse.table("fact_orders"), "order_id")) == ["corrected", "old"]
     warehouse.load(small_star(spark, {"order_id": "new"}))
     assert column(warehouse.table("fact_orders"), "order_id") == ["new"]
 
@@ -164,7 +137,7 @@ def test_a_load_stopped_before_the_fact_can_be_repeated(spark, output_dir, monke
 def test_a_broken_staged_file_fails_before_the_load(spark, tmp_path):
     prepare.stage_star(spark, small_star(spark), str(tmp_path))
     (tmp_path / "dim_location.csv" / "extra.csv").write_text("location_id,city_type\none,Urban\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+    with pytest.raises(PySparkException, match="MALFORMED_RECORD"):
         prepare.read_staged_star(spark, str(tmp_path))
 
 

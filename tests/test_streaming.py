@@ -9,13 +9,12 @@ from pyspark.errors import StreamingQueryException
 from mealmile.catalog import QUERIES
 from mealmile.operators import repair
 from mealmile.plans.queries import staged_batch_faults
-from mealmile.sources import keyed_table
-from mealmile.sources.keyed_table import KeyedTable
+from mealmile.sources.stored_table import StoredTable
 from mealmile.sources.tables import read_table
-from mealmile.streaming import intake, monitors
+from mealmile.streaming import intake, monitors, service_level
 from mealmile.streaming.runtime import read_arrivals
 from tests import awkward_tables
-from tests.building import SimulatedStop, column, store_rows, stored, tuples
+from tests.building import SimulatedStop, column, stop, store_rows, stored, tuples
 from tests.comparing import assert_matches_sql, assert_same_table
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
@@ -26,11 +25,11 @@ ARRIVING = ("deliveries_raw", "staged_orders")
 def interrupted(spark, tmp_path_factory):
     """Each stream's output folder and result after three deliveries of rows in random order.
 
-    While taking in the second, every stream that writes a keyed table is killed right after its
-    first write, so that batch is replayed. Tables compact early, and some staged rows come twice.
+    While taking in the second, every stream that changes a stored table is killed right after its
+    first commit, so that batch is replayed. Some staged rows come twice.
     """
     root, tables = tmp_path_factory.mktemp("streams"), awkward_tables.build()
-    inbox, commit = str(root / "inbox"), KeyedTable._commit
+    inbox, commit = str(root / "inbox"), StoredTable.commit
     tables["staged_orders"] += tables["staged_orders"][:100]
     for name, rows in tables.items():
         random.Random(9).shuffle(rows)
@@ -47,11 +46,10 @@ def interrupted(spark, tmp_path_factory):
             assert "SimulatedStop" in str(error)
 
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        patch.setattr(keyed_table, "MIN_CHANGES_TO_COMPACT", 2)
         for delivery in range(3):
             for name in ARRIVING:
                 store_rows(inbox, name, tables[name][delivery::3])
-            patch.setattr(KeyedTable, "_commit", commit_and_stop if delivery == 1 else commit)
+            patch.setattr(StoredTable, "commit", commit_and_stop if delivery == 1 else commit)
             results = list(pool.map(catch_up, STREAMS))
     return {name: (str(root / name), result) for name, result in zip(STREAMS, results)}
 
@@ -88,11 +86,40 @@ def test_state_settings_reach_the_stream_but_not_the_session(
     strained_spark, awkward_dir, tmp_path, name, stream, recorded
 ):
     settings = strained_spark.conf.getAll
-    QUERIES[name](strained_spark, awkward_dir, str(tmp_path))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(strained_spark.conf, "set", stop)
+        QUERIES[name](strained_spark, awkward_dir, str(tmp_path))
     assert recorded in (tmp_path / "checkpoints" / stream / "offsets" / "0").read_text()
     assert strained_spark.conf.getAll == settings
 
 
+def test_a_correction_costs_the_same_after_any_history(strained_spark, tmp_path):
+    usable = {"time_orderd": "10:00:00", "city": "Urban", "restaurant_latitude": 20.0}
+    costs = []
+    for history in (5, 2_000):
+        inbox, output = (str(tmp_path / f"{kind}-{history}") for kind in ("inbox", "output"))
+        orders = [
+            usable | {"id": str(n), "src_seq": n, "time_taken_min": "40"} for n in range(history)
+        ]
+        store_rows(inbox, "deliveries_raw", orders)
+        job = service_level.weekly_sla(
+            read_arrivals(strained_spark, inbox, "deliveries_raw"), output
+        )
+        job.catch_up()
+        store_rows(
+            inbox, "deliveries_raw", [orders[0] | {"src_seq": history, "time_taken_min": "9"}]
+        )
+        (query,) = job.start(interval="100 milliseconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        (batch,) = (progress for progress in query.recentProgress if progress.numInputRows)
+        costs.append((batch.numInputRows, batch.stateOperators[0].numRowsUpdated))
+        assert tuples(job.result(), "total_orders", "on_time_orders") == [(history, 1)]
+    assert costs == [(1, 1), (1, 1)]
+
+
 def test_overdue_records_are_set_aside_once(spark, interrupted):
     folder, _ = interrupted["stream_city_load"]
     overdue = column(stored(spark, folder, "overdue_records"), "src_seq")
