@@ -13,7 +13,8 @@
 | `pieces` | Encode and decode SentencePiece ids, with seeded merge dropout |
 | `token_files` | Store token ids as directly addressable codes |
 
-`queries` applies each to a folder of tables, and `corpus_pipeline.py` chains five of them.
+`queries` applies them to a folder of tables, `python -m mealmile.llm` runs one of those, and
+`corpus_pipeline.py` chains five of them.
 
 Code that runs inside tasks travels with them, so executors need not have this package installed.
 """

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from mealmile.functions.text import quoted
 from mealmile.llm import arrays
-from mealmile.llm.frames import attach, quoted, settle, share, unused_name
+from mealmile.llm.frames import attach, settle, share, unused_name
 from mealmile.llm.latent import BLOCK_WORDS, OTHER, Blocks, LatentSpace, fit_space, hash_words
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import release
@@ -85,8 +86,8 @@ def find_contamination(
     shares = -(-size // benchmark_bytes)
     matches = [literal_frame(documents.sparkSession, [], from_arrow_schema(_MATCHES))]
     for number in range(shares):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), shares) == number).toArrow()
-        prepared = _Benchmark(own.sort_by([(name, "ascending") for name in items.columns]), criteria)
+        own = items.where(F.pmod(F.xxhash64(*items.columns), shares) == number)
+        prepared = _Benchmark(own.orderBy(*items.columns).toArrow(), criteria)
         if prepared.parts:
             matches.append(_search(documents, prepared))
     return reduce(DataFrame.union, matches)
@@ -201,7 +202,7 @@ class _Searcher:
             yield from zip(block[kept].tolist(), passage[kept].tolist(), cosines[close[kept]].tolist())
 
     def judge(self, text: np.ndarray, word: int, passage: int) -> dict | None:
-        """The evidence, if the part that a benchmark passage is from lies around `word` in `text`."""
+        """The evidence, if the part with that benchmark passage lies around `word` in `text`."""
         (part, before), criteria = self.origins[passage], self.criteria
         after = max(0, len(part.terms) - before - BLOCK_WORDS)
         first = max(0, word - 3 * before // 2 - BLOCK_WORDS // 2)

@@ -2,13 +2,16 @@
 
 import os
 import pickle
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealmile.functions.text import quoted
 from mealmile.operators.graph import connected_components
-from mealmile.sources.storage import materialize
+from mealmile.sources.storage import keep, materialize, scratch_scope
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -16,9 +19,15 @@ def settle(df: DataFrame) -> DataFrame:
     return materialize(df, free_shuffles=True)
 
 
-def quoted(name: str) -> str:
-    """A column name that is taken literally, even with dots in it."""
-    return "`" + name.replace("`", "``") + "`"
+def settled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job `settle` its result and free all other scratch tables that it made."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        with scratch_scope():
+            return keep(settle(job(*arguments, **options)))
+
+    return run
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -50,8 +59,9 @@ def one_row_per_id(df: DataFrame, key: str, *content: str) -> DataFrame:
     return rows.groupBy(F.col(key).alias("id")).agg(greatest.alias("row")).select("row.*")
 
 
+@settled
 def lowest_reachable(edges: DataFrame) -> DataFrame:
-    """Each linked `node` of `src`-`dst` edges, with the lowest node it reaches as `component_id`."""
+    """Each linked `node` of `src`-`dst` edges, with the lowest it reaches as `component_id`."""
     members = connected_components(edges)
     lowest = settle(members.groupBy("component").agg(F.min("node").alias("component_id")))
     return attach(members, lowest, "component").drop("component")

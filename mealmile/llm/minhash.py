@@ -25,11 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmile.functions.text import quoted
 from mealmile.llm import arrays, odd_sketches
-from mealmile.llm.frames import attach, lowest_reachable, one_row_per_id, quoted, settle
+from mealmile.llm.frames import attach, lowest_reachable, one_row_per_id, settle, settled
 from mealmile.llm.odd_sketches import Similarity, estimate_similarity
-from mealmile.llm.tiles import tiles_of
-from mealmile.sources.storage import release
 
 # The documents planned for one block or one side of a tile, and their shingles on average.
 BLOCK_DOCUMENTS, _SHINGLES_PER_DOCUMENT = 512, 4096
@@ -54,6 +53,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return kept.union(documents.where(F.col("doc_id").isNull()))
 
 
+@settled
 def _groups(documents: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("bigint"), "text")
     signatures = settle(
@@ -71,12 +71,10 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
 
     at_home = placed.withColumns({"block": F.explode("blocks"), "group": F.col("doc_id")})
     edges = _link(at_home.withColumn("is_visitor", F.lit(False)), similarity)
-    groups = settle(lowest_reachable(edges))
+    groups = lowest_reachable(edges)
     missed = _link(_visits(members, placed, groups, similarity, block_documents), similarity)
     if not missed.isEmpty():
-        groups = settle(lowest_reachable(edges.union(missed)))
-    for table in (members, placed, edges, missed):
-        release(table)
+        groups = lowest_reachable(edges.union(missed))
 
     rows = attach(signatures.select("doc_id", "n_shingles"), equal, "doc_id", "left")
     rows = attach(rows.withColumn("node", F.coalesce("first", "doc_id")), groups, "node", "left")
@@ -85,13 +83,11 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), is_first.alias("kept"))
 
 
+@settled
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` some other document has too, with the lowest id of them as `first`."""
     keys = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    shared = settle(keys.where("size > 1").drop("size"))
-    found = settle(attach(rows, shared, key))
-    release(shared)
-    return found
+    return attach(rows, settle(keys.where("size > 1").drop("size")), key)
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
@@ -154,19 +150,26 @@ def _open_tiles(members: DataFrame, known: DataFrame, tile_side: int) -> DataFra
         F.ceil(F.sum("count") / tile_side).alias("column_blocks"),
     )
     undecided = attach(members, settle(buckets.where("row_blocks > 0")), "bucket")
-    grid = F.col("doc_id"), F.col("row_blocks"), F.col("column_blocks")
     sides = F.array_distinct(F.array(F.lit(False), F.col("group") != F.col("largest")))
-    tiles = F.when(F.col("is_row"), tiles_of(*grid, True)).otherwise(tiles_of(*grid, False))
     return (
         attach(undecided, known, "doc_id")
         .withColumn("is_row", F.explode(sides))
-        .withColumn("tile", F.explode(tiles))
+        .withColumn("tile", F.explode(_tiles_of_member()))
         .select(F.xxhash64("bucket", "tile").alias("tile"), "is_row", *known.columns)
         .repartition("tile")
         .sortWithinPartitions("tile", "is_row")
     )
 
 
+def _tiles_of_member() -> Column:
+    """A tile is one hashed block of rows and one of columns, so each pair meets in exactly one."""
+    rows, columns, draw = F.col("row_blocks"), F.col("column_blocks"), F.xxhash64("doc_id")
+    row_start = F.pmod(draw, rows) * columns
+    across = F.sequence(row_start, row_start + columns - 1)
+    down = F.sequence(F.pmod(draw, columns), rows * columns - 1, columns)
+    return F.when(F.col("is_row"), across).otherwise(down)
+
+
 def _link(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed edges that join the `group`s within each `block` and those of its visitors."""
     rows = rows.select("block", "is_visitor", "group", "sketch", "text")

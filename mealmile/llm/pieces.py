@@ -127,7 +127,9 @@ class PieceModel:
         edges = np.flatnonzero(is_edge)
         starts, lengths = edges[:-1], np.diff(edges)
         for narrower, width in zip((1, *_WIDTHS), _WIDTHS):
-            if len(words := np.flatnonzero((lengths > narrower) & (lengths <= width))):
+            alike = np.flatnonzero((lengths > narrower) & (lengths <= width))
+            for first, last in arrays.portions(lengths[alike], arrays.SLICE_BYTES):
+                words = alike[first:last]
                 self._merge_words(symbols, coins, limit, starts[words], lengths[words])
         for word in np.flatnonzero(lengths > _WIDTHS[-1]):
             whole = slice(edges[word], edges[word + 1])

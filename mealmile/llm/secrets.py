@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmile.functions.text import quoted
 from mealmile.llm import trigrams
 from mealmile.llm.expressions import let, running
-from mealmile.llm.frames import attach, quoted, unused_name
+from mealmile.llm.frames import attach, unused_name
 
 
 @dataclass(frozen=True)
@@ -80,11 +81,18 @@ def redact_secrets(
     rules: Sequence[Rule] = RULES,
     index: DataFrame | None = None,
     marker: str = "[REDACTED]",
+    length_column: str | None = None,
 ) -> DataFrame:
-    """The same rows with `marker` in place of each secret, or of several that overlap or touch."""
+    """The same rows with `marker` in place of each secret, or of several that overlap or touch.
+
+    `length_column` names a count of characters to adjust by what its text gains or loses.
+    """
     rows, found = _scan(documents, rules, index)
-    text = let(found, lambda secrets: _redacted(F.col("text"), secrets, marker))
-    return rows.withColumn("text", text).select(*map(quoted, documents.columns))
+    text, new = F.col("text"), unused_name(rows, "redacted")
+    rows = rows.withColumn(new, let(found, lambda secrets: _redacted(text, secrets, marker)))
+    if length_column:
+        rows = rows.withColumn(length_column, F.col(length_column) + F.length(new) - F.length(text))
+    return rows.withColumn("text", F.col(new)).select(*map(quoted, documents.columns))
 
 
 def _scan(

@@ -177,7 +177,8 @@ def _write_file(
     name, entries = f"tokens-{TaskContext.get().partitionId():06}.dac", []
     with create_file(posixpath.join(folder, name)) as file:
         for batch in chain([first], slices):
-            doc_ids, (offsets, ids) = batch["doc_id"].to_numpy(), encoder.value.encode(batch["text"])
+            doc_ids = batch["doc_id"].to_numpy()
+            offsets, ids = encoder.value.encode(batch["text"])
             entry = {"file": name, "offset": file.tell()}
             entry["bytes"] = file.write(pack_segment(doc_ids, offsets, ids))
             entry |= {"first_doc_id": doc_ids[0], "documents": len(doc_ids), "tokens": len(ids)}
@@ -191,7 +192,8 @@ def _read_segments(
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_file(posixpath.join(folder, entry["file"])) as file:
             segment = Segment(file.read_at, entry["offset"])
-            doc_ids, offsets, ids = segment.doc_ids.whole(), segment.offsets.whole(), segment.all_ids()
+            doc_ids, offsets = segment.doc_ids.whole(), segment.offsets.whole()
+            ids = segment.all_ids()
         columns = {
             "doc_id": doc_ids,
             "start": entry["start"] + offsets[:-1],

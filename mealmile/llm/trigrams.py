@@ -62,7 +62,7 @@ def build_index(documents: DataFrame) -> DataFrame:
 
 
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """Each `block` in which any query has a candidate, with one bitmap of `candidates` per query."""
+    """Each `block` in which a query has any candidate, with a bitmap of `candidates` per query."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries)))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "documents")))
     blocks = index.where(F.col("trigram").isin(wanted)).groupBy("block").agg(postings.alias("map"))
