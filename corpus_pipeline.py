@@ -9,12 +9,11 @@ removed, and rows without one are not deduplicated. No documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mealmile.llm import contamination, minhash, pieces, quality, secrets
-from mealmile.llm.frames import settle, tokenizer_file
+from mealmile.llm.frames import settled, tokenizer_file
 from mealmile.llm.queries import MERGE_DROPOUT, PIECE_MODEL
-from mealmile.sources.storage import keep, release, scratch_scope
+from mealmile.sources.storage import release
 from mealmile.sources.tables import read_as_stored
 
 
@@ -35,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a marker in place of every secret, and bring `n_chars` up to date."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    return secrets.redact_secrets(docs, length_column="n_chars")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each writes Parquet to the shared folder for the next."""
     source = docs = read_as_stored(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        with scratch_scope():
-            given, docs = docs, keep(settle(stage(spark, docs, sf_dir)))
+        given, docs = docs, settled(stage)(spark, docs, sf_dir)
         if given is not source:
             release(given)
     return docs
