@@ -31,13 +31,13 @@ def factor_variance_explained(
 ) -> DataFrame:
     """Per factor, the share of the variance in delivery time that its group means account for."""
     timed = fact_orders.where(not_null("delivery_minutes"))
-    overall_mean, variance = timed.agg(
-        F.avg("delivery_minutes"), F.var_pop("delivery_minutes")
-    ).first()
-    own_factors = [name for name in VARIANCE_FACTORS if name in fact_orders.columns]
+    keys = ["delivery_minutes", *(name for name in VARIANCE_FACTORS if name in fact_orders.columns)]
+    cells = materialize(tally_circumstances(timed, dim_location, dim_conditions, *keys))
+    overall_mean = cells.agg(*summed_tallies()).select(mean_minutes()).first()[0]
+    squares = F.col("timed") * (F.col("delivery_minutes") - F.lit(overall_mean)) ** 2
+    variance = cells.agg(F.sum(squares) / F.sum("timed")).first()[0]
     groups = (
-        tally_circumstances(timed, dim_location, dim_conditions, *own_factors)
-        .withColumns({name: F.col(name).cast("string") for name in VARIANCE_FACTORS})
+        cells.withColumns({name: F.col(name).cast("string") for name in VARIANCE_FACTORS})
         .unpivot(["timed", "minutes"], list(VARIANCE_FACTORS), "factor", "value")
         .groupBy("factor", "value")
         .agg(F.sum("timed").alias("timed"), F.sum("minutes").alias("minutes"))
@@ -75,7 +75,9 @@ def late_segments(
     shares are compared as exact fractions.
     """
     own_factors = [name for name in SEGMENT_FACTORS if name in fact_orders.columns]
-    cells = tally_circumstances(fact_orders, dim_location, dim_conditions, *own_factors)
+    cells = materialize(
+        tally_circumstances(fact_orders, dim_location, dim_conditions, *own_factors)
+    )
     choices = [
         chosen
         for size in range(1, max_factors + 1)
@@ -89,7 +91,7 @@ def late_segments(
     )
     all_orders, all_late = (
         F.lit(total).cast("long")
-        for total in fact_orders.agg(F.count("*"), F.count_if(~was_on_time())).first()
+        for total in cells.agg(F.sum("orders"), F.sum(late_orders())).first()
     )
     orders, late = F.col("orders"), late_orders()
     stands_out = (
