@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from mealmile.llm import arrays
 from mealmile.llm.frames import attach, lowest_reachable, one_row_per_id, settle, share
+from mealmile.operators.joins import lookup
 from mealmile.sources.storage import release
 
 _SCORES_PER_BLOCK = 2**21
@@ -45,7 +46,7 @@ class PivotIndex:
     described_by: int = 16
     posted_to: int = 5
     min_shared: int = 3
-    tile_side: int = 1024
+    tile_side: int = 8192
 
 
 def near_duplicate_vectors(
@@ -69,20 +70,19 @@ def near_duplicate_vectors(
     )
 
     pivots = share(rows.sparkSession, _choose_pivots(distinct, min_cosine, index))
-    vectors = distinct.drop("content")
-    layout = vectors.withColumn("nearest", F.array(F.lit(None).cast("int"))).schema
-    described = settle(vectors.mapInArrow(partial(_describe, pivots=pivots, index=index), layout))
+    layout = distinct.withColumn("nearest", F.array(F.lit(None).cast("int"))).schema
+    described = settle(distinct.mapInArrow(partial(_describe, pivots=pivots, index=index), layout))
+    release(distinct)
     found = settle(
         _tiles(described, index).mapInArrow(
             partial(_search_tiles, min_cosine=min_cosine, index=index),
             "src bigint, dst bigint, links bigint",
         )
     )
-    release(described)
 
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    outcome = attach(attach(distinct, counts, "node", "left"), lowest_reachable(found), "node", "left")
-    outcome = outcome.select(
+    counted = attach(described, counts, "node", "left")
+    outcome = attach(counted, lowest_reachable(found), "node", "left").select(
         "content",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
@@ -123,7 +123,7 @@ def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
     return (
-        attach(postings, settle(sizes.where("blocks > 1")), "list", "left")
+        lookup(postings, settle(sizes.where("blocks > 1")), ["list"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             F.xxhash64("list", F.least(own, other), F.greatest(own, other)).alias("tile"),
@@ -164,15 +164,15 @@ def _describe(
                 yield rows[first:last].append_column("nearest", nearest)
 
 
-def _shared_counts(left: np.ndarray, right: np.ndarray, below: int) -> np.ndarray:
-    """For each pair of rows, how many of the pivots numbered under `below` both have.
+def _inverted(descriptions: np.ndarray, count: int) -> np.ndarray:
+    """For each of the first `count` pivots, which rows have it as 0 or 1; then one empty list.
 
-    The right rows are inverted into one 0/1 list per pivot, and each left row adds up its lists.
+    Adding up the lists of a vector's pivots gives how many it shares with every row.
     """
-    lists = np.zeros((below + 1, len(right)), np.uint8)
-    lists[np.minimum(right, below), np.arange(len(right))[:, None]] = 1
-    lists[below] = 0
-    return sum(lists[pivots] for pivots in np.minimum(left, below).T)
+    lists = np.zeros((count + 1, len(descriptions)), np.uint8)
+    lists[descriptions, np.arange(len(descriptions))[:, None]] = 1
+    lists[count] = 0
+    return lists
 
 
 def _search_tiles(
@@ -180,24 +180,37 @@ def _search_tiles(
 ) -> Iterator[pa.RecordBatch]:
     """For each vector that a tile links: how many rows with, and the root of its local group."""
     for tile in map(pa.concat_batches, map(list, arrays.sorted_groups(batches, "tile"))):
-        side = tile["side"].to_numpy()
-        left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        if len(tile) < 2 or not len(left) or not len(right):
-            continue
-        pivots, nearest = np.unique(arrays.as_matrix(tile["nearest"]), return_inverse=True)
-        shared = _shared_counts(nearest[left], nearest[right], len(pivots))
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        links, roots = np.zeros(len(tile)), np.arange(len(tile))
+        for one, other in _links(tile, min_cosine, index):
+            links += np.bincount(np.append(one, other), copies[np.append(other, one)], len(tile))
+            roots = arrays.component_roots(len(tile), roots[one], roots[other])[roots]
+        if links.any():
+            found = {"src": nodes, "dst": nodes[roots], "links": links.astype(np.int64)}
+            yield pa.record_batch(found).filter(links > 0)
+
+
+def _links(
+    tile: pa.RecordBatch, min_cosine: float, index: PivotIndex
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The verified pairs of rows for which this is the first shared list, some at a time."""
+    side = tile["side"].to_numpy()
+    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    pivots, nearest = np.unique(arrays.as_matrix(tile["nearest"]), return_inverse=True)
+    own = pivots.searchsorted(tile["pivot"][0].as_py())
+    earlier = np.minimum(nearest[:, : index.posted_to], own)
+    lists, earlier_lists = _inverted(nearest[right], len(pivots)), _inverted(earlier[right], own)
+    units = _units(tile["embedding"])
+    for first, last in arrays.portions(np.full(len(left), len(right)), _SCORES_PER_BLOCK // 4):
+        asking = left[first:last]
+        shared = sum(lists[pivot] for pivot in nearest[asking].T)
         is_candidate = shared >= min(index.min_shared, nearest.shape[1])
-        posted, own = nearest[:, : index.posted_to], pivots.searchsorted(tile["pivot"][0].as_py())
-        is_candidate &= _shared_counts(posted[left], posted[right], own) == 0
+        is_candidate &= sum(earlier_lists[pivot] for pivot in earlier[asking].T) == 0
         if side[0] == 0:
-            is_candidate = np.triu(is_candidate, 1)
+            is_candidate &= asking[:, None] < right
         rows, columns = is_candidate.any(axis=1), is_candidate.any(axis=0)
-        left, right, units = left[rows], right[columns], _units(tile["embedding"])
-        is_link = is_candidate[rows][:, columns] & (units[left] @ units[right].T >= min_cosine)
+        one, other = asking[rows], right[columns]
+        is_link = is_candidate[rows][:, columns] & (units[one] @ units[other].T >= min_cosine)
         if is_link.any():
-            one, other = (ends[found] for ends, found in zip((left, right), np.nonzero(is_link)))
-            nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            links = np.bincount(np.append(one, other), copies[np.append(other, one)], len(tile))
-            roots = nodes[arrays.component_roots(len(tile), one, other)]
-            found = pa.record_batch({"src": nodes, "dst": roots, "links": links.astype(np.int64)})
-            yield found.filter(links > 0)
+            row, column = np.nonzero(is_link)
+            yield one[row], other[column]
