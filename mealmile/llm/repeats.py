@@ -8,8 +8,9 @@ text before compression, not fifty times. Each bucket then sorts its suffixes an
 longest match in an earlier document off the previous and next smaller document in that order.
 
 Hashes only route the work: bytes are compared, so the result is exact. Two things keep hot keys
-in bounds. Equal segments that meet before the shuffle are sent only once. And a bucket that
-outgrows its memory hands its segments back to be dealt again, with the whole window as anchor.
+in bounds. Equal segments that meet before the shuffle are sent only once. And a bucket or an
+anchor that outgrows its memory hands its segments back to be dealt again, with the whole window as
+anchor.
 
 A null text is empty. Rows without a `doc_id` are left out, and of rows that share one the greatest
 text counts. Repeats within a document stay. Other columns are ignored.
@@ -136,11 +137,17 @@ def _cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordB
     row = np.searchsorted(offsets, starts, "right") - 1
     fits = starts + window <= offsets[row + 1]
     starts, row = starts[fits], row[fits]
+    hashes = anchors[np.searchsorted(changes, starts, "right") - 1] >> 8
+    # In periodic text the anchor moves on but stays the same string. Such a stretch is cut evenly
+    # from its start, which gives few different segments however long it is.
+    is_new = np.concatenate([[True], (np.diff(hashes) != 0) | (np.diff(row) != 0)])
+    starts, row = starts[is_new], row[is_new]
+    stops = np.minimum(np.append(starts[1:], len(data)), offsets[row + 1] - window + 1)
+    cuts = -((starts - stops) // window)
+    stretch = arrays.owners(cuts)
+    starts, row = starts[stretch] + window * arrays.ranges(0, cuts), row[stretch]
+    ends = np.minimum(starts + window, stops[stretch]) + window - 1
     anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
-    # In periodic text the anchor moves on but stays the same string, and one segment will do.
-    is_new = np.concatenate([[True], (np.diff(anchors >> 8) != 0) | (np.diff(row) != 0)])
-    starts, row, anchors = starts[is_new], row[is_new], anchors[is_new]
-    ends = np.minimum(np.append(starts[1:], len(data)) + window - 1, offsets[row + 1])
     views = pa.LargeListViewArray.from_arrays(starts, ends - starts, np.frombuffer(data, np.uint8))
     return pa.record_batch(
         {
@@ -156,7 +163,7 @@ def _cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordB
 
 
 def _lengths(segments: pa.RecordBatch) -> np.ndarray:
-    return pc.binary_length(segments["text"]).to_numpy()
+    return pc.binary_length(segments["text"]).fill_null(0).to_numpy()
 
 
 def _later_copies(segments: pa.RecordBatch) -> np.ndarray:
@@ -183,9 +190,9 @@ def _deal_segments(
     batches: Iterator[pa.RecordBatch], buckets: int, window: int, anchor: int, limit: int
 ) -> Iterator[pa.RecordBatch]:
     """Pack segments into one compressed parcel per bucket. Later copies go without their text."""
-    long_enough = (batch.filter(pc.field("text").is_valid()) for batch in batches)
-    long_enough = (batch.filter(_lengths(batch) >= window) for batch in long_enough)
-    cut = (_cut_segments(batch, window, anchor) for batch in arrays.text_slices(long_enough))
+    slices = arrays.text_slices(batches)
+    long_enough = (batch.filter(_lengths(batch) >= window) for batch in slices)
+    cut = (_cut_segments(batch, window, anchor) for batch in long_enough if len(batch))
     codec = pa.Codec("zstd", 1)
     for segments in _gathered(cut, limit):
         is_copy, doc_ids = _later_copies(segments), segments["doc_id"].to_numpy()
@@ -261,10 +268,13 @@ def _match_buckets(
             if is_crowded:
                 yield _whole(held.pop(), with_text=True)
         if held:
-            yield from _gathered(_match_bucket(pa.concat_batches(held), window, anchor), limit)
+            found = _match_bucket(pa.concat_batches(held), window, anchor, limit)
+            yield from _gathered(found, limit)
 
 
-def _match_bucket(segments: pa.RecordBatch, window: int, anchor: int) -> Iterator[pa.RecordBatch]:
+def _match_bucket(
+    segments: pa.RecordBatch, window: int, anchor: int, limit: int
+) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes a few anchors at a time. An anchor of only one document needs no sort."""
     if not len(segments):
         return
@@ -278,11 +288,34 @@ def _match_bucket(segments: pa.RecordBatch, window: int, anchor: int) -> Iterato
     edges = arrays.offsets_of(np.diff(edges)[is_shared])
     suffixes = np.diff(arrays.offsets_of(_lengths(segments) - window + 1)[edges])
     for first, last in arrays.portions(suffixes, _SUFFIXES_PER_SORT):
-        yield _previous_factors(segments[edges[first] : edges[last]], window)
+        some = segments[edges[first] : edges[last]]
+        if suffixes[first:last].sum() * window <= limit:
+            yield _in_documents(some, *_previous_factors(some, window))
+        else:
+            yield from _match_hot_anchor(some, window, anchor, limit)
+
+
+def _match_hot_anchor(
+    segments: pa.RecordBatch, window: int, anchor: int, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Sort each distinct segment only once, or hand them back if even those are too many."""
+    is_copy = _later_copies(segments)
+    yield _whole(segments.filter(is_copy), with_text=False)
+    segments = segments.filter(~is_copy)
+    kinds = segments["text"].dictionary_encode().indices.to_numpy()
+    distinct = segments.take(np.unique(kinds, return_index=True)[1])
+    if (_lengths(distinct) - window + 1).sum() * window > limit and anchor < window:
+        yield _whole(segments, with_text=True)
+        return
+    kind, starts, ends = _previous_factors(distinct, window)
+    edges = np.searchsorted(kind, np.arange(len(distinct) + 1))
+    counts = np.diff(edges)[kinds]
+    found = arrays.ranges(edges[kinds], counts)
+    yield _in_documents(segments, arrays.owners(counts), starts[found], ends[found])
 
 
-def _previous_factors(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    """The ranges that the longest previous factors of the segments' suffixes cover."""
+def _previous_factors(segments: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
+    """The (segment, start, end) that the longest previous factors of the suffixes cover."""
     data, offsets = arrays.flat_bytes(segments["text"])
     counts, doc_ids = np.diff(offsets) - window + 1, segments["doc_id"].to_numpy()
     starts, segment = arrays.ranges(offsets[:-1], counts), arrays.owners(counts)
@@ -293,8 +326,14 @@ def _previous_factors(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     factors[order] = longest_previous_factors(doc_ids[segment[order]], common, window)
     repeated = np.flatnonzero(factors)
     owner, first, last = _merge(segment[repeated], starts[repeated], (starts + factors)[repeated])
-    shift = segments["start"].to_numpy()[owner] - offsets[owner]
-    return _ranges(doc_ids[owner], first + shift, last + shift)
+    return owner, first - offsets[owner], last - offsets[owner]
+
+
+def _in_documents(
+    segments: pa.RecordBatch, segment: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    shift = segments["start"].to_numpy()[segment]
+    return _ranges(segments["doc_id"].to_numpy()[segment], starts + shift, ends + shift)
 
 
 def _merge(owner: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -71,12 +71,22 @@ def test_other_lengths_on_a_tiny_alphabet(spark, size):
 
 def test_crowded_buckets_are_dealt_again(strained_spark, monkeypatch):
     rng = random.Random(2)
-    line, passes, match = prose(rng, 12), [], repeats._match
+    line, deals, match = prose(rng, 12), [], repeats._match
     texts = [f"{prose(rng, 6)} {line} {prose(rng, 6)}" for _ in range(400)]
-    monkeypatch.setattr(repeats, "_match", lambda *given: passes.append(given) or match(*given))
+    monkeypatch.setattr(repeats, "_match", lambda *given: deals.append(given) or match(*given))
     found = removed(documents(strained_spark, texts), bucket_bytes=2000)
     assert found == brute_force(dict(enumerate(texts)))
-    assert len(passes) == 2
+    assert len(deals) == 2
+
+
+@pytest.mark.parametrize("bucket_bytes", [repeats.BUCKET_BYTES, 20_000])
+def test_periodic_text_in_many_documents(spark, bucket_bytes):
+    rng = random.Random(3)
+    runs = [rng.choice(["of the ", "ab", "a"]) * rng.randrange(300) for _ in range(300)]
+    texts = [prose(rng, 5) + run + prose(rng, 5) for run in [*runs, "ab" * 300_000, "ab" * 99]]
+    rng.shuffle(texts)
+    found = removed(documents(spark, texts), bucket_bytes=bucket_bytes)
+    assert found == brute_force(dict(enumerate(texts)))
 
 
 @pytest.mark.parametrize("texts", [[], [None], ["short", "short"]])
