@@ -17,7 +17,7 @@ text counts. Repeats within a document stay. Other columns are ignored.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -46,27 +46,30 @@ _FOUND = pa.schema(
 
 
 def find_repeats(
-    documents: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES
+    documents: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES, passes: int = 2
 ) -> DataFrame:
     """Byte ranges (`doc_id`, `start`, `end`) of text that an earlier document has as well.
 
     Together they cover each string of `min_bytes` bytes that also starts in a document with a
     smaller id. They may overlap. The ids of `documents` must be unique.
+
+    The anchors are worked off in that many `passes`. Each scans the text again, and needs disk only
+    for its own share. Larger buckets need more memory and make the shuffle compress better.
     """
     if not 8 <= min_bytes <= 256:
         raise ValueError("min_bytes must be between 8 and 256")
     pending = documents.select(
         F.col("doc_id").cast("bigint"), F.lit(0).alias("start"), F.col("text").cast("binary")
     )
-    found = _match(pending, min_bytes, max(8, min_bytes * 2 // 5), bucket_bytes)
+    found = _match(pending, min_bytes, max(8, min_bytes * 2 // 5), bucket_bytes, passes)
     crowded = found.where(F.col("text").isNotNull())
     if not crowded.isEmpty():
-        found = found.unionByName(_match(crowded, min_bytes, min_bytes, bucket_bytes))
+        found = found.unionByName(_match(crowded, min_bytes, min_bytes, bucket_bytes, passes))
     return found.where(F.col("text").isNull()).drop("text")
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES
+    documents: DataFrame, min_bytes: int = 50, bucket_bytes: int = BUCKET_BYTES, passes: int = 2
 ) -> DataFrame:
     """Per document: `n_bytes`, the maximal `removed` byte ranges and the bytes that are `kept`.
 
@@ -75,28 +78,34 @@ def remove_repeats(
     """
     documents = one_row_per_id(documents.select("doc_id", "text"), "doc_id", "text")
     bounds = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    ranges = find_repeats(documents, min_bytes, bucket_bytes).select("doc_id", bounds.alias("both"))
-    # A document's ranges come from all buckets, so collecting them before the shuffle gains nothing.
-    listed = ranges.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("both").alias("both"))
+    ranges = find_repeats(documents, min_bytes, bucket_bytes, passes)
+    # A document's ranges come from all buckets, so listing them before the shuffle gains nothing.
+    ranges = ranges.select("doc_id", bounds.alias("both")).repartition("doc_id")
+    listed = ranges.groupBy("doc_id").agg(F.collect_list("both").alias("both"))
     return attach(documents, listed, "doc_id", "left").mapInArrow(
         _cut_ranges,
-        "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary",
+        "doc_id bigint, n_bytes bigint, "
+        "removed array<struct<start:bigint,end:bigint>>, kept binary",
     )
 
 
-def _match(texts: DataFrame, window: int, anchor: int, bucket_bytes: int) -> DataFrame:
+def _match(texts: DataFrame, window: int, anchor: int, limit: int, passes: int) -> DataFrame:
     """Deal all suffixes of `texts` to buckets by anchors of that length and match them there."""
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     growth = 1 + 2 * (window - 1) / (window - anchor + 2)
-    buckets = max(tasks, int(text_bytes * growth / bucket_bytes))
-    sizes = {"window": window, "anchor": anchor, "limit": bucket_bytes}
-    parcels = texts.mapInArrow(
-        partial(_deal_segments, buckets=buckets, **sizes),
-        "bucket int, segments int, text_bytes int, parcel binary",
-    )
-    dealt = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
-    return settle(dealt.mapInArrow(partial(_match_buckets, **sizes), from_arrow_schema(_FOUND)))
+    buckets = max(tasks, int(text_bytes * growth / limit / passes))
+    sizes = {"window": window, "anchor": anchor, "limit": limit}
+
+    def run_pass(number: int) -> DataFrame:
+        parcels = texts.mapInArrow(
+            partial(_deal_segments, buckets=buckets, share=(number, passes), **sizes),
+            "bucket int, segments int, text_bytes int, parcel binary",
+        )
+        dealt = parcels.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
+        return settle(dealt.mapInArrow(partial(_match_buckets, **sizes), from_arrow_schema(_FOUND)))
+
+    return reduce(DataFrame.union, map(run_pass, range(passes)))
 
 
 def _anchor_hashes(chunks: np.ndarray, places: np.ndarray | slice, anchor: int) -> np.ndarray:
@@ -129,8 +138,13 @@ def _anchor_changes(data: bytes, window: int, anchor: int) -> Iterator[tuple[np.
         yield first + changes, lowest[changes]
 
 
-def _cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordBatch:
-    """Cut texts of at least `window` bytes into segments, each with its `route` and `anchor_at`."""
+def _cut_segments(
+    batch: pa.RecordBatch, window: int, anchor: int, share: tuple[int, int]
+) -> pa.RecordBatch:
+    """Cut texts of at least `window` bytes into segments, each with its `route` and `anchor_at`.
+
+    Only those of one pass are returned; `share` is its number and the number of passes.
+    """
     data, offsets = arrays.flat_bytes(batch["text"])
     changes, anchors = map(np.concatenate, zip(*_anchor_changes(data, window, anchor)))
     starts = np.sort(np.concatenate([changes, offsets[:-1]]))
@@ -148,6 +162,9 @@ def _cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordB
     starts, row = starts[stretch] + window * arrays.ranges(0, cuts), row[stretch]
     ends = np.minimum(starts + window, stops[stretch]) + window - 1
     anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+    routes, turn = np.divmod(arrays.mix(anchors >> 8), share[1])
+    due = np.flatnonzero(turn == share[0])
+    starts, ends, row, anchors, routes = (own[due] for own in (starts, ends, row, anchors, routes))
     views = pa.LargeListViewArray.from_arrays(starts, ends - starts, np.frombuffer(data, np.uint8))
     return pa.record_batch(
         {
@@ -157,7 +174,7 @@ def _cut_segments(batch: pa.RecordBatch, window: int, anchor: int) -> pa.RecordB
             "text": arrays.binary_array(
                 views.flatten().to_numpy(), arrays.offsets_of(ends - starts)
             ),
-            "route": arrays.mix(anchors >> 8),
+            "route": routes,
         }
     )
 
@@ -187,12 +204,17 @@ def _gathered(parts: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Record
 
 
 def _deal_segments(
-    batches: Iterator[pa.RecordBatch], buckets: int, window: int, anchor: int, limit: int
+    batches: Iterator[pa.RecordBatch],
+    buckets: int,
+    share: tuple[int, int],
+    window: int,
+    anchor: int,
+    limit: int,
 ) -> Iterator[pa.RecordBatch]:
     """Pack segments into one compressed parcel per bucket. Later copies go without their text."""
     slices = arrays.text_slices(batches)
     long_enough = (batch.filter(_lengths(batch) >= window) for batch in slices)
-    cut = (_cut_segments(batch, window, anchor) for batch in long_enough if len(batch))
+    cut = (_cut_segments(batch, window, anchor, share) for batch in long_enough if len(batch))
     codec = pa.Codec("zstd", 1)
     for segments in _gathered(cut, limit):
         is_copy, doc_ids = _later_copies(segments), segments["doc_id"].to_numpy()
