@@ -22,7 +22,7 @@ from mealmile.sources import storage
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
-    """The partitions that some rows fall into. Spark lists those on the driver in any case."""
+    """The partitions that some rows fall into. They are few: each is a folder."""
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 
