@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from mealmile.functions.text import quoted
 from mealmile.llm import arrays
-from mealmile.llm.frames import attach, settle, share, unused_name
+from mealmile.llm.frames import attach, settle, share, unused_name, valid_texts
 from mealmile.llm.latent import BLOCK_WORDS, OTHER, Blocks, LatentSpace, fit_space, hash_words
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import release
@@ -199,7 +199,9 @@ class _Searcher:
             is_shared = (wanted == present[:, None]).any(axis=0)
             shared = np.einsum("ij,ji->i", self.weight_shares[passage], is_shared)
             kept = shared >= self.criteria.min_shared_weight
-            yield from zip(block[kept].tolist(), passage[kept].tolist(), cosines[close[kept]].tolist())
+            yield from zip(
+                block[kept].tolist(), passage[kept].tolist(), cosines[close[kept]].tolist()
+            )
 
     def judge(self, text: np.ndarray, word: int, passage: int) -> dict | None:
         """The evidence, if the part with that benchmark passage lies around `word` in `text`."""
@@ -252,9 +254,10 @@ def _search(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """Turn the texts into terms once, for the passes of the SVD and the search to share."""
     spark = documents.sparkSession
     to_terms = partial(_to_terms, vocabulary=share(spark, benchmark.vocabulary))
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    corpus = settle(texts.mapInArrow(to_terms, "doc_id bigint, terms binary"))
-    space = fit_space(corpus, benchmark.passages, len(benchmark.vocabulary), benchmark.criteria.rank)
+    corpus = settle(valid_texts(documents).mapInArrow(to_terms, "doc_id bigint, terms binary"))
+    space = fit_space(
+        corpus, benchmark.passages, len(benchmark.vocabulary), benchmark.criteria.rank
+    )
     search = partial(_search_batches, searcher=share(spark, _Searcher(benchmark, space)))
     matches = settle(corpus.mapInArrow(search, from_arrow_schema(_MATCHES)))
     release(corpus)

@@ -72,7 +72,9 @@ class _Section(NamedTuple):
 
     def between(self, start: int, stop: int) -> np.ndarray:
         size, stop = self.dtype.itemsize, min(stop, self.count)
-        return np.frombuffer(self.read((stop - start) * size, self.offset + start * size), self.dtype)
+        return np.frombuffer(
+            self.read((stop - start) * size, self.offset + start * size), self.dtype
+        )
 
     def whole(self) -> np.ndarray:
         return self.between(0, self.count)

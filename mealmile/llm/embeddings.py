@@ -87,7 +87,9 @@ def near_duplicate_vectors(
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
     )
-    linked = attach(usable.select("vec_id", "content"), settle(outcome.where("n_links > 0")), "content")
+    linked = attach(
+        usable.select("vec_id", "content"), settle(outcome.where("n_links > 0")), "content"
+    )
     component = F.coalesce("component_id", "vec_id")
     return attach(rows.select("vec_id"), linked, "vec_id", "left").select(
         "vec_id",
@@ -97,7 +99,9 @@ def near_duplicate_vectors(
     )
 
 
-def _choose_pivots(vectors: DataFrame, min_cosine: float, index: PivotIndex) -> dict[int, np.ndarray]:
+def _choose_pivots(
+    vectors: DataFrame, min_cosine: float, index: PivotIndex
+) -> dict[int, np.ndarray]:
     """For each vector length, sampled unit vectors that lie at least two link angles apart.
 
     A dense cluster would otherwise supply many pivots, which its members would rank at random.

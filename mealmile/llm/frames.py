@@ -30,6 +30,11 @@ def settled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def valid_texts(documents: DataFrame) -> DataFrame:
+    """Only `doc_id` and `text`, with U+FFFD in place of any bytes that are no UTF-8."""
+    return documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in df.columns}

@@ -80,7 +80,9 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
     rows = attach(rows.withColumn("node", F.coalesce("first", "doc_id")), groups, "node", "left")
     component = F.coalesce("component_id", "node")
     is_first = F.col("doc_id") == component
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), is_first.alias("kept"))
+    return rows.select(
+        "doc_id", "n_shingles", component.alias("component_id"), is_first.alias("kept")
+    )
 
 
 @settled
@@ -133,11 +135,16 @@ def _visits(
     tiles = _open_tiles(members, known.select("doc_id", "group", "block", "sketch"), tile_side)
     screen = partial(_screen_tiles, lowest=similarity.lowest_estimate)
     asked = settle(tiles.mapInArrow(screen, "doc_id bigint, block bigint").distinct())
-    residents = attach(known, asked.select("block").distinct(), "block")
-    visitors = attach(known.drop("block"), asked, "doc_id")
-    return residents.withColumn("is_visitor", F.lit(False)).unionByName(
+    # A block with many visitors is copied, and each copy receives a share of them.
+    shares = asked.groupBy("block").agg(F.ceil(F.count("*") / tile_side).alias("shares"))
+    every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    residents = attach(known, shares, "block").withColumn("share", every_share)
+    visitors = attach(known.drop("block"), attach(asked, shares, "block"), "doc_id")
+    visitors = visitors.withColumn("share", F.pmod(F.xxhash64("doc_id"), "shares"))
+    present = residents.withColumn("is_visitor", F.lit(False)).unionByName(
         visitors.withColumn("is_visitor", F.lit(True))
     )
+    return present.withColumn("block", F.xxhash64("block", "share"))
 
 
 def _open_tiles(members: DataFrame, known: DataFrame, tile_side: int) -> DataFrame:

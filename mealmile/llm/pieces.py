@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from mealmile.llm import arrays
-from mealmile.llm.frames import share
+from mealmile.llm.frames import share, valid_texts
 
 SPACE_MARK = "▁"
 
@@ -46,7 +46,7 @@ def encode(
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must be between 0 and 1")
     model = share(documents.sparkSession, PieceModel(model_file))
-    return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+    return valid_texts(documents).mapInArrow(
         partial(_encode_batches, model=model, dropout=dropout, seed=seed),
         "doc_id bigint, ids array<int>, n_tokens bigint, lossless boolean",
     )
@@ -266,9 +266,13 @@ def _encode_batches(
         )
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _decode_batches(
+    batches: Iterator[pa.RecordBatch], model: Broadcast
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = batch["ids"].value_lengths().fill_null(0).to_numpy()
         for start, stop in arrays.portions(sizes, arrays.SLICE_BYTES):
             part = batch[start:stop]
-            yield pa.record_batch({"doc_id": part["doc_id"], "text": model.value.decode(part["ids"])})
+            yield pa.record_batch(
+                {"doc_id": part["doc_id"], "text": model.value.decode(part["ids"])}
+            )

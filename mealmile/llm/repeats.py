@@ -223,7 +223,9 @@ def _deal_segments(
         order = np.argsort(bucket, kind="stable")
         lengths = np.where(is_copy, -_lengths(segments), _lengths(segments))
         fields = np.stack([doc_ids, segments["start"], segments["anchor_at"], lengths])[:, order]
-        text, offsets = arrays.flat_bytes(segments["text"].take(pa.array(order, mask=is_copy[order])))
+        text, offsets = arrays.flat_bytes(
+            segments["text"].take(pa.array(order, mask=is_copy[order]))
+        )
         edges, parcels = arrays.run_offsets(bucket[order]), []
         for first, last in pairwise(edges.tolist()):
             numbers = fields[:, first:last].copy()
@@ -373,7 +375,9 @@ def _cut_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts, ends = np.divmod(batch["both"].flatten().to_numpy(), 2**32) + offsets[row]
         order = np.argsort(starts)
         row, starts, ends = _merge(row[order], starts[order], ends[order])
-        stretches = np.diff(np.concatenate([[0], np.column_stack([starts, ends]).flat, [len(data)]]))
+        stretches = np.diff(
+            np.concatenate([[0], np.column_stack([starts, ends]).flat, [len(data)]])
+        )
         is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         edges = np.searchsorted(row, np.arange(len(batch) + 1))
         kept_offsets = offsets - arrays.offsets_of(ends - starts)[edges]

@@ -158,7 +158,9 @@ def _redacted(text: Column, secrets: Column, marker: str) -> Column:
             start = F.greatest(gap[0], F.lit(0))
             return F.array_join(F.slice(characters, start + 1, gap[1] - start), "")
 
-        return F.transform(let(F.sort_array(F.concat(spans, F.array(before, after))), gaps), stretch)
+        return F.transform(
+            let(F.sort_array(F.concat(spans, F.array(before, after))), gaps), stretch
+        )
 
     rejoined = F.array_join(let(F.split(text, ""), stretches), marker)
     return F.when(F.size(secrets) > 0, rejoined).otherwise(text)

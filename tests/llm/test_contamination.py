@@ -29,7 +29,9 @@ def test_alignments_are_longest_common_subsequences(seed):
     def longest(i, j):
         if i < 0 or j < 0:
             return 0
-        return max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (item[i] == text[j]))
+        return max(
+            longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (item[i] == text[j])
+        )
 
     in_item, in_text, _ = contamination.align(item, text)
     assert len(in_item) == longest(24, 39) and (item[in_item] == text[in_text]).all()
@@ -39,7 +41,9 @@ def test_alignments_are_longest_common_subsequences(seed):
 def test_the_distributed_svd_matches_a_dense_one(spark):
     rng = random.Random(1)
     topics = [words(rng, 12) for _ in range(8)]
-    texts = pa.array([" ".join(rng.choices(rng.choice(topics), k=rng.randrange(70))) for _ in range(200)])
+    texts = pa.array(
+        [" ".join(rng.choices(rng.choice(topics), k=rng.randrange(70))) for _ in range(200)]
+    )
     vocabulary = pd.Index(np.unique(latent.hash_words(texts).hashes)[5:])
     corpus, items = (latent.Blocks.of_texts(part, vocabulary) for part in (texts[20:], texts[:20]))
     stored_terms = spark.createDataFrame(pa.table({"terms": corpus.to_arrow()})).repartition(3)
@@ -48,7 +52,9 @@ def test_the_distributed_svd_matches_a_dense_one(spark):
     def counts(blocks):
         has = np.array([np.isin(np.arange(len(vocabulary)), row) for row in blocks.terms])
         texts = np.split(has, blocks.offsets[1:-1])
-        return has, np.array([text[i : i + 2].sum(axis=0) for text in texts for i in range(len(text))])
+        return has, np.array(
+            [text[i : i + 2].sum(axis=0) for text in texts for i in range(len(text))]
+        )
 
     (corpus_has, corpus_rows), (items_has, item_rows) = counts(corpus), counts(items)
     has = np.vstack([corpus_has, items_has])
@@ -68,7 +74,10 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark):
         return " ".join(parts).replace(".", ";")
 
     inserts = [*items, *map(reworded, items), *(" ".join(item.split()[:5]) for item in items)]
-    texts = [f"{prose(rng, rng.randrange(90))} {part} {prose(rng, rng.randrange(90))}" for part in inserts]
+    texts = [
+        f"{prose(rng, rng.randrange(90))} {part} {prose(rng, rng.randrange(90))}"
+        for part in inserts
+    ]
     assert pairs(spark, texts, items) == {(i, i % 150) for i in range(300)}
 
 
@@ -96,7 +105,9 @@ def test_odd_rows(strained_spark):
     rows = [*enumerate([None, "", item, f"{prose(rng, 200_000)} {item}", clean, "too short"])]
     rows += [(2, item), (2, clean), (None, item), (None, clean)]
     table = documents(strained_spark, rows, "row_hash", "terms", "item_id", "overlap")
-    benchmark = frame(strained_spark, ITEMS, (1, item), (1, item), (2, None), (3, ""), (None, "too short"))
+    benchmark = frame(
+        strained_spark, ITEMS, (1, item), (1, item), (2, None), (3, ""), (None, "too short")
+    )
     kept = contamination.drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
     expected = [row for row in rows if item not in (row[1] or "")]
@@ -105,7 +116,8 @@ def test_odd_rows(strained_spark):
 
 def test_empty_tables(spark):
     item = prose(random.Random(6), 30)
-    assert pairs(spark, [], [item]) == pairs(spark, [item], []) == pairs(spark, [None], [None]) == set()
+    assert pairs(spark, [], [item]) == pairs(spark, [item], []) == set()
+    assert pairs(spark, [None], [None]) == set()
     assert pairs(spark, [None, "unrelated"], [item]) == set()
 
 

@@ -13,14 +13,17 @@ VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 def brute_force(vectors, labels):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    is_link = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    is_link = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(is_link, False)
     lowest = lowest_ids(range(len(units)), np.argwhere(is_link).tolist())
     return {i: (i, is_link[i].sum(), low, low == i) for i, low in lowest.items()}
 
 
 def searched(spark, vectors, labels, **shape):
     table = frame(spark, VECTORS, *zip(range(len(labels)), vectors.tolist(), labels.tolist()))
-    return by_id(embeddings.near_duplicate_vectors(table, index=embeddings.PivotIndex(**shape)), "vec_id")
+    return by_id(
+        embeddings.near_duplicate_vectors(table, index=embeddings.PivotIndex(**shape)), "vec_id"
+    )
 
 
 def turned(rng, vectors, cosines):
@@ -35,7 +38,9 @@ def turned(rng, vectors, cosines):
 def test_recall_at_the_threshold_and_nothing_below_it(spark):
     rng = np.random.default_rng(1)
     originals, cosines = rng.normal(size=(4000, 64)), 0.93 + np.resize([1e-9, -1e-9], 4000)
-    found = searched(spark, np.vstack([originals, turned(rng, originals, cosines)]), np.zeros(8000, int))
+    found = searched(
+        spark, np.vstack([originals, turned(rng, originals, cosines)]), np.zeros(8000, int)
+    )
     linked = np.array([found[4000 + i].component_id == i for i in range(4000)])
     assert linked[::2].mean() >= 0.98 and not linked[1::2].any()
     assert sum(row.n_links for row in found.values()) == 2 * linked.sum()
@@ -45,7 +50,9 @@ def test_a_dense_cluster_cut_into_tiles_counts_every_link_once(spark):
     rng = np.random.default_rng(2)
     centre, others = rng.normal(size=(1, 32)), rng.normal(size=(500, 32))
     cluster = turned(rng, centre.repeat(300, axis=0), rng.uniform(0.993, 1, 300))
-    vectors = rng.permutation(np.vstack([cluster, centre.repeat(200, axis=0), others, 3 * others[:50]]))
+    vectors = rng.permutation(
+        np.vstack([cluster, centre.repeat(200, axis=0), others, 3 * others[:50]])
+    )
     labels = (rng.random(len(vectors)) < 0.2).astype(int)
     assert searched(spark, vectors, labels, tile_side=50) == brute_force(vectors, labels)
 
@@ -53,12 +60,17 @@ def test_a_dense_cluster_cut_into_tiles_counts_every_link_once(spark):
 def test_odd_vectors(strained_spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(100 + i, vector, 1) for i, vector in enumerate(unusable)]
-    rows += [(-5, [1.0, 2.0], 1), (1, [1e300, 2e300], 1), (2, [1e-300, 2e-300], 1), (3, [1.0, 2.0], 2)]
-    rows += [(4, [1.0, 2.0], None), (5, [1.0, 2.0], None), (6, [-1.0, -2.0], 1), (7, [1.0, 2.0, 0.0], 1)]
+    rows += [
+        (-5, [1.0, 2.0], 1), (1, [1e300, 2e300], 1), (2, [1e-300, 2e-300], 1), (3, [1.0, 2.0], 2)
+    ]
+    rows += [
+        (4, [1.0, 2.0], None), (5, [1.0, 2.0], None), (6, [-1.0, -2.0], 1), (7, [1.0, 2.0, 0.0], 1)
+    ]
     rows += [(8, [1.0] * 5000, 1), (9, [2.0] * 5000, 1), (3, [1.0, 2.0], 2), (None, [1.0, 2.0], 1)]
     table = frame(strained_spark, f"{VECTORS}, node int, kept int", *((*row, 0, 0) for row in rows))
     expected = {row[0]: (row[0], 0, row[0], True) for row in rows[:-1]}
-    expected |= {i: (i, 2, -5, i == -5) for i in (-5, 1, 2)} | {i: (i, 1, 8, i == 8) for i in (8, 9)}
+    expected |= {i: (i, 2, -5, i == -5) for i in (-5, 1, 2)}
+    expected |= {i: (i, 1, 8, i == 8) for i in (8, 9)}
     assert by_id(embeddings.near_duplicate_vectors(table), "vec_id") == expected
 
 

@@ -36,7 +36,9 @@ def test_sketches_estimate_high_similarities_closely():
     pairs = [(text := prose(rng, 400), edited(rng, text, rng.randrange(15))) for _ in range(200)]
     truth = [len(a & b) / len(a | b) for a, b in ([shingles(t, 3) for t in pair] for pair in pairs)]
     left, right = (
-        odd_sketches.fold(odd_sketches.minhash_samples(*odd_sketches.shingle_sets(pa.array(side), 3)))
+        odd_sketches.fold(
+            odd_sketches.minhash_samples(*odd_sketches.shingle_sets(pa.array(side), 3))
+        )
         for side in zip(*pairs)
     )
     estimates = odd_sketches.estimate_similarity(left, right)
@@ -48,9 +50,15 @@ def test_sketches_estimate_high_similarities_closely():
 def test_odd_texts(strained_spark):
     rng, similarity = random.Random(2), Similarity(3, 85)
     base, long, numbered = prose(rng, 200), prose(rng, 150_000), [f"w{i}" for i in range(102)]
-    texts = [base, base, base.upper(), base.replace(" ", "\t\r\n"), edited(rng, base, 2), None, None]
-    texts += ["", " \n", "one", "ONE ", "one two", "two one", "one two one", "É", "é", "a\xa0b", "a b"]
-    texts += [long, edited(rng, long, 500), "x" * 9, "x" * 8 + "y", "x" * 100_000, "a\0", "a", "ha " * 9]
+    texts = [
+        base, base, base.upper(), base.replace(" ", "\t\r\n"), edited(rng, base, 2), None, None
+    ]
+    texts += [
+        "", " \n", "one", "ONE ", "one two", "two one", "one two one", "É", "é", "a\xa0b", "a b"
+    ]
+    texts += [
+        long, edited(rng, long, 500), "x" * 9, "x" * 8 + "y", "x" * 100_000, "a\0", "a", "ha " * 9
+    ]
     texts += ["ha ha ha", " ".join(numbered), " ".join(numbered[:87]), " ".join(numbered[16:])]
     ids = {(i - 9) * 2**58: text for i, text in enumerate(texts)}
     rows = [*ids.items(), (0, "one"), (0, None), (None, base)]

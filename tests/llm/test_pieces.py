@@ -36,7 +36,9 @@ def plain_agenda(text, key, dropout):
             skipped.add(best)
         else:
             symbols[left] += symbols.pop(right)
-    spelled = ([s] if LIBRARY[s] else [f"<0x{b:02X}>" for b in s.encode()] for s in symbols.values())
+    spelled = (
+        [s] if LIBRARY[s] else [f"<0x{b:02X}>" for b in s.encode()] for s in symbols.values()
+    )
     return [LIBRARY[piece] for parts in spelled for piece in parts]
 
 
@@ -72,7 +74,9 @@ def test_any_text_decodes_to_itself(texts, dropout):
 
 
 def test_odd_rows_round_trip_under_any_partitioning(spark):
-    rows = [*enumerate([*TEXTS, None, "▁x", prose(random.Random(3), 200_000)]), (2, "a"), (None, "b")]
+    rows = [
+        *enumerate([*TEXTS, None, "▁x", prose(random.Random(3), 200_000)]), (2, "a"), (None, "b")
+    ]
     table = documents(spark, rows, "ids", "n_tokens")
     result = pieces.encode(table, FILE, dropout=0.2, seed=5)
     assert tuples(pieces.decode(result, FILE)) == sorted(rows, key=repr)
@@ -86,9 +90,16 @@ def test_no_documents_and_foreign_ids(spark):
     assert pieces.decode(ids, FILE).first().text == "a�"
 
 
+def test_a_cut_character_is_replaced(spark):
+    cut = spark.sql("SELECT 1 AS doc_id, string(X'61C3') AS text")
+    assert pieces.decode(pieces.encode(cut, FILE), FILE).first().text == "a�"
+
+
 def test_the_query_is_lossless_and_finer_than_plain_encoding(spark, data_dir):
     texts = by_id(stored(spark, data_dir, "documents"))
     found = by_id(queries.piece_encoding(spark, data_dir))
-    assert all(LIBRARY.decode(found[i].ids) == row.text and found[i].lossless for i, row in texts.items())
+    assert all(
+        LIBRARY.decode(found[i].ids) == row.text and found[i].lossless for i, row in texts.items()
+    )
     plain = sum(len(LIBRARY.encode(row.text)) for row in texts.values())
     assert plain < sum(row.n_tokens for row in found.values()) < 1.2 * plain

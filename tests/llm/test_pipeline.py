@@ -28,7 +28,9 @@ def test_each_stage_removes_its_case_and_keeps_the_rest(spark, tmp_path):
     item, texts = prose(rng, 30), {i: prose(rng, 200) for i in range(60)}
     texts |= {100 + i: prose(rng, 200).upper().replace(" ", "!! ") for i in range(20)}
     texts |= {200: texts[0], 201: edited(rng, texts[1], 2), 300: f"{prose(rng, 99)} {item}"}
-    texts |= {400: f"{prose(rng, 200)} password: made-up-1", 500: None, 501: "", 502: prose(rng, 99_999)}
+    texts |= {
+        400: f"{prose(rng, 200)} password: made-up-1", 500: None, 501: "", 502: prose(rng, 99_999)
+    }
     labels = [(i, 1) for i in [*range(40), 500]] + [(100 + i, 0) for i in range(15)]
     folder = store_corpus(spark, tmp_path, [*texts.items(), (5, texts[5])], labels, [item])
 

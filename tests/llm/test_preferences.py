@@ -33,7 +33,7 @@ def test_random_pairs_match_a_plain_rendering(spark, turns_per_part):
     starts = [[("user", "Hello")] + turns(500 if i == 0 else 4) for i in range(150)]
     pairs = [(start + turns(3), start + turns(3)) for start in starts]
     sides = (
-        [(i, number, *turn) for i, pair in enumerate(pairs) for number, turn in enumerate(pair[side])]
+        [(i, n, *turn) for i, pair in enumerate(pairs) for n, turn in enumerate(pair[side])]
         for side in (0, 1)
     )
     tables = [chats(spark, rng.sample(rows, len(rows))) for rows in sides]
@@ -59,7 +59,9 @@ def test_odd_rows(strained_spark):
     both += [(None, 0, "user", "no id"), (4, 0, "user", long)]
     chosen = [*both, both[2], (1, 2, "assistant", ">>"), (2, 0, "assistant", "alone")]
     rejected = [*both, (1, 2, "assistant", None), (3, 0, "user", "")]
-    result = format_preferences(chats(strained_spark, chosen), chats(strained_spark, rejected), SHORT)
+    result = format_preferences(
+        chats(strained_spark, chosen), chats(strained_spark, rejected), SHORT
+    )
     prompt = "<<system:s>><<unknown:>><<user:a>><<user:b>>"
     assert by_id(result, "conv_id") == {
         1: (1, 0, True, 4, prompt, "<<assistant:> >>>", "<<assistant:>>", [(12, 17)], [(12, 14)]),

@@ -50,9 +50,13 @@ def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
 def test_odd_rows(strained_spark):
     rng = random.Random(3)
     good, junk = prose(rng, 100), "!!! ### " * 80
-    rows = [*enumerate([good, junk, None, "", prose(rng, 300_000), good, "😀"]), (0, good), (None, junk)]
+    rows = [
+        *enumerate([good, junk, None, "", prose(rng, 300_000), good, "😀"]), (0, good), (None, junk)
+    ]
     table = documents(strained_spark, rows, "score", "label", "draw", "assessment")
-    labels = frame(strained_spark, LABELS, (0, 1), (0, 1), (1, 0), (2, 0), (3, None), (99, 1), (None, 0))
+    labels = frame(
+        strained_spark, LABELS, (0, 1), (0, 1), (1, 0), (2, 0), (3, None), (99, 1), (None, 0)
+    )
     model = quality.train(table, labels)
     scores = tuples(quality.score(table, model), "doc_id", "score")
     score = dict(scores)

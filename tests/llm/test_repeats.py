@@ -19,7 +19,8 @@ def brute_force(texts, size=50):
     seen, results = set(), {}
     for doc_id, text in sorted(texts.items()):
         data = (text or "").encode()
-        windows, gone = [data[i : i + size] for i in range(len(data) - size + 1)], bytearray(len(data))
+        windows = [data[i : i + size] for i in range(len(data) - size + 1)]
+        gone = bytearray(len(data))
         for start, window in enumerate(windows):
             if window in seen:
                 gone[start : start + size] = b"x" * size
@@ -66,7 +67,8 @@ def test_other_lengths_on_a_tiny_alphabet(spark, size):
     rng = random.Random(size)
     blocks = ["".join(rng.choices("ab", k=size // 3)) for _ in range(4)]
     texts = ["".join(rng.choices(blocks, k=rng.randrange(12))) for _ in range(60)]
-    assert removed(documents(spark, texts), min_bytes=size) == brute_force(dict(enumerate(texts)), size)
+    found = removed(documents(spark, texts), min_bytes=size)
+    assert found == brute_force(dict(enumerate(texts)), size)
 
 
 def test_crowded_buckets_are_dealt_again(strained_spark, monkeypatch):

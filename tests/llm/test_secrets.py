@@ -14,9 +14,13 @@ from tests.llm.corpora import by_id, documents, physical_plan, prose
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
 TEXTS = [None, "", "ab", f'😀 é token = "{HEX}" 😀 {ACCESS}', "PassWord':  'abc.def' API_KEY=12345"]
-TEXTS += ["secret:token:abcdefg apikey=abcdef", f"{HEX[:23]} {HEX[:24]} {ACCESS[:19]} {HEX.upper()}"]
+TEXTS += [
+    "secret:token:abcdefg apikey=abcdef", f"{HEX[:23]} {HEX[:24]} {ACCESS[:19]} {HEX.upper()}"
+]
 TEXTS += [f"passwd={ACCESS}{HEX}", f"{HEX}{ACCESS}", "toKen=abcdef ſecret=abcdef İtoken=abcdef"]
-TEXTS += ["tok oke ken = abcdefgh", f"ghp_{'x' * 36} ftp://me:made-up@example.com Bearer {'y' * 30}"]
+TEXTS += [
+    "tok oke ken = abcdefgh", f"ghp_{'x' * 36} ftp://me:made-up@example.com Bearer {'y' * 30}"
+]
 TEXTS += ["-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"]
 
 
@@ -76,14 +80,17 @@ def test_odd_rows_are_scanned_and_redacted(strained_spark):
     )
     cleaned = secrets.redact_secrets(table)
     assert cleaned.columns == table.columns
-    assert tuples(cleaned, "doc_id", "text") == sorted(((i, redacted(t)) for i, t in rows), key=repr)
+    assert tuples(cleaned, "doc_id", "text") == sorted(
+        ((i, redacted(t)) for i, t in rows), key=repr
+    )
 
 
 def test_a_stored_index_decides_what_is_verified(spark, output_dir):
     table, rules = documents(spark, TEXTS), secrets.BASE_RULES
     trigrams.build_index(table).write.parquet(output_dir)
     index = spark.read.parquet(output_dir)
-    assert tuples(secrets.find_secrets(table, rules, index)) == tuples(secrets.find_secrets(table, rules))
+    from_stored = secrets.find_secrets(table, rules, index)
+    assert tuples(from_stored) == tuples(secrets.find_secrets(table, rules))
     blinded = by_id(secrets.find_secrets(table, rules, index.where("trigram != 'kia'")))
     assert [span.kind for span in blinded[3].secrets] == ["assign", "hex"]
 

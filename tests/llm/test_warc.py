@@ -57,7 +57,9 @@ def test_odd_pages_come_back_whole(strained_spark, tmp_path):
     rows = [(i - 2, url, html, 7, 7, 7) for i, (url, html) in enumerate(zip(urls, htmls))]
     ddl = "page_id bigint, url string, html string, payload int, refers_to int, digest int"
     unusable = (None, "u", "no id", 7, 7, 7)
-    records = round_trip(strained_spark, frame(strained_spark, ddl, *rows, rows[0], unusable), tmp_path)
+    records = round_trip(
+        strained_spark, frame(strained_spark, ddl, *rows, rows[0], unusable), tmp_path
+    )
     assert tuples(warc.describe_pages(records)) == expected((row[0], row[2]) for row in rows)
     for page_id, found in by_id(records, "page_id").items():
         payload = (htmls[page_id + 2] or "").encode()
