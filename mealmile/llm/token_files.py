@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 from mealmile.llm import arrays
 from mealmile.llm.dac import Segment, pack_segment
 from mealmile.llm.files import create_file, new_folder, open_file
-from mealmile.llm.frames import attach, one_row_per_id, settle, share
+from mealmile.llm.frames import attach, one_row_per_id, settle, share, valid_texts
 from mealmile.operators.ordering import running_totals
 from mealmile.sources.storage import qualified, scratch_scope
 from mealmile.sources.tables import read_as_stored, write_table
@@ -40,6 +41,9 @@ _STRETCH_TOKENS = 2**20
 
 _MANIFEST = "manifest"
 
+_PLAIN_SPACES = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
+_LETTERS_AND_MARKS = bytes.maketrans(ascii_letters.encode() + b",;:!?#$%&*", b"a" * 52 + b"." * 10)
+
 
 @scratch_scope()
 def write_token_files(
@@ -56,8 +60,7 @@ def write_token_files(
     """
     spark = documents.sparkSession
     folder = new_folder(spark, folder)
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
-    texts = one_row_per_id(texts, "doc_id", "text")
+    texts = one_row_per_id(valid_texts(documents), "doc_id", "text")
     encoder = share(spark, CachingEncoder(Path(tokenizer_file).read_text("utf-8"), end_id))
     segments = (
         texts.repartitionByRange("doc_id")
@@ -69,7 +72,9 @@ def write_token_files(
         )
     )
     ends = running_totals(settle(segments), ["first_doc_id"], {"start": F.col("tokens")})
-    return write_table(ends.withColumn("start", F.col("start") - F.col("tokens")), folder, _MANIFEST)
+    return write_table(
+        ends.withColumn("start", F.col("start") - F.col("tokens")), folder, _MANIFEST
+    )
 
 
 def read_documents(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -98,39 +103,41 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return (
         located.select("file", "offset", "start", "position")
         .sortWithinPartitions("position")
-        .mapInArrow(partial(_probe, folder=qualified(spark, folder)), "position bigint, token_id int")
+        .mapInArrow(
+            partial(_probe, folder=qualified(spark, folder)), "position bigint, token_id int"
+        )
     )
 
 
 class CachingEncoder:
     """Encodes with the tokenizers library, but hands it each distinct word only once.
 
-    That is right for tokenizers that drop white space and never look across it. For any other,
-    whole texts are handed over. The cache lasts as long as the worker and is halved when full.
+    That is right for tokenizers that drop white space and look neither across it nor from a letter
+    to the punctuation after it. For any other, whole texts are handed over. The cache lasts as long
+    as the worker and is halved when full.
     """
 
     CACHE_BYTES = 2**26
     _WORDS_PER_CALL = 256
-    _PROBE = " It's a\tnaïve  test ,\r\nof 12 345\x0b\x0c(word-by-word) ́ 's ΟΔΟΣ ! ! encoding "
+    _PROBE = " It's a\tnaïve  test, e.g. a&b; why?! ,\r\nof 12 345\x0b\x0c(a-b) ́ 's ΟΔΟΣ ! ! "
 
     def __init__(self, definition: str, end_id: int):
         self.tokenizer, self.end_id = Tokenizer.from_str(definition), end_id
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words, self.word_ids = pa.array([], pa.string()), self._by_library([])
-        added = self.tokenizer.get_added_tokens_decoder().values()
-        whole, by_word = self._by_library([self._PROBE]), self._of_words(self._PROBE.split())
-        self.is_wordwise = whole.flatten().equals(by_word.flatten()) and all(
-            token.content.split() == [token.content] for token in added
-        )
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probes = [self._PROBE, *added]
+        by_word = self._of_words(_cut_words(pa.array(probes))[0].to_pylist())
+        self.is_wordwise = by_word.flatten().equals(self._by_library(probes).flatten())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts, and all their ids with the end id after each."""
         texts = texts.cast(pa.string()).fill_null("")
         if self.is_wordwise:
-            words = pc.ascii_split_whitespace(texts)
-            ids = self._by_cache(words.flatten())
-            offsets = ids.offsets.to_numpy()[words.offsets.to_numpy()]
+            words, word_offsets = _cut_words(texts)
+            ids = self._by_cache(words)
+            offsets = ids.offsets.to_numpy()[word_offsets]
         else:
             ids = self._by_library(texts.to_pylist())
             offsets = ids.offsets.to_numpy()
@@ -168,6 +175,18 @@ class CachingEncoder:
         return self.word_ids.take(places[coded.indices.to_numpy()])
 
 
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space, and between a letter and a mark; also give each text's first cut."""
+    data, offsets = arrays.flat_bytes(texts)
+    data = data.translate(_PLAIN_SPACES)
+    kinds = np.frombuffer(data.translate(_LETTERS_AND_MARKS), np.uint8)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (kinds[1:] == ord(" ")) | (kinds[:-1] == ord("a")) & (kinds[1:] == ord("."))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return arrays.binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+
+
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: Broadcast, segment_bytes: int
 ) -> Iterator[pa.RecordBatch]:

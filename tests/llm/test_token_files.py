@@ -50,7 +50,7 @@ def test_one_token_costs_a_few_pages_and_the_codes_are_small():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.text(" \t\n\x1c\x85\xa0́ Σİa's1<|>"), min_size=1))
+@given(st.lists(st.text() | st.text(" \t\n\x1c\x85\xa0́ Σİa's1<|>.!&"), min_size=1))
 def test_caching_words_changes_no_id(texts):
     offsets, ids = ENCODER.encode(pa.array(texts))
     direct = ENCODER.tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -72,7 +72,9 @@ def test_odd_rows_round_trip(strained_spark, output_dir, name):
 
     stream = [token for row in truth.values() for token in row[-1]]
     places = {0, len(stream) - 1, *rng.sample(range(len(stream)), 500)}
-    asked = frame(strained_spark, "position bigint", *([p] for p in [*places, -1, len(stream), None]))
+    asked = frame(
+        strained_spark, "position bigint", *([p] for p in [*places, -1, len(stream), None])
+    )
     assert dict(tuples(token_files.tokens_at(asked, output_dir))) == {p: stream[p] for p in places}
 
 
