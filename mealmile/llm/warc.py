@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from mealmile.llm.files import create_file, list_files, new_folder, open_file
-from mealmile.llm.frames import attach, one_row_per_id, settle
-from mealmile.sources.storage import exists, release
+from mealmile.llm.frames import attach, one_row_per_id, settle, settled
+from mealmile.operators.joins import lookup
+from mealmile.sources.storage import exists
 
 ARCHIVE_SUFFIX, INDEX_SUFFIX = ".warc.gz", ".idx"
 
@@ -58,6 +59,7 @@ _RECORDS = pa.schema(
 )
 
 
+@settled
 def write_archives(
     pages: DataFrame,
     folder: str,
@@ -81,11 +83,8 @@ def write_archives(
     responses = settle(copies.where(F.col("count(1)") > 1).select("digest", "refers_to"))
     revisits = attach(digests, responses, "digest").where("page_id != refers_to").drop("digest")
     write = partial(_write_archive, folder=folder, date=captured_at, level=compression_level)
-    records = attach(pages, revisits, "page_id", "left")
-    written = settle(records.mapInArrow(write, "path string, records bigint"))
-    release(digests)
-    release(responses)
-    return written
+    records = lookup(pages, settle(revisits), ["page_id"])
+    return records.mapInArrow(write, "path string, records bigint")
 
 
 def normalise_archives(
