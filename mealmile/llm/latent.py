@@ -2,12 +2,13 @@
 
 The TF-IDF matrix has a row for each passage and a column for each word of a given vocabulary. It is
 never stored: tasks multiply their own rows by a thin matrix and Spark adds up the products (Halko,
-Martinsson and Tropp, 2011). What reaches the driver depends on the vocabulary, not on the corpus.
+Martinsson and Tropp, 2011). What is collected depends on the vocabulary, not on the corpus.
 
 Texts are cut into *blocks* of 16 words, and a passage is two neighbouring blocks. Any run of 16
 words therefore lies wholly within some passage.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mealmile.llm import arrays
 from mealmile.llm.frames import share
@@ -168,13 +170,18 @@ def fit_space(
     is_real = energies > 1e-6 * energies[-1]
     whitened = image @ (rotation[:, is_real] / np.sqrt(energies[is_real]))
     vectors, values, _ = np.linalg.svd(whitened, full_matrices=False)
-    return LatentSpace(weights[:, 0], (weights * vectors[:, :rank]).astype(np.float32), values[:rank])
+    return LatentSpace(
+        weights[:, 0], (weights * vectors[:, :rank]).astype(np.float32), values[:rank]
+    )
 
 
 def _add_up(
     corpus: DataFrame, add: Callable[[Blocks, np.ndarray], None], shape: tuple[int, int]
 ) -> np.ndarray:
-    """A matrix to which every task has added its texts; strips of it are summed side by side."""
+    """A matrix to which every task has added its texts.
+
+    Its strips are summed side by side and in two levels, so no task hears from all the others.
+    """
     shared = share(corpus.sparkSession, add)
 
     def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +202,11 @@ def _add_up(
             yield pa.record_batch({"first": [first], "sums": [sums.tobytes()]})
 
     layout, matrix = "first bigint, sums binary", np.zeros(shape)
-    strips = corpus.select("terms").mapInArrow(add_texts, layout).repartition("first")
-    for first, sums in strips.mapInArrow(add_strips, layout).collect():
+    tasks = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    team = F.spark_partition_id() % math.isqrt(tasks)
+    strips = corpus.select("terms").mapInArrow(add_texts, layout).withColumn("team", team)
+    strips = strips.repartition("first", "team").mapInArrow(add_strips, layout)
+    for first, sums in strips.repartition("first").mapInArrow(add_strips, layout).collect():
         matrix[first : first + _ROWS_PER_SUM] = np.frombuffer(sums).reshape(-1, shape[1])
     shared.destroy()
     return matrix
