@@ -41,6 +41,8 @@ _TELLING_BYTES = 48
 
 FEATURE_COUNT = 256 + _KIND_COUNT**2 + _WORD_LENGTHS + 2
 
+_DOCUMENTS_PER_FILE = 2_000
+
 _ASSESSMENT = "score double, n_passages bigint, focus_byte bigint, focus_weight double"
 
 
@@ -54,8 +56,8 @@ def train(
 ) -> GatedAttention:
     """Fit a model to the 0/1 column `label` of `labels`, matched to `documents` by `doc_id`.
 
-    It is fitted on the driver, on a hash-ordered sample of whole labelled texts that is bounded by
-    `max_documents` and `max_bytes`. The same rows and seed give the same model.
+    It is fitted in one process, on a hash-ordered sample of whole labelled texts that is bounded
+    by `max_documents` and `max_bytes`. The same rows and seed give the same model.
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -63,7 +65,8 @@ def train(
     chosen = known.withColumn("draw", F.xxhash64("doc_id", F.lit(seed))).orderBy("draw")
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     sample = texts.join(F.broadcast(chosen.limit(max_documents)), "doc_id")
-    sample = settle(sample.groupBy("draw", "label").agg(F.max("text").alias("text")))
+    sample = sample.groupBy("draw", "label").agg(F.max("text").alias("text"))
+    sample = settle(sample.coalesce(max_documents // _DOCUMENTS_PER_FILE + 1))
 
     fitting = []
     for draw, size in sorted(sample.select("draw", F.octet_length("text")).collect()):
@@ -141,7 +144,9 @@ def _assessment(documents: DataFrame, model: GatedAttention) -> Column:
             result = shared.value.forward(features, sizes)
             by_weight = np.lexsort((-result.attention, arrays.owners(sizes)))
             focus = by_weight[arrays.offsets_of(sizes)[:-1]]
-            parts.append((result.scores, sizes, starts[focus], result.attention[focus].astype(float)))
+            parts.append(
+                (result.scores, sizes, starts[focus], result.attention[focus].astype(float))
+            )
         names = [field.split()[0] for field in _ASSESSMENT.split(",")]
         return pa.StructArray.from_arrays(list(map(np.concatenate, zip(*parts))), names)
 
