@@ -19,6 +19,14 @@ def settle(df: DataFrame) -> DataFrame:
     return materialize(df, free_shuffles=True)
 
 
+def in_few_files(ids: DataFrame) -> DataFrame:
+    """A narrow table with one partition per core, to be stored.
+
+    Shuffle partitions are sized for texts, and a file of ids for each of them would be tiny.
+    """
+    return ids.repartition(ids.sparkSession.sparkContext.defaultParallelism)
+
+
 def settled(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job `settle` its result and free all other scratch tables that it made."""
 
@@ -68,8 +76,8 @@ def one_row_per_id(df: DataFrame, key: str, *content: str) -> DataFrame:
 def lowest_reachable(edges: DataFrame) -> DataFrame:
     """Each linked `node` of `src`-`dst` edges, with the lowest it reaches as `component_id`."""
     members = connected_components(edges)
-    lowest = settle(members.groupBy("component").agg(F.min("node").alias("component_id")))
-    return attach(members, lowest, "component").drop("component")
+    lowest = in_few_files(members.groupBy("component").agg(F.min("node").alias("component_id")))
+    return in_few_files(attach(members, settle(lowest), "component").drop("component"))
 
 
 class _ByValue:

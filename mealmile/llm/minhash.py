@@ -27,7 +27,14 @@ from pyspark.sql import functions as F
 
 from mealmile.functions.text import quoted
 from mealmile.llm import arrays, odd_sketches
-from mealmile.llm.frames import attach, lowest_reachable, one_row_per_id, settle, settled
+from mealmile.llm.frames import (
+    attach,
+    in_few_files,
+    lowest_reachable,
+    one_row_per_id,
+    settle,
+    settled,
+)
 from mealmile.llm.odd_sketches import Similarity, estimate_similarity
 
 # The documents planned for one block or one side of a tile, and their shingles on average.
@@ -78,18 +85,17 @@ def _groups(documents: DataFrame, similarity: Similarity, block_documents: int)
 
     rows = attach(signatures.select("doc_id", "n_shingles"), equal, "doc_id", "left")
     rows = attach(rows.withColumn("node", F.coalesce("first", "doc_id")), groups, "node", "left")
-    component = F.coalesce("component_id", "node")
-    is_first = F.col("doc_id") == component
-    return rows.select(
-        "doc_id", "n_shingles", component.alias("component_id"), is_first.alias("kept")
-    )
+    component = F.coalesce("component_id", "node").alias("component_id")
+    rows = in_few_files(rows.select("doc_id", "n_shingles", component))
+    return rows.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 @settled
 def _with_first(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` some other document has too, with the lowest id of them as `first`."""
     keys = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.count("*").alias("size"))
-    return attach(rows, settle(keys.where("size > 1").drop("size")), key)
+    shared = settle(in_few_files(keys.where("size > 1").drop("size")))
+    return in_few_files(attach(rows, shared, key))
 
 
 def _equal_sets(signed: DataFrame) -> DataFrame:
@@ -134,7 +140,7 @@ def _visits(
     )
     tiles = _open_tiles(members, known.select("doc_id", "group", "block", "sketch"), tile_side)
     screen = partial(_screen_tiles, lowest=similarity.lowest_estimate)
-    asked = settle(tiles.mapInArrow(screen, "doc_id bigint, block bigint").distinct())
+    asked = settle(in_few_files(tiles.mapInArrow(screen, "doc_id bigint, block bigint").distinct()))
     # A block with many visitors is copied, and each copy receives a share of them.
     shares = asked.groupBy("block").agg(F.ceil(F.count("*") / tile_side).alias("shares"))
     every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
@@ -156,7 +162,7 @@ def _open_tiles(members: DataFrame, known: DataFrame, tile_side: int) -> DataFra
         F.ceil((F.sum("count") - F.max("count")) / tile_side).alias("row_blocks"),
         F.ceil(F.sum("count") / tile_side).alias("column_blocks"),
     )
-    undecided = attach(members, settle(buckets.where("row_blocks > 0")), "bucket")
+    undecided = attach(members, settle(in_few_files(buckets.where("row_blocks > 0"))), "bucket")
     sides = F.array_distinct(F.array(F.lit(False), F.col("group") != F.col("largest")))
     return (
         attach(undecided, known, "doc_id")
@@ -181,7 +187,8 @@ def _link(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Confirmed edges that join the `group`s within each `block` and those of its visitors."""
     rows = rows.select("block", "is_visitor", "group", "sketch", "text")
     in_order = rows.repartition("block").sortWithinPartitions("block", "is_visitor")
-    return settle(in_order.mapInArrow(partial(_link_blocks, similarity=similarity), _EDGES))
+    edges = in_order.mapInArrow(partial(_link_blocks, similarity=similarity), _EDGES)
+    return settle(in_few_files(edges))
 
 
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
