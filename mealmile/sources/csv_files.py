@@ -5,7 +5,7 @@ import math
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,16 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder by column position, failing on a record that does not fit `schema`.
 
-    Without a schema, names come from the header and types are inferred. The other arguments are
-    those of `read_csv_fields`.
+    Without a schema, names come from the header and types are inferred. The `own_files` of
+    `write_csv` with a schema are parsed directly, without a pass over their headers. The other
+    arguments are those of `read_csv_fields`.
     """
-    names = schema and schema.names
-    fields = read_csv_fields(spark, path, names, row_number, keep_empty_text, own_files)
+    if own_files and schema:
+        records = _reader(spark, keep_empty_text).csv(path, schema=schema)
+        if not row_number:
+            return records
+        return _number_records(records.select("*", *_place()), row_number)
+    fields = read_csv_fields(spark, path, schema and schema.names, row_number, keep_empty_text)
     return with_types(fields, schema or infer_schema(fields, [row_number]), path)
 
 
@@ -78,19 +83,16 @@ def read_csv_fields(
     names: Sequence[str] | None = None,
     row_number: str | None = None,
     keep_empty_text: bool = False,
-    own_files: bool = False,
 ) -> DataFrame:
     """The records as text, under `names` by position or else under each file's own header.
 
     Records may end in LF or CRLF, and line breaks within quotes are kept as they are. `row_number`
     names a leading column that counts the records from 1 in file-name order and then record order.
-    Empty text reads as null unless `keep_empty_text` is set. For `own_files` of `write_csv` with
-    known names, the pass that looks at every header is spared.
+    Empty text reads as null unless `keep_empty_text` is set.
     """
-    layouts = {"": [path]} if own_files else _files_by_header(spark, path)
     records = stack(
         _read_layout(spark, paths, header, names, keep_empty_text, placed=bool(row_number))
-        for header, paths in layouts.items()
+        for header, paths in _files_by_header(spark, path).items()
     )
     return _number_records(records, row_number) if row_number else records
 
@@ -106,6 +108,11 @@ def scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return lines.select(F.col("value").alias("line_text"), *_place())
 
 
+def _reader(spark: SparkSession, keep_empty_text: bool) -> DataFrameReader:
+    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
+    return reader.option("nullValue", _UNWRITTEN_NULL) if keep_empty_text else reader
+
+
 def _place() -> list:
     return [
         F.col("_metadata.file_path").alias("_file"),
@@ -137,9 +144,7 @@ def _read_layout(
 ) -> DataFrame:
     """Spark's handling of CRLF would rewrite it within quotes too, so the CR is cut off here."""
     names, is_crlf = names or next(csv.reader([header])), header.endswith("\r")
-    reader = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST")
-    if keep_empty_text:
-        reader = reader.option("nullValue", _UNWRITTEN_NULL)
+    reader = _reader(spark, keep_empty_text)
     if is_crlf:
         reader = reader.option("comment", "\r")
     scan = reader.csv(paths, schema=", ".join(f"field_{i} string" for i in range(len(names))))

@@ -11,11 +11,14 @@ from pyspark.sql.types import DataType, IntegralType, StructType
 
 from mealmile.functions.numbers import DECIMAL_PATTERN
 from mealmile.functions.text import quoted
+from mealmile.operators.stages import end_step
 from mealmile.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, schema_of
 
 # A column gets the first of these types that holds all its values.
 INFERRED_TYPES = (BOOLEAN, INT, BIGINT, DOUBLE, DATE)
 
+_COLUMNS_PER_STEP = 8
+
 _SPELLINGS = {
     BOOLEAN: r"^(?i:true|false)\z",
     DOUBLE: rf"{DECIMAL_PATTERN}|^(?i:nan|[+-]?inf(?:inity)?)\z",
@@ -53,7 +56,9 @@ def with_types(fields: DataFrame, schema: StructType, source: str) -> DataFrame:
         failure = F.when(text != "", F.raise_error(F.concat(complaint, text)))
         return F.coalesce(read_as(text, kind), failure)
 
-    typed = (field for field in schema if field.dataType != STRING)
-    return fields.withColumns(
-        {field.name: converted(field.name, field.dataType) for field in typed}
-    )
+    typed = [field for field in schema if field.dataType != STRING]
+    for first in range(0, len(typed), _COLUMNS_PER_STEP):
+        some = typed[first : first + _COLUMNS_PER_STEP]
+        changes = {field.name: converted(field.name, field.dataType) for field in some}
+        fields = end_step(fields.withColumns(changes), "typed")
+    return fields
