@@ -63,26 +63,20 @@ def format_preferences(
     turns = _turns(chosen, True).union(_turns(rejected, False))
     turns = turns.withColumn("part", F.call_function("div", F.col("turn"), F.lit(turns_per_part)))
     is_chosen, turn = F.col("is_chosen"), F.struct("turn", "role", "text")
+    parts = turns.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_set(F.when(is_chosen, turn))).alias("chosen"),
+        F.sort_array(F.collect_set(F.when(~is_chosen, turn))).alias("rejected"),
+    )
+    # Both uses of `parts` read one shuffle, and a chat's fork travels to where its texts lie.
+    forks = parts.groupBy("conv_id").agg(F.min(_first_difference()).alias("fork"))
+    forks = attach(turns.select("conv_id", "part").distinct(), forks, "conv_id")
+
+    def is_shared(turn: Column) -> Column:
+        return F.coalesce(turn.turn < F.col("fork"), F.lit(True))
 
-    def sorted_set(value: Column, condition: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(condition, value)))
-
-    digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role").cast("string"), "role", "text"), 256))
-    differs = sorted_set(digest, is_chosen) != sorted_set(digest, ~is_chosen)
-    compared = turns.groupBy("conv_id", "part", "turn").agg(differs.alias("differs"))
-    first_difference = F.min(F.when(F.col("differs"), F.col("turn")))
-    forks = compared.groupBy("conv_id").agg(first_difference.alias("fork"))
-    parts = attach(turns.select("conv_id", "part").distinct(), forks, "conv_id")
-
-    is_shared = F.coalesce(F.col("turn") < F.col("fork"), F.lit(True))
-    split = (
-        attach(turns, parts, ["conv_id", "part"])
-        .groupBy("conv_id", "part", "fork")
-        .agg(
-            sorted_set(turn, is_shared & is_chosen).alias("prompt"),
-            sorted_set(turn, ~is_shared & is_chosen).alias("chosen"),
-            sorted_set(turn, ~is_shared & ~is_chosen).alias("rejected"),
-        )
+    split = attach(parts, forks, ["conv_id", "part"], "left").withColumns(
+        {"prompt": F.filter("chosen", is_shared)}
+        | {side: F.filter(side, lambda turn: ~is_shared(turn)) for side in ("chosen", "rejected")}
     )
     return split.select(
         "conv_id",
@@ -107,6 +101,15 @@ def _turns(chats: DataFrame, is_chosen: bool) -> DataFrame:
     )
 
 
+def _first_difference() -> Column:
+    """The lowest turn number at which a part's two sorted sides differ; null if they are equal."""
+
+    def if_unequal(one: Column, other: Column) -> Column:
+        return F.when(~one.eqNullSafe(other), F.least(one.turn, other.turn))
+
+    return F.array_min(F.zip_with("chosen", "rejected", if_unequal))
+
+
 def _mask(turns: Column, template: Template) -> Column:
     """The (`start`, `end`) of each trained turn's text and end marker in the rendered turns."""
 
