@@ -18,7 +18,7 @@ out, and of rows that share one the greatest vector counts. Other columns are ig
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +27,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmile.llm import arrays
-from mealmile.llm.frames import attach, lowest_reachable, one_row_per_id, settle, share
+from mealmile.llm.frames import attach, lowest_reachable, one_row_per_id, settle, settled, share
 from mealmile.operators.joins import lookup
 from mealmile.sources.storage import release
 
 _SCORES_PER_BLOCK = 2**21
 
+_FOUND = "src bigint, dst bigint, links bigint"
+
 
 @dataclass(frozen=True)
 class PivotIndex:
     """The shape of the index.
 
     Pivots come from a sample of four times the square root of the row count, `max_pivots` at most.
-    Each vector is `described_by` that many and `posted_to` the lists of the first of them.
+    Each vector is `described_by` that many and `posted_to` the lists of the first of them. The
+    lists are searched in `passes`, so that only a share of the postings is on disk at a time.
     """
 
     max_pivots: int = 2**14
@@ -47,8 +50,10 @@ class PivotIndex:
     posted_to: int = 5
     min_shared: int = 3
     tile_side: int = 8192
+    passes: int = 2
 
 
+@settled
 def near_duplicate_vectors(
     embeddings: DataFrame, min_cosine: float = 0.93, index: PivotIndex = PivotIndex()
 ) -> DataFrame:
@@ -61,24 +66,21 @@ def near_duplicate_vectors(
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     has_length = F.exists("embedding", lambda x: x != 0)
     halves = (F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1))
-    usable = rows.where(F.col("label").isNotNull() & is_finite & has_length)
-    usable = usable.withColumn("content", F.struct(*halves))
+    is_usable = F.col("label").isNotNull() & is_finite & has_length
+    content = F.struct(*halves)
     distinct = settle(
-        usable.groupBy("content", "label", "embedding").agg(
-            F.min("vec_id").alias("node"), F.count("*").alias("copies")
-        )
+        rows.where(is_usable)
+        .groupBy(content.alias("content"), "label", "embedding")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
 
     pivots = share(rows.sparkSession, _choose_pivots(distinct, min_cosine, index))
     layout = distinct.withColumn("nearest", F.array(F.lit(None).cast("int"))).schema
     described = settle(distinct.mapInArrow(partial(_describe, pivots=pivots, index=index), layout))
     release(distinct)
-    found = settle(
-        _tiles(described, index).mapInArrow(
-            partial(_search_tiles, min_cosine=min_cosine, index=index),
-            "src bigint, dst bigint, links bigint",
-        )
-    )
+    search = partial(_search_tiles, min_cosine=min_cosine, index=index)
+    passes = (settle(tiles.mapInArrow(search, _FOUND)) for tiles in _tiles(described, index))
+    found = reduce(DataFrame.union, passes)
 
     counts = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
     counted = attach(described, counts, "node", "left")
@@ -87,11 +89,9 @@ def near_duplicate_vectors(
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "node").alias("component_id"),
     )
-    linked = attach(
-        usable.select("vec_id", "content"), settle(outcome.where("n_links > 0")), "content"
-    )
+    members = rows.select("vec_id", F.when(is_usable, content).alias("content"))
     component = F.coalesce("component_id", "vec_id")
-    return attach(rows.select("vec_id"), linked, "vec_id", "left").select(
+    return attach(members, settle(outcome.where("n_links > 0")), "content", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -118,26 +118,25 @@ def _choose_pivots(
     return pivots
 
 
-def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """Each inverted list as sorted tiles: one for every block of it and every pair of blocks."""
+def _tiles(described: DataFrame, index: PivotIndex) -> Iterator[DataFrame]:
+    """Per pass, its inverted lists as sorted tiles: one for every block and pair of blocks."""
     pivot = F.explode(F.slice("nearest", 1, index.posted_to))
     postings = described.withColumn("pivot", pivot)
     postings = postings.withColumn("list", F.xxhash64("label", F.size("embedding"), "pivot"))
     sizes = postings.groupBy("list").agg(F.ceil(F.count("*") / index.tile_side).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
+    long_lists, blocks = settle(sizes.where("blocks > 1")), F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other")
-    return (
-        lookup(postings, settle(sizes.where("blocks > 1")), ["list"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            F.xxhash64("list", F.least(own, other), F.greatest(own, other)).alias("tile"),
-            F.sign(own - other).alias("side"),
-            *described.columns,
-            "pivot",
+    tile = F.xxhash64("list", F.least(own, other), F.greatest(own, other)).alias("tile")
+    side = F.sign(own - other).alias("side")
+    for number in range(index.passes):
+        due = postings.where(F.pmod("list", F.lit(index.passes)) == number)
+        yield (
+            lookup(due, long_lists, ["list"])
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select(tile, side, "node", "copies", "embedding", "nearest", "pivot")
+            .repartition("tile")
+            .sortWithinPartitions("tile")
         )
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-    )
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:
