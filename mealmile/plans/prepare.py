@@ -98,9 +98,9 @@ def read_staged_star(
 ) -> dict[str, DataFrame]:
     """The six staged CSV tables by column position, with their measures still as doubles.
 
-    They are parsed once, into scratch tables: a broken file fails here, before the warehouse is
-    touched, and the checks that follow read single columns. Only in the `own_files` of
-    `stage_star` does empty text differ from null.
+    Files from elsewhere are parsed into scratch tables, so a broken one fails here. The
+    `own_files` of `stage_star` go straight into the load, and only in them does empty text differ
+    from null.
     """
 
     def read(name, schema):
@@ -108,7 +108,8 @@ def read_staged_star(
         if not exists(spark, path) and not exists(spark, path := path.removesuffix(".csv")):
             raise FileNotFoundError(f"{folder} lacks the table {name}")
         options = {"keep_empty_text": own_files, "own_files": own_files}
-        return materialize(read_csv(spark, path, schemas.unrounded(schema), **options))
+        rows = read_csv(spark, path, schemas.unrounded(schema), **options)
+        return rows if own_files else materialize(rows)
 
     reads = [partial(read, name, schema) for name, schema in schemas.WAREHOUSE_TABLES.items()]
     return dict(zip(schemas.WAREHOUSE_TABLES, run_together(spark, *reads)))

@@ -51,7 +51,7 @@ class StoredTable:
         change = self.unfinished()
         if change is None:
             return self._scan(self.path)
-        new = self._scan(self._aside(change.name))
+        new = self.read_aside(change)
         if change.partitions is None:
             return new
         return self._scan(self.path).where(~self._is_in(change.partitions)).union(new)
@@ -90,6 +90,14 @@ class StoredTable:
         storage.write_draft(rows, self._aside(change.name), self.partition_by)
         return change
 
+    def read_aside(self, change: Change) -> DataFrame:
+        """The new rows of a change, committed or not."""
+        return self._scan(self._aside(change.name))
+
+    def abandon(self, change: Change) -> None:
+        """Give up a change that was written aside and never committed."""
+        storage.discard_draft(self.spark, self._aside(change.name))
+
     def commit(self, change: Change) -> None:
         """The step that makes a change count. A table's first rows simply move into place."""
         if self.exists():
@@ -101,7 +109,7 @@ class StoredTable:
         """Copy the committed change, if there is one, over the table."""
         if change := self.unfinished():
             scope = "static" if change.partitions is None else "dynamic"
-            writer = self._scan(self._aside(change.name)).write
+            writer = self.read_aside(change).write
             writer.option("partitionOverwriteMode", scope).parquet(
                 self.path, "overwrite", self.partition_by
             )

@@ -1,6 +1,7 @@
 """The warehouse: six typed Parquet tables in one folder, loaded only under their constraints."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mealmile import schemas
 from mealmile.operators import integrity
-from mealmile.operators.conform import conform
+from mealmile.operators.conform import conform, unfit_values
 from mealmile.schemas import BIGINT, STRING, schema_of
 from mealmile.session import run_together
 from mealmile.sources import tables
@@ -20,6 +21,10 @@ LOAD_REPORT = schema_of(
 )
 
 
+class LoadRefused(integrity.IntegrityError):
+    """Staged tables break a key or a type, so none of them was stored."""
+
+
 class Warehouse:
     """The star schema stored in `folder`."""
 
@@ -58,7 +63,8 @@ class Warehouse:
     def recreate(self, names: Iterable[str] = schemas.WAREHOUSE_TABLES) -> None:
         """Drop what the tables hold and create them empty under their declared types."""
         empty = {name: literal_frame(self.spark, [], schemas.TABLES[name]) for name in names}
-        self._switch_to(empty)
+        with self._replacing(empty):
+            pass
 
     def load(self, staged: Mapping[str, DataFrame]) -> DataFrame:
         """Like `load_or_raise`, but a refusal shows in the `LOAD_REPORT` that is returned.
@@ -66,14 +72,14 @@ class Warehouse:
         Clock times are stored as they are given. After a refusal, absent tables are created empty.
         """
         named = _by_position(staged)
-        if not integrity.broken_rules(named):
+        try:
             stored = self._store(named, pad_clocks=False)
-            report = [(name, stored[name], 0, stored[name]) for name in named]
-            return literal_frame(self.spark, report, LOAD_REPORT)
-        checks = (integrity.count_violations(named, name).first for name in named)
-        counts = run_together(self.spark, *checks)
-        self.recreate(set(named) - set(self.list_tables()))
-        stored = dict(self.row_counts().collect())
+            counts = [(stored[name], 0) for name in named]
+        except LoadRefused:
+            checks = (integrity.count_violations(named, name).first for name in named)
+            counts = run_together(self.spark, *checks)
+            self.recreate(set(named) - set(self.list_tables()))
+            stored = dict(self.row_counts().collect())
         report = [(name, *count, stored[name]) for name, count in zip(named, counts)]
         return literal_frame(self.spark, report, LOAD_REPORT)
 
@@ -82,14 +88,11 @@ class Warehouse:
     ) -> dict[str, int]:
         """Replace all six tables with `staged`, matched by column position; return their sizes.
 
-        Keys and types are checked before anything is touched, and a single violation refuses the
-        whole load. Readers see the earlier tables until all six are written. A load that stopped
-        halfway can simply be repeated.
+        Each table is computed once, into a draft whose keys and types are then checked. A single
+        violation refuses the whole load, and readers see the earlier tables until all six have
+        passed. A load that stopped halfway can simply be repeated.
         """
-        named = _by_position(staged)
-        if broken := integrity.broken_rules(named, orders_screened):
-            raise integrity.IntegrityError(f"The load is refused: {', '.join(broken)}")
-        return self._store(named, pad_clocks=True)
+        return self._store(_by_position(staged), pad_clocks=True, orders_screened=orders_screened)
 
     def seed_from(self, source_dir: str, names: Iterable[str] = schemas.WAREHOUSE_TABLES) -> None:
         """Copy from another warehouse those of the named tables that this one lacks."""
@@ -102,32 +105,65 @@ class Warehouse:
 
         run_together(self.spark, *(partial(seed, name) for name in names))
 
-    def _store(self, staged: Mapping[str, DataFrame], pad_clocks: bool) -> dict[str, int]:
-        """Store checked tables, and recount them against the rows that went in."""
-        given = {name: Observation() for name in staged}
-        typed = {
-            name: conform(rows, schemas.TABLES[name], pad_clocks).observe(given[name], F.count("*"))
-            for name, rows in staged.items()
-        }
-        self._switch_to(typed)
+    def _store(
+        self, staged: Mapping[str, DataFrame], pad_clocks: bool, orders_screened: bool = False
+    ) -> dict[str, int]:
+        """Store the tables unless they break a rule, and recount them against what went in."""
+        typed = {name: _Conversion(rows, name, pad_clocks) for name, rows in staged.items()}
+        with self._replacing({name: table.rows for name, table in typed.items()}) as drafts:
+            broken = set(integrity.broken_rules(drafts, orders_screened))
+            if broken := broken.union(*(table.broken_rules() for table in typed.values())):
+                raise LoadRefused(f"The load is refused: {', '.join(sorted(broken))}")
         stored = dict(self.row_counts().collect())
-        expected = {name: sum(counted.get.values()) for name, counted in given.items()}
+        expected = {name: table.row_count() for name, table in typed.items()}
         if stored != expected:
             raise integrity.IntegrityError(f"Stored {stored} rows of the staged {expected}")
         return stored
 
-    def _switch_to(self, contents: Mapping[str, DataFrame]) -> None:
-        """Write all tables aside, then commit them in the order given."""
-        path = partial(tables.table_path, self.folder)
+    @contextmanager
+    def _replacing(self, contents: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+        """Write all tables aside for a block to read, and commit them in order unless it fails."""
+        path, changes = partial(tables.table_path, self.folder), {}
         targets = {
             name: StoredTable(self.spark, path(name), schemas.TABLES[name]) for name in contents
         }
-        writes = (partial(targets[name].write_aside, rows) for name, rows in contents.items())
-        for target, change in zip(targets.values(), run_together(self.spark, *writes)):
-            target.commit(change)
+
+        def write(name):
+            changes[name] = targets[name].write_aside(contents[name])
+            return name, targets[name].read_aside(changes[name])
+
+        try:
+            yield dict(run_together(self.spark, *(partial(write, name) for name in contents)))
+        except Exception:
+            for name, change in changes.items():
+                targets[name].abandon(change)
+            raise
+        for name, target in targets.items():
+            target.commit(changes[name])
         run_together(self.spark, *(target.finish for target in targets.values()))
 
 
+class _Conversion:
+    """A staged table's `rows` under the stored types, and what writing them reveals.
+
+    A value that does not fit becomes null, so its column has fewer values than it had before.
+    """
+
+    def __init__(self, staged: DataFrame, table: str, pad_clocks: bool):
+        self.table, self.before, self.after = table, Observation(), Observation()
+        schema = schemas.TABLES[table]
+        counts = [F.count(name).alias(name) for name in ("*", *unfit_values(staged, schema))]
+        typed = conform(staged.observe(self.before, *counts), schema, pad_clocks)
+        self.rows = typed.observe(self.after, *counts)
+
+    def row_count(self) -> int:
+        return self.before.get.get("*", 0)
+
+    def broken_rules(self) -> list[str]:
+        lost = self.before.get.items() - self.after.get.items()
+        return [f"{self.table}.{name}:{integrity.UNFIT_VALUE}" for name, _ in lost]
+
+
 def _by_position(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The six tables under the warehouse's column names, the dimensions before the fact."""
     declared = schemas.WAREHOUSE_TABLES

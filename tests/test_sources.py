@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from mealmile import schemas
 from mealmile.plans import prepare
@@ -16,7 +17,7 @@ from mealmile.sources import storage, tables
 from mealmile.sources.csv_files import read_csv, scan_lines, write_csv
 from mealmile.sources.raw_export import body_of_files
 from mealmile.sources.stored_table import StoredTable
-from mealmile.sources.warehouse import Warehouse
+from mealmile.sources.warehouse import LoadRefused, Warehouse
 from tests.building import SimulatedStop, column, frame, stop, table, tuples
 
 
@@ -117,6 +118,29 @@ def test_any_violation_refuses_the_load_and_keeps_the_stored_tables(spark, outpu
     assert column(warehouse.table("fact_orders"), "order_id") == ["kept"]
 
 
+def test_a_value_lost_in_conversion_refuses_the_load_and_leaves_no_draft(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    star = small_star(spark, {"order_id": "a", "time_picked": "24:05:00"})
+    star["fact_orders"] = star["fact_orders"].withColumn("distance_km", F.lit(1e9))
+    both = "fact_orders.distance_km:unfit_value, fact_orders.time_picked:unfit_value"
+    with pytest.raises(LoadRefused, match=f"refused: {both}$"):
+        warehouse.load_or_raise(star)
+    assert warehouse.list_tables() == [] and not list(tmp_path.rglob("*.parquet"))
+
+
+def test_a_load_computes_its_facts_once(spark, output_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    star = small_star(spark, {"order_id": "a"}, {"order_id": "b"})
+    star["fact_orders"] = star["fact_orders"].mapInArrow(counted, schemas.FACT_ORDERS)
+    assert Warehouse(spark, output_dir).load_or_raise(star)["fact_orders"] == reads.value == 2
+
+
 def test_a_stopped_load_keeps_the_old_orders_and_can_be_repeated(spark, output_dir, monkeypatch):
     warehouse, write_aside = Warehouse(spark, output_dir), StoredTable.write_aside
     warehouse.load(small_star(spark, {"order_id": "old"}))
