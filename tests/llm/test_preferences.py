@@ -7,7 +7,7 @@ from itertools import takewhile
 import pytest
 
 from mealmile.llm.preferences import Template, format_preferences
-from tests.building import frame, tuples
+from tests.building import frame, stored, tuples
 from tests.llm.corpora import by_id, physical_plan, prose
 
 CHATS = "conv_id bigint, turn bigint, role string, text string, part int, is_chosen int"
@@ -71,5 +71,23 @@ def test_odd_rows(strained_spark):
     }
 
 
+def test_a_turn_that_one_side_lacks_ends_the_prompt_in_later_parts_too(spark):
+    whole = [(1, turn, "user", "same") for turn in range(6)]
+    tied = [(2, 0, "user", "a"), (2, 1, "user", "a"), (2, 1, "user", "b")]
+    chosen, rejected = whole + tied, whole[:3] + whole[4:] + tied[:2]
+    result = format_preferences(chats(spark, chosen), chats(spark, rejected), turns_per_part=2)
+    expected = [(1, 0, 2), (1, 1, 1), (1, 2, 0), (2, 0, 1)]
+    assert tuples(result, "conv_id", "part", "prompt_turns") == expected
+
+
+def test_the_texts_are_read_and_shuffled_once(spark, data_dir):
+    chosen = stored(spark, data_dir, "conversations")
+    result = format_preferences(chosen, chosen.where("turn < 3"))
+    result.collect()
+    plan = physical_plan(result).split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan
+    assert len(re.findall(r"FileScan parquet \[[^\]]*text#", plan)) == 2
+
+
 def test_no_chats(spark):
     assert tuples(format_preferences(chats(spark, []), chats(spark, []))) == []
