@@ -2,11 +2,12 @@
 
 1. Passages of the corpus and of the benchmark are embedded in one latent semantic space.
 2. Each corpus passage is held against all benchmark passages, in blocks. A pair is a candidate if
-   its cosine is high enough and it has some telling words in common.
+   its cosine is high enough and it has some telling words in common. Whatever its cosine, so is
+   every place that has a run of `min_words` words of an item, which an exact index finds.
 3. The item is aligned with the text around a candidate by their longest common subsequence. Its
    *overlap* is the mean of two shares that the subsequence has: of the item's words, and of their
    IDF weight. A document is contaminated if the overlap is high, if it is fair and the item's
-   answer stands nearby, or if a long run of words is verbatim.
+   answer stands nearby, or if a long run of words from anywhere in the item is verbatim.
 
 Case and punctuation do not count. An item of over 64 words is checked part by part, and one of
 fewer than `min_words`, null or empty included, cannot be told from chance and matches nothing.
@@ -17,6 +18,7 @@ are clean. Every row is judged on its own, whatever its id. Repeated items count
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,7 @@ from mealmile.functions.text import quoted
 from mealmile.llm import arrays
 from mealmile.llm.frames import attach, settle, share, unused_name, valid_texts
 from mealmile.llm.latent import BLOCK_WORDS, OTHER, Blocks, LatentSpace, fit_space, hash_words
+from mealmile.llm.quotes import QuoteIndex
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import release
 
@@ -159,11 +162,15 @@ class _Benchmark:
             np.split(self.vocabulary.get_indexer(words.hashes), words.offsets[1:-1])
             for words in (texts, answers)
         )
-        self.parts = [
-            _Part(item_id, part, answer if len(answer) else terms[-CLOZE_WORDS:])
+        self.items = [
+            _Part(item_id, terms, answer if len(answer) else terms[-CLOZE_WORDS:])
             for item_id, terms, answer in zip(items["item_id"].to_pylist(), texts, answers)
             if len(terms) >= criteria.min_words
-            for part in np.array_split(terms, -(-len(terms) // PART_WORDS))
+        ]
+        self.parts = [
+            item._replace(terms=part)
+            for item in self.items
+            for part in np.array_split(item.terms, -(-len(item.terms) // PART_WORDS))
         ]
         self.origins = [
             (part, max(0, min(start, len(part.terms) - BLOCK_WORDS)))
@@ -176,6 +183,15 @@ class _Benchmark:
         self.passages = Blocks(terms, np.arange(len(terms) + 1))
 
 
+class _Candidate(NamedTuple):
+    """A corpus passage by its first block, a benchmark passage, and a run known to be verbatim."""
+
+    block: int
+    passage: int
+    cosine: float
+    known_run: int = 0
+
+
 class _Searcher:
     """Retrieves and judges candidates within a task."""
 
@@ -185,10 +201,17 @@ class _Searcher:
         self.terms = benchmark.passages.distinct_terms()
         weights = space.weights[self.terms].astype(np.float32)
         self.weight_shares = weights / weights.sum(axis=1, keepdims=True)
-
-    def candidates(self, blocks: Blocks) -> Iterator[tuple[int, int, float]]:
-        """The first block of a passage, a benchmark passage close to it, and their cosine."""
-        vectors, count = self.space.embed(blocks), len(self.origins)
+        width = min(self.criteria.min_words, self.criteria.verbatim_words)
+        self.quotes = QuoteIndex([item.terms for item in benchmark.items], width)
+        # Where the parts and passages start, with all items laid end to end.
+        lengths = np.array([len(part.terms) for part in benchmark.parts])
+        self.part_starts = arrays.offsets_of(lengths)[:-1]
+        self.passage_starts = np.repeat(self.part_starts, -(-lengths // BLOCK_WORDS))
+        self.passage_starts += [start for _, start in self.origins]
+
+    def close_passages(self, blocks: Blocks, vectors: np.ndarray) -> Iterator[_Candidate]:
+        """The pairs of passages that are close in the latent space."""
+        count = len(self.origins)
         words = np.hstack([blocks.terms, np.roll(blocks.terms, -1, axis=0)]).T.copy()
         step = max(32, _COSINES_PER_BLOCK // count)
         for first in range(0, len(vectors), step):
@@ -199,11 +222,22 @@ class _Searcher:
             is_shared = (wanted == present[:, None]).any(axis=0)
             shared = np.einsum("ij,ji->i", self.weight_shares[passage], is_shared)
             kept = shared >= self.criteria.min_shared_weight
-            yield from zip(
-                block[kept].tolist(), passage[kept].tolist(), cosines[close[kept]].tolist()
-            )
-
-    def judge(self, text: np.ndarray, word: int, passage: int) -> dict | None:
+            found = block[kept].tolist(), passage[kept].tolist(), cosines[close[kept]].tolist()
+            yield from map(_Candidate, *found)
+
+    def quoted_passages(self, blocks: Blocks, vectors: np.ndarray) -> Iterator[_Candidate]:
+        """For each verbatim run, a pair of passages in every part that it touches."""
+        for quote in self.quotes.find(blocks):
+            first = self.quotes.offsets[quote.source] + quote.start
+            low, high = self.part_starts.searchsorted([first + 1, first + quote.length])
+            for place in (first, *self.part_starts[low:high]):
+                passage = self.passage_starts.searchsorted(place, "right") - 1
+                word = max(0, quote.word + self.passage_starts[passage] - first)
+                block = blocks.offsets[quote.row] + word // BLOCK_WORDS
+                cosine = float(vectors[block] @ self.vectors[:, passage])
+                yield _Candidate(block, passage, cosine, quote.length)
+
+    def judge(self, text: np.ndarray, word: int, passage: int, known_run: int) -> dict | None:
         """The evidence, if the part with that benchmark passage lies around `word` in `text`."""
         (part, before), criteria = self.origins[passage], self.criteria
         after = max(0, len(part.terms) - before - BLOCK_WORDS)
@@ -212,7 +246,8 @@ class _Searcher:
         nearby, weights = text[first:stop], self.space.weights[part.terms]
         worth = (1 / len(weights) + weights / weights.sum()) / 2
         in_item, in_text, run = align(part.terms, nearby)
-        if len(in_item) < criteria.min_words:
+        run = max(run, known_run)
+        if max(len(in_item), run) < criteria.min_words:
             return None
         overlap = round(worth[in_item].sum(), 6)
         has_answer = _contains(text[first : stop + BLOCK_WORDS + len(part.answer)], part.answer)
@@ -229,8 +264,10 @@ class _Searcher:
 
     def matches(self, doc_ids: list[int | None], blocks: Blocks) -> list[dict]:
         """The best match of each item in each text."""
-        best = {}
-        for block, passage, cosine in self.candidates(blocks):
+        best, vectors = {}, self.space.embed(blocks)
+        for block, passage, cosine, known_run in chain(
+            self.close_passages(blocks, vectors), self.quoted_passages(blocks, vectors)
+        ):
             row = blocks.offsets.searchsorted(block, "right") - 1
             item_id = self.origins[passage][0].item_id
             to_beat = best.get((row, item_id), {"overlap": 0})["overlap"]
@@ -238,7 +275,7 @@ class _Searcher:
                 continue
             start, stop = blocks.offsets[row : row + 2]
             text = blocks.terms[start:stop].ravel()
-            evidence = self.judge(text, (block - start) * BLOCK_WORDS, passage)
+            evidence = self.judge(text, (block - start) * BLOCK_WORDS, passage, known_run)
             if evidence and evidence["overlap"] > to_beat:
                 pair = {"doc_id": doc_ids[row], "item_id": item_id, "cosine": cosine}
                 best[row, item_id] = pair | evidence

@@ -129,3 +129,32 @@ def test_the_query_finds_exactly_the_quoted_items(spark, data_dir):
         quoted = [item.item_id for item in items if item.text in row.text]
         assert (found[doc_id].contaminated, found[doc_id].item_ids) == (bool(quoted), quoted)
     assert any(column(flags, "contaminated"))
+
+
+def test_short_items_and_partial_quotes_are_found_among_thousands_of_items(spark):
+    rng = random.Random(7)
+
+    def drawn(count, vocabulary=50_000):
+        return [f"w{int(vocabulary ** rng.random())}" for _ in range(count)]
+
+    # The quoted items have only common words, which the rarer ones around a quote outweigh.
+    items = [drawn(size, 500) for size in [8] * 100 + [11] * 100 + [48] * 200]
+    items += [drawn(48) for _ in range(2600)]
+    quotes = items[:200] + [item[9:22] for item in items[200:300]]
+    quotes += [item[9:21] for item in items[300:400]]
+    texts = [[*drawn(rng.randint(20, 60)), "x", *quote, "x", *drawn(40)] for quote in quotes]
+    found = pairs(spark, [*map(" ".join, texts)], [*map(" ".join, items)])
+    assert found == {(i, i) for i in range(300)}
+
+
+def test_a_run_counts_across_the_parts_of_an_item_but_not_across_texts(spark):
+    item, other, filler = ([f"{letter}{i}" for i in range(130)] for letter in "abc")
+    texts = [item[start : start + 13] for start in range(118)]
+    texts += [filler[:7] + item[:9], item[9:18], item[-9:] + other[:9]]
+    texts += [filler[:7] + item[29:38], item[38:51]]
+    table = documents(spark, map(" ".join, texts)).coalesce(1)
+    benchmark = frame(spark, ITEMS, (0, " ".join(item)), (1, " ".join(other)))
+    found = contamination.find_contamination(table, benchmark)
+    assert set(tuples(found, "doc_id", "item_id", "verbatim_words")) == {
+        (i, 0, 13) for i in [*range(118), 122]
+    }
