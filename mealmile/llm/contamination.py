@@ -9,12 +9,19 @@
    IDF weight. A document is contaminated if the overlap is high, if it is fair and the item's
    answer stands nearby, or if a long run of words from anywhere in the item is verbatim.
 
-Case and punctuation do not count. An item of over 64 words is checked part by part, and one of
-fewer than `min_words`, null or empty included, cannot be told from chance and matches nothing.
+Case and punctuation do not count. Scripts without spaces are compared character by character: two
+Chinese or Japanese characters count as a word, and four of Thai and its like. An item of over 64
+words or such characters is checked part by part.
+
+An item of fewer than `min_words` must be there whole and verbatim: anywhere in a document if it has
+`min_letters`, and as the entire document if it has `min_letters_alone`. A still shorter one, null
+or empty included, cannot be told from chance and matches nothing; a warning gives their number.
+
 Without an `answer`, the closing words serve as one, as in a cloze test. Null and empty documents
 are clean. Every row is judged on its own, whatever its id. Repeated items count once.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,6 +31,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +40,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mealmile.functions.text import quoted
 from mealmile.llm import arrays
 from mealmile.llm.frames import attach, settle, share, unused_name, valid_texts
-from mealmile.llm.latent import BLOCK_WORDS, OTHER, Blocks, LatentSpace, fit_space, hash_words
+from mealmile.llm.latent import (
+    BLOCK_WORDS,
+    OTHER,
+    Blocks,
+    LatentSpace,
+    fit_space,
+    hash_words,
+    term_sizes,
+)
 from mealmile.llm.quotes import QuoteIndex
 from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import release
@@ -42,6 +58,9 @@ BENCHMARK_BYTES = 2**21
 
 PART_WORDS, CLOZE_WORDS = 64, 4
 
+# The letters that a word's worth of characters in an unspaced script counts as.
+_LETTERS_PER_WORD = 5
+
 _COSINES_PER_BLOCK = 2**18
 
 _MATCHES = pa.schema(
@@ -69,6 +88,8 @@ class Criteria:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.45
     verbatim_words: int = 13
+    min_letters: int = 20
+    min_letters_alone: int = 10
 
 
 def find_contamination(
@@ -86,13 +107,17 @@ def find_contamination(
     answers = (F.col(answer) if answer else F.lit(None)).cast("string").alias("answer")
     items = benchmark.select(F.col("item_id").cast("bigint"), "text", answers).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")) + 8)).first()[0] or 0
-    shares = -(-size // benchmark_bytes)
+    shares, skipped = -(-size // benchmark_bytes), 0
     matches = [literal_frame(documents.sparkSession, [], from_arrow_schema(_MATCHES))]
     for number in range(shares):
         own = items.where(F.pmod(F.xxhash64(*items.columns), shares) == number)
         prepared = _Benchmark(own.orderBy(*items.columns).toArrow(), criteria)
+        skipped += prepared.skipped
         if prepared.parts:
             matches.append(_search(documents, prepared))
+    if skipped:
+        reason = f"fewer than {criteria.min_letters_alone} letters or digits"
+        warnings.warn(f"{skipped} benchmark items were skipped: they have {reason}", stacklevel=2)
     return reduce(DataFrame.union, matches)
 
 
@@ -125,11 +150,11 @@ class Alignment(NamedTuple):
 
     in_item: list[int]
     in_text: list[int]
-    longest_run: int
+    longest_run: float
 
 
-def align(item: np.ndarray, text: np.ndarray) -> Alignment:
-    """A longest common subsequence of two term sequences."""
+def align(item: np.ndarray, text: np.ndarray, sizes: np.ndarray | None = None) -> Alignment:
+    """A longest common subsequence of two term sequences. Runs add up the item's `sizes`."""
     equal = item[:, None] == text
     lengths, runs = np.zeros((2, len(item) + 1, len(text) + 1), np.int16)
     for row, matches in enumerate(equal):
@@ -142,13 +167,18 @@ def align(item: np.ndarray, text: np.ndarray) -> Alignment:
             column = int(lengths[row].searchsorted(lengths[row, column])) - 1
             in_item.append(row - 1)
             in_text.append(column)
-    return Alignment(in_item[::-1], in_text[::-1], int(runs.max()))
+    ends = np.arange(len(item) + 1)
+    totals = ends if sizes is None else np.append(0, sizes.cumsum())
+    longest_run = (totals - totals[ends - runs.max(axis=1)]).max()
+    return Alignment(in_item[::-1], in_text[::-1], float(longest_run))
 
 
 class _Part(NamedTuple):
     item_id: int | None
     terms: np.ndarray
     answer: np.ndarray
+    only_whole: bool
+    only_alone: bool
 
 
 class _Benchmark:
@@ -162,11 +192,11 @@ class _Benchmark:
             np.split(self.vocabulary.get_indexer(words.hashes), words.offsets[1:-1])
             for words in (texts, answers)
         )
-        self.items = [
-            _Part(item_id, terms, answer if len(answer) else terms[-CLOZE_WORDS:])
-            for item_id, terms, answer in zip(items["item_id"].to_pylist(), texts, answers)
-            if len(terms) >= criteria.min_words
-        ]
+        self.sizes = term_sizes(self.vocabulary)
+        letters = pc.count_substring_regex(items["text"], r"[\pL\pM\pN]").fill_null(0).to_pylist()
+        prepared = map(self._item, items["item_id"].to_pylist(), texts, answers, letters)
+        self.items = [item for item in prepared if item]
+        self.skipped = len(items) - len(self.items)
         self.parts = [
             item._replace(terms=part)
             for item in self.items
@@ -182,6 +212,19 @@ class _Benchmark:
             row[: len(part.terms)] = part.terms[start : start + BLOCK_WORDS]
         self.passages = Blocks(terms, np.arange(len(terms) + 1))
 
+    def _item(
+        self, item_id: int | None, terms: np.ndarray, answer: np.ndarray, letters: float
+    ) -> _Part | None:
+        """An item in one piece, unless it is too short to tell from chance."""
+        sizes, criteria = self.sizes[terms], self.criteria
+        letters += (_LETTERS_PER_WORD * sizes[sizes < 1] - 1).sum()
+        is_short = sizes.sum() < criteria.min_words
+        if not len(terms) or (is_short and letters < criteria.min_letters_alone):
+            return None
+        if not len(answer):
+            answer = terms[sizes[::-1].cumsum()[::-1] <= CLOZE_WORDS]
+        return _Part(item_id, terms, answer, is_short, is_short and letters < criteria.min_letters)
+
 
 class _Candidate(NamedTuple):
     """A corpus passage by its first block, a benchmark passage, and a run known to be verbatim."""
@@ -189,7 +232,7 @@ class _Candidate(NamedTuple):
     block: int
     passage: int
     cosine: float
-    known_run: int = 0
+    known_run: float = 0
 
 
 class _Searcher:
@@ -201,9 +244,17 @@ class _Searcher:
         self.terms = benchmark.passages.distinct_terms()
         weights = space.weights[self.terms].astype(np.float32)
         self.weight_shares = weights / weights.sum(axis=1, keepdims=True)
-        width = min(self.criteria.min_words, self.criteria.verbatim_words)
-        self.quotes = QuoteIndex([item.terms for item in benchmark.items], width)
-        # Where the parts and passages start, with all items laid end to end.
+        self.items, self.sizes = benchmark.items, benchmark.sizes
+        self.only_whole = np.array([part.only_whole for part, _ in self.origins])
+        lengths = np.array([len(item.terms) for item in self.items])
+        widths = np.minimum(lengths, min(self.criteria.min_words, self.criteria.verbatim_words))
+        self.indexes = []
+        for width in np.unique(widths).tolist():
+            numbers = np.flatnonzero(widths == width)
+            index = QuoteIndex([self.items[number].terms for number in numbers], width)
+            self.indexes.append((numbers, index))
+        # Where the items, parts and passages start, with all items laid end to end.
+        self.item_starts = arrays.offsets_of(lengths)[:-1]
         lengths = np.array([len(part.terms) for part in benchmark.parts])
         self.part_starts = arrays.offsets_of(lengths)[:-1]
         self.passage_starts = np.repeat(self.part_starts, -(-lengths // BLOCK_WORDS))
@@ -221,33 +272,46 @@ class _Searcher:
             wanted, present = self.terms[passage].T.copy(), words.take(block, axis=1)
             is_shared = (wanted == present[:, None]).any(axis=0)
             shared = np.einsum("ij,ji->i", self.weight_shares[passage], is_shared)
-            kept = shared >= self.criteria.min_shared_weight
+            kept = (shared >= self.criteria.min_shared_weight) & ~self.only_whole[passage]
             found = block[kept].tolist(), passage[kept].tolist(), cosines[close[kept]].tolist()
             yield from map(_Candidate, *found)
 
-    def quoted_passages(self, blocks: Blocks, vectors: np.ndarray) -> Iterator[_Candidate]:
+    def quoted_passages(
+        self, blocks: Blocks, vectors: np.ndarray, term_counts: list[int]
+    ) -> Iterator[_Candidate]:
         """For each verbatim run, a pair of passages in every part that it touches."""
-        for quote in self.quotes.find(blocks):
-            first = self.quotes.offsets[quote.source] + quote.start
+        quotes = (
+            (numbers[quote.source], quote)
+            for numbers, index in self.indexes
+            for quote in index.find(blocks)
+        )
+        for number, quote in quotes:
+            item, first = self.items[number], self.item_starts[number] + quote.start
+            if item.only_whole and quote.length < len(item.terms):
+                continue
+            if item.only_alone and quote.length < term_counts[quote.row]:
+                continue
+            run = float(self.sizes[item.terms[quote.start : quote.start + quote.length]].sum())
             low, high = self.part_starts.searchsorted([first + 1, first + quote.length])
             for place in (first, *self.part_starts[low:high]):
                 passage = self.passage_starts.searchsorted(place, "right") - 1
                 word = max(0, quote.word + self.passage_starts[passage] - first)
                 block = blocks.offsets[quote.row] + word // BLOCK_WORDS
                 cosine = float(vectors[block] @ self.vectors[:, passage])
-                yield _Candidate(block, passage, cosine, quote.length)
+                yield _Candidate(block, passage, cosine, run)
 
-    def judge(self, text: np.ndarray, word: int, passage: int, known_run: int) -> dict | None:
+    def judge(self, text: np.ndarray, word: int, passage: int, known_run: float) -> dict | None:
         """The evidence, if the part with that benchmark passage lies around `word` in `text`."""
         (part, before), criteria = self.origins[passage], self.criteria
         after = max(0, len(part.terms) - before - BLOCK_WORDS)
         first = max(0, word - 3 * before // 2 - BLOCK_WORDS // 2)
         stop = word + 3 * after // 2 + 5 * BLOCK_WORDS // 2
         nearby, weights = text[first:stop], self.space.weights[part.terms]
-        worth = (1 / len(weights) + weights / weights.sum()) / 2
-        in_item, in_text, run = align(part.terms, nearby)
+        sizes = self.sizes[part.terms]
+        worth = (sizes / sizes.sum() + weights / weights.sum()) / 2
+        in_item, in_text, run = align(part.terms, nearby, sizes)
         run = max(run, known_run)
-        if max(len(in_item), run) < criteria.min_words:
+        if max(sizes[in_item].sum(), run) < criteria.min_words and not part.only_whole:
             return None
         overlap = round(worth[in_item].sum(), 6)
         has_answer = _contains(text[first : stop + BLOCK_WORDS + len(part.answer)], part.answer)
@@ -258,15 +322,17 @@ class _Searcher:
             "first_word": first + in_text[0],
             "last_word": first + in_text[-1],
             "overlap": overlap,
-            "verbatim_words": run,
+            "verbatim_words": int(run),
             "has_answer": has_answer,
         }
 
-    def matches(self, doc_ids: list[int | None], blocks: Blocks) -> list[dict]:
+    def matches(
+        self, doc_ids: list[int | None], blocks: Blocks, term_counts: list[int]
+    ) -> list[dict]:
         """The best match of each item in each text."""
         best, vectors = {}, self.space.embed(blocks)
         for block, passage, cosine, known_run in chain(
-            self.close_passages(blocks, vectors), self.quoted_passages(blocks, vectors)
+            self.close_passages(blocks, vectors), self.quoted_passages(blocks, vectors, term_counts)
         ):
             row = blocks.offsets.searchsorted(block, "right") - 1
             item_id = self.origins[passage][0].item_id
@@ -291,7 +357,8 @@ def _search(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
     """Turn the texts into terms once, for the passes of the SVD and the search to share."""
     spark = documents.sparkSession
     to_terms = partial(_to_terms, vocabulary=share(spark, benchmark.vocabulary))
-    corpus = settle(valid_texts(documents).mapInArrow(to_terms, "doc_id bigint, terms binary"))
+    layout = "doc_id bigint, terms binary, n_terms bigint"
+    corpus = settle(valid_texts(documents).mapInArrow(to_terms, layout))
     space = fit_space(
         corpus, benchmark.passages, len(benchmark.vocabulary), benchmark.criteria.rank
     )
@@ -303,8 +370,9 @@ def _search(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
 
 def _to_terms(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
-        terms = Blocks.of_texts(batch["text"], vocabulary.value).to_arrow()
-        yield pa.record_batch({"doc_id": batch["doc_id"], "terms": terms})
+        words = hash_words(batch["text"])
+        terms, counts = Blocks.of_words(words, vocabulary.value).to_arrow(), np.diff(words.offsets)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "terms": terms, "n_terms": counts})
 
 
 def _search_batches(
@@ -312,6 +380,7 @@ def _search_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in arrays.text_portions(batch["terms"]):
-            doc_ids, terms = batch[start:stop].columns
-            if found := searcher.value.matches(doc_ids.to_pylist(), Blocks.from_arrow(terms)):
+            doc_ids, terms, counts = batch[start:stop].columns
+            blocks = Blocks.from_arrow(terms)
+            if found := searcher.value.matches(doc_ids.to_pylist(), blocks, counts.to_pylist()):
                 yield pa.RecordBatch.from_pylist(found, _MATCHES)

@@ -31,15 +31,43 @@ OTHER = -1
 _LETTERS_AND_DIGITS = bytes(
     byte if byte > 127 or chr(byte).isalnum() else arrays.SPACE for byte in range(256)
 ).lower()
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+_WIDE_PUNCTUATION = (
+    r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{30FB}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+
+# Code points of scripts written without spaces, and how much of a word one character counts as.
+_UNSPACED = {
+    (0x0E00, 0x109F): 0.25,  # Thai, Lao, Tibetan, Burmese
+    (0x1780, 0x17FF): 0.25,  # Khmer
+    (0x3040, 0x312F): 0.5,  # kana, bopomofo
+    (0x3400, 0xA48F): 0.5,  # Han, Yi
+    (0xF900, 0xFAFF): 0.5,  # Han variants
+    (0xFF66, 0xFF9F): 0.5,  # half-width kana
+    (0x20000, 0x323AF): 0.5,  # rare Han
+}
+_UNSPACED_CHARACTER = "[" + "".join(f"{chr(low)}-{chr(high)}" for low, high in _UNSPACED) + "]"
 
 _ROWS_PER_SUM = 512
 
 
 def hash_words(texts: pa.Array) -> arrays.Words:
-    """The words of some texts, whatever their case and the punctuation between them."""
+    """The words of some texts, whatever their case and the punctuation between them.
+
+    In a script without spaces, every character stands for itself.
+    """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
-    return arrays.split_words(plain, _LETTERS_AND_DIGITS)
+    spaced = pc.replace_substring_regex(plain, _UNSPACED_CHARACTER, r" \0 ")
+    return arrays.split_words(spaced, _LETTERS_AND_DIGITS)
+
+
+def term_sizes(vocabulary: pd.Index) -> np.ndarray:
+    """How much of a word each term counts as: 1, or less for a character of an unspaced script."""
+    sizes = np.ones(len(vocabulary))
+    for (low, high), size in _UNSPACED.items():
+        characters = hash_words(pa.array(["".join(map(chr, range(low, high + 1)))]))
+        sizes[vocabulary.isin(characters.hashes)] = size
+    return sizes
 
 
 class Blocks(NamedTuple):
@@ -50,8 +78,12 @@ class Blocks(NamedTuple):
 
     @classmethod
     def of_texts(cls, texts: pa.Array, vocabulary: pd.Index) -> "Blocks":
+        """`of_words` for the words of these texts."""
+        return cls.of_words(hash_words(texts), vocabulary)
+
+    @classmethod
+    def of_words(cls, words: arrays.Words, vocabulary: pd.Index) -> "Blocks":
         """A word's term is the place of its hash in `vocabulary`."""
-        words = hash_words(texts)
         counts = np.diff(words.offsets)
         offsets = arrays.offsets_of(-(-counts // BLOCK_WORDS))
         terms = np.full(offsets[-1] * BLOCK_WORDS, OTHER, np.int32)

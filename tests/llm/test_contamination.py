@@ -158,3 +158,29 @@ def test_a_run_counts_across_the_parts_of_an_item_but_not_across_texts(spark):
     assert set(tuples(found, "doc_id", "item_id", "verbatim_words")) == {
         (i, 0, 13) for i in [*range(118), 122]
     }
+
+
+def test_an_item_of_few_words_is_matched_whole(spark):
+    rng = random.Random(8)
+    items = ["Which river crosses old Velmora?", "Who built Tarn?", "Yes", None]
+    texts = [items[0], f"{prose(rng, 30)} WHICH river, crosses old Velmora {prose(rng, 30)}"]
+    texts += ["who built tarn", "Ask who built Tarn", "Who built Tarn Castle?", "Yes"]
+    texts += ["Which river crosses new Velmora?"]
+    with pytest.warns(UserWarning, match="2 benchmark items"):
+        assert pairs(spark, texts, items) == {(0, 0), (1, 0), (2, 1)}
+
+
+@pytest.mark.parametrize("first, letters, per_word", [("一", 2000, 2), ("ぁ", 80, 2), ("ก", 46, 4)])
+def test_items_in_scripts_without_spaces(spark, first, letters, per_word):
+    # Made up for the test: random Chinese, Japanese and Thai characters.
+    rng, alphabet = random.Random(9), [chr(ord(first) + i) for i in range(letters)]
+
+    def drawn(count):
+        return "".join(rng.choices(alphabet, k=count * per_word))
+
+    long, short = drawn(60), drawn(5)
+    reworded = "".join(letter if i % 7 else first for i, letter in enumerate(long))
+    inserts = [long, reworded, long[9 : 9 + 13 * per_word], f"{short[:3]}，{short[3:]}"]
+    inserts += [long[9:22], short[:-2], *[""] * 20]
+    texts = [drawn(30) + part + drawn(30) for part in inserts]
+    assert pairs(spark, texts, [long, short]) == {(0, 0), (1, 0), (2, 0), (3, 1)}
