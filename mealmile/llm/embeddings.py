@@ -4,7 +4,7 @@ A vector is described by its nearest *pivots* in order, and is posted to the inv
 first few. Two vectors of one list and label are candidates if their descriptions share enough
 pivots (Tellez, Chavez and Navarro, 2013), and are linked if their cosine, in double precision,
 reaches the threshold. No link is false. The chance to miss one is under 2% at a cosine of 0.93 and
-falls quickly above it.
+falls quickly above it. To keep it so in a large table, vectors are posted to more lists there.
 
 Equal vectors are indexed once and carry their count. Long lists are cut into tiles, a pair is
 counted only in the first list that it shares, and a tile reports one count and one edge per
@@ -17,7 +17,7 @@ out, and of rows that share one the greatest vector counts. Other columns are ig
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -33,6 +33,9 @@ from mealmile.sources.storage import release
 
 _SCORES_PER_BLOCK = 2**21
 
+# Up to this many pivots, `posted_to` lists are enough.
+_BASE_PIVOTS = 2**10
+
 _FOUND = "src bigint, dst bigint, links bigint"
 
 
@@ -52,6 +55,17 @@ class PivotIndex:
     tile_side: int = 8192
     passes: int = 2
 
+    def for_pivots(self, count: int) -> "PivotIndex":
+        """The shape with one more list per vector for each doubling of the pivots beyond 1,024.
+
+        The more pivots there are, the less two close vectors agree on their first few. The passes
+        grow in step, so that each holds no more postings per vector.
+        """
+        doublings = math.ceil(math.log2(max(count / _BASE_PIVOTS, 1)))
+        posted_to = min(self.posted_to + doublings, self.described_by)
+        passes = math.ceil(self.passes * max(posted_to / self.posted_to, 1))
+        return replace(self, posted_to=posted_to, passes=passes)
+
 
 @settled
 def near_duplicate_vectors(
@@ -74,7 +88,9 @@ def near_duplicate_vectors(
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
 
-    pivots = share(rows.sparkSession, _choose_pivots(distinct, min_cosine, index))
+    chosen = _choose_pivots(distinct, min_cosine, index)
+    index = index.for_pivots(max(map(len, chosen.values()), default=0))
+    pivots = share(rows.sparkSession, chosen)
     layout = distinct.withColumn("nearest", F.array(F.lit(None).cast("int"))).schema
     described = settle(distinct.mapInArrow(partial(_describe, pivots=pivots, index=index), layout))
     release(distinct)

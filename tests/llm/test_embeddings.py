@@ -82,3 +82,15 @@ def test_the_query_matches_brute_force(spark, data_dir):
     rows = stored(spark, data_dir, "embeddings").orderBy("vec_id").collect()
     truth = brute_force(*(np.array([row[name] for row in rows]) for name in ("embedding", "label")))
     assert by_id(queries.near_duplicate_embeddings(spark, data_dir), "vec_id") == truth
+
+
+def test_recall_holds_with_the_pivots_of_a_very_large_table(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    pivots = rng.normal(size=(embeddings.PivotIndex().max_pivots, 64)).astype(np.float32)
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    monkeypatch.setattr(embeddings, "_choose_pivots", lambda *_: {64: pivots})
+    originals = rng.normal(size=(4000, 64))
+    copies = turned(rng, originals, np.full(4000, 0.93 + 1e-9))
+    found = searched(spark, np.vstack([originals, copies]), np.zeros(8000, int))
+    recall = np.mean([found[4000 + i].component_id == i for i in range(4000)])
+    assert recall >= 0.99
