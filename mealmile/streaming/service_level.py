@@ -2,10 +2,10 @@
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, DecimalType
 
 from mealmile.functions.delivery import meets_target
@@ -47,25 +47,16 @@ def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
     """Keep `weekly_tallies`, counting each order by its kept record with the highest `src_seq`.
 
     Spark's state store remembers what each order contributes, and a batch yields only what it adds
-    and withdraws, so its cost does not depend on the history. The weeks carry the id of the batch
+    and withdraws, so its cost does not depend on other orders. The weeks carry the id of the batch
     that wrote them, which makes a replay after a stop harmless.
     """
     path = table_path(output_dir, "weekly_tallies")
     weeks = StoredTable(arrivals.sparkSession, path, WEEKLY_TALLIES)
     week = F.unix_date(week_start(F.col("order_date"))).alias("week")
-    figures = F.to_json(F.struct(week, F.col("delivery_minutes").alias("minutes")))
-    revisions = (
+    revisions = _revisions(
         repair.keep_usable(repair.parse_orders(arrivals))
         .where(not_null("order_id"))
-        .select("order_id", "src_seq", figures.alias("figures"))
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            _reviser(),
-            outputStructType="added string, withdrawn string",
-            stateStructType="src_seq bigint, figures string",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+        .select("order_id", "src_seq", week, F.col("delivery_minutes").alias("minutes"))
     )
 
     @scratch_scope()
@@ -85,27 +76,48 @@ def weekly_sla(arrivals: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(output_dir, {"weeks": on_updates(revisions, STATE_ON_DISK, apply)}, result)
 
 
-def _reviser():
-    """The state function. Being local, it travels with the tasks and needs no installed package."""
-    columns = pd.Index(["added", "withdrawn"])
+def _revisions(records: DataFrame) -> DataFrame:
+    """For each order that a batch changes, the version now `added` and the one `withdrawn`.
+
+    An aggregate cannot tell its previous value, so it keeps the order's versions, each marked with
+    its batch's time, which Spark fixes once per batch. Of equal `src_seq`, the earlier one stays.
+    """
+    earliness = -F.unix_micros(F.current_timestamp())
+    version = F.struct("src_seq", earliness.alias("earliness"), "week", "minutes")
+    known_before = F.filter("versions", lambda known: known["earliness"] != earliness)
+    return (
+        _without_overtaken(records)
+        .select("order_id", version.alias("version"))
+        .groupBy("order_id")
+        .agg(F.collect_list("version").alias("versions"))
+        .select(F.array_max("versions"), F.array_max(known_before))
+        .toDF("added", "withdrawn")
+        .where(~F.col("added").eqNullSafe(F.col("withdrawn")))
+    )
+
+
+def _without_overtaken(records: DataFrame) -> DataFrame:
+    """Each order's latest record per Arrow batch, which keeps a flood of resends out of state.
+
+    Being local, the function travels with the tasks and needs no installed package.
+    """
+    latest_first = [(name, "descending") for name in ("src_seq", "week", "minutes")]
 
-    def revise(_order: tuple, records: Iterator[pd.DataFrame], state: GroupState):
-        latest = max(tuple(row[1:]) for part in records for row in part.to_numpy())
-        counted = state.getOption
-        if counted is None or latest[0] > counted[0]:
-            state.update(latest)
-            yield pd.DataFrame([[latest[1], counted and counted[1]]], columns=columns, dtype=object)
+    def latest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            ordered = part.sort_by(latest_first)
+            ids = ordered["order_id"]
+            yield ordered.take(pc.index_in(ids.unique(), value_set=ids))
 
-    return revise
+    return records.mapInArrow(latest, records.schema)
 
 
 def _changes(revisions: DataFrame) -> DataFrame:
     """What the added figures give to their weeks, and what the withdrawn ones take away."""
     signed = revisions.selectExpr("stack(2, 1, added, -1, withdrawn) AS (sign, figures)").dropna()
-    parsed = signed.withColumn("figures", F.from_json("figures", "week int, minutes double"))
     sign, minutes = F.col("sign"), F.col("figures.minutes")
     exact = (minutes * sign).try_cast("decimal(24,12)")
-    return parsed.select(
+    return signed.select(
         F.date_from_unix_date("figures.week").alias("week_start"),
         sign.alias("orders"),
         (meets_target(minutes).cast("int") * sign).alias("on_time"),

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -120,6 +121,45 @@ def test_a_correction_costs_the_same_after_any_history(strained_spark, tmp_path)
     assert costs == [(1, 1), (1, 1)]
 
 
+def usable_record(order_id, src_seq, order_date, minutes):
+    usable = {"time_orderd": "10:00:00", "city": "Urban", "restaurant_latitude": 20.0}
+    own = {"id": order_id, "src_seq": src_seq, "order_date": order_date, "time_taken_min": minutes}
+    return usable | own
+
+
+def test_weekly_state_is_a_native_aggregate_without_resends(strained_spark, tmp_path, output_dir):
+    resends = [usable_record("a", n, "3-3-2025", str(n)) for n in range(3_000)]
+    store_rows(tmp_path, "deliveries_raw", [*resends, usable_record("b", 3_000, "3-3-2025", "1")])
+    arrivals = read_arrivals(strained_spark, str(tmp_path), "deliveries_raw")
+    job = service_level.weekly_sla(arrivals, output_dir)
+    (query,) = job.start(interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    (batch,) = (progress for progress in query.recentProgress if progress.numInputRows)
+    assert [state.operatorName for state in batch.stateOperators] == ["stateStoreSave"]
+    assert tuples(job.result(), "total_orders", "avg_delivery_min") == [(2, 1_500)]
+    state = strained_spark.read.format("statestore").load(f"{output_dir}/checkpoints/weeks")
+    stored_bytes = {row.key.order_id: len(row.value[0]) for row in state.collect()}
+    assert stored_bytes["a"] == stored_bytes["b"]
+
+
+def test_each_correction_withdraws_the_version_in_force(strained_spark, tmp_path, output_dir):
+    steps = [
+        ([(2, "3-3-2025", "40"), (1, "3-3-2025", "5")], (date(2025, 3, 3), 1, 0, 40, 0)),
+        ([(4, "3-3-2025", "7"), (5, "11-3-2025", "20")], (date(2025, 3, 10), 1, 1, 20, 100)),
+        ([(3, "3-3-2025", "50"), (5, "11-3-2025", "20")], (date(2025, 3, 10), 1, 1, 20, 100)),
+        ([(6, None, None)], (None, 1, 0, None, 0)),
+        ([(7, "4-3-2025", "30")], (date(2025, 3, 3), 1, 1, 30, 100)),
+    ]
+    for versions, week in steps:
+        for version in versions:
+            store_rows(tmp_path, "deliveries_raw", [usable_record("a", *version)])
+        result = QUERIES["stream_weekly_sla"](strained_spark, str(tmp_path), output_dir)
+        assert tuples(result) == [week]
+
+
 def test_overdue_records_are_set_aside_once(spark, interrupted):
     folder, _ = interrupted["stream_city_load"]
     overdue = column(stored(spark, folder, "overdue_records"), "src_seq")
