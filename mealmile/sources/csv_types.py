@@ -19,6 +19,8 @@ INFERRED_TYPES = (BOOLEAN, INT, BIGINT, DOUBLE, DATE)
 
 _COLUMNS_PER_STEP = 8
 
+# A cast that fails costs an exception, even in `try_cast`, so the spelling is checked first.
+_WHOLE_SPELLING = r"^[\x00-\x20\x7f]*+[+-]?0*[0-9]{1,19}+[\x00-\x20\x7f]*+(?:\.0*+)?\z"
 _SPELLINGS = {
     BOOLEAN: r"^(?i:true|false)\z",
     DOUBLE: rf"{DECIMAL_PATTERN}|^(?i:nan|[+-]?inf(?:inity)?)\z",
@@ -29,7 +31,7 @@ _SPELLINGS = {
 def read_as(text: Column, kind: DataType) -> Column:
     """The text as a value of that type; null if it is none."""
     if isinstance(kind, IntegralType):
-        return F.coalesce(text.try_cast(kind), F.regexp_replace(text, r"\.0*\z", "").try_cast(kind))
+        return F.when(text.rlike(_WHOLE_SPELLING), F.substring_index(text, ".", 1).try_cast(kind))
     if kind in _SPELLINGS:
         return F.when(text.rlike(_SPELLINGS[kind]), text.try_cast(kind))
     return text.try_cast(kind)
@@ -41,12 +43,19 @@ def infer_schema(fields: DataFrame, text_columns: Collection[str] = ()) -> Struc
     types = dict.fromkeys(fields.columns, STRING)
     if names:
         cells = fields.unpivot([], list(map(quoted, names)), "name", "text").dropna()
-        fits = (F.bool_and(read_as(F.col("text"), kind).isNotNull()) for kind in INFERRED_TYPES)
+        fits = (_all_fit(F.col("text"), kind) for kind in INFERRED_TYPES)
         for name, *holds in cells.groupBy("name").agg(*fits).collect():
             types[name] = [*INFERRED_TYPES, STRING][[*holds, True].index(True)]
     return schema_of(**types)
 
 
+def _all_fit(text: Column, kind: DataType) -> Column:
+    """Whether a type holds all texts of a group. 32 bits are judged by range, so no cast fails."""
+    if kind == INT:
+        return F.bool_and(read_as(text, BIGINT).between(-(2**31), 2**31 - 1).eqNullSafe(True))
+    return F.bool_and(read_as(text, kind).isNotNull())
+
+
 def with_types(fields: DataFrame, schema: StructType, source: str) -> DataFrame:
     """Convert the text columns that `schema` names; reading fails at a value that does not fit."""
 
