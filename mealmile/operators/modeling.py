@@ -4,7 +4,7 @@ A member takes its attributes and its place in the numbering from its row with t
 `src_seq`, so ids don't depend on partitioning and later rows never change them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from mealmile import schemas
 from mealmile.functions.geo import rounded_coordinate
 from mealmile.operators.dedupe import first_per_key
 from mealmile.operators.features import add_calendar, add_location_key
-from mealmile.operators.joins import join_matching_nulls, lookup_each
+from mealmile.operators.joins import KEY_SHARE, join_matching_nulls, lookup_each
 from mealmile.operators.ordering import number_rows
 from mealmile.operators.stages import gathered
 from mealmile.sources.storage import materialize
@@ -58,8 +58,12 @@ def build_dimension(cleaned: DataFrame, dimension: str) -> DataFrame:
     return add_surrogate_key(members, schemas.PRIMARY_KEYS[dimension])
 
 
-def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The five dimensions by name, from one scan and with one numbering for all of them."""
+def build_dimensions(cleaned: DataFrame, with_shares: bool = False) -> dict[str, DataFrame]:
+    """The five dimensions by name, from one scan and with one numbering for all of them.
+
+    `with_shares` makes them fit as `key_shares` for lookups of these orders: members also have
+    their share of the orders, and restaurants their rounded position.
+    """
     keys = {"dim_courier": ("courier_id",), **NATURAL_KEYS, "dim_restaurant": _POSITION}
     dimension = F.coalesce(*(F.when(F.grouping(own[0]) == 0, name) for name, own in keys.items()))
     attributes = (*COURIER_PROFILE, "restaurant_lat", "restaurant_lng")
@@ -70,19 +74,25 @@ def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
             dimension.alias("dimension"),
             F.min("src_seq").alias("first_seq"),
             *(F.min_by(name, "src_seq").alias(name) for name in attributes),
+            F.count("*").alias("orders"),
         )
     )
     numbered = number_rows(members, ["dimension", "first_seq"], "number")
-    firsts = dict(gathered(numbered).groupBy("dimension").agg(F.min("number")).collect())
+    totals = gathered(numbered).groupBy("dimension").agg(F.min("number"), F.sum("orders")).collect()
+    firsts = {name: first for name, first, _ in totals}
+    order_count = max((orders for *_, orders in totals), default=1)
+    share = [(F.col("orders") / order_count).alias(KEY_SHARE)] if with_shares else []
+    position = _POSITION if with_shares else ()
 
     def built(name: str) -> DataFrame:
         own = numbered.where(F.col("dimension") == name)
         key = (F.col("number") - firsts.get(name, 1) + 1).alias(schemas.PRIMARY_KEYS[name])
         if name == "dim_courier":
-            return own.select("courier_id", *COURIER_PROFILE)
+            return own.select("courier_id", *COURIER_PROFILE, *share)
         if name == "dim_restaurant":
-            return add_location_key(own).select(key, *schemas.DIM_RESTAURANT.names[1:])
-        own = own.select(key, *keys[name])
+            described = schemas.DIM_RESTAURANT.names[1:]
+            return add_location_key(own).select(key, *described, *position, *share)
+        own = own.select(key, *keys[name], *share)
         return add_calendar(own) if name == "dim_date" else own
 
     return {name: built(name) for name in schemas.DIMENSIONS}
@@ -104,30 +114,45 @@ def extend_dimension(
     return matched.where(F.isnotnull(key)).select(*new.columns), new
 
 
-def attach_keys(cleaned: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def attach_keys(
+    cleaned: DataFrame, dimensions: Mapping[str, DataFrame], key_shares: Collection[DataFrame] = ()
+) -> DataFrame:
     """Add the four surrogate ids from dimensions with the members of these rows; null matches null.
 
     Restaurants are matched on the rounded numbers, so key text is formatted once per restaurant
-    and not once per order.
+    and not once per order. They come last: if their join shuffles, ids travel in place of text.
     """
     restaurants = _with_position(dimensions["dim_restaurant"]).select("restaurant_id", *_POSITION)
-    lookups = [(restaurants, _POSITION)] + [
+    lookups = [
         (dimensions[name].select(schemas.PRIMARY_KEYS[name], *keys), keys)
         for name, keys in NATURAL_KEYS.items()
         if name != "dim_restaurant"
-    ]
-    return lookup_each(_with_position(cleaned), lookups, match_nulls=True).drop(*_POSITION)
+    ] + [(restaurants, _POSITION)]
+    keyed = lookup_each(_with_position(cleaned), lookups, match_nulls=True, key_shares=key_shares)
+    return keyed.drop(*_POSITION)
 
 
-def build_fact(cleaned: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def build_fact(
+    cleaned: DataFrame, dimensions: Mapping[str, DataFrame], key_shares: Collection[DataFrame] = ()
+) -> DataFrame:
     """One fact row per cleaned row, with its `src_seq`; nothing is deduplicated."""
-    return attach_keys(cleaned, dimensions).select("src_seq", *schemas.FACT_ORDERS.names)
+    keyed = attach_keys(cleaned, dimensions, key_shares)
+    return keyed.select("src_seq", *schemas.FACT_ORDERS.names)
 
 
-def build_star(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """All six tables by name."""
-    dimensions = build_dimensions(cleaned)
-    return {**dimensions, "fact_orders": build_fact(cleaned, dimensions)}
+def build_star(
+    cleaned: DataFrame,
+    members: Mapping[str, DataFrame] | None = None,
+    store: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = dict,
+) -> dict[str, DataFrame]:
+    """All six tables by name. `members` are the dimensions `with_shares`, if already built.
+
+    `store` may write tables and return them as stored. The fact is then joined to the stored
+    dimensions, which are not derived again and whose true sizes decide what is broadcast.
+    """
+    members = members or build_dimensions(cleaned, with_shares=True)
+    dimensions = store({name: own.drop(KEY_SHARE, *_POSITION) for name, own in members.items()})
+    return dimensions | store({"fact_orders": build_fact(cleaned, dimensions, members.values())})
 
 
 def _with_position(df: DataFrame) -> DataFrame:

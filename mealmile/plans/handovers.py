@@ -1,9 +1,12 @@
 """Taking over CSV files that an earlier job, or another tool, has left."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from mealmile import schemas
 from mealmile.operators.joins import lookup_each
+from mealmile.operators.modeling import build_dimensions
 from mealmile.plans import prepare
 from mealmile.schemas import BIGINT, STRING, column_types, schema_of
 from mealmile.sources.csv_files import read_csv_fields
@@ -24,22 +27,23 @@ def model_cleaned_csv(spark: SparkSession, path: str, staging_dir: str) -> DataF
     text whatever they look like. `input_columns` reports the rows read and the inferred types.
     Returns the facts with their `row_no` and the main attributes of their members.
     """
-    needed = column_types(schemas.ORDERS_CLEANED[1:])
-    fields = read_csv_fields(spark, path, row_number="src_seq")
+    needed, parsed = column_types(schemas.ORDERS_CLEANED[1:]), Observation()
+    fields = read_csv_fields(spark, path, row_number="src_seq", parsed=parsed)
     if missing := needed.keys() - fields.columns:
         raise schemas.SchemaMismatch(f"{path} lacks the columns {sorted(missing)}")
     texts = [name for name, kind in needed.items() if kind == STRING]
-    inferred, row_count = infer_schema(fields.drop("src_seq"), texts), fields.count()
+    inferred, row_count = infer_schema(fields.drop("src_seq"), texts), parsed.get["rows"]
     report = [(field.name, field.dataType.simpleString(), row_count) for field in inferred]
     write_table(literal_frame(spark, report, _INPUT_REPORT), staging_dir, "input_columns")
 
     # The model's own types are as wide as the inferred ones or wider: ratings that happen to be
     # whole are still doubles. A value that they cannot hold fails the job under its column's name.
     cleaned = with_types(fields.select("src_seq", *needed), schema_of(**needed), path)
-    star = prepare.model_orders(cleaned, staging_dir)
+    members = build_dimensions(cleaned, with_shares=True)
+    star = prepare.model_orders(cleaned, staging_dir, members)
     shown = ["courier_age", "courier_rating", "restaurant_key", "order_date"]
-    facts = _with_attributes(star, shown, match_nulls=True).withColumnRenamed("src_seq", "row_no")
-    return write_table(facts, staging_dir, "modelled_rows")
+    facts = _with_attributes(star, shown, match_nulls=True, key_shares=members.values())
+    return write_table(facts.withColumnRenamed("src_seq", "row_no"), staging_dir, "modelled_rows")
 
 
 def load_staging_folder(spark: SparkSession, staging_dir: str, warehouse_dir: str) -> DataFrame:
@@ -56,11 +60,17 @@ def load_staging_folder(spark: SparkSession, staging_dir: str, warehouse_dir: st
     return _with_attributes(read_star(spark, warehouse_dir), shown, match_nulls=False)
 
 
-def _with_attributes(star: dict[str, DataFrame], names: list[str], match_nulls: bool) -> DataFrame:
+def _with_attributes(
+    star: dict[str, DataFrame],
+    names: list[str],
+    match_nulls: bool,
+    key_shares: Collection[DataFrame] = (),
+) -> DataFrame:
     lookups = [
         (star[dimension].select(key, *own), [key])
         for key, dimension in schemas.FOREIGN_KEYS.items()
         if (own := [name for name in names if name in star[dimension].columns])
     ]
     facts = star["fact_orders"]
-    return lookup_each(facts, lookups, match_nulls=match_nulls).select(*facts.columns, *names)
+    described = lookup_each(facts, lookups, match_nulls=match_nulls, key_shares=key_shares)
+    return described.select(*facts.columns, *names)

@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mealmile import schemas
 from mealmile.operators import repair
 from mealmile.operators.cleaning import filter_coordinates
 from mealmile.operators.integrity import table_row_counts
 from mealmile.operators.modeling import build_star
+from mealmile.operators.stages import gathered
 from mealmile.quality import cleaning_reports, profiling
 from mealmile.session import run_together
 from mealmile.sources.csv_files import read_csv, write_csv
@@ -65,21 +67,21 @@ def clean_export(raw: DataFrame, output_dir: str) -> DataFrame:
 
 
 @scratch_scope()
-def model_orders(cleaned: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def model_orders(
+    cleaned: DataFrame, output_dir: str, members: Mapping[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
     """Stage the six star tables as CSV, with reports on their keys and sizes, and return them.
 
-    They are also stored as Parquet under `modelled`, where the fact keeps its `src_seq`.
+    They are also stored as Parquet under `modelled`, where the fact keeps its `src_seq`. `members`
+    are those of `build_star`.
     """
     spark = cleaned.sparkSession
-    star = write_tables(spark, build_star(cleaned), posixpath.join(output_dir, "modelled"))
-    reports = {
-        "foreign_key_nulls": profiling.null_counts(star["fact_orders"], list(schemas.FOREIGN_KEYS)),
-        "table_row_counts": table_row_counts(star),
-    }
+    store = partial(write_tables, spark, folder=posixpath.join(output_dir, "modelled"))
+    star = build_star(cleaned, members, store)
     run_together(
         spark,
         partial(stage_star, spark, star, output_dir),
-        partial(write_tables, spark, reports, output_dir),
+        partial(_report_on_star, star, output_dir),
     )
     return star
 
@@ -115,5 +117,14 @@ def read_staged_star(
     return dict(zip(schemas.WAREHOUSE_TABLES, run_together(spark, *reads)))
 
 
+def _report_on_star(star: Mapping[str, DataFrame], folder: str) -> None:
+    """Store the null keys and the table sizes. The scan for null keys also counts the facts."""
+    nulls = profiling.null_counts(star["fact_orders"], list(schemas.FOREIGN_KEYS))
+    nulls = write_table(nulls, folder, "foreign_key_nulls")
+    facts = gathered(nulls).select(F.lit("fact_orders"), F.max("row_count"))
+    dimensions = table_row_counts({name: star[name] for name in schemas.DIMENSIONS})
+    write_table(dimensions.union(facts), folder, "table_row_counts")
+
+
 def _staged_path(folder: str, name: str) -> str:
     return posixpath.join(folder, f"{name}.csv")

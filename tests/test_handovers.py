@@ -5,12 +5,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from mealmile import schemas
 from mealmile.cli import main
-from mealmile.plans import handovers, queries
-from mealmile.sources.csv_files import read_csv
-from mealmile.sources.tables import read_table
+from mealmile.plans import handovers, prepare, queries
+from mealmile.sources.csv_files import read_csv, read_csv_fields
+from mealmile.sources.tables import read_table, write_tables
 from tests.building import column, frame, stored, tuples
 
 ENDINGS = ["\n", "\r\n"]
@@ -33,6 +34,16 @@ def write_file(path, header, rows, ending="\r\n"):
         file.write(ending)
 
 
+def write_export(path, orders):
+    names = schemas.ORDERS_CLEANED.names[1:]
+    write_file(path, names, [[order.get(name) for name in names] for order in orders])
+
+
+def tallied(df, tally):
+    """The same rows, each adding one to the accumulator whenever it is read."""
+    return df.where(F.udf(lambda: tally.add(1) is None, "boolean").asNondeterministic()())
+
+
 def stage(folder, **changes):
     rows = {
         "dim_courier": [["c", "24.0", "4.5", ""]],
@@ -79,6 +90,66 @@ def test_a_foreign_export_is_modelled_like_its_table(spark, data_dir, tmp_path,
     assert inferred == dict(cleaned.dtypes) | {"remark": "int"}
 
 
+def test_modelling_reads_records_and_facts_three_times_each(
+    strained_spark, tmp_path, output_dir, monkeypatch
+):
+    """Records for types, dimensions and facts; facts for their CSV, null keys and attributes."""
+    records, facts = (strained_spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def read(*arguments, **options):
+        return tallied(read_csv_fields(*arguments, **options), records)
+
+    def write(*arguments, **options):
+        tables = write_tables(*arguments, **options).items()
+        return {name: tallied(df, facts) if name == "fact_orders" else df for name, df in tables}
+
+    monkeypatch.setattr(handovers, "read_csv_fields", read)
+    monkeypatch.setattr(prepare, "write_tables", write)
+    write_export(tmp_path / "export.csv", [{"order_id": n} for n in range(10)])
+    handovers.model_cleaned_csv(strained_spark, str(tmp_path / "export.csv"), output_dir)
+    assert (records.value, facts.value) == (30, 30)
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_null_repeated_and_absent_records_are_modelled_and_counted(
+    strained_spark, tmp_path, output_dir, copies
+):
+    export, day = tmp_path / "export", date(2025, 3, 1)
+    orders = [{"order_id": "o", "courier_id": "c", "order_date": day}, {"courier_age": 31}, {}]
+    write_export(export / "a.csv", [])
+    write_export(export / "b.csv", orders * copies)
+    (export / "c.csv").touch()
+    modelled = handovers.model_cleaned_csv(strained_spark, str(export), output_dir)
+
+    def report(name, *columns):
+        return tuples(stored(strained_spark, output_dir, name), *columns)
+
+    rows = [("o", 1, None, day), (None, 2, 31, None), (None, 2, 31, None)] * copies
+    shown = tuples(modelled, "row_no", "order_id", "date_id", "courier_age", "order_date")
+    assert shown == [(row_no, *row) for row_no, row in enumerate(rows, 1)]
+    assert set(report("input_columns", "rows_read")) == {(len(rows),)}
+    assert ("courier_id", 2 * copies, len(rows)) in report("foreign_key_nulls")
+    sizes = [2, 1, 2, 1, 1, len(rows)] if rows else [0] * 6
+    assert dict(report("table_row_counts")) == dict(zip(schemas.WAREHOUSE_TABLES, sizes))
+
+
+def test_headers_are_found_in_every_file_without_reading_its_records(spark, tmp_path):
+    for number in range(4):
+        header = ["a", "b"] if number else ["b", "a"]
+        write_file(tmp_path / f"{number}.csv", header, [[name * 50 for name in header]] * 20_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionNum", "1")
+    file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem
+
+    def bytes_read():
+        return sum(own.getBytesRead() for own in file_systems.getAllStatistics())
+
+    before = bytes_read()
+    fields = read_csv_fields(session, str(tmp_path))
+    assert bytes_read() - before < (tmp_path / "0.csv").stat().st_size
+    assert tuples(fields.groupBy("a", "b").count()) == [("a" * 50, "b" * 50, 80_000)]
+
+
 def test_a_staging_folder_loads_under_the_stored_types(spark, tmp_path, output_dir, capsys):
     staging = stage(tmp_path / "staging")
     main(["load", staging, output_dir])

@@ -40,6 +40,16 @@ def test_a_hot_key_is_spread_and_only_its_member_is_copied(strained_spark):
     assert tuples(copied.groupBy("key").count().where("count > 1"), "key") == [(0,)]
 
 
+def test_known_key_shares_spread_a_hot_key(strained_spark):
+    rows = strained_spark.range(600).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    shares = rows.groupBy("key").agg((F.count("*") / 600).alias(joins.KEY_SHARE))
+    labels = strained_spark.range(600).selectExpr("id AS key", "-id AS label")
+    found = joins.lookup_each(rows, [(labels, ["key"])], key_shares=[shares])
+    assert tuples(found) == tuples(rows.join(labels, "key"))
+    tasks = found.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tuples(tasks.where("count > 1"), "key") == [(0,)]
+
+
 def test_broadcasting_follows_the_size_threshold(spark, strained_spark):
     assert stages.is_small(spark.range(10))
     assert not stages.is_small(spark.range(10**9))
