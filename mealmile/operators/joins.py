reconcile_staged_orders: filter stored orders before the shuffle

Symptom: Comparing a staged batch shuffled the whole fact table with all its columns, about three times the bytes read.
Evidence: 90 of 105 shuffled MB were the 800,000 stored orders, of which only 56,672 had a staged row.
Fix: A Bloom filter of the staged ids, 8 MB at most, drops other orders in the scan, and the id travels once instead of twice; the exact join still decides.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 262 -> 219 s, shuffle 1.05 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 220 -> 73 MB; at 6 GB of input CPU 628 -> 468 s, shuffle 6.30 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.07 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 220 -> 185 MB; with hot keys, at 1 GB of input CPU 227 -> 209 s, shuffle 1.04 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.34 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 220 -> 73 MB.

@@ -3,10 +3,10 @@
 from collections.abc import Collection, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mealmile.operators.stages import is_small
+from mealmile.operators.stages import estimated_bytes, is_small
 from mealmile.schemas import BIGINT, INT, schema_of
 from mealmile.sources.literal import literal_frame
 
@@ -22,6 +22,9 @@ KEY_SHARE = "_share"
 # Columns that tell the rows of a hot key apart. Without any of them the whole row is hashed.
 ROW_IDS = ("src_seq", "order_id", "line_no")
 
+# A Bloom filter gets as much room as its keys take in storage, within these bounds.
+MIN_FILTER_BYTES, MAX_FILTER_BYTES = 2**10, 8 * 2**20
+
 _HOT_KEYS = schema_of(_key_hash=BIGINT, _pieces=INT)
 
 
@@ -84,6 +87,29 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def might_be_among(value: Column, keys: DataFrame) -> Column:
+    """True for every value in the one column of `keys`, which must have its type, and few others.
+
+    This thins out a table before a join shuffles it. It is the Bloom filter of Spark's own runtime
+    filters, which have no Python function and which the optimizer adds only below a selective
+    predicate. Beyond some tens of millions of keys it lets most values pass.
+    """
+    spark = keys.sparkSession
+    catalyst = spark._jvm.org.apache.spark.sql.catalyst.expressions
+    columns = getattr(spark._jvm, "org.apache.spark.sql.classic.ExpressionUtils")
+
+    def expressions(*arguments: Column) -> list:
+        return [spark._jsparkSession.expression(argument._jc) for argument in arguments]
+
+    bits = 8 * min(max(estimated_bytes(keys), MIN_FILTER_BYTES), MAX_FILTER_BYTES)
+    # Spark's default proportion of eight bits to a key sets the number of hash functions.
+    sizes = (F.lit(size).cast("bigint") for size in (bits // 8, bits))
+    built = catalyst.aggregate.BloomFilterAggregate(*expressions(F.xxhash64(keys[0]), *sizes))
+    bloom = keys.agg(Column(columns.column(built.toAggregateExpression())).alias("bloom")).scalar()
+    probe = catalyst.BloomFilterMightContain(*expressions(bloom, F.xxhash64(value)))
+    return Column(columns.column(probe))
+
+
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     return left.join(right, list(on), how)
 

@@ -11,7 +11,7 @@ from mealmile.functions.times import canonical_clock
 from mealmile.operators.conform import convert
 from mealmile.operators.dedupe import last_per_key
 from mealmile.operators.integrity import primary_key_violations, stack
-from mealmile.operators.joins import lookup
+from mealmile.operators.joins import lookup, might_be_among
 from mealmile.operators.modeling import COURIER_PROFILE
 from mealmile.operators.star import tally_circumstances
 from mealmile.sources.storage import materialize
@@ -33,9 +33,15 @@ def keys_broken_by_append(staged: DataFrame, star: Mapping[str, DataFrame]) -> D
 
 
 def staged_differences(staged: DataFrame, fact_orders: DataFrame) -> DataFrame:
-    """Per staged order, whether its latest row is new, the same or changes which columns."""
-    latest = last_per_key(staged.where(not_null("order_id")), ["order_id"])
-    stored = fact_orders.select("order_id", F.struct("*").alias("stored"))
+    """Per staged order, whether its latest row is new, the same or changes which columns.
+
+    Stored orders that no staged row names are mostly left in the scan, so they are not shuffled.
+    """
+    compared = schemas.FACT_ORDERS.names[1:]
+    identified = staged.where(not_null("order_id"))
+    latest = last_per_key(identified, ["order_id"])
+    named = fact_orders.where(might_be_among(F.col("order_id"), identified.select("order_id")))
+    stored = named.select("order_id", F.struct(*compared).alias("stored"))
     pairs = latest.join(stored, "order_id", "left")
 
     def if_different(name):
@@ -48,7 +54,7 @@ def staged_differences(staged: DataFrame, fact_orders: DataFrame) -> DataFrame:
         return F.when(~F.coalesce(same, new.isNull() & old.isNull()), name)
 
     is_new = F.col("stored").isNull()
-    changed = F.concat_ws(",", *map(if_different, schemas.FACT_ORDERS.names[1:]))
+    changed = F.concat_ws(",", *map(if_different, compared))
     status = F.when(is_new, "new").when(F.col("changed_columns") == "", "same").otherwise("changed")
     return pairs.withColumn("changed_columns", F.when(is_new, "").otherwise(changed)).select(
         "order_id", "src_seq", status.alias("diff_status"), "changed_columns"
