@@ -72,7 +72,7 @@ def find_secrets(
     Each has the `start` and `end` of the match, the number of its `rule`, its `kind`, and the
     `secret_start` of the part to hide. `index` is a stored `trigrams.build_index` of these texts.
     """
-    rows, found = _scan(documents.select("doc_id", "text"), rules, index)
+    rows, found = _scan(documents.select("doc_id", "text"), rules, index, keep_texts=False)
     return rows.select("doc_id", found.alias("secrets"))
 
 
@@ -87,7 +87,7 @@ def redact_secrets(
 
     `length_column` names a count of characters to adjust by what its text gains or loses.
     """
-    rows, found = _scan(documents, rules, index)
+    rows, found = _scan(documents, rules, index, keep_texts=True)
     text, new = F.col("text"), unused_name(rows, "redacted")
     rows = rows.withColumn(new, let(found, lambda secrets: _redacted(text, secrets, marker)))
     if length_column:
@@ -96,14 +96,18 @@ def redact_secrets(
 
 
 def _scan(
-    documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None
+    documents: DataFrame, rules: Sequence[Rule], index: DataFrame | None, keep_texts: bool
 ) -> tuple[DataFrame, Column]:
-    """The rows with their candidate bitmaps, and the expression that verifies those."""
+    """The rows with their candidate bitmaps, and the expression that verifies those.
+
+    Joining the bitmaps shuffles the rows. Without `keep_texts`, rules that have no trigram query
+    are searched before that, and only texts that the index could name are taken along.
+    """
     queries = {rule: query for rule in rules if (query := trigrams.query_for(rule.pattern))}
     index = trigrams.build_index(documents) if index is None else index
     block, bitmaps = unused_name(documents, "block"), unused_name(documents, "candidates")
     candidates = trigrams.search_index(index, list(queries.values())).toDF(block, bitmaps)
-    rows = attach(documents.withColumn(block, trigrams.document_block()), candidates, block, "left")
+    rows = documents.withColumn(block, trigrams.document_block())
 
     def verified(number: int, rule: Rule) -> Column:
         is_candidate = F.col("text").rlike(rule.pattern)
@@ -113,7 +117,15 @@ def _scan(
             is_candidate = is_named & is_candidate
         return F.when(is_candidate, _matches(F.col("text"), number, rule)).otherwise(F.array())
 
-    return rows, F.sort_array(F.concat(*(verified(*numbered) for numbered in enumerate(rules))))
+    spans = [verified(*numbered) for numbered in enumerate(rules)]
+    if not keep_texts:
+        for number, rule in enumerate(rules):
+            if rule not in queries:
+                name = unused_name(rows, "spans")
+                rows, spans[number] = rows.withColumn(name, spans[number]), F.col(name)
+        is_needed = trigrams.could_be_named(list(queries.values()))
+        rows = rows.withColumn("text", F.when(is_needed, F.col("text")))
+    return attach(rows, candidates, block, "left"), F.sort_array(F.concat(*spans))
 
 
 def _matches(text: Column, number: int, rule: Rule) -> Column:

@@ -9,12 +9,15 @@ ASCII and in lower case; a query never rules out a text that matches.
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from itertools import product
+from operator import and_, or_
 from re import _parser
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmile.llm.expressions import let
+
 # A part of a pattern with more spellings than this is treated as matching anything.
 MAX_SPELLINGS = 16
 
@@ -39,6 +42,14 @@ class Query(NamedTuple):
         ]
         return reduce(lambda a, b: a.bitwiseAND(b) if self.needs_all else a.bitwiseOR(b), bitmaps)
 
+    def holds_for(self, letters: Column) -> Column:
+        """Whether one text, given in lower case, satisfies the query."""
+        met = [
+            letters.contains(term) if isinstance(term, str) else term.holds_for(letters)
+            for term in self.terms
+        ]
+        return reduce(and_ if self.needs_all else or_, met)
+
 
 def query_for(pattern: str) -> Query | None:
     """What every text that matches `pattern` satisfies; None if no trigram is mandatory."""
@@ -71,6 +82,16 @@ def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
     return found.where(F.exists("candidates", lambda bitmap: bitmap != 0))
 
 
+def could_be_named(queries: Sequence[Query]) -> Column:
+    """Whether a row's own text has the trigrams for which `search_index` would name it."""
+
+    def satisfies_any(letters: Column) -> Column:
+        return reduce(or_, (query.holds_for(letters) for query in queries), F.lit(False))
+
+    # This has every ASCII trigram that is indexed, even where the locale lowers I to a dotless i.
+    return let(F.replace(F.lower("text"), F.lit("\u0131"), F.lit("i")), satisfies_any)
+
+
 def document_block() -> Column:
     """The block of a row. One without a `doc_id` is filed under the hash of its text."""
     return F.shiftright(_number(), _BLOCK_BITS)

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mealmile.llm import queries, secrets, trigrams
-from tests.building import stored, tuples
+from mealmile.llm.frames import attach
+from tests.building import column, stored, tuples
 from tests.llm.corpora import by_id, documents, physical_plan, prose
 
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP00" * 2
@@ -95,6 +96,29 @@ def test_a_stored_index_decides_what_is_verified(spark, output_dir):
     assert [span.kind for span in blinded[3].secrets] == ["assign", "hex"]
 
 
+def test_only_texts_that_the_index_could_name_are_shuffled(spark, monkeypatch):
+    shuffled = []
+
+    def note_and_attach(rows, *arguments):
+        shuffled.extend(column(rows, "text"))
+        return attach(rows, *arguments)
+
+    monkeypatch.setattr(secrets, "attach", note_and_attach)
+    rows = [(1, ACCESS), (1, "clean"), (2, HEX), (3, ""), (4, None), (None, HEX), (None, ACCESS)]
+    found = secrets.find_secrets(documents(spark, rows)).collect()
+    assert [text for text in shuffled if text is not None] == [ACCESS, ACCESS]
+    assert sorted(((i, list(map(tuple, spans))) for i, spans in found), key=repr) == sorted(
+        ((i, scanned(text)) for i, text in rows), key=repr
+    )
+
+
+def test_a_secret_between_broken_bytes_is_found(spark):
+    # Deliberately corrupted UTF-8, made up for this test.
+    broken = (b"\xe2\x82" + ACCESS.encode() + b"\xf0").hex()
+    table = spark.sql(f"SELECT 1L AS doc_id, CAST(X'{broken}' AS STRING) AS text")
+    assert [span.kind for span in secrets.find_secrets(table).first().secrets] == ["access"]
+
+
 def test_rules_without_trigrams_and_empty_tables(spark):
     found = by_id(secrets.find_secrets(documents(spark, TEXTS), secrets.BASE_RULES[2:]))
     assert [(span.start, span.end) for span in found[3].secrets] == [(13, 45)]
