@@ -78,11 +78,10 @@ def model_orders(
     spark = cleaned.sparkSession
     store = partial(write_tables, spark, folder=posixpath.join(output_dir, "modelled"))
     star = build_star(cleaned, members, store)
-    run_together(
-        spark,
-        partial(stage_star, spark, star, output_dir),
-        partial(_report_on_star, star, output_dir),
-    )
+    facts, staged = star["fact_orders"], Observation()
+    counted = facts.observe(staged, profiling.null_count_rows(facts, list(schemas.FOREIGN_KEYS)))
+    stage_star(spark, star | {"fact_orders": counted}, output_dir)
+    _report_on_star(star, staged, output_dir)
     return star
 
 
@@ -117,9 +116,9 @@ def read_staged_star(
     return dict(zip(schemas.WAREHOUSE_TABLES, run_together(spark, *reads)))
 
 
-def _report_on_star(star: Mapping[str, DataFrame], folder: str) -> None:
-    """Store the null keys and the table sizes. The scan for null keys also counts the facts."""
-    nulls = profiling.null_counts(star["fact_orders"], list(schemas.FOREIGN_KEYS))
+def _report_on_star(star: Mapping[str, DataFrame], staged: Observation, folder: str) -> None:
+    """Store the null keys and the table sizes. The facts were counted while they were `staged`."""
+    nulls = profiling.null_counts(star["fact_orders"], list(schemas.FOREIGN_KEYS), observed=staged)
     nulls = write_table(nulls, folder, "foreign_key_nulls")
     facts = gathered(nulls).select(F.lit("fact_orders"), F.max("row_count"))
     dimensions = table_row_counts({name: star[name] for name in schemas.DIMENSIONS})

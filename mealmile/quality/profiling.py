@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from mealmile.functions.nulls import not_null
 from mealmile.functions.numbers import null_if_nan, percent
 from mealmile.functions.text import MISSING_MARKER, is_marker
 from mealmile.operators.cleaning import text_columns
+from mealmile.sources.literal import literal_frame
 from mealmile.sources.storage import materialize
 
 # The categorical columns of the raw export.
@@ -71,10 +72,18 @@ def _profile_rows(df: DataFrame, columns: list[str], marker: str) -> Column:
 
 
 def null_counts(
-    df: DataFrame, columns: Sequence[str] | None = None, only_nonzero: bool = False
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    only_nonzero: bool = False,
+    observed: Observation | None = None,
 ) -> DataFrame:
-    """`column_name`, `null_count` (NaN included) and the table's `row_count`."""
+    """`column_name`, `null_count` (NaN included) and the table's `row_count`.
+
+    If a finished pass over `df` has `observed` its `null_count_rows`, it is not read again.
+    """
     counts = df.agg(null_count_rows(df, columns)).select(F.inline("rows"))
+    if observed:
+        counts = literal_frame(df.sparkSession, observed.get["rows"], counts.schema)
     return counts.where(F.col("null_count") > 0) if only_nonzero else counts
 
 

@@ -90,10 +90,10 @@ def test_a_foreign_export_is_modelled_like_its_table(spark, data_dir, tmp_path,
     assert inferred == dict(cleaned.dtypes) | {"remark": "int"}
 
 
-def test_modelling_reads_records_and_facts_three_times_each(
+def test_modelling_reads_records_three_times_and_facts_twice(
     strained_spark, tmp_path, output_dir, monkeypatch
 ):
-    """Records for types, dimensions and facts; facts for their CSV, null keys and attributes."""
+    """Records for types, dimensions and facts; facts for their CSV and attributes."""
     records, facts = (strained_spark.sparkContext.accumulator(0) for _ in range(2))
 
     def read(*arguments, **options):
@@ -107,7 +107,7 @@ def test_modelling_reads_records_and_facts_three_times_each(
     monkeypatch.setattr(prepare, "write_tables", write)
     write_export(tmp_path / "export.csv", [{"order_id": n} for n in range(10)])
     handovers.model_cleaned_csv(strained_spark, str(tmp_path / "export.csv"), output_dir)
-    assert (records.value, facts.value) == (30, 30)
+    assert (records.value, facts.value) == (30, 20)
 
 
 @pytest.mark.parametrize("copies", [0, 2])
@@ -128,7 +128,8 @@ def test_null_repeated_and_absent_records_are_modelled_and_counted(
     shown = tuples(modelled, "row_no", "order_id", "date_id", "courier_age", "order_date")
     assert shown == [(row_no, *row) for row_no, row in enumerate(rows, 1)]
     assert set(report("input_columns", "rows_read")) == {(len(rows),)}
-    assert ("courier_id", 2 * copies, len(rows)) in report("foreign_key_nulls")
+    nulls = dict.fromkeys(schemas.FOREIGN_KEYS, 0) | {"courier_id": 2 * copies}
+    assert report("foreign_key_nulls") == [(key, nulls[key], len(rows)) for key in sorted(nulls)]
     sizes = [2, 1, 2, 1, 1, len(rows)] if rows else [0] * 6
     assert dict(report("table_row_counts")) == dict(zip(schemas.WAREHOUSE_TABLES, sizes))
 
